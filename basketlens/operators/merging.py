@@ -1,0 +1,77 @@
+"""Combining the partial results of many tasks in stages, so that none receives them all."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketlens.runtime import parts_for
+from basketlens.settings import Limits
+
+_SLICE_CELLS = 262_144
+
+
+def merge_in_stages(
+    partials: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[pa.Table], pa.Table],
+    n_parts: int,
+    until: int | None = None,
+) -> DataFrame:
+    """Merge each key's ``n_parts`` partial results until at most ``until`` are left.
+
+    Rows carry their ``part`` number, and ``merge`` keeps the schema. By default it stops when one
+    task can take what is left of a key.
+    """
+    fan_in = Limits.of(partials.sparkSession).fan_in
+    while n_parts > (until or fan_in):
+        n_parts = parts_for(n_parts, fan_in)
+        groups = partials.withColumn("part", F.col("part") % n_parts).groupBy(*keys, "part")
+        partials = groups.applyInArrow(merge, partials.schema)
+    return partials
+
+
+def _as_numbers(cells: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(cells.as_buffer())
+
+
+def _add_slices(group: pa.Table) -> pa.Table:
+    total = sum(_as_numbers(cells) for cells in group["cells"])
+    return group.slice(0, 1).drop_columns("cells").append_column("cells", [[total.tobytes()]])
+
+
+def sum_over_batches(
+    df: DataFrame, parameters: np.ndarray, term: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One pass of an iterative fit: the sum of ``term(batch, parameters)`` over all of ``df``.
+
+    Terms have the shape of ``parameters``, which are broadcast; callers bound their size.
+    """
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(parameters)
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shared.value.size)
+        for batch in batches:
+            total += term(batch, shared.value).ravel()
+        part = TaskContext.get().partitionId()
+        for start in range(0, total.size if total.any() else 0, _SLICE_CELLS):
+            cells = total[start : start + _SLICE_CELLS].tobytes()
+            yield pa.record_batch({"start": [start], "part": [part], "cells": [cells]})
+
+    partials = df.mapInArrow(partial_sum, "start long, part long, cells binary")
+    affordable = max(1, Limits.of(spark).broadcast_bytes // parameters.nbytes)
+    merged = merge_in_stages(partials, ["start"], _add_slices, df.rdd.getNumPartitions(), affordable)
+    try:
+        slices = merged.toArrow()
+    finally:
+        shared.destroy()
+    result = np.zeros(parameters.size)
+    for start, cells in zip(slices["start"].to_pylist(), slices["cells"]):
+        result[start : start + _SLICE_CELLS] += _as_numbers(cells)
+    return result.reshape(parameters.shape)
