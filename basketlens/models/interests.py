@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.arrays import SparseRows, to_lists
 from basketlens.functions.vectors import dot, elementwise
 from basketlens.operators.matrix import RatingMatrix
-from basketlens.operators.merging import sum_over_batches
+from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.ordering import id_axis
 from basketlens.operators.sets import stack_labelled
 from basketlens.runtime import in_parallel, materialize

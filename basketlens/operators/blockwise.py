@@ -1,4 +1,4 @@
-"""Combining the partial results of many tasks in stages, so that none receives them all."""
+"""Moving blocks of numbers between Arrow tasks: pairing them, and merging partial results in stages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from basketlens.runtime import parts_for
 from basketlens.settings import Limits
@@ -16,6 +18,32 @@ from basketlens.settings import Limits
 _SLICE_CELLS = 262_144
 
 
+def cogrouped(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    n_tasks: int,
+    visit: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """What ``visit`` yields for the two sides' rows of each key that both have.
+
+    Callers choose keys that bound the groups, and give the task count because it follows from the
+    work in a group, not from its bytes.
+    """
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def visit_group(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        batches = visit(left_rows, right_rows) if len(left_rows) and len(right_rows) else []
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    # Renaming columns to themselves tells Spark apart two sides that stem from the same table.
+    left_groups, right_groups = (
+        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right)
+    )
+    return left_groups.cogroup(right_groups).applyInArrow(visit_group, schema)
+
+
 def merge_in_stages(
     partials: DataFrame,
     keys: Sequence[str],

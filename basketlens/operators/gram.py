@@ -17,14 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from basketlens.functions.arrays import SparseRows, best_per_row
 from basketlens.functions.draws import every_shard, shard_of
 from basketlens.functions.scores import tick, ticks
 from basketlens.operators.matrix import banded_rows
-from basketlens.operators.merging import merge_in_stages
+from basketlens.operators.blockwise import cogrouped, merge_in_stages
 from basketlens.operators.ordering import top_per_group
 from basketlens.runtime import materialize, parts_for, tasks_for
 from basketlens.settings import Limits
@@ -65,8 +63,8 @@ class BlockedRows:
 class GramTile:
     """One dense tile of AᵀA, and the product positions of its first row and column."""
 
-    def __init__(self, left_band: pa.Scalar, right_band: pa.Scalar, parts: pa.Table, width: int):
-        self.first_row, self.first_column = left_band.as_py() * width, right_band.as_py() * width
+    def __init__(self, parts: pa.Table, width: int):
+        self.first_row, self.first_column = (parts[band][0].as_py() * width for band in _TILE)
         left, right = SparseRows.from_arrow(parts["left"]), SparseRows.from_arrow(parts["right"])
         sums = np.zeros(width * width)
         for i, j in left.meetings(right):
@@ -88,7 +86,7 @@ def _summed_in_parts(pairs: DataFrame, n_parts: int, width: int) -> DataFrame:
     """The same tiles from fewer rows: a tile T is also the sum of the outer products eᵢ·T[i]."""
 
     def merge(group: pa.Table) -> pa.Table:
-        tile = GramTile(group["left_band"][0], group["right_band"][0], group, width)
+        tile = GramTile(group, width)
         used = tile.sums.any(axis=1)
         keys = group.select([*_TILE, "part"]).take(np.zeros(used.sum(), dtype=int))
         with_left = keys.append_column("left", _sparse_column(np.eye(width)[used]))
@@ -120,7 +118,7 @@ class Gram:
         width = self.limits.block_width
 
         def best_in_tile(parts: pa.Table) -> pa.Table:
-            tile = GramTile(parts["left_band"][0], parts["right_band"][0], parts, width)
+            tile = GramTile(parts, width)
             merit = np.where(tile.sums > 0, ticks(tile.sums), -np.inf)
             if tile.first_row == tile.first_column:
                 np.fill_diagonal(merit, -np.inf)
@@ -145,19 +143,12 @@ class Gram:
         ``visit`` gets a tile and a bounded share of the ``(row, left, right)`` blocks that need it.
         """
         width = self.limits.block_width
-        arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-
-        def visit_group(key: tuple[pa.Scalar, ...], asked: pa.Table, parts: pa.Table) -> pa.Table:
-            if len(asked) == 0 or len(parts) == 0:
-                return arrow_schema.empty_table()
-            return pa.Table.from_batches(visit(GramTile(*key[:2], parts, width), asked), arrow_schema)
-
         n_shards = parts_for(left.load + right.load, self.limits.group_cells)
-        n_tasks = tasks_for(self.spark, self.n_tiles * n_shards, 1, _TILES_PER_TASK)
-        sides = (
+        return cogrouped(
             left.paired_with(right).withColumn("shard", shard_of(n_shards, "row")),
             self.parts.withColumn("shard", every_shard(n_shards)),
+            [*_TILE, "shard"],
+            tasks_for(self.spark, self.n_tiles * n_shards, 1, _TILES_PER_TASK),
+            lambda asked, parts: visit(GramTile(parts, width), asked),
+            schema,
         )
-        keys = [*_TILE, "shard"]
-        asked, parts = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
-        return asked.cogroup(parts).applyInArrow(visit_group, schema)

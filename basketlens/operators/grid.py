@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
 
 from basketlens.functions.arrays import SparseRows, to_matrix
 from basketlens.functions.draws import every_shard, shard_of
+from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis
 from basketlens.runtime import materialize, parts_for, tasks_for
@@ -189,20 +188,11 @@ class Grid:
         return rows.mapInArrow(lambda batches: visit(_tiles(batches, Band(shared.value))), schema)
 
     def _scan_cogrouped(self, visit: Visitor, schema: str) -> DataFrame:
-        arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+        def visit_group(customers: pa.Table, products: pa.Table) -> Iterator[pa.RecordBatch]:
+            return visit(_tiles(customers.sort_by("customer_id").to_batches(), Band(products)))
 
-        def visit_group(customers: pa.Table, products: pa.Table) -> pa.Table:
-            if len(customers) == 0 or len(products) == 0:
-                return arrow_schema.empty_table()
-            tiles = _tiles(customers.sort_by("customer_id").to_batches(), Band(products))
-            return pa.Table.from_batches(visit(tiles), arrow_schema)
-
-        n_shards = self._n_shards
         band = F.expr(f"cast(position div {self.limits.band_width} as int)")
-        sides = (
-            self.rows.withColumn("shard", shard_of(n_shards, "customer_id")),
-            self.products.frame.withColumn("band", band).withColumn("shard", every_shard(n_shards)),
-        )
-        keys = ["shard", "band"]
-        customers, products = (side.repartition(self.n_tasks, *keys).groupBy(*keys) for side in sides)
-        return customers.cogroup(products).applyInArrow(visit_group, schema)
+        customers = self.rows.withColumn("shard", shard_of(self._n_shards, "customer_id"))
+        products = self.products.frame.withColumn("band", band)
+        products = products.withColumn("shard", every_shard(self._n_shards))
+        return cogrouped(customers, products, ["shard", "band"], self.n_tasks, visit_group, schema)

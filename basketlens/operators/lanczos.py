@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.arrays import SparseRows, to_lists, to_matrix
 from basketlens.functions.vectors import elementwise, weighted_sum
 from basketlens.operators.matrix import RatingMatrix
-from basketlens.operators.merging import sum_over_batches
+from basketlens.operators.blockwise import sum_over_batches
 from basketlens.runtime import materialize
 from basketlens.settings import DEFAULT_SEED
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.arrays import best_per_row, flat, to_lists, to_matrix
 from basketlens.functions.draws import every_shard, shard_of, uniform_draw
 from basketlens.functions.scores import tick
+from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.sets import stack
 from basketlens.runtime import materialize, small_table, tasks_for
@@ -32,9 +34,8 @@ _ITEMS_PER_CENTRE = 128
 _CLUSTERING_PASSES = 6
 _CALIBRATION_QUERIES = 300
 _STEP_CELLS = 1_000_000
-_GROUPS_PER_TASK = 16
+_PROBES_PER_TASK = (1000, 300_000)
 
-_FOUND = pa.schema({"query": pa.int64(), "probe": pa.int32(), "item": pa.int64(), "score": pa.float64()})
 _FOUND_SCHEMA = "query long, probe int, item long, score double"
 
 
@@ -79,9 +80,8 @@ def _best_in_group(queries: pa.Table, items: pa.Table, n: int) -> Iterator[pa.Re
         barred = np.searchsorted(ids, flat(rows["barred"]))
         merit[np.repeat(np.arange(len(rows)), n_barred), barred] = -np.inf
         row, column, _ = best_per_row(merit, n)
-        yield pa.record_batch(
-            [rows["query"].take(row), rows["probe"].take(row), ids[column], scores[row, column]], _FOUND
-        )
+        asking = {name: rows[name].take(row) for name in ("query", "probe")}
+        yield pa.record_batch({**asking, "item": ids[column], "score": scores[row, column]})
 
 
 class _CellIndex:
@@ -125,21 +125,15 @@ class _CellIndex:
         items = self.items.join(query_shards, "cell").withColumn(
             "query_shard", every_shard(F.col("n_query_shards"))
         )
-
-        def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            batches = _best_in_group(asking, offered, n) if len(asking) and len(offered) else []
-            return pa.Table.from_batches(batches, _FOUND)
-
         keys = ["cell", "item_shard", "query_shard"]
-        n_tasks = tasks_for(
-            spark, n_queries * n_probes, 1000, _GROUPS_PER_TASK * Limits.of(spark).group_rows
-        )
-        sides = (
+        return cogrouped(
             probes.select(*keys, "query", "probe", "vector", "barred"),
-            items.select(*(F.col(key).alias(key) for key in keys), "item", "vector"),
+            items.select(*keys, "item", "vector"),
+            keys,
+            tasks_for(spark, n_queries * n_probes, *_PROBES_PER_TASK),
+            partial(_best_in_group, n=n),
+            _FOUND_SCHEMA,
         )
-        asking, offered = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in sides)
-        return asking.cogroup(offered).applyInArrow(best, _FOUND_SCHEMA)
 
 
 def approximate_top_n(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import inspect
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from basketlens.runtime import session_option, small_table
 from basketlens.sources.tables import SCHEMAS
@@ -89,3 +90,16 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
     pairs = zip(_sorted(actual, inexact), _sorted(expected, inexact))
     wrong = [pair for pair in pairs if not _same(*pair, tolerance)]
     assert not wrong, f"{len(wrong)} of {len(actual)} rows differ; (actual, expected): {wrong[:3]}"
+
+
+def assert_ranked_lists(rows: list[Row], lengths: Mapping[int, int]) -> None:
+    """``(owner, rank, item, score)`` rows form lists of the given lengths: best first, no item twice."""
+    lists = defaultdict(list)
+    for row in sorted(rows):
+        lists[row[0]].append(row)
+    assert {owner: len(found) for owner, found in lists.items()} == {o: n for o, n in lengths.items() if n}
+    for found in lists.values():
+        _, ranks, items, scores, *_ = zip(*found)
+        assert ranks == tuple(range(1, len(found) + 1))
+        assert len(set(items)) == len(items)
+        assert all(map(math.isfinite, scores)) and list(scores) == sorted(scores, reverse=True)
