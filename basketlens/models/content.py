@@ -54,7 +54,8 @@ class ContentModel:
 
         Ratings are not weights, and products without terms count. ``term`` may be "term_index".
         """
-        rated = ratings.select(*PAIR)
+        # Ratings are brought together before each becomes a row per term.
+        rated = ratings.select(*PAIR).repartition("customer_id")
         by_term = rated.join(self.vectors, "product_id").groupBy("customer_id", term)
         sums = by_term.agg(F.sum("weight").alias("weight"))
         mean = (F.col("weight") / F.col("n_products")).alias("weight")

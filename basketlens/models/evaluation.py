@@ -125,9 +125,8 @@ def approx_matrix_auroc(
     n_negative = history.matrix.n_customers * history.catalog.size - n_positive
     positives = history.ratings.where(uniform_draw(seed, *PAIR) * n_positive < sample_size)
     negatives = _sample_unrated(history.matrix, max(1, n_negative // sample_size), seed)
-    sample = stack(
-        positives.select(*PAIR, F.lit(1).alias("label")), negatives.withColumn("label", F.lit(0))
-    )
+    sample = stack(positives.select(*PAIR, F.lit(1).alias("label")), negatives.withColumn("label", F.lit(0)))
+    sample = materialize(sample, "sample")
     content, svd = F.col("content_score"), F.col("svd_score")
     scores = {
         "content": content,
@@ -135,7 +134,7 @@ def approx_matrix_auroc(
         "product": svd * content,
         "switch": F.when(F.col("cold"), content).otherwise(svd),
     }
-    scored = materialize(recommender.both_scores(sample), "sample").withColumns(scores)
+    scored = recommender.both_scores(sample).join(sample, PAIR).withColumns(scores)
     estimates = auroc(scored.unpivot("label", [*scores], "model", "score"), ["model"])
     rows = small_table(
         history.spark,

@@ -30,6 +30,11 @@ def catalog_axis(lines: DataFrame, order_by: Sequence[str] = ("line_no",)) -> Ax
     return numbered(catalog, ["product_id"])
 
 
+def stored_totals(cleaned: DataFrame) -> DataFrame:
+    """The ``pair_totals`` of cleaned lines, stored so that no later step reads the lines again."""
+    return materialize(pair_totals(cleaned), "pair-totals")
+
+
 class History:
     """What customers bought.
 
@@ -50,10 +55,10 @@ class History:
         """From raw purchase lines, of which ``order_by`` gives the file order."""
         totals, catalog = in_parallel(
             lines.sparkSession,
-            lambda: materialize(pair_totals(clean_lines(lines)), "pair-totals"),
+            lambda: stored_totals(clean_lines(lines)),
             lambda: catalog_axis(lines, order_by),
         )
-        return cls._of_totals(totals, catalog)
+        return cls.of_totals(totals, catalog)
 
     @classmethod
     def on_catalog(cls, totals: DataFrame, catalog: Axis) -> History:
@@ -64,10 +69,11 @@ class History:
         placed = totals.join(catalog.positions("product_id"), "product_id", "left")
         known = F.when(F.col("position").isNotNull(), F.col("product_id"))
         totals = placed.withColumn("product_id", known).select(*totals.columns)
-        return cls._of_totals(materialize(totals, "pair-totals"), catalog)
+        return cls.of_totals(materialize(totals, "pair-totals"), catalog)
 
     @classmethod
-    def _of_totals(cls, totals: DataFrame, catalog: Axis) -> History:
+    def of_totals(cls, totals: DataFrame, catalog: Axis) -> History:
+        """From stored ``pair_totals`` whose products are all in ``catalog``."""
         counts = totals.groupBy("customer_id").agg(
             F.sum("n_cleaned").alias("n_lines"), F.bool_or(is_rated()).alias("rated")
         )
@@ -98,6 +104,10 @@ class History:
         cold = F.col("n_lines") < cold_threshold
         return self.line_counts.select("customer_id", cold.alias("cold"))
 
+    def customer_axis(self) -> Axis:
+        """The customers with a rating, numbered by id: the rows of every delivered matrix."""
+        return numbered(self.line_counts.select("customer_id"), ["customer_id"])
+
     def popularity(self) -> DataFrame:
         """``(product_id, popularity)``: how many customers rated each rated product."""
         return self.ratings.groupBy("product_id").agg(F.count("*").alias("popularity"))
@@ -118,4 +128,4 @@ class History:
         """
         split = materialize(random_split(self.ratings, PAIR, test_size, seed, fold), "holdout")
         train, test = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-        return self._of_totals(train.withColumn("n_cleaned", F.col("n_lines")), self.catalog), test
+        return self.of_totals(train.withColumn("n_cleaned", F.col("n_lines")), self.catalog), test

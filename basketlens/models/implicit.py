@@ -51,7 +51,7 @@ def fit_implicit(
     n_factors: int = 25,
     confidence: float = 1.0,
     regularization: float = 0.1,
-    passes: int = 8,
+    passes: int = 6,
     seed: int = DEFAULT_SEED,
 ) -> ImplicitModel:
     """Learn ``n_factors`` for each rated customer and each rated product."""
@@ -87,8 +87,8 @@ def fit_implicit(
     ).fit(observations)
 
     def by_id(factors: DataFrame, axis: Axis, key: str) -> DataFrame:
-        named = factors.join(axis.positions(key, "id"), "id")
-        return materialize(named.select(key, F.col("features").cast("array<double>").alias("factors")), "factors")
+        doubles = F.col("features").cast("array<double>").alias("factors")
+        return materialize(factors.join(axis.positions(key, "id"), "id").select(key, doubles), "factors")
 
     customer_factors, product_factors = in_parallel(
         spark,

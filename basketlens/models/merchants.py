@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.models.content import fit_content, packed_terms
+from basketlens.models.content import ContentModel, packed_terms
 from basketlens.models.history import History
 from basketlens.operators import scorers
 from basketlens.operators.grid import Grid
@@ -15,7 +15,7 @@ from basketlens.operators.ordering import numbered
 from basketlens.operators.ranking import top_customers
 from basketlens.operators.ratings import first_descriptions
 from basketlens.operators.tfidf import description_terms, term_counts, tfidf
-from basketlens.runtime import in_parallel, materialize
+from basketlens.runtime import materialize
 from basketlens.settings import TextSettings
 
 
@@ -35,6 +35,7 @@ def merchant_exposure(recommendations: DataFrame, listings: DataFrame) -> DataFr
 
 def new_product_audience(
     history: History,
+    content: ContentModel,
     listings: DataFrame,
     stop_words: DataFrame,
     settings: TextSettings = TextSettings(),
@@ -42,14 +43,9 @@ def new_product_audience(
 ) -> DataFrame:
     """The ``n`` best customers for each listed product that nobody has bought yet.
 
-    Such a product has only the text of its first listing, which is read with the catalog's
-    vocabulary and scored against every customer's profile.
+    Such a product has only the text of its first listing, which is scored against every customer's
+    profile. ``stop_words`` and ``settings`` must be those that ``content`` was fitted with.
     """
-    content, n_customers = in_parallel(
-        history.spark,
-        lambda: fit_content(history.catalog, stop_words, settings),
-        history.customers().count,
-    )
     unsold = listings.join(history.catalog.frame, "product_id", "left_anti")
     terms = description_terms(first_descriptions(unsold, ["listing_id"]), stop_words, settings)
     vectors = packed_terms(tfidf(term_counts(terms), content.vocabulary), "product_id")
@@ -58,4 +54,4 @@ def new_product_audience(
     used = products.frame.select(F.explode("terms.columns").alias("term_index"))
     relevant = replace(content, vectors=content.vectors.join(used, "term_index", "left_semi"))
     profiles = packed_terms(relevant.customer_profiles(history.ratings, "term_index"), "customer_id")
-    return top_customers(Grid.of(profiles, n_customers, products), scorers.content, n)
+    return top_customers(Grid.of(profiles, history.line_counts.count(), products), scorers.content, n)

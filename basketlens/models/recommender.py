@@ -16,13 +16,16 @@ from basketlens.models.content import ContentModel, fit_content, packed_terms
 from basketlens.models.history import History
 from basketlens.models.svd import SvdModel, truncated_svd
 from basketlens.operators import scorers
-from basketlens.operators.grid import Grid
+from basketlens.operators.grid import Grid, scores_at
 from basketlens.operators.ranking import LIST_LENGTH, top_products_by_model
 from basketlens.operators.sets import stack
 from basketlens.runtime import in_parallel
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import PAIR
 
+# Up to this many products, scoring a customer's whole row costs less than shuffling their profile.
+_CHEAP_ROW_WIDTH = 30_000
+
 
 def score_source() -> Column:
     """The model that the switch uses, given the ``cold`` flag."""
@@ -104,16 +107,18 @@ class Recommender:
         return best.select("customer_id", "rank", "product_id", "score", score_source())
 
     def both_scores(self, pairs: DataFrame) -> DataFrame:
-        """Add ``cold``, ``content_score`` and ``svd_score`` to the distinct pairs of known ids."""
-        ratings = self.history.ratings
-        known = self.history.known_pairs(pairs, self.cold_threshold)
-        collaborative = self.svd.score(ratings, known.select(*PAIR), "svd_score")
-        return self.content.score(ratings, known, "content_score").join(collaborative, PAIR)
+        """The distinct pairs of known ids, with ``cold``, ``content_score`` and ``svd_score``."""
+        pairs, history = pairs.select(*PAIR), self.history
+        if history.catalog.size <= min(_CHEAP_ROW_WIDTH, history.matrix.band_width):
+            return scores_at(self.grid(), pairs, {"content_score": scorers.content, "svd_score": scorers.svd})
+        known = history.known_pairs(pairs, self.cold_threshold)
+        collaborative = self.svd.score(history.ratings, known.select(*PAIR), "svd_score")
+        return self.content.score(history.ratings, known, "content_score").join(collaborative, PAIR)
 
     def hybrid_product(self, pairs: DataFrame) -> DataFrame:
         """Score distinct pairs by the product of the two scores."""
         score = (F.col("svd_score") * F.col("content_score")).alias("score")
-        return self.both_scores(pairs).select(*pairs.columns, "svd_score", "content_score", score)
+        return self.both_scores(pairs).select(*PAIR, "svd_score", "content_score", score)
 
     def hybrid_switch(self, pairs: DataFrame) -> DataFrame:
         """Score distinct pairs by the switch; each pair goes through one model only."""
@@ -129,6 +134,4 @@ class Recommender:
         """Score distinct pairs by a blend that gives content the weight ``w_cold`` or ``w_warm``."""
         weight = F.when(F.col("cold"), float(w_cold)).otherwise(float(w_warm))
         score = weight * F.col("content_score") + (1 - weight) * F.col("svd_score")
-        return self.both_scores(pairs).select(
-            *pairs.columns, weight.alias("content_weight"), score.alias("score")
-        )
+        return self.both_scores(pairs).select(*PAIR, weight.alias("content_weight"), score.alias("score"))

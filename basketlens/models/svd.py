@@ -44,7 +44,9 @@ class SvdModel:
         They have the same lengths and angles as the customers' full rows of scores.
         """
         factors = weighted_sum("factors", "rating", self.n_factors).alias("factors")
-        return ratings.join(self.product_factors, "product_id").groupBy("customer_id").agg(factors)
+        # Ratings are brought together while they are narrow, before each becomes a vector.
+        gathered = ratings.repartition("customer_id")
+        return gathered.join(self.product_factors, "product_id").groupBy("customer_id").agg(factors)
 
     def customer_factors(self, ratings: DataFrame) -> DataFrame:
         """``(customer_id, factors)``: for the fitted ratings, the left singular vectors."""

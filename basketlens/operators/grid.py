@@ -11,7 +11,7 @@ and products meet in a task:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.arrays import SparseRows, to_matrix
+from basketlens.functions.arrays import SparseRows, to_lists, to_matrix
 from basketlens.functions.draws import every_shard, shard_of
 from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.matrix import RatingMatrix
@@ -123,10 +123,10 @@ class Grid:
         grid = cls.of(matrix.customers, matrix.n_customers, matrix.products)
         return grid.with_cells("rated", matrix)
 
-    def with_cells(self, name: str, matrix: RatingMatrix) -> Grid:
+    def with_cells(self, name: str, matrix: RatingMatrix, how: str = "left") -> Grid:
         """Attach the entries of a matrix on the same product axis."""
         cells = matrix.rows.withColumnRenamed("cells", name)
-        return replace(self, rows=self.rows.join(cells, ["customer_id", "band"], "left"))
+        return replace(self, rows=self.rows.join(cells, ["customer_id", "band"], how))
 
     def with_customers(self, features: DataFrame, how: str = "left") -> Grid:
         """Join a table with at most one row per customer."""
@@ -196,3 +196,40 @@ class Grid:
         products = self.products.frame.withColumn("band", band)
         products = products.withColumn("shard", every_shard(self._n_shards))
         return cogrouped(customers, products, ["shard", "band"], self.n_tasks, visit_group, schema)
+
+
+def densify_scores(grid: Grid, scorer: Scorer) -> DataFrame:
+    """All cells, zeros included, as ``(customer_id, first_position, scores)`` with a row per band."""
+
+    def whole_tiles(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles:
+            yield pa.record_batch(
+                {
+                    "customer_id": tile.customers["customer_id"],
+                    "first_position": np.full(tile.shape[0], tile.band.first_position),
+                    "scores": to_lists(tile.scores(scorer)),
+                }
+            )
+
+    return grid.scan(whole_tiles, "customer_id bigint, first_position bigint, scores array<double>")
+
+
+def scores_at(grid: Grid, pairs: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+    """For the distinct ``pairs`` that are in the grid: the ids, ``cold``, and a column per scorer."""
+
+    def pick_cells(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles:
+            cells = tile.cells("asked")
+            yield pa.record_batch(
+                {
+                    "customer_id": tile.customers["customer_id"].take(cells.rows),
+                    "product_id": tile.band.ids.take(cells.columns),
+                    "cold": tile.cold()[cells.rows],
+                    **{name: tile.scores(s)[cells.rows, cells.columns] for name, s in scorers.items()},
+                }
+            )
+
+    asked = RatingMatrix(pairs.withColumn("rating", F.lit(1.0)), grid.products)
+    schema = "customer_id bigint, product_id string, cold boolean"
+    schema += "".join(f", {name} double" for name in scorers)
+    return grid.with_cells("asked", asked, "inner").scan(pick_cells, schema)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.operators.sets import join_null_safe
 from basketlens.runtime import materialize
 
 Order = Sequence[str | Column]
@@ -73,12 +74,23 @@ def top_per_group(df: DataFrame, keys: Order, order: Order, n: int) -> DataFrame
     return df.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def rank_in_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``rank`` from 1 within its group, and the group's ``size``.
+
+    Unlike a window, the range sort behind it spreads a large group over many tasks.
+    """
+    placed = numbered(df, [*keys, *order]).frame
+    groups = placed.groupBy(*keys).agg(F.min("position").alias("first"), F.count("*").alias("size"))
+    rank = F.col("position") - F.col("first") + 1
+    joined = join_null_safe(placed, materialize(groups, "groups"), keys)
+    return joined.select(*df.columns, rank.alias("rank"), "size")
+
+
 def running_total(df: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
-    With a weight of 1, ``before`` is the position within the group. ``order`` must leave no ties.
-    Range partitioning cuts a large group into slices; windows run within a slice, and over the one
-    subtotal of each slice.
+    ``order`` must leave no ties. Range partitioning cuts a large group into slices; windows run
+    within a slice, and over the one subtotal of each slice.
     """
     sliced = df.repartitionByRange(*keys, *order).withColumns(
         {"_whole": F.lit(0), "_slice": F.spark_partition_id(), "_weight": weight}
@@ -94,10 +106,9 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Order, weight: Colu
 
     subtotals = sliced.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
     offsets = subtotals.select(
-        *(F.col(name).alias(f"_of{name}") for name in piece),
+        *piece,
         earlier(group, ["_slice"]).alias("_offset"),
         F.sum("_weight").over(Window.partitionBy(*group)).alias("total"),
     )
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in piece]
     before = F.col("_offset") + earlier(piece, order)
-    return sliced.join(offsets, same_piece).select(*df.columns, before.alias("before"), "total")
+    return join_null_safe(sliced, offsets, piece).select(*df.columns, before.alias("before"), "total")

@@ -28,11 +28,12 @@ def recommend_top_n(
 
 
 def top_products_by_model(
-    grid: Grid, scorers: Mapping[str, Scorer], n: int = LIST_LENGTH
+    grid: Grid, scorers: Mapping[str, Scorer], n: int = LIST_LENGTH, include_rated: bool = False
 ) -> DataFrame:
     """For each model and customer the ``n`` best unrated products, all in one scan.
 
-    Ties go to the smaller product id. The grid's ``cold`` flag is passed on, if it has one.
+    With ``include_rated``, products already bought compete too. Ties go to the smaller product id. The
+    grid's ``cold`` flag is passed on, if it has one.
     """
     passed = [name for name in ("customer_id", "cold") if name in grid.rows.columns]
 
@@ -42,7 +43,8 @@ def top_products_by_model(
             for model, scorer in scorers.items():
                 scores = tile.scores(scorer)
                 merit = ticks(scores)
-                merit[rated.rows, rated.columns] = -np.inf
+                if not include_rated:
+                    merit[rated.rows, rated.columns] = -np.inf
                 row, column, rank = best_per_row(merit, n)
                 yield pa.record_batch(
                     {
@@ -61,9 +63,9 @@ def top_products_by_model(
     return top_per_group(best, ["model", "customer_id"], [tick("score").desc(), "product_id"], n)
 
 
-def top_products(grid: Grid, scorer: Scorer, n: int = LIST_LENGTH) -> DataFrame:
+def top_products(grid: Grid, scorer: Scorer, n: int = LIST_LENGTH, include_rated: bool = False) -> DataFrame:
     """``(customer_id, rank, product_id, score)``: each customer's ``n`` best unrated products."""
-    return top_products_by_model(grid, {"": scorer}, n).drop("model", "cold")
+    return top_products_by_model(grid, {"": scorer}, n, include_rated).drop("model", "cold")
 
 
 def top_customers(grid: Grid, scorer: Scorer, n: int) -> DataFrame:

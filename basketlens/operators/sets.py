@@ -19,25 +19,18 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*(df.select(F.lit(name).alias(label), "*") for name, df in frames.items()))
 
 
-def _filter_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    others = other.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return df.join(others, F.expr(" and ".join(f"{key} <=> _other_{key}" for key in keys)), how)
-
-
-def found_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose keys occur in ``other``, null matching null."""
-    return _filter_join(df, other, keys, "left_semi")
-
-
-def missing_from(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose keys do not occur in ``other``, null matching null."""
-    return _filter_join(df, other, keys, "left_anti")
+def join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null matches null, as it does in a grouping."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = F.expr(" and ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
+    return df.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def new_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``missing_from`` for a few arrivals and a large store.
+    """The arrivals whose keys are not in a much larger store, null matching null.
 
     The store is first narrowed to the arrivals' keys, which needs no shuffle of it while the
     arrivals are small enough for Spark to broadcast.
     """
-    return missing_from(arrivals, found_in(stored, arrivals, keys), keys)
+    seen_before = join_null_safe(stored, arrivals, keys, "left_semi")
+    return join_null_safe(arrivals, seen_before, keys, "left_anti")

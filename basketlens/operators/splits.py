@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.draws import uniform_draw
-from basketlens.operators.ordering import running_total
+from basketlens.operators.ordering import rank_in_group
 from basketlens.operators.ratings import with_both_ids
 from basketlens.settings import DEFAULT_SEED
 from basketlens.sources.tables import PAIR
@@ -45,13 +45,13 @@ def stratified_split(
     Also adds the group's size, ``n_ratings``, and its number of tested rows, ``n_test``.
     """
     drawn = rated.withColumn("_draw", F.xxhash64(F.lit(seed), *PAIR))
-    shuffled = running_total(drawn, [by], ["_draw", *PAIR], F.lit(1))
-    n_test = F.least(F.col("total") - 1, F.floor(test_size * F.col("total") + 0.5))
+    shuffled = rank_in_group(drawn, [by], ["_draw", *PAIR])
+    n_test = F.least(F.col("size") - 1, F.floor(test_size * F.col("size") + 0.5))
     return shuffled.select(
         *rated.columns,
-        F.col("total").alias("n_ratings"),
+        F.col("size").alias("n_ratings"),
         n_test.alias("n_test"),
-        _side(F.col("before") < n_test).alias("split"),
+        _side(F.col("rank") <= n_test).alias("split"),
     )
 
 

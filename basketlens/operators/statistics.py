@@ -50,11 +50,13 @@ def approx_distinct_counts(df: DataFrame, period: Column, columns: Mapping[str,
     return periods.unionByName(overall).withColumns(estimates)
 
 
-def finite_values(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """The finite numbers in ``columns``, as rows of ``keys``, ``column_name`` and ``number``."""
-    doubles = df.select(*keys, *(finite(F.col(c).cast("double")).alias(c) for c in columns))
-    values = doubles.unpivot([*keys], [*columns], "column_name", "number")
-    return values.where(F.col("number").isNotNull())
+def _finite_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({name: finite(F.col(name).cast("double")) for name in columns})
+
+
+def finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The finite numbers in ``columns``, as rows of ``column_name`` and ``number``."""
+    return _finite_doubles(df, columns).unpivot([], [*columns], "column_name", "number").dropna()
 
 
 def _exact_quantile(share: float) -> Column:
@@ -88,13 +90,19 @@ def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_quartiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact count and extremes of ``number`` per group, and quartiles from a mergeable sketch."""
-    sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("number").alias("minimum"),
-        F.percentile_approx("number", [*QUARTILES.values()], _QUANTILE_ACCURACY).alias("quartiles"),
-        F.max("number").alias("maximum"),
-    )
+def approx_quartiles(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key and ``measure`` with finite values: exact count and extremes, and sketched quartiles."""
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("n"),
+            F.min(name).alias("minimum"),
+            F.percentile_approx(name, [*QUARTILES.values()], _QUANTILE_ACCURACY).alias("quartiles"),
+            F.max(name).alias("maximum"),
+        )
+
+    by_key = _finite_doubles(df, columns).groupBy(key)
+    sketched = by_key.agg(F.array(*map(summary, columns)).alias("all")).select(key, F.inline("all"))
     quartiles = (F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return sketched.select(*keys, "n", "minimum", *quartiles, "maximum")
+    return sketched.where(F.col("n") > 0).select(key, "measure", "n", "minimum", *quartiles, "maximum")

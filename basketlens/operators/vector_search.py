@@ -16,16 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.arrays import best_per_row, flat, to_lists, to_matrix
+from basketlens.functions.arrays import best_per_row, to_lists, to_matrix
 from basketlens.functions.draws import every_shard, shard_of, uniform_draw
 from basketlens.functions.scores import tick
 from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.sets import stack
-from basketlens.runtime import materialize, small_table, tasks_for
+from basketlens.runtime import in_parallel, materialize, parts_for, small_table, tasks_for
 from basketlens.settings import DEFAULT_SEED, Limits
 
 # The centres are broadcast, which this bounds at a few megabytes.
@@ -64,77 +64,76 @@ def with_best_cells(vectors: DataFrame, centres: np.ndarray, n: int, nearest: bo
     return materialize(vectors.mapInArrow(choose, schema), "cells")
 
 
-def _shards_per_cell(placed: DataFrame, name: str) -> DataFrame:
-    """``(cell, name)``: into how many groups each cell's rows must be split."""
-    n_shards = F.ceil(F.count("*") / Limits.of(placed.sparkSession).group_rows)
-    return placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(n_shards.alias(name))
+def _shards_per_cell(rows: DataFrame, n_cells: int) -> Column:
+    """Into how many groups a row's ``cell`` is split, given all the rows that go to the cells."""
+    sizes = dict(rows.groupBy("cell").count().collect())
+    group_rows = Limits.of(rows.sparkSession).group_rows
+    shards = ", ".join(str(parts_for(sizes.get(cell, 0), group_rows)) for cell in range(n_cells))
+    return F.expr(f"array({shards})[cell]")
 
 
-def _best_in_group(queries: pa.Table, items: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
+def _best_in_group(asking: pa.Table, items: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
+    """``asking`` holds probes, which have a vector, and exclusions, which have an item."""
     items = items.sort_by("item")
     ids, vectors = items["item"].to_numpy(), to_matrix(items["vector"])
-    for rows in queries.to_batches(max(1, _STEP_CELLS // len(ids))):
+    exclusions = asking.filter(pc.is_valid(asking["item"])).select(["query", "item"])
+    probes = asking.filter(pc.is_null(asking["item"])).combine_chunks()
+    barred_columns = np.searchsorted(ids, exclusions["item"].to_numpy())
+    step = max(1, _STEP_CELLS // len(ids))
+    for first in range(0, len(probes), step):
+        rows = probes.slice(first, step)
         scores = to_matrix(rows["vector"]) @ vectors.T
         merit = scores.copy()
-        n_barred = pc.list_value_length(rows["barred"]).fill_null(0).to_numpy()
-        barred = np.searchsorted(ids, flat(rows["barred"]))
-        merit[np.repeat(np.arange(len(rows)), n_barred), barred] = -np.inf
+        barred_rows = pc.index_in(exclusions["query"], rows["query"]).fill_null(-1).to_numpy()
+        merit[barred_rows[barred_rows >= 0], barred_columns[barred_rows >= 0]] = -np.inf
         row, column, _ = best_per_row(merit, n)
-        asking = {name: rows[name].take(row) for name in ("query", "probe")}
-        yield pa.record_batch({**asking, "item": ids[column], "score": scores[row, column]})
+        owners = {name: rows[name].to_numpy()[row] for name in ("query", "probe")}
+        yield pa.record_batch({**owners, "item": ids[column], "score": scores[row, column]})
 
 
 class _CellIndex:
     """Items by cell. A crowded cell is split on both sides, so no group is large."""
 
-    def __init__(self, items: DataFrame, n_items: int, excluded: DataFrame):
+    def __init__(self, items: DataFrame, n_items: int):
         n_cells = max(2, min(math.isqrt(n_items), _MAX_CELLS))
         drawn = uniform_draw(DEFAULT_SEED, "item") * n_items < n_cells * _ITEMS_PER_CENTRE
         self.centres = cluster_centres(
             items.where(drawn), n_cells, initMode="random", maxIter=_CLUSTERING_PASSES
         )
         placed = with_best_cells(items, self.centres, 1, nearest=True)
-        self.item_shards = materialize(_shards_per_cell(placed, "n_item_shards"), "cell-sizes")
-        self.items = (
-            placed.select("item", "vector", F.col("cells")[0].alias("cell"))
-            .join(self.item_shards, "cell")
-            .withColumn("item_shard", shard_of(F.col("n_item_shards"), "item"))
-        )
-        self.excluded = excluded
+        self.items = placed.select("item", "vector", F.col("cells")[0].alias("cell"))
+        self.n_item_shards = _shards_per_cell(self.items, len(self.centres))
 
-    def search(self, queries: DataFrame, n_queries: int, n_probes: int, n: int) -> DataFrame:
+    def search(
+        self, queries: DataFrame, n_queries: int, excluded: DataFrame, n_probes: int, n: int
+    ) -> DataFrame:
         """For each query and each of its ``n_probes`` best cells, the cell's ``n`` best items."""
-        spark = queries.sparkSession
+        items = self.items.withColumn("item_shard", shard_of(self.n_item_shards, "item"))
         routed = with_best_cells(queries, self.centres, n_probes, nearest=False)
-        # One row per cell, of which there are at most _MAX_CELLS.
-        query_shards = F.broadcast(_shards_per_cell(routed, "n_query_shards"))
-        barred = (
-            self.excluded.join(routed, "query", "left_semi")
-            .join(self.items, "item")
-            .groupBy("query", "cell", "item_shard")
-            .agg(F.collect_list("item").alias("barred"))
-        )
-        probes = (
-            routed.select("query", "vector", F.posexplode("cells").alias("probe", "cell"))
-            .join(self.item_shards, "cell")
-            .join(query_shards, "cell")
-            .withColumn("item_shard", every_shard(F.col("n_item_shards")))
-            .withColumn("query_shard", shard_of(F.col("n_query_shards"), "query"))
-            .join(barred, ["query", "cell", "item_shard"], "left")
+        probes = routed.select("query", "vector", F.posexplode("cells").alias("probe", "cell"))
+        asking = probes.withColumn("item_shard", every_shard(self.n_item_shards)).unionByName(
+            excluded.join(items.drop("vector"), "item"), allowMissingColumns=True
         )
-        items = self.items.join(query_shards, "cell").withColumn(
-            "query_shard", every_shard(F.col("n_query_shards"))
-        )
-        keys = ["cell", "item_shard", "query_shard"]
+        n_query_shards = _shards_per_cell(asking, len(self.centres))
         return cogrouped(
-            probes.select(*keys, "query", "probe", "vector", "barred"),
-            items.select(*keys, "item", "vector"),
-            keys,
-            tasks_for(spark, n_queries * n_probes, *_PROBES_PER_TASK),
+            asking.withColumn("query_shard", shard_of(n_query_shards, "query")),
+            items.withColumn("query_shard", every_shard(n_query_shards)),
+            ["cell", "item_shard", "query_shard"],
+            tasks_for(queries.sparkSession, n_queries * n_probes, *_PROBES_PER_TASK),
             partial(_best_in_group, n=n),
             _FOUND_SCHEMA,
         )
 
+    def search_exactly(self, queries: DataFrame, n_queries: int, excluded: DataFrame, n: int) -> DataFrame:
+        """``search`` in all cells, for a few of the queries that ``excluded`` speaks of."""
+        theirs = excluded.join(queries, "query", "left_semi")
+        return self.search(queries, n_queries, theirs, len(self.centres), n)
+
+
+def _best_overall(found: DataFrame, n: int) -> DataFrame:
+    best = top_per_group(found, ["query"], [F.desc("score"), "item"], n)
+    return best.select("query", "rank", "item", "score")
+
 
 def approximate_top_n(
     queries: DataFrame, items: DataFrame, excluded: DataFrame, n: int, recall: float = 0.97
@@ -150,25 +149,21 @@ def approximate_top_n(
     """
     n_queries, n_items = queries.count(), items.count()
     if n_queries == 0 or n_items == 0:
-        found = small_table(queries.sparkSession, [], _FOUND_SCHEMA)
-        return _best_overall(found, n)
-    index = _CellIndex(items, n_items, excluded)
-    n_cells = len(index.centres)
+        return _best_overall(small_table(queries.sparkSession, [], _FOUND_SCHEMA), n)
 
-    trial = first_rows(queries, [uniform_draw(DEFAULT_SEED, "query"), "query"], _CALIBRATION_QUERIES)
-    everywhere = index.search(trial, _CALIBRATION_QUERIES, n_cells, n)
+    drawn = first_rows(queries, [F.xxhash64("query"), "query"], _CALIBRATION_QUERIES)
+    index, trial = in_parallel(
+        queries.sparkSession, lambda: _CellIndex(items, n_items), lambda: materialize(drawn, "trial")
+    )
+    everywhere = index.search_exactly(trial, _CALIBRATION_QUERIES, excluded, n)
     exact = top_per_group(everywhere, ["query"], [tick("score").desc(), "probe"], n)
     n_probes = 1 + math.ceil(exact.agg(F.percentile("probe", recall)).first()[0] or 0)
 
-    lists = materialize(_best_overall(index.search(queries, n_queries, n_probes, n), n), "lists")
+    lists = materialize(_best_overall(index.search(queries, n_queries, excluded, n_probes, n), n), "lists")
     short = queries.join(lists.where(F.col("rank") == n), "query", "left_anti")
-    n_short = short.count() if n_probes < n_cells else 0
+    n_short = short.count() if n_probes < len(index.centres) else 0
     if n_short == 0:
         return lists
-    completed = _best_overall(index.search(short, n_short, n_cells, n), n)
+    short = materialize(short, "short")
+    completed = _best_overall(index.search_exactly(short, n_short, excluded, n), n)
     return stack(lists.join(short, "query", "left_anti"), completed)
-
-
-def _best_overall(found: DataFrame, n: int) -> DataFrame:
-    best = top_per_group(found, ["query"], [F.desc("score"), "item"], n)
-    return best.select("query", "rank", "item", "score")

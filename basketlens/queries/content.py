@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from basketlens.models import evaluation, merchants
 from basketlens.models.content import ContentModel, fit_content
-from basketlens.models.history import History, catalog_axis
+from basketlens.models.history import History, catalog_axis, stored_totals
 from basketlens.models.recommender import scoring_grid
 from basketlens.operators import scorers, similarity, tfidf
 from basketlens.operators.ordering import Axis
 from basketlens.operators.ranking import top_products
 from basketlens.operators.ratings import product_catalog
 from basketlens.queries import inputs
+from basketlens.runtime import in_parallel
 from basketlens.settings import COLOUR_WORDS, TextSettings
 from basketlens.sources.tables import PAIR, read_table
 
@@ -26,8 +27,12 @@ def _catalog_and_model(
 
 
 def _history_and_model(spark: SparkSession, data_dir: str) -> tuple[History, ContentModel]:
-    history = inputs.history(spark, data_dir)
-    return history, fit_content(history.catalog, read_table(spark, data_dir, "stop_words"))
+    totals, (catalog, model) = in_parallel(
+        spark,
+        lambda: stored_totals(inputs.cleaned(spark, data_dir)),
+        lambda: _catalog_and_model(spark, data_dir),
+    )
+    return History.of_totals(totals, catalog), model
 
 
 def description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_product_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best customers for each listed product that has not sold yet."""
     return merchants.new_product_audience(
-        inputs.history(spark, data_dir),
+        *_history_and_model(spark, data_dir),
         read_table(spark, data_dir, "merchant_listings"),
         read_table(spark, data_dir, "stop_words"),
     )

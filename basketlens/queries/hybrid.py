@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.models import merchants
+from basketlens.operators.ranking import recommend_top_n
 from basketlens.plans import deliveries
 from basketlens.queries import inputs
 from basketlens.runtime import scratch_folder
@@ -32,6 +33,13 @@ def hybrid_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.recommender(spark, data_dir).hybrid_weighted(inputs.requested_pairs(spark, data_dir))
 
 
+def rank_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reminders: each customer's five best products among those they viewed but never bought."""
+    recommender = inputs.recommender(spark, data_dir)
+    viewed = recommender.hybrid_switch(inputs.requested_pairs(spark, data_dir))
+    return recommend_top_n(viewed, exclude=recommender.history.ratings)
+
+
 def write_score_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver ``hybrid_switch`` as a CSV file of matrix positions and scores, and read it back."""
     return deliveries.deliver_score_triples(

@@ -58,6 +58,11 @@ def cold_start_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.cold_start_customers(inputs.cleaned(spark, data_dir))
 
 
+def cold_start_by_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A wider view of the cold start: customers with fewer than five different products."""
+    return ratings.cold_start_customers(inputs.cleaned(spark, data_dir), count="products")
+
+
 def pivot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled rating matrix, as one sparse vector per customer."""
     return matrix.pivot_ratings(inputs.history(spark, data_dir).matrix)

@@ -28,9 +28,13 @@ BINARIZE_LABELS = f"""WITH {HISTORY}, {REQUESTED}
 SELECT customer_id, product_id, (rating IS NOT NULL)::INT AS label
 FROM requested LEFT JOIN ratings USING (customer_id, product_id)"""
 
-COLD_START_CUSTOMERS = f"""WITH {HISTORY}
+_CUSTOMER_COUNTS = f"""WITH {HISTORY}
 SELECT customer_id, count(*) AS n_lines, count(DISTINCT product_id) AS n_products
-FROM cleaned WHERE customer_id IS NOT NULL GROUP BY ALL HAVING count(*) < 5"""
+FROM cleaned WHERE customer_id IS NOT NULL GROUP BY ALL"""
+
+COLD_START_CUSTOMERS = f"{_CUSTOMER_COUNTS} HAVING n_lines < 5"
+
+COLD_START_BY_PRODUCTS = f"{_CUSTOMER_COUNTS} HAVING n_products < 5"
 
 PIVOT_RATINGS = f"""WITH {HISTORY}
 SELECT customer_id, (SELECT count(*) FROM catalog) AS n_columns,

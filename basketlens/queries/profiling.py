@@ -41,9 +41,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's usual range of quantity, price and strength, to judge outliers by."""
     lines = inputs.cleaned(spark, data_dir).where(F.col("product_id").isNotNull())
-    values = statistics.finite_values(lines, _MEASURES, ["product_id"])
-    values = values.withColumnRenamed("column_name", "measure")
-    return statistics.approx_quartiles(values, ["product_id", "measure"])
+    return statistics.approx_quartiles(lines, "product_id", _MEASURES)
 
 
 def product_net_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,73 +2,53 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.queries import inputs
 from basketlens.runtime import scratch_folder
-from basketlens.sources.tables import read_table, stream_table
+from basketlens.streaming import purchases, recommendations
+from basketlens.streaming.feeds import job_on_tables
 from basketlens.streaming.job import StreamJob
-from basketlens.streaming.purchases import (
-    CatalogUpsert,
-    CleanPurchases,
-    HourlyPurchases,
-    RatingsUpsert,
-    ReversedPurchases,
-)
-from basketlens.streaming.recommendations import (
-    ColdStartExits,
-    RefreshRecommendations,
-    ServeRecommendations,
-)
-
-
-def _on_purchase_feed(
-    job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str
-) -> DataFrame:
-    feed = stream_table(spark, data_dir, "purchase_events")
-    static = (read_table(spark, data_dir, name) for name in tables)
-    return job(feed, scratch_folder(spark, "stream"), *static).catch_up()
+
+
+def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return job_on_tables(job, spark, data_dir, scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's cleaned lines; a repeat is dropped however late it comes."""
-    return _on_purchase_feed(CleanPurchases, spark, data_dir)
+    return _caught_up(purchases.CleanPurchases, spark, data_dir)
 
 
 def stream_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table that the feed keeps current."""
-    return _on_purchase_feed(RatingsUpsert, spark, data_dir)
+    return _caught_up(purchases.RatingsUpsert, spark, data_dir)
 
 
 def stream_hourly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and spending per hour and country, without events that came over a day late."""
-    return _on_purchase_feed(HourlyPurchases, spark, data_dir)
+    return _caught_up(purchases.HourlyPurchases, spark, data_dir)
 
 
 def stream_reversed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's purchases that were returned in full within thirty days."""
-    return _on_purchase_feed(ReversedPurchases, spark, data_dir)
+    return _caught_up(purchases.ReversedPurchases, spark, data_dir)
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's catalog, extended by each product that first sells on the feed."""
-    return _on_purchase_feed(CatalogUpsert, spark, data_dir, "purchases")
+    return _caught_up(purchases.CatalogUpsert, spark, data_dir)
 
 
 def stream_cold_start_exits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery with which each cold-start or new customer reached five cleaned lines."""
-    return _on_purchase_feed(ColdStartExits, spark, data_dir, "purchases")
+    return _caught_up(recommendations.ColdStartExits, spark, data_dir)
 
 
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published recommendations after everybody who bought on the feed has been rescored."""
-    return _on_purchase_feed(RefreshRecommendations, spark, data_dir, "purchases", "stop_words")
+    return _caught_up(recommendations.RefreshRecommendations, spark, data_dir)
 
 
 def stream_serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recommended product for each of the app's requests."""
-    requests = stream_table(spark, data_dir, "score_requests")
-    fit = partial(inputs.recommender, spark, data_dir)
-    return ServeRecommendations(requests, scratch_folder(spark, "stream"), fit).catch_up()
+    return _caught_up(recommendations.ServeRecommendations, spark, data_dir)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +21,8 @@ from pyspark.sql.types import DataType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_ID = uuid.uuid4().hex[:12]
+_scratch_name: ContextVar[str] = ContextVar("scratch_name", default=f"basketlens-{uuid.uuid4().hex}")
+_option_locks: dict[str, threading.RLock] = {}
 
 
 @functools.cache
@@ -26,25 +30,47 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="basketlens-", ignore_cleanup_errors=True)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This process's own folder inside the shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A single-machine session without that setting gets a temporary folder. A cluster must name one,
-    because every executor has to reach it.
+    A single-machine session without that setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _single_machine_folder().name)
-    shared = configured or context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/basketlens-{_RUN_ID}"
+    with _lock_for(CHECKPOINT_SETTING):
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(configured or _single_machine_folder().name)
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that folder when the block ends.
+
+    Whatever has to outlive the block must be published or collected inside it.
+    """
+    name = f"basketlens-{uuid.uuid4().hex}"
+    files, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{name}")
+    files.mkdirs(own_folder)
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        files.delete(own_folder, True)
 
 
 def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -61,7 +87,7 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but row by row: for rows too wide to be read in columnar batches."""
-    scratch_root(df.sparkSession)
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -85,9 +111,8 @@ def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order."""
-    scratch_root(spark)
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 
@@ -98,15 +123,20 @@ def write_tables(folder: str, **tables: DataFrame) -> None:
     in_parallel(spark, *writes)
 
 
+def _lock_for(key: str) -> threading.RLock:
+    return _option_locks.setdefault(key, threading.RLock())
+
+
 @contextmanager
 def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Set a SQL option for the duration of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    """Set a SQL option for the duration of a block; threads that want the same option take turns."""
+    with _lock_for(key):
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)

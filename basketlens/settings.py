@@ -45,7 +45,7 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on what one task or one broadcast holds. No result depends on them.
+    """Bounds on what one task or one broadcast holds. No exact result depends on them.
 
     Each can be set on the session as ``spark.basketlens.<name>``.
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.ordering import top_per_group
-from basketlens.operators.sets import missing_from
-from basketlens.runtime import small_table, write_tables
+from basketlens.operators.sets import join_null_safe
+from basketlens.runtime import hadoop_path, small_table, write_tables
 
 _MARKERS = "_published"
 _COMPACTED = "compacted"
@@ -39,9 +39,8 @@ class Versions:
     """The published versions of one output."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _version(self, name: str) -> Version:
         number, _, label = name.split("-", 2)
@@ -50,8 +49,8 @@ class Versions:
     @cached_property
     def published(self) -> list[Version]:
         """The complete versions, oldest first, as of the first use of this object."""
-        markers = self._path(f"{self.root}/{_MARKERS}")
-        found = self._files.listStatus(markers) if self._files.exists(markers) else []
+        files, markers = hadoop_path(self.spark, f"{self.root}/{_MARKERS}")
+        found = files.listStatus(markers) if files.exists(markers) else []
         return sorted(self._version(marker.getPath().getName()) for marker in found)
 
     def current(self) -> str:
@@ -60,24 +59,22 @@ class Versions:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
         return self.published[-1].path
 
-    def make_folder(self, path: str) -> None:
-        """Create an empty folder."""
-        self._files.mkdirs(self._path(path))
-
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[str]:
         """Yield a new folder, which becomes the current version if the block succeeds."""
         number = self.published[-1].number + 1 if self.published else 1
         name = f"v{number:06d}-{uuid.uuid4().hex[:8]}-{label}"
         version = self._version(name)
-        self.make_folder(version.path)
+        files, new_folder = hadoop_path(self.spark, version.path)
+        files.mkdirs(new_folder)
         try:
             yield version.path
         except BaseException:
             # Only the folder made just above goes, which no reader has seen.
-            self._files.delete(self._path(version.path), True)
+            files.delete(new_folder, True)
             raise
-        self._files.create(self._path(f"{self.root}/{_MARKERS}/{name}"), False).close()
+        _, marker = hadoop_path(self.spark, f"{self.root}/{_MARKERS}/{name}")
+        files.create(marker, False).close()
         self.published.append(version)
 
     def ensure(self, label: str, write: Callable[[str], object]) -> str:
@@ -112,7 +109,7 @@ class TableStore:
     """Parquet tables that change together, one labelled commit at a time.
 
     A commit holds only new and changed rows, so its cost follows the size of the change rather than
-    that of the tables. Keyed tables are rewritten now and then to keep reading them cheap.
+    that of the tables. Commits are merged now and then to keep reading cheap.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
@@ -127,20 +124,24 @@ class TableStore:
     def commit(self, label: str, **rows: DataFrame) -> None:
         """Add rows to the named tables: to all of them or, if the job stops, to none."""
         self._write(label, rows)
-        keyed = [name for name, table in self.tables.items() if table.key]
-        if keyed and len(self._since_compaction()) > _COMMITS_PER_COMPACTION:
+        if len(self._recent()) >= _COMMITS_PER_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the keyed tables without their replaced rows."""
-        self._write(_COMPACTED, {name: self.read(name) for name, t in self.tables.items() if t.key})
+        """Merge the recent commits into one, which holds the keyed tables whole."""
+        merged = {
+            name: self.read(name) if table.key else self._scan(name, self._recent())
+            for name, table in self.tables.items()
+        }
+        self._write(_COMPACTED, merged)
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
         key = self.tables[name].key
+        compacted = [version for version in self.versions.published if version.label == _COMPACTED]
         if not key:
-            return self._scan(name, self.versions.published)
-        versions = self._since_compaction()
+            return self._scan(name, compacted + self._recent())
+        versions = compacted[-1:] + self._recent()
         base = self._scan(name, versions[:1])
         if len(versions) < 2:
             return base
@@ -148,12 +149,13 @@ class TableStore:
         number = F.regexp_extract("_metadata.file_path", rf"/v(\d+)-[^/]+/{name}/[^/]+$", 1)
         dated = changes.withColumn("_version", number.cast("long"))
         newest = top_per_group(dated, key, [F.desc("_version")], 1).select(*base.columns)
-        return missing_from(base, changes, key).unionByName(newest)
+        return join_null_safe(base, changes, key, "left_anti").unionByName(newest)
 
-    def _since_compaction(self) -> list[Version]:
+    def _recent(self) -> list[Version]:
+        """The commits since the last compaction."""
         versions = self.versions.published
-        starts = (index for index, version in enumerate(versions) if version.label == _COMPACTED)
-        return versions[max(starts, default=0) :]
+        ends = (index for index, version in enumerate(versions, 1) if version.label == _COMPACTED)
+        return versions[max(ends, default=0) :]
 
     def _scan(self, name: str, versions: list[Version]) -> DataFrame:
         schema = self.tables[name].schema
@@ -165,4 +167,5 @@ class TableStore:
         with self.versions.publish(label) as folder:
             write_tables(folder, **rows)
             for name in self.tables.keys() - rows.keys():
-                self.versions.make_folder(f"{folder}/{name}")
+                files, unchanged = hadoop_path(self.spark, f"{folder}/{name}")
+                files.mkdirs(unchanged)

@@ -11,14 +11,15 @@ recognised, so state is kept for good, in RocksDB rather than on the heap.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.runtime import session_option
+from basketlens.runtime import scratch_scope, session_option
 from basketlens.sources.tables import PURCHASE_FIELDS
 from basketlens.sources.versions import Table, TableStore
 
@@ -26,11 +27,26 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time that it comes.
+
+    Spark's streaming deduplication shuffles every copy to the task that owns the row. Thinning the
+    copies out beforehand keeps a row that floods the feed from overloading that task.
+    """
+    return stream.mapInArrow(_distinct_within_batches, stream.schema).dropDuplicates()
+
+
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """The purchase fields of a stream of lines, each distinct purchase only once."""
     # State keys are compared as bytes, so the two zeros and all NaNs need one spelling each.
     price = F.nanvl(F.col("unit_price") + 0.0, F.lit(float("nan")))
-    return lines.select(*PURCHASE_FIELDS).withColumn("unit_price", price).dropDuplicates()
+    return distinct_rows(lines.select(*PURCHASE_FIELDS).withColumn("unit_price", price))
 
 
 class StreamJob(ABC):
@@ -38,9 +54,14 @@ class StreamJob(ABC):
 
     Attributes:
         tables: the job's tables; the first is its result.
+        feed: the input table that the job takes as a stream.
+        static_inputs: the input tables that its constructor takes after ``output``.
     """
 
     tables: ClassVar[Mapping[str, Table]]
+    feed: ClassVar[str] = "purchase_events"
+    static_inputs: ClassVar[tuple[str, ...]] = ()
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, stream: DataFrame, output: str):
         self.spark = stream.sparkSession
@@ -64,22 +85,21 @@ class StreamJob(ABC):
         """A stream of the events that the job cannot use, for ``<output>/set_aside``."""
         return None
 
-    def output_mode(self) -> str:
-        """The output mode of ``changes``."""
-        return "append"
-
     def result(self) -> DataFrame:
         """The result table as of the last commit."""
         return self.store.read(next(iter(self.tables)))
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start or resume the job with a Spark trigger, such as ``processingTime="1 minute"``."""
-        if not self.store.versions.published and (rows := self.starting_rows()):
-            self.store.commit("start", **rows)
-        main = self.changes().writeStream.outputMode(self.output_mode()).foreachBatch(self._commit)
+        if not self.store.versions.published:
+            with scratch_scope(self.spark):
+                if rows := self.starting_rows():
+                    self.store.commit("start", **rows)
+        main = self.changes().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         writers = {"main": main}
         if (unusable := self.set_aside()) is not None:
-            writers["set_aside"] = unusable.writeStream.option("path", f"{self.output}/set_aside")
+            sink = unusable.writeStream.format("parquet")
+            writers["set_aside"] = sink.option("path", f"{self.output}/set_aside")
         provider = self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
         with session_option(self.spark, _STATE_STORE_SETTING, provider):
             return [
@@ -91,10 +111,14 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""
-        queries = self.start(availableNow=True)
+        return self.run(availableNow=True)
+
+    def run(self, **trigger: object) -> DataFrame:
+        """``start``, and wait for the end. If one of the job's queries fails, the others stop too."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=5) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
@@ -106,4 +130,5 @@ class StreamJob(ABC):
             # The output is there, but the replay still has to bring the stream's state up to date.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store.commit(label, **self.rows_for(batch))
+            with scratch_scope(self.spark):
+                self.store.commit(label, **self.rows_for(batch))

@@ -11,7 +11,9 @@ from basketlens.operators.ratings import RATINGS_SCHEMA, product_catalog, rating
 from basketlens.runtime import materialize
 from basketlens.sources.tables import PAIR, PURCHASE_SCHEMA
 from basketlens.sources.versions import Table
-from basketlens.streaming.job import StreamJob, first_deliveries
+from basketlens.streaming.job import StreamJob, distinct_rows, first_deliveries
+
+_DAYS_PER_PERIOD = 3
 
 
 class CleanPurchases(StreamJob):
@@ -31,14 +33,12 @@ class RatingsUpsert(StreamJob):
     """Keeps the ratings of the feed's purchases current, writing only the pairs that changed."""
 
     tables = {"ratings": Table(RATINGS_SCHEMA, key=(*PAIR,))}
+    output_mode = "update"
 
     def changes(self) -> DataFrame:
         lines = with_both_ids(drop_returns(flatten_properties(self.stream)))
         return ratings(with_strength(first_deliveries(lines)))
 
-    def output_mode(self) -> str:
-        return "update"
-
 
 class HourlyPurchases(StreamJob):
     """Keeps lines, units and spending per hour of purchase and country current.
@@ -54,6 +54,7 @@ class HourlyPurchases(StreamJob):
             key=("window_start", "country"),
         )
     }
+    output_mode = "update"
 
     def __init__(self, events: DataFrame, output: str, max_delay_hours: int = 24):
         super().__init__(events, output)
@@ -73,9 +74,6 @@ class HourlyPurchases(StreamJob):
     def set_aside(self) -> DataFrame:
         return self.lines.where(F.col("reason").isNotNull())
 
-    def output_mode(self) -> str:
-        return "update"
-
 
 class CatalogUpsert(StreamJob):
     """Adds products to the catalog of ``purchases`` as soon as they first sell.
@@ -90,6 +88,7 @@ class CatalogUpsert(StreamJob):
             key=("product_id",),
         )
     }
+    static_inputs = ("purchases",)
 
     def __init__(self, events: DataFrame, output: str, purchases: DataFrame):
         super().__init__(events, output)
@@ -132,16 +131,16 @@ class ReversedPurchases(StreamJob):
 
         def side(quantity: Column, time: str) -> DataFrame:
             signed = lines.select(*PAIR, quantity.alias("quantity"), F.col("invoice_date").alias(time))
-            return drop_returns(signed).dropDuplicates()
+            return distinct_rows(drop_returns(signed))
 
-        def period(time: str) -> Column:
-            return F.floor(F.unix_date(F.col(time).cast("date")) / self.max_days)
+        def period(time: str, days_before: int = 0) -> Column:
+            return F.floor((F.unix_date(F.col(time).cast("date")) - days_before) / _DAYS_PER_PERIOD)
 
-        # A match lies in the return's period or the one before. Joining on the period as well
-        # spreads a customer's standing order over many keys.
+        # A return, the rarer side, is offered to each short period that its purchase could lie in.
+        # Joining on the period as well spreads a customer's standing order over many keys.
         purchases = side(F.col("quantity"), "purchased_at").withColumn("period", period("purchased_at"))
         returns = side(F.try_subtract(F.lit(0), "quantity"), "returned_at").withColumn(
-            "period", F.explode(F.array(period("returned_at") - 1, period("returned_at")))
+            "period", F.explode(F.sequence(period("returned_at", self.max_days), period("returned_at")))
         )
         deadline = F.col("purchased_at") + F.make_dt_interval(days=F.lit(self.max_days))
         matches = purchases.join(returns, [*PAIR, "quantity", "period"])

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.models.history import History
+from basketlens.models.history import History, catalog_axis, stored_totals
 from basketlens.models.recommender import Recommender
 from basketlens.operators.cleaning import dedup_rows, drop_returns, flatten_properties, with_strength
 from basketlens.operators.ordering import first_rows, top_per_group
-from basketlens.operators.ratings import RATINGS_SCHEMA, add_totals, customer_history, pair_totals
+from basketlens.operators.ratings import RATINGS_SCHEMA, add_totals, customer_history
 from basketlens.operators.sets import new_rows
 from basketlens.runtime import in_parallel, materialize
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA
 from basketlens.sources.versions import Table, Versions
-from basketlens.streaming.job import StreamJob
+from basketlens.streaming.job import StreamJob, distinct_rows
 
 _PICK = ["rank", "product_id", "score", "source"]
 _PICK_SCHEMA = "rank int, product_id string, score double, source string"
@@ -44,6 +43,7 @@ class ColdStartExits(StreamJob):
         ),
         "counted_lines": Table(PURCHASE_SCHEMA),
     }
+    static_inputs = ("purchases",)
 
     def __init__(
         self,
@@ -107,6 +107,7 @@ class RefreshRecommendations(StreamJob):
         "totals": Table(f"{RATINGS_SCHEMA}, n_cleaned bigint"),
         "counted_lines": Table(PURCHASE_SCHEMA),
     }
+    static_inputs = ("purchases", "stop_words")
 
     def __init__(
         self,
@@ -120,16 +121,12 @@ class RefreshRecommendations(StreamJob):
         self.purchases = purchases
         self.stop_words = stop_words
         self.settings = settings
+        self.models = Versions(self.spark, f"{output}/model")
 
     @cached_property
     def model(self) -> Recommender:
-        """The saved model; the first use ever fits it on the purchases."""
-
-        def fit(folder: str) -> None:
-            Recommender.fit(History.of(self.purchases), self.stop_words, self.settings).save(folder)
-
-        folder = Versions(self.spark, f"{self.output}/model").ensure("model", fit)
-        return Recommender.load(self.spark, folder, self.settings.cold_threshold)
+        """The saved model."""
+        return Recommender.load(self.spark, self.models.current(), self.settings.cold_threshold)
 
     @staticmethod
     def _lists(recommender: Recommender) -> DataFrame:
@@ -138,12 +135,16 @@ class RefreshRecommendations(StreamJob):
         return recommender.history.matrix.customers.join(lists, "customer_id", "left")
 
     def starting_rows(self) -> dict[str, DataFrame]:
-        lines, lists = in_parallel(
+        lines, catalog = in_parallel(
             self.spark,
             lambda: materialize(dedup_rows(_customer_lines(self.purchases)), "lines"),
-            lambda: self._lists(self.model),
+            lambda: catalog_axis(self.purchases),
         )
-        return {"lists": lists, "totals": pair_totals(with_strength(lines)), "counted_lines": lines}
+        totals = stored_totals(with_strength(lines))
+        fitted = Recommender.fit(History.of_totals(totals, catalog), self.stop_words, self.settings)
+        with self.models.publish() as folder:
+            lists, _ = in_parallel(self.spark, lambda: self._lists(fitted), lambda: fitted.save(folder))
+        return {"lists": lists, "totals": totals, "counted_lines": lines}
 
     def changes(self) -> DataFrame:
         return _customer_lines(flatten_properties(self.stream, keep=()))
@@ -152,8 +153,8 @@ class RefreshRecommendations(StreamJob):
         arrivals = materialize(dedup_rows(batch), "arrivals", self.spark)
         fresh = new_rows(arrivals, self.store.read("counted_lines"), PURCHASE_FIELDS)
         fresh = materialize(fresh, "new-lines")
-        added = pair_totals(with_strength(fresh))
-        totals = add_totals(customer_history(self.store.read("totals"), fresh), added)
+        added = stored_totals(with_strength(fresh))
+        totals = add_totals(customer_history(self.store.read("totals"), added), added)
         lists = self._lists(self.model.applied_to(totals))
         return {"lists": lists, "totals": added, "counted_lines": fresh}
 
@@ -164,7 +165,7 @@ class RefreshRecommendations(StreamJob):
 class ServeRecommendations(StreamJob):
     """Answers each request once, with the customer's best product other than the one in view.
 
-    Visitors without a list get the best seller. ``fit`` supplies the model when the job first starts;
+    Visitors without a list get the best seller. The model is fitted when the job first starts;
     its recommendations are published then and never change.
     """
 
@@ -175,13 +176,24 @@ class ServeRecommendations(StreamJob):
         "recommendations": Table(f"customer_id bigint, {_PICK_SCHEMA}"),
         "best_sellers": Table("product_id string, popularity bigint"),
     }
+    feed = "score_requests"
+    static_inputs = ("purchases", "stop_words")
 
-    def __init__(self, requests: DataFrame, output: str, fit: Callable[[], Recommender]):
+    def __init__(
+        self,
+        requests: DataFrame,
+        output: str,
+        purchases: DataFrame,
+        stop_words: DataFrame,
+        settings: ModelSettings = ModelSettings(),
+    ):
         super().__init__(requests, output)
-        self.fit = fit
+        self.purchases = purchases
+        self.stop_words = stop_words
+        self.settings = settings
 
     def starting_rows(self) -> dict[str, DataFrame]:
-        recommender = self.fit()
+        recommender = Recommender.fit(History.of(self.purchases), self.stop_words, self.settings)
         return {
             "recommendations": recommender.recommend(),
             "best_sellers": recommender.history.popularity(),
@@ -194,7 +206,8 @@ class ServeRecommendations(StreamJob):
         return [row["product_id"] for row in best.collect()]
 
     def changes(self) -> DataFrame:
-        return self.stream.select("request_id", "customer_id", "product_id").dropDuplicates(["request_id"])
+        # A retry repeats the whole request.
+        return distinct_rows(self.stream.select("request_id", "customer_id", "product_id"))
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         requests = materialize(batch, "requests", self.spark)

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
+from basketlens.queries.listing import QUERIES
 from tests import shop
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
@@ -38,3 +46,26 @@ def table_sets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
         "awkward": shop.write_tables(tmp_path_factory.mktemp("awkward"), **shop.awkward_tables()),
         "empty": shop.write_tables(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture(scope="module")
+def running_queries(
+    request: pytest.FixtureRequest, spark: SparkSession, table_sets: dict[str, str]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the queries that a module's selected tests ask for; small ones mostly wait, so they overlap."""
+
+    def run(name: str, tables: str) -> Result:
+        result = QUERIES[name](spark.newSession(), table_sets[tables])
+        return Result(result.columns, result.collect())
+
+    tests = (t for t in request.session.items if t.module is request.module and "result" in t.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries: dict, name: str, tables: str) -> Result:
+    """What the query ``name`` returns on the table set ``tables``."""
+    return running_queries[name, tables].result()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +15,8 @@ from basketlens.runtime import session_option, small_table
 from basketlens.sources.tables import SCHEMAS
 from tests import shop
 
+TABLE_SETS = ["awkward", "sf0.01", "empty"]
+
 # Limits under which the awkward shop takes every path meant for huge catalogs and hot groups.
 TIGHT_LIMITS = {"band_width": 32, "block_width": 24, "group_rows": 16, "group_cells": 120, "fan_in": 2}
 
@@ -40,16 +40,6 @@ def limits(spark: SparkSession, **values: int) -> Iterator[None]:
         yield
 
 
-def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions that the modules define."""
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

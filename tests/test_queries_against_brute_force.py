@@ -8,12 +8,10 @@ from collections.abc import Iterable
 import numpy as np
 import pytest
 
-from basketlens.queries import collaborative, evaluation, exports, hybrid, streams
 from tests import brute_force
 from tests.brute_force import Dense, Shop, auroc, mean_square
-from tests.helpers import assert_rows, queries_of
+from tests.helpers import TABLE_SETS, assert_rows
 
-QUERIES = queries_of(collaborative, evaluation, exports, hybrid, streams)
 EXPECTED = {}
 
 
@@ -96,6 +94,15 @@ def hybrid_weighted(shop: Shop):
         yield customer, product, weight, weight * content + (1 - weight) * svd
 
 
+@expected
+def rank_viewed_products(shop: Shop):
+    dense = shop.history
+    viewed = np.full(dense.rated.shape, -np.inf)
+    for *pair, score in requested(shop, "switch"):
+        viewed[dense.cell(pair)] = score
+    return [row for row in dense.top(viewed) if row[3] > -np.inf]
+
+
 @expected
 def write_score_triples(shop: Shop):
     return [(*shop.history.cell(row), row[2]) for row in requested(shop, "switch")]
@@ -240,8 +247,7 @@ def stream_serve_recommendations(shop: Shop):
         yield request["request_id"], request["customer_id"], *next(choices, (None, "popular"))
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sf0.01", "empty"])
+@pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_dense_matrices(spark, table_sets, name, tables):
-    folder = table_sets[tables]
-    assert_rows(QUERIES[name](spark, folder), EXPECTED[name](brute_force.load(folder)), tolerance=1e-7)
+def test_query_matches_dense_matrices(result, table_sets, name, tables):
+    assert_rows(result.rows, EXPECTED[name](brute_force.load(table_sets[tables])), tolerance=1e-7)

@@ -5,48 +5,30 @@ from __future__ import annotations
 import pytest
 
 from basketlens.queries import (
-    collaborative,
     collaborative_sql,
-    content,
     content_sql,
-    exports,
     exports_sql,
-    preparation,
     preparation_sql,
-    profiling,
     profiling_sql,
-    streams,
     streams_sql,
 )
-from tests.helpers import TIGHT_LIMITS, assert_rows, limits, queries_of, run_sql
-
-_STATED_IN = {
-    collaborative: collaborative_sql,
-    content: content_sql,
-    exports: exports_sql,
-    preparation: preparation_sql,
-    profiling: profiling_sql,
-    streams: streams_sql,
-}
-CASES = {
-    name: (query, getattr(statements, name.upper()))
-    for module, statements in _STATED_IN.items()
-    for name, query in queries_of(module).items()
-    if hasattr(statements, name.upper())
+from basketlens.queries.listing import QUERIES
+from tests.helpers import TABLE_SETS, TIGHT_LIMITS, assert_rows, limits, run_sql
+
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for module in (collaborative_sql, content_sql, exports_sql, preparation_sql, profiling_sql, streams_sql)
+    for name in QUERIES
+    if hasattr(module, name.upper())
 }
 
 
-def check(spark, name, data_dir):
-    query, statement = CASES[name]
-    actual, expected = query(spark, data_dir), run_sql(statement, data_dir)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
-
-
-@pytest.mark.parametrize("tables", ["awkward", "sf0.01", "empty"])
-@pytest.mark.parametrize("name", CASES)
-def test_query_matches_its_statement(spark, table_sets, name, tables):
-    check(spark, name, table_sets[tables])
+@pytest.mark.parametrize("tables", TABLE_SETS)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(result, table_sets, name, tables):
+    expected = run_sql(STATEMENTS[name], table_sets[tables])
+    assert result.columns == expected.column_names
+    assert_rows(result.rows, expected)
 
 
 @pytest.mark.parametrize(
@@ -64,5 +46,6 @@ def test_query_matches_its_statement(spark, table_sets, name, tables):
     ],
 )
 def test_result_is_the_same_when_catalog_and_groups_are_split(spark, table_sets, name):
+    folder = table_sets["awkward"]
     with limits(spark, **TIGHT_LIMITS):
-        check(spark, name, table_sets["awkward"])
+        assert_rows(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
