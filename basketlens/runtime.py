@@ -104,9 +104,9 @@ def parts_for(size: int, part_size: int) -> int:
 
 
 def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """A task count that fills the cluster while each task gets ``least`` to ``most`` work."""
+    """Two or more tasks: enough to fill the cluster while each gets ``least`` to ``most`` work."""
     busy = min(spark.sparkContext.defaultParallelism, parts_for(work, least))
-    return max(busy, parts_for(work, most))
+    return max(2, busy, parts_for(work, most))
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from basketlens.runtime import session_option, small_table
 from basketlens.sources.tables import SCHEMAS
+from basketlens.sources.versions import Versions
 from tests import shop
 
 TABLE_SETS = ["awkward", "sf0.01", "empty"]
@@ -93,3 +95,26 @@ def assert_ranked_lists(rows: list[Row], lengths: Mapping[int, int]) -> None:
         assert ranks == tuple(range(1, len(found) + 1))
         assert len(set(items)) == len(items)
         assert all(map(math.isfinite, scores)) and list(scores) == sorted(scores, reverse=True)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(output_name: str, after_publishing: bool = False) -> Iterator[None]:
+    """Stop a job when it has written the named output: just before that is published, or just after."""
+    publish = Versions.publish
+
+    @contextmanager
+    def interrupted(versions: Versions, label: str = "run") -> Iterator[str]:
+        targeted = versions.root.endswith(f"/{output_name}")
+        with publish(versions, label) as folder:
+            yield folder
+            if targeted and not after_publishing:
+                raise Stopped
+        if targeted:
+            raise Stopped
+
+    with mock.patch.object(Versions, "publish", interrupted):
+        yield
