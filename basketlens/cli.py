@@ -14,6 +14,7 @@ from basketlens.plans import deliveries, ingest
 from basketlens.plans.scoring_run import MATRICES, full_scoring_run
 from basketlens.queries.listing import QUERIES
 from basketlens.runtime import scratch_scope
+from basketlens.session import session_builder
 from basketlens.settings import ModelSettings, TextSettings
 from basketlens.sources.exports import read_events
 from basketlens.sources.score_files import StoredMatrix
@@ -115,6 +116,6 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of what it published."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("basketlens").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     with scratch_scope(spark):
         args.run(spark, args).show(truncate=False)

@@ -28,12 +28,11 @@ _SAMPLE_PER_CLASS = 100_000
 
 def matrix_shape(history: History, content: ContentModel) -> DataFrame:
     """Dimensions and density of the rating, TF-IDF, profile and content score matrices."""
-    rated_terms = history.ratings.join(content.vectors, "product_id").select("customer_id", "term_index")
     n_nonzero = in_parallel(
         history.spark,
         history.ratings.where(F.col("rating") != 0).count,
         content.vectors.count,
-        rated_terms.distinct().count,
+        content.customer_profiles(history.ratings, "term_index").count,
         lambda: count_nonzero(scoring_grid(history, content), scorers.content),
     )
     m, n, t = history.matrix.n_customers, history.catalog.size, content.vocabulary.size

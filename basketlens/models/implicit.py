@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.scores import TICKS_PER_UNIT, tick
 from basketlens.functions.vectors import zeros
 from basketlens.operators import scorers
 from basketlens.operators.grid import Grid
@@ -37,7 +38,8 @@ class ImplicitModel:
         """Each customer's ``n`` best products outside ``ratings``, which are those of the fit."""
         grid = Grid.of_ratings(RatingMatrix(ratings, self.products))
         grid = grid.with_customers(self.customer_factors).with_products(self.product_factors)
-        return top_products(grid, scorers.svd, n)
+        # ALS works in single precision, so the digits that ranks ignore are noise.
+        return top_products(grid, scorers.svd, n).withColumn("score", tick("score") / TICKS_PER_UNIT)
 
     def save(self, folder: str) -> None:
         """Write both factor tables into ``folder``."""

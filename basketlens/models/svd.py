@@ -73,7 +73,7 @@ class SvdModel:
         values = small_table(ratings.sparkSession, enumerate(self.singular_values, 1), _VALUES_SCHEMA)
         write_tables(
             folder,
-            singular_values=values.coalesce(1),
+            singular_values=values,
             product_factors=self.product_factors,
             customer_factors=self.customer_factors(ratings),
         )

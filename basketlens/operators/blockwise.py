@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from basketlens.functions.draws import every_shard
 from basketlens.runtime import parts_for
 from basketlens.settings import Limits
 
@@ -44,6 +45,13 @@ def cogrouped(
     return left_groups.cogroup(right_groups).applyInArrow(visit_group, schema)
 
 
+def for_every_shard(df: DataFrame, n_shards: int) -> DataFrame:
+    """Each row once per ``shard``. The rows are spread first, so that no few tasks make all the copies."""
+    if n_shards > 1:
+        df = df.repartition(min(n_shards, df.sparkSession.sparkContext.defaultParallelism))
+    return df.withColumn("shard", every_shard(n_shards))
+
+
 def merge_in_stages(
     partials: DataFrame,
     keys: Sequence[str],

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.arrays import SparseRows, best_per_row
-from basketlens.functions.draws import every_shard, shard_of
+from basketlens.functions.draws import shard_of
 from basketlens.functions.scores import tick, ticks
-from basketlens.operators.blockwise import cogrouped, merge_in_stages
+from basketlens.operators.blockwise import cogrouped, for_every_shard, merge_in_stages
 from basketlens.operators.matrix import banded_rows
 from basketlens.operators.ordering import top_per_group
 from basketlens.runtime import materialize, parts_for, tasks_for
@@ -82,33 +82,37 @@ def _sparse_column(dense: np.ndarray) -> pa.StructArray:
     )
 
 
-def _summed_in_parts(pairs: DataFrame, n_parts: int, width: int) -> DataFrame:
-    """The same tiles from fewer rows: a tile T is also the sum of the outer products eᵢ·T[i]."""
-
-    def merge(group: pa.Table) -> pa.Table:
-        tile = GramTile(group, width)
-        used = tile.sums.any(axis=1)
-        keys = group.select([*_TILE, "part"]).take(np.zeros(used.sum(), dtype=int))
-        with_left = keys.append_column("left", _sparse_column(np.eye(width)[used]))
-        return with_left.append_column("right", _sparse_column(tile.sums[used]))
-
-    parted = pairs.select(*_TILE, shard_of(n_parts, "row").alias("part"), "left", "right")
-    partials = parted.groupBy(*_TILE, "part").applyInArrow(merge, _PARTS_SCHEMA)
-    return merge_in_stages(partials, _TILE, merge, n_parts)
+def _merge_parts(group: pa.Table, width: int) -> pa.Table:
+    """The same tile from fewer rows: a tile T is also the sum of the outer products eᵢ·T[i]."""
+    sums = GramTile(group, width).sums
+    used = sums.any(axis=1)
+    keys = group.select([*_TILE, "part"]).take(np.zeros(used.sum(), dtype=int))
+    with_left = keys.append_column("left", _sparse_column(np.eye(width)[used]))
+    return with_left.append_column("right", _sparse_column(sums[used]))
 
 
 class Gram:
-    """AᵀA, held as the blocks whose outer products add up to each of its tiles."""
+    """AᵀA for the matrix A in ``rows``. Its tiles exist only inside the tasks that use them."""
 
     def __init__(self, rows: BlockedRows):
+        self.rows = rows
         self.spark = rows.frame.sparkSession
         self.limits = Limits.of(self.spark)
         self.n_tiles = rows.n_bands**2
-        parts = rows.paired_with(rows)
-        n_parts = parts_for(2 * rows.load, self.limits.group_cells)
-        if n_parts > 1:
-            parts = _summed_in_parts(parts, n_parts, self.limits.block_width)
-        self.parts = parts.select(*_TILE, "left", "right")
+
+    def _parts(self, most_parts: int) -> DataFrame:
+        """The blocks whose outer products add up to each tile, from at most ``most_parts`` groups."""
+        pairs, width = self.rows.paired_with(self.rows), self.limits.block_width
+        n_parts = parts_for(2 * self.rows.load, self.limits.group_cells)
+        if n_parts == 1:
+            return pairs.drop("row")
+
+        def merge(group: pa.Table) -> pa.Table:
+            return _merge_parts(group, width)
+
+        parted = pairs.select(*_TILE, shard_of(n_parts, "row").alias("part"), "left", "right")
+        partials = parted.groupBy(*_TILE, "part").applyInArrow(merge, _PARTS_SCHEMA)
+        return merge_in_stages(partials, _TILE, merge, n_parts, most_parts).drop("part")
 
     def top_partners(self, n: int) -> DataFrame:
         """``(position, partner, score, rank)``: each product's ``n`` highest positive sums.
@@ -127,7 +131,7 @@ class Gram:
             return pa.table({**positions, "score": tile.sums[row, column]})
 
         n_tasks = tasks_for(self.spark, self.n_tiles, 1, _TILES_PER_TASK)
-        tiles = self.parts.repartition(n_tasks, *_TILE).groupBy(*_TILE)
+        tiles = self._parts(self.limits.fan_in).repartition(n_tasks, *_TILE).groupBy(*_TILE)
         found = tiles.applyInArrow(best_in_tile, "position long, partner long, score double")
         return top_per_group(found, ["position"], [tick("score").desc(), "partner"], n)
 
@@ -146,7 +150,7 @@ class Gram:
         n_shards = parts_for(left.load + right.load, self.limits.group_cells)
         return cogrouped(
             left.paired_with(right).withColumn("shard", shard_of(n_shards, "row")),
-            self.parts.withColumn("shard", every_shard(n_shards)),
+            for_every_shard(self._parts(1), n_shards),
             [*_TILE, "shard"],
             tasks_for(self.spark, self.n_tiles * n_shards, 1, _TILES_PER_TASK),
             lambda asked, parts: visit(GramTile(parts, width), asked),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.arrays import SparseRows, to_lists, to_matrix
 from basketlens.functions.draws import every_shard, shard_of
-from basketlens.operators.blockwise import cogrouped
+from basketlens.operators.blockwise import cogrouped, for_every_shard
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis
 from basketlens.runtime import materialize, parts_for, tasks_for
@@ -193,8 +193,7 @@ class Grid:
 
         band = F.expr(f"cast(position div {self.limits.band_width} as int)")
         customers = self.rows.withColumn("shard", shard_of(self._n_shards, "customer_id"))
-        products = self.products.frame.withColumn("band", band)
-        products = products.withColumn("shard", every_shard(self._n_shards))
+        products = for_every_shard(self.products.frame.withColumn("band", band), self._n_shards)
         return cogrouped(customers, products, ["shard", "band"], self.n_tasks, visit_group, schema)
 
 

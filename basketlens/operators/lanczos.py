@@ -72,7 +72,7 @@ class _BroadcastBlocks:
 
     def as_table(self, block: np.ndarray) -> DataFrame:
         table = pa.table({"position": np.arange(self.height), "vector": to_lists(block)})
-        return self.rows.sparkSession.createDataFrame(table).coalesce(1)
+        return self.rows.sparkSession.createDataFrame(table)
 
 
 class _JoinedBlocks:

@@ -1,4 +1,4 @@
-"""Set operations by column name."""
+"""Unions and joins by column name."""
 
 from __future__ import annotations
 
@@ -24,13 +24,3 @@ def join_null_safe(df: DataFrame, other: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" and ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
     return df.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def new_rows(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The arrivals whose keys are not in a much larger store, null matching null.
-
-    The store is first narrowed to the arrivals' keys, which needs no shuffle of it while the
-    arrivals are small enough for Spark to broadcast.
-    """
-    seen_before = join_null_safe(stored, arrivals, keys, "left_semi")
-    return join_null_safe(arrivals, seen_before, keys, "left_anti")

@@ -21,6 +21,8 @@ from pyspark.sql.types import DataType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MAX_TASKS = 200_000
+
 _scratch_name: ContextVar[str] = ContextVar("scratch_name", default=f"basketlens-{uuid.uuid4().hex}")
 _option_locks: dict[str, threading.RLock] = {}
 
@@ -30,6 +32,11 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="basketlens-", ignore_cleanup_errors=True)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -39,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _lock_for(CHECKPOINT_SETTING):
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not on_one_machine(spark):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(configured or _single_machine_folder().name)
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -104,9 +111,9 @@ def parts_for(size: int, part_size: int) -> int:
 
 
 def tasks_for(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """Two or more tasks: enough to fill the cluster while each gets ``least`` to ``most`` work."""
-    busy = min(spark.sparkContext.defaultParallelism, parts_for(work, least))
-    return max(2, busy, parts_for(work, most))
+    """Two or more tasks that fill the cluster in whole waves, each with ``least`` to ``most`` work."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return max(2, min(parts_for(work, least), n_cores * parts_for(work, n_cores * most), _MAX_TASKS))
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

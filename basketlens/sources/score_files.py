@@ -194,27 +194,31 @@ class StoredMatrix:
             if fault["n_values"] != width:
                 found = f"{fault['n_values']} values for {width} products"
             raise MatrixError(f"line {fault['position']} of {self.folder} has {found}")
-        labelled = lines.frame.join(self.customers.frame, "position")
-        return labelled.withColumnRenamed("position", "row_index")
+        return lines.frame.withColumnRenamed("position", "row_index")
+
+    @property
+    def _rows(self) -> DataFrame:
+        return self.customers.positions("customer_id", "row_index")
 
     def lines(self) -> DataFrame:
-        """``(customer_id, row_index, scores)``, with the scores in the order of the product list."""
-        return self._read(with_scores=True).select("customer_id", "row_index", "scores")
+        """``(row_index, scores)``, with the scores in the order of the product list."""
+        return self._read(with_scores=True).select("row_index", "scores")
 
     def line_summaries(self) -> DataFrame:
         """Each line's customer, length, sum and highest cell, the leftmost winning ties."""
-        best = self.products.positions("product_id", "best")
         return (
             self._read(with_scores=False)
-            .join(best.withColumnRenamed("product_id", "best_product_id"), "best")
+            .join(self._rows, "row_index")
+            .join(self.products.positions("product_id").toDF("best_product_id", "best"), "best")
             .select("customer_id", "row_index", "n_values", "score_sum", "best_product_id", "best_score")
         )
 
     def scores_of(self, pairs: DataFrame) -> DataFrame:
         """Add the ``score`` to each pair that is in the matrix, and leave out the others."""
-        placed = pairs.join(self.products.frame, "product_id").join(self.lines(), "customer_id")
+        placed = pairs.join(self.products.frame, "product_id").join(self._rows, "customer_id")
+        placed = materialize(placed, "placed-pairs")
         score = F.get("scores", F.col("position").cast("int"))
-        return placed.select(*pairs.columns, score.alias("score"))
+        return placed.join(self.lines(), "row_index").select(*pairs.columns, score.alias("score"))
 
     def cells_by_product(self) -> DataFrame:
         """Every cell as ``(product_id, column_index, customer_id, score)``, by product and line.
@@ -232,6 +236,7 @@ class StoredMatrix:
         schema = "column_index long, first_row long, customer_id array<long>, score array<double>"
         return (
             self.lines()
+            .join(self._rows, "row_index")
             .repartitionById(n_tasks, line_task)
             .sortWithinPartitions("row_index")
             .mapInArrow(_column_pieces, schema)

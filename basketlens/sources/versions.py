@@ -77,9 +77,13 @@ class Versions:
         files.create(marker, False).close()
         self.published.append(version)
 
+    def is_current(self, label: str) -> bool:
+        """Whether the newest complete version has ``label``."""
+        return bool(self.published) and self.published[-1].label == label
+
     def ensure(self, label: str, write: Callable[[str], object]) -> str:
         """The current folder if it has ``label``; otherwise a new one that ``write`` fills."""
-        if not self.published or self.published[-1].label != label:
+        if not self.is_current(label):
             with self.publish(label) as folder:
                 write(folder)
         return self.current()

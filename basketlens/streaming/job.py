@@ -12,21 +12,38 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from typing import ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.runtime import scratch_scope, session_option
+from basketlens.runtime import on_one_machine, scratch_scope, session_option
 from basketlens.sources.tables import PURCHASE_FIELDS
 from basketlens.sources.versions import Table, TableStore
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Options for the state of queries started in the block, where the session has not chosen any."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # A commit then uploads the batch's changes instead of whole state files.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if on_one_machine(spark):
+        # State partitions are never coalesced, and Spark's 200 would mostly stand empty.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with ExitStack() as options:
+        for key, default in defaults.items():
+            options.enter_context(session_option(spark, key, spark.conf.get(key, default)))
+        yield
+
+
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
@@ -100,8 +117,7 @@ class StreamJob(ABC):
         if (unusable := self.set_aside()) is not None:
             sink = unusable.writeStream.format("parquet")
             writers["set_aside"] = sink.option("path", f"{self.output}/set_aside")
-        provider = self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
-        with session_option(self.spark, _STATE_STORE_SETTING, provider):
+        with _state_defaults(self.spark):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**trigger)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from basketlens.models.history import History, catalog_axis, stored_totals
 from basketlens.models.recommender import Recommender
 from basketlens.operators.cleaning import dedup_rows, drop_returns, flatten_properties, with_strength
+from basketlens.operators.ledger import ledger_rows, uncounted_lines
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.ratings import RATINGS_SCHEMA, add_totals, customer_history
-from basketlens.operators.sets import new_rows
 from basketlens.runtime import in_parallel, materialize
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA
@@ -63,7 +63,7 @@ class ColdStartExits(StreamJob):
         warm = first.where(F.col("rank") == self.threshold)
         return {
             "progress": counts.withColumn("n_lines", F.col("history_lines")),
-            "counted_lines": first.join(warm, "customer_id", "left_anti").select(*PURCHASE_FIELDS),
+            "counted_lines": ledger_rows(first.join(warm, "customer_id", "left_anti")),
         }
 
     def changes(self) -> DataFrame:
@@ -79,7 +79,7 @@ class ColdStartExits(StreamJob):
         )
         # Each of these is new or was counted before, so together they are enough to get there.
         arrivals = materialize(earliest(distinct), "arrivals", self.spark)
-        fresh = earliest(new_rows(arrivals, self.store.read("counted_lines"), PURCHASE_FIELDS))
+        fresh = earliest(uncounted_lines(arrivals, self.store.read("counted_lines")))
         counted = (
             fresh.join(customer_history(self.store.read("progress"), arrivals), "customer_id", "left")
             .fillna(0, ["history_lines", "n_lines"])
@@ -92,7 +92,7 @@ class ColdStartExits(StreamJob):
         return {
             "signals": signals.select("customer_id", "history_lines", "delivery_no", "received_at"),
             "progress": by_customer.agg(F.max("n_lines").alias("n_lines")),
-            "counted_lines": counted.select(*PURCHASE_FIELDS),
+            "counted_lines": ledger_rows(counted),
         }
 
 
@@ -144,19 +144,18 @@ class RefreshRecommendations(StreamJob):
         fitted = Recommender.fit(History.of_totals(totals, catalog), self.stop_words, self.settings)
         with self.models.publish() as folder:
             lists, _ = in_parallel(self.spark, lambda: self._lists(fitted), lambda: fitted.save(folder))
-        return {"lists": lists, "totals": totals, "counted_lines": lines}
+        return {"lists": lists, "totals": totals, "counted_lines": ledger_rows(lines)}
 
     def changes(self) -> DataFrame:
         return _customer_lines(flatten_properties(self.stream, keep=()))
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         arrivals = materialize(dedup_rows(batch), "arrivals", self.spark)
-        fresh = new_rows(arrivals, self.store.read("counted_lines"), PURCHASE_FIELDS)
-        fresh = materialize(fresh, "new-lines")
+        fresh = materialize(uncounted_lines(arrivals, self.store.read("counted_lines")), "new-lines")
         added = stored_totals(with_strength(fresh))
         totals = add_totals(customer_history(self.store.read("totals"), added), added)
         lists = self._lists(self.model.applied_to(totals))
-        return {"lists": lists, "totals": added, "counted_lines": fresh}
+        return {"lists": lists, "totals": added, "counted_lines": ledger_rows(fresh)}
 
     def result(self) -> DataFrame:
         return self.store.read("lists").select("customer_id", F.inline("picks"))

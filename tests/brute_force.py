@@ -258,11 +258,8 @@ class Shop:
     @cached_property
     def offers(self) -> tuple[list[dict], list[dict]]:
         """The usable offers up to the time that 80% of them have been shown, and those after."""
-        usable = [
-            row
-            for row in self.rows("offer_outcomes")
-            if None not in (row["customer_id"], row["product_id"], row["shown_at"]) and row["bought"] in (0, 1)
-        ]
+        decided = (row for row in self.rows("offer_outcomes") if row["bought"] in (0, 1))
+        usable = [r for r in decided if None not in (r["customer_id"], r["product_id"], r["shown_at"])]
         times = sorted(row["shown_at"] for row in usable)
         cutoff = times and times[-(-4 * len(times) // 5) - 1]
         return [r for r in usable if r["shown_at"] <= cutoff], [r for r in usable if r["shown_at"] > cutoff]

@@ -17,6 +17,8 @@ from basketlens.sources.tables import SCHEMAS
 from basketlens.sources.versions import Versions
 from tests import shop
 
+Rows = DataFrame | pa.Table | Iterable
+
 TABLE_SETS = ["awkward", "sf0.01", "empty"]
 
 # Limits under which the awkward shop takes every path meant for huge catalogs and hot groups.
@@ -50,7 +52,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """Any kind of result as a list of tuples."""
     if isinstance(result, pa.Table):
         return list(zip(*(column.to_pylist() for column in result.columns)))
@@ -69,12 +71,13 @@ def _same(actual: object, expected: object, tolerance: float) -> bool:
 def _sorted(rows: list[tuple], inexact: set[int]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [str(value) for index, value in enumerate(row) if index not in inexact]
-        return exact, [f"{row[i] + 0.0:.5f}" if isinstance(row[i], (int, float)) else "" for i in sorted(inexact)]
+        numbers = (row[index] for index in sorted(inexact))
+        return exact, [f"{number + 0.0:.5f}" for number in numbers if isinstance(number, (int, float))]
 
     return sorted(rows, key=key)
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
+def assert_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """The two results hold the same rows in any order, numbers agreeing within ``tolerance``."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -147,6 +147,16 @@ def _descriptions(rng: random.Random, ids: list[str]) -> dict[str, str]:
     return {product: " ".join(rng.choice(choices) for choices in words) for product in ids}
 
 
+def _price(rng: random.Random) -> float:
+    return round(rng.uniform(0.2, 9), 2) if rng.random() < 0.9 else rng.choice([0.0, -0.25, -1.0])
+
+
+def _return_of(rng: random.Random, bought: dict) -> dict:
+    time = bought["invoice_date"]
+    later = time and time + timedelta(hours=rng.choice([0, 5, 720, 721, -1]))
+    return {**bought, "invoice_no": "R1", "quantity": -(bought["quantity"] or 1), "invoice_date": later}
+
+
 def _shopping(rng: random.Random, customers: list, products: dict, n_invoices: int, tag: str) -> list[dict]:
     """Invoices with repeats, returns, renamed products, odd prices and a null in every field."""
     lines, ids = [], list(products)
@@ -161,7 +171,7 @@ def _shopping(rng: random.Random, customers: list, products: dict, n_invoices: i
                 rng.choice([1, 1, 2, 3, 6, 12, 0]),
                 invoice_no=f"{tag}{invoice}",
                 description=products[product] if rng.random() < 0.95 else "RENAMED CUP",
-                unit_price=round(rng.uniform(0.2, 9), 2) if rng.random() < 0.9 else rng.choice([0.0, -0.25, -1.0]),
+                unit_price=_price(rng),
                 invoice_date=time,
                 country=country,
             )
@@ -169,8 +179,7 @@ def _shopping(rng: random.Random, customers: list, products: dict, n_invoices: i
                 bought[rng.choice(list(bought))] = None
             lines.append(bought)
     for bought in rng.sample(lines, len(lines) // 8):
-        later = bought["invoice_date"] and bought["invoice_date"] + timedelta(hours=rng.choice([0, 5, 720, 721, -1]))
-        returned = {**bought, "invoice_no": "R1", "quantity": -(bought["quantity"] or 1), "invoice_date": later}
+        returned = _return_of(rng, bought)
         lines.insert(rng.randrange(len(lines)), rng.choice([dict(bought), returned]))
     return lines
 
@@ -222,13 +231,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     for screen in range(150):
         shown = {"customer_id": visit()["customer_id"], "shown_at": NOON + timedelta(hours=screen // 2)}
         for _ in range(4):
-            outcome = {"country": rng.choice(["NL", "DE", None]), "bought": rng.choice([0, 0, 0, 1, 1, None, 2])}
-            offers.append({"offer_id": len(offers), **visit(), **shown, **outcome})
+            country, bought = rng.choice(["NL", "DE", None]), rng.choice([0, 0, 0, 1, 1, None, 2])
+            offers.append({"offer_id": len(offers), **visit(), **shown, "country": country, "bought": bought})
     offers[5]["shown_at"] = None
     listed = [*later_products.items(), ("N0", "SECOND WORDING"), ("N9", "UNHEARD WORDS"), ("N8", None)]
     listings = [
-        {"listing_id": n, "merchant_id": rng.choice([1, 1, 1, 2, 3]), "product_id": product, "description": text}
-        for n, (product, text) in enumerate(listed + listed[:30])
+        {"listing_id": n, "merchant_id": rng.choice([1, 1, 1, 2, 3]), "product_id": p, "description": text}
+        for n, (p, text) in enumerate(listed + listed[:30])
     ]
     return {
         "purchases": as_purchases(history),

@@ -20,7 +20,8 @@ from basketlens.functions.times import parse_event_time, start_of_hour, time_slo
 from basketlens.runtime import small_table
 from tests.shop import SKIPPED_HOUR
 
-matrices = arrays(float, array_shapes(min_dims=2, max_dims=2), elements=st.sampled_from([0, 0, 0, 1, -2, 0.5]))
+mostly_zeros = st.sampled_from([0, 0, 0, 1, -2, 0.5])
+matrices = arrays(float, array_shapes(min_dims=2, max_dims=2), elements=mostly_zeros)
 
 
 def apply(spark, kind, values, expression):

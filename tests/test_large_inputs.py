@@ -77,8 +77,9 @@ def test_one_basket_may_hold_the_whole_catalog(spark):
 
 def test_interests_are_found_by_joins_as_well(spark):
     lines = [line(c, f"{c % 2}-{p}") for c in range(12) for p in range(6) if (c + p) % 5]
+    ratings = History.of(purchases(spark, lines)).ratings
     with limits(spark, band_width=4):
-        rows = latent_interests(History.of(purchases(spark, lines)).ratings, n_interests=2, passes=4).collect()
+        rows = latent_interests(ratings, n_interests=2, passes=4).collect()
     # Two groups with separate ranges double the chance of each purchase.
     assert brute_force.interest_gain(rows, brute_force.Dense.of(lines, set()), 2) > 0.9 * np.log(2)
 

@@ -132,7 +132,8 @@ def matrix_mse(shop: Shop):
 @expected
 def matrix_auroc(shop: Shop):
     rated = shop.history.rated
-    return [(m, rated.sum(), (~rated).sum(), auroc(scores, rated)) for m, scores in shop.history.scores.items()]
+    for model, scores in shop.history.scores.items():
+        yield model, rated.sum(), (~rated).sum(), auroc(scores, rated)
 
 
 @expected
@@ -227,7 +228,8 @@ def transpose_scores(shop: Shop):
 def full_scoring_run(shop: Shop):
     dense = shop.exported
     for model, scores in dense.scores.items():
-        yield model, *scores.shape, dense.cold.sum() * (model == "switch"), mean_square(dense.ratings - scores)
+        n_switched = dense.cold.sum() if model == "switch" else 0
+        yield model, *scores.shape, n_switched, mean_square(dense.ratings - scores)
 
 
 @expected

@@ -29,13 +29,15 @@ from tests.shop import SKIPPED_HOUR, line
 )
 def test_the_cutoff_is_the_first_time_that_covers_80_percent(spark, minutes, n_training):
     offer = {"customer_id": 1, "product_id": "A", "bought": 0}
-    offers = [{**offer, "offer_id": n, "shown_at": SKIPPED_HOUR + timedelta(minutes=m)} for n, m in enumerate(minutes)]
+    times = (SKIPPED_HOUR + timedelta(minutes=minute) for minute in minutes)
+    offers = [{**offer, "offer_id": n, "shown_at": time} for n, time in enumerate(times)]
     assert split_by_time(frame(spark, "offer_outcomes", offers)).where("training").count() == n_training
 
 
 def test_later_labels_never_reach_the_model_and_its_report_is_published(spark, table_sets, tmp_path):
     shop = brute_force.load(table_sets["awkward"])
-    recommender, offers = inputs.recommender(spark, shop.folder), read_table(spark, shop.folder, "offer_outcomes")
+    recommender = inputs.recommender(spark, shop.folder)
+    offers = read_table(spark, shop.folder, "offer_outcomes")
     is_later = F.col("offer_id").isin([offer["offer_id"] for offer in shop.offers[1]])
     flipped = offers.withColumn("bought", F.when(is_later, 1 - F.col("bought")).otherwise(F.col("bought")))
 

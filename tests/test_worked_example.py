@@ -62,7 +62,10 @@ AUROCS = {"content": 0.818182, "svd": 0.916084, "product": 0.895105, "switch": 0
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    rows = [line(c, p, n, invoice_no=i, description=text, unit_price=price) for i, c, p, text, n, price in LINES]
+    rows = [
+        line(customer, product, quantity, invoice_no=invoice, description=text, unit_price=price)
+        for invoice, customer, product, text, quantity, price in LINES
+    ]
     return purchases(spark, rows)
 
 
@@ -143,7 +146,8 @@ def test_score_matrices(model):
 def test_enough_factors_give_back_the_ratings(model):
     full = truncated_svd(model.history.matrix, 25)
     assert full.n_factors == 4
-    assert dense(scoring_grid(model.history, svd=full), scorers.svd) == pytest.approx(np.array(RATINGS), abs=1e-9)
+    scores = dense(scoring_grid(model.history, svd=full), scorers.svd)
+    assert scores == pytest.approx(np.array(RATINGS), abs=1e-9)
 
 
 def test_models_are_combined_by_id_not_by_order_of_first_purchase(lines, stop_words):
