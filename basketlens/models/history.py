@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis, numbered
 from basketlens.operators.ratings import RATINGS_SCHEMA, is_rated, pair_totals, product_catalog
 from basketlens.operators.splits import TEST_SIZE, random_split
-from basketlens.runtime import in_parallel, materialize, write_tables
+from basketlens.runtime import in_parallel, materialize, shared_property, write_tables
 from basketlens.settings import DEFAULT_SEED, ModelSettings
 from basketlens.sources.tables import PAIR
 
@@ -94,11 +93,20 @@ class History:
         )
         return cls(ratings, line_counts, Axis(catalog, catalog.count()))
 
-    @cached_property
+    @shared_property
     def matrix(self) -> RatingMatrix:
         """The ratings as a matrix over the catalog."""
         return RatingMatrix(self.ratings, self.catalog)
 
+    @property
+    def gathered_ratings(self) -> DataFrame:
+        """The ratings, placed for adding up a wide row of product data for each of them by customer.
+
+        A catalog of one band bounds a customer's ratings, so they are brought together while they are
+        still narrow. Under a wider one they stay spread, and only partial sums meet in a task.
+        """
+        return self.ratings.repartition("customer_id") if self.matrix.n_bands == 1 else self.ratings
+
     def customers(self, cold_threshold: int = ModelSettings.cold_threshold) -> DataFrame:
         """``(customer_id, cold)`` for each customer with a rating."""
         cold = F.col("n_lines") < cold_threshold

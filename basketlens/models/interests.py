@@ -3,7 +3,7 @@
 Each rated pair is one observation, with P(product | customer) the sum over interests of
 P(interest | customer), the customer's ``mix``, times P(product | interest), the product's ``appeal``.
 
-While the products fit one band, only their appeals are kept between passes and each task refits its
+While the appeals can be broadcast, only they are kept between passes and each task refits its
 customers' mixes. Beyond that both are tables, and every step joins them to the observations.
 """
 
@@ -114,7 +114,7 @@ def latent_interests(
     For the side 'customer' it holds P(interest | customer), for 'product' P(product | interest).
     """
     matrix = RatingMatrix(ratings, id_axis(ratings, "product_id"))
-    fit = _fit_by_broadcast if matrix.n_bands == 1 else _fit_by_joins
+    fit = _fit_by_broadcast if matrix.can_broadcast(n_interests) else _fit_by_joins
     mixes, appeals = fit(matrix, n_interests, passes if matrix.products.size else 0, seed)
     sides = {
         "customer": mixes.select(F.col("customer_id").cast("string"), F.posexplode("mix")),

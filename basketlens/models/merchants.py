@@ -53,5 +53,5 @@ def new_product_audience(
 
     used = products.frame.select(F.explode("terms.columns").alias("term_index"))
     relevant = replace(content, vectors=content.vectors.join(used, "term_index", "left_semi"))
-    profiles = packed_terms(relevant.customer_profiles(history.ratings, "term_index"), "customer_id")
+    profiles = packed_terms(relevant.customer_profiles(history.gathered_ratings, "term_index"), "customer_id")
     return top_customers(Grid.of(profiles, history.line_counts.count(), products), scorers.content, n)

@@ -42,12 +42,12 @@ def scoring_grid(
     if content is not None:
         grid = grid.with_products(packed_terms(content.vectors, "product_id"))
         if not whole_rows:
-            profiles = content.customer_profiles(history.ratings, "term_index")
+            profiles = content.customer_profiles(history.gathered_ratings, "term_index")
             grid = grid.with_customers(packed_terms(profiles, "customer_id"))
     if svd is not None:
         grid = grid.with_products(svd.product_factors)
         if not whole_rows:
-            grid = grid.with_customers(svd.fold_in(history.ratings))
+            grid = grid.with_customers(svd.fold_in(history.gathered_ratings))
     return grid
 
 
@@ -78,7 +78,7 @@ class Recommender:
             self.history.spark,
             lambda: self.history.save(folder),
             lambda: self.content.save(folder),
-            lambda: self.svd.save(folder, self.history.ratings),
+            lambda: self.svd.save(folder, self.history.gathered_ratings),
         )
 
     @classmethod
@@ -111,9 +111,9 @@ class Recommender:
         pairs, history = pairs.select(*PAIR), self.history
         if history.catalog.size <= min(_CHEAP_ROW_WIDTH, history.matrix.band_width):
             return scores_at(self.grid(), pairs, {"content_score": scorers.content, "svd_score": scorers.svd})
-        known = history.known_pairs(pairs, self.cold_threshold)
-        collaborative = self.svd.score(history.ratings, known.select(*PAIR), "svd_score")
-        return self.content.score(history.ratings, known, "content_score").join(collaborative, PAIR)
+        known, ratings = history.known_pairs(pairs, self.cold_threshold), history.gathered_ratings
+        collaborative = self.svd.score(ratings, known.select(*PAIR), "svd_score")
+        return self.content.score(ratings, known, "content_score").join(collaborative, PAIR)
 
     def hybrid_product(self, pairs: DataFrame) -> DataFrame:
         """Score distinct pairs by the product of the two scores."""
@@ -122,7 +122,7 @@ class Recommender:
 
     def hybrid_switch(self, pairs: DataFrame) -> DataFrame:
         """Score distinct pairs by the switch; each pair goes through one model only."""
-        ratings = self.history.ratings
+        ratings = self.history.gathered_ratings
         known = self.history.known_pairs(pairs, self.cold_threshold)
         scored = stack(
             self.content.score(ratings, known.where("cold")),

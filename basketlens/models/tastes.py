@@ -50,7 +50,7 @@ def approx_svd_top_products(model: SvdModel, history: History, n: int = LIST_LEN
     """Nearly each customer's ``n`` best unrated products, from a small part of the catalog."""
     positions = history.catalog.positions("product_id", "item")
     found = approximate_top_n(
-        materialize(model.fold_in(history.ratings).toDF("query", "vector"), "customer-factors"),
+        materialize(model.fold_in(history.gathered_ratings).toDF("query", "vector"), "customer-factors"),
         positions.join(model.product_factors, "product_id").select("item", F.col("factors").alias("vector")),
         history.matrix.entries.select("customer_id", "position").toDF("query", "item"),
         n,

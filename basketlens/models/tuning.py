@@ -81,8 +81,6 @@ def tune_content_settings(
     """Vocabulary size and held-out AUROC of the content model under each named setting."""
     train, test = history.hold_out()
     held_out = RatingMatrix(test, history.catalog)
-    # Stored once, before the candidates share them.
-    in_parallel(history.spark, lambda: train.matrix.n_customers, lambda: held_out.rows)
 
     def measure(name: str) -> DataFrame:
         content = fit_content(history.catalog, stop_words, candidates[name])

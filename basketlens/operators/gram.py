@@ -22,14 +22,13 @@ from basketlens.functions.arrays import SparseRows, best_per_row
 from basketlens.functions.draws import shard_of
 from basketlens.functions.scores import tick, ticks
 from basketlens.operators.blockwise import cogrouped, for_every_shard, merge_in_stages
-from basketlens.operators.matrix import banded_rows
+from basketlens.operators.matrix import CELLS_TYPE, banded_rows
 from basketlens.operators.ordering import top_per_group
 from basketlens.runtime import materialize, parts_for, tasks_for
 from basketlens.settings import Limits
 
 _TILE = ["left_band", "right_band"]
-_CELLS = "struct<columns: array<int>, values: array<double>>"
-_PARTS_SCHEMA = f"left_band int, right_band int, part int, left {_CELLS}, right {_CELLS}"
+_PARTS_SCHEMA = f"left_band int, right_band int, part int, left {CELLS_TYPE}, right {CELLS_TYPE}"
 _TILES_PER_TASK = 256
 
 

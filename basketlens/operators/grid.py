@@ -26,17 +26,19 @@ from basketlens.functions.draws import every_shard, shard_of
 from basketlens.operators.blockwise import cogrouped, for_every_shard
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis
-from basketlens.runtime import materialize, parts_for, tasks_for
+from basketlens.runtime import parts_for, shared_property, tasks_for
 from basketlens.settings import Limits
 
 _TILE_CELLS = 1_000_000
 _TASK_CELLS = 500_000_000
 
-# Bytes that a product takes in a broadcast, for each column that it may have.
+# The product columns that scorers may read, and the bytes that each takes in a broadcast.
 _PRODUCT_BYTES = {
-    "product_id": "32 + octet_length(product_id)",
-    "factors": "8 * size(factors)",
-    "terms": "12 * coalesce(array_size(terms.columns), 0)",
+    "position": "8",
+    "product_id": "4 + octet_length(product_id)",
+    "popularity": "8",
+    "factors": "4 + 8 * coalesce(array_size(factors), 0)",
+    "terms": "8 + 12 * coalesce(array_size(terms.columns), 0)",
 }
 
 
@@ -163,17 +165,26 @@ class Grid:
         by_size = parts_for(self.n_customers, self.limits.group_rows)
         return max(by_size, parts_for(self.n_tasks, self.n_bands))
 
-    @cached_property
+    @shared_property
     def broadcast(self) -> Broadcast | None:
         """The products as a broadcast, or None if they are too many or too large."""
         if self.n_bands > 1 or self.products.size == 0:
             return None
-        products = materialize(self.products.frame, "band")
-        sizes = (size for name, size in _PRODUCT_BYTES.items() if name in products.columns)
-        n_bytes = products.agg(F.sum(F.expr(" + ".join(sizes)))).first()[0]
-        if n_bytes > self.limits.broadcast_bytes:
-            return None
-        return products.sparkSession.sparkContext.broadcast(products.toArrow())
+        products, limit = self._band_columns, self.limits.broadcast_bytes
+        n_bytes = F.expr(" + ".join(_PRODUCT_BYTES[name] for name in products.columns))
+        # Products within an even share of the limit fit it together, and usually that is all of them.
+        table = products.where(n_bytes <= limit // self.products.size).toArrow()
+        if len(table) < self.products.size:
+            if products.agg(F.sum(n_bytes)).first()[0] > limit:
+                return None
+            table = products.toArrow()
+        return products.sparkSession.sparkContext.broadcast(table)
+
+    @property
+    def _band_columns(self) -> DataFrame:
+        """The products without the columns that no scorer reads, such as their descriptions."""
+        products = self.products.frame
+        return products.select(*(name for name in _PRODUCT_BYTES if name in products.columns))
 
     def scan(self, visit: Visitor, schema: str, in_order: bool = False) -> DataFrame:
         """Show every cell to ``visit`` exactly once, and return what it yields.

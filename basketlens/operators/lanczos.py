@@ -4,8 +4,8 @@ Every step is one Spark pass that multiplies a whole block of vectors by RᵀR,
 reach the precision for which a one-vector solver reads the ratings hundreds of times. Blocks are
 wider than the number of vectors wanted, which also finds repeated singular values.
 
-A block has a row per product and never one per customer. While the catalog fits one band it is an
-array that each pass broadcasts; beyond that it is a table that each pass joins.
+A block has a row per product and never one per customer. While it fits one band and the broadcast
+limit it is an array that each pass broadcasts; beyond that it is a table that each pass joins.
 """
 
 from __future__ import annotations
@@ -158,7 +158,8 @@ def right_singular_vectors(
     The vectors are a ``(position, vector)`` table in which a missing product is all zeros, or None
     if the whole matrix is zero.
     """
-    blocks = _BroadcastBlocks(matrix) if matrix.n_bands == 1 else _JoinedBlocks(matrix)
+    small = matrix.can_broadcast(k + _SPARE_VECTORS)
+    blocks = _BroadcastBlocks(matrix) if small else _JoinedBlocks(matrix)
     if blocks.height == 0:
         return np.empty(0), None
     full_width = min(k + _SPARE_VECTORS, blocks.height)

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.ordering import Axis
-from basketlens.runtime import materialize, parts_for
+from basketlens.runtime import materialize, parts_for, shared_property
 from basketlens.settings import Limits
 
+# A sparse row. Its fields are nullable, or Arrow could not hold the null rows of an outer join.
+CELLS_TYPE = "struct<columns: array<int>, values: array<double>>"
+
 
 def pack_cells(df: DataFrame, keys: Sequence[str], column: Column, value: str) -> DataFrame:
-    """One row per key with its entries as ``cells``, a ``struct<columns, values>`` by column.
+    """One row per key with its entries as ``cells``, a sparse row in the order of its columns.
 
     Callers bound the number of columns per key. Packing does not shrink entries, so they are
     shuffled as they are instead of as one partial list per task.
     """
     entry = F.struct(column.cast("int").alias("column"), F.col(value).cast("double").alias("value"))
     packed = df.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("e"))
-    cells = F.struct(F.col("e.column").alias("columns"), F.col("e.value").alias("values"))
-    return packed.select(*keys, cells.alias("cells"))
+    return packed.select(*keys, F.struct("e.column", "e.value").cast(CELLS_TYPE).alias("cells"))
 
 
 def banded_rows(entries: DataFrame, row: str, value: str, width: int) -> DataFrame:
@@ -44,19 +45,24 @@ class RatingMatrix:
         self.band_width = Limits.of(self.spark).band_width
         self.n_bands = parts_for(products.size, self.band_width)
 
-    @cached_property
+    def can_broadcast(self, width: int) -> bool:
+        """Whether a task can be given whole rows together with ``width`` numbers for every product."""
+        n_bytes = 8 * width * self.products.size
+        return self.n_bands == 1 and n_bytes <= Limits.of(self.spark).broadcast_bytes
+
+    @shared_property
     def rows(self) -> DataFrame:
         """``(customer_id, band, cells)``, stored for the passes that read it again and again."""
         rows = banded_rows(self.entries, "customer_id", "rating", self.band_width)
         return materialize(rows, "rating-rows")
 
-    @cached_property
+    @shared_property
     def customers(self) -> DataFrame:
         """The ids of the customers with a row."""
         ids = self.rows.select("customer_id")
         return ids if self.n_bands == 1 else ids.distinct()
 
-    @cached_property
+    @shared_property
     def n_customers(self) -> int:
         """The number of rows."""
         return self.customers.count()
@@ -81,3 +87,13 @@ def pivot_ratings(matrix: RatingMatrix) -> DataFrame:
         F.col("cells.column").alias("column_indices"),
         F.col("cells.value").alias("cell_values"),
     )
+
+
+def pivot_columns(ratings: DataFrame, product_ids: Sequence[str], fill: float = 0.0) -> DataFrame:
+    """For a look at a few products: one row per rated customer and a column of ratings per product."""
+
+    def rating_of(product_id: str) -> Column:
+        rating = F.max(F.when(F.col("product_id") == product_id, F.col("rating")))
+        return F.coalesce(rating, F.lit(fill)).alias(product_id)
+
+    return ratings.groupBy("customer_id").agg(*map(rating_of, product_ids))

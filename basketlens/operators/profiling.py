@@ -13,6 +13,7 @@ from basketlens.operators.ratings import is_rated, pair_totals, ratings, with_bo
 from basketlens.operators.sets import stack_labelled
 from basketlens.operators.statistics import describe_values, distinct_counts, finite_values
 from basketlens.runtime import in_parallel, materialize, small_table
+from basketlens.settings import ModelSettings
 from basketlens.sources.tables import PAIR
 
 ID_COUNTS = {"n_customers": "customer_id", "n_products": "product_id"}
@@ -69,6 +70,15 @@ def customer_activity(cleaned: DataFrame) -> DataFrame:
     return sort_by_measure(counts, "n_lines", ["customer_id"])
 
 
+def cold_start_summary(cleaned: DataFrame, threshold: int = ModelSettings.cold_threshold) -> DataFrame:
+    """How many customers are 'cold' and 'warm', with an exact summary of their numbers of lines."""
+    by_customer = cleaned.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    counts = by_customer.agg(F.count("*").cast("double").alias("number"))
+    segment = F.when(F.col("number") < threshold, "cold").otherwise("warm")
+    summary = describe_values(counts.withColumn("segment", segment), ["segment"])
+    return summary.withColumnRenamed("n", "n_customers")
+
+
 def product_popularity(cleaned: DataFrame) -> DataFrame:
     """Lines, invoices, buyers and repeat buyers per product, ranked by buyers."""
     keys = ["product_id", "customer_id", "invoice_no"]

@@ -15,6 +15,8 @@ from basketlens.sources.tables import PAIR
 
 TEST_SIZE = 0.2
 
+_SIDES = ("train", "test")
+
 
 def _side(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
@@ -60,7 +62,7 @@ def split_ratings(split_lines: DataFrame) -> DataFrame:
 
     Both sides share one row per pair, and so the same axes; a side without lines rates 0.
     """
-    sides = {side: F.when(F.col("split") == side, F.col("value")) for side in ("train", "test")}
+    sides = {side: F.when(F.col("split") == side, F.col("value")) for side in _SIDES}
     valued = with_both_ids(split_lines).where(F.col("value").isNotNull())
     return valued.groupBy(*PAIR).agg(
         F.avg("value").alias("rating"),
@@ -71,3 +73,15 @@ def split_ratings(split_lines: DataFrame) -> DataFrame:
             for side, value in sides.items()
         ),
     )
+
+
+def split_summary(split: DataFrame) -> DataFrame:
+    """One row: the rows and customers on each side of a split, and the customers left untrained."""
+    counts = (F.count_if(F.col("split") == side).alias(side) for side in _SIDES)
+    known = F.col("customer_id").isNotNull()
+    by_customer = split.groupBy("customer_id").agg(*counts)
+    return by_customer.agg(
+        *(F.coalesce(F.sum(side), F.lit(0)).alias(f"{side}_rows") for side in _SIDES),
+        *(F.count_if(known & (F.col(side) > 0)).alias(f"{side}_customers") for side in _SIDES),
+        F.count_if(known & (F.col("train") == 0)).alias("untrained_customers"),
+    )

@@ -30,7 +30,7 @@ def svd_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_svd(history.matrix),
         lambda: history.known_pairs(inputs.requested_pairs(spark, data_dir)),
     )
-    return model.score(history.ratings, pairs.select(*PAIR))
+    return model.score(history.gathered_ratings, pairs.select(*PAIR))
 
 
 def svd_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def approx_svd_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten look-alikes for every customer, found without comparing all customers with each other."""
     history = inputs.history(spark, data_dir)
-    return tastes.approx_similar_customers(fit_svd(history.matrix), history.ratings)
+    return tastes.approx_similar_customers(fit_svd(history.matrix), history.gathered_ratings)
 
 
 def user_neighbour_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's taste in words: the mean vector of the products they rated."""
     history, model = _history_and_model(spark, data_dir)
-    return model.customer_profiles(history.ratings)
+    return model.customer_profiles(history.gathered_ratings)
 
 
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair of known ids, how much the product resembles the customer's purchases."""
     history, model = _history_and_model(spark, data_dir)
     pairs = history.known_pairs(inputs.requested_pairs(spark, data_dir))
-    return model.score(history.ratings, pairs.select(*PAIR))
+    return model.score(history.gathered_ratings, pairs.select(*PAIR))
 
 
 def history_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.purchases import quantity_strength
 from basketlens.operators import matrix, profiling, ratings, splits
+from basketlens.operators.sets import stack_labelled
 from basketlens.queries import inputs
 from basketlens.sources.tables import PAIR, read_table
 
@@ -82,3 +83,9 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test ratings side by side, from the lines on each side of ``random_split``."""
     return splits.split_ratings(splits.random_split(clean_purchases(spark, data_dir), ["line_no"]))
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each way of splitting puts on each side, and how many customers it leaves untrained."""
+    methods = {"stratified": stratified_split(spark, data_dir), "random": random_split(spark, data_dir)}
+    return stack_labelled("method", {name: splits.split_summary(df) for name, df in methods.items()})

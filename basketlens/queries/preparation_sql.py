@@ -55,3 +55,18 @@ SELECT customer_id, product_id, rating, n_lines,
        coalesce(avg(value) FILTER (NOT tested), 0) AS train_rating,
        coalesce(avg(value) FILTER (tested), 0) AS test_rating
 FROM ratings JOIN sides USING (customer_id, product_id) GROUP BY ALL"""
+
+SPLIT_SUMMARY = f"""WITH {_SIDES},
+per_customer AS (
+    SELECT 'random' AS method, customer_id, count(*) AS n, count(*) FILTER (tested) AS n_test
+    FROM sides GROUP BY customer_id
+    UNION ALL
+    SELECT 'stratified', customer_id, count(*), least(count(*) - 1, floor(0.2 * count(*) + 0.5))::BIGINT
+    FROM ratings GROUP BY customer_id)
+SELECT method, coalesce(sum(n - n_test), 0)::BIGINT AS train_rows,
+       coalesce(sum(n_test), 0)::BIGINT AS test_rows,
+       count(customer_id) FILTER (n > n_test) AS train_customers,
+       count(customer_id) FILTER (n_test > 0) AS test_customers,
+       count(customer_id) FILTER (n = n_test) AS untrained_customers
+FROM (VALUES ('stratified'), ('random')) AS methods(method) LEFT JOIN per_customer USING (method)
+GROUP BY method"""

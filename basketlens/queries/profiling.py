@@ -64,6 +64,11 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.customer_activity(inputs.cleaned(spark, data_dir))
 
 
+def cold_start_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the cold-start problem: how many customers are cold or warm, and how much they buy."""
+    return profiling.cold_start_summary(inputs.cleaned(spark, data_dir))
+
+
 def product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product was bought, by how many customers, and how many came back for it."""
     return profiling.product_popularity(inputs.cleaned(spark, data_dir))

@@ -8,12 +8,14 @@ SELECT count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
        count(DISTINCT invoice_no) AS n_invoices
 FROM purchases"""
 
+_SUMMARY = """
+       avg(v) AS mean, stddev_samp(v) AS std, min(v) AS minimum, quantile_cont(v, 0.25) AS q25,
+       quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS maximum"""
+
 
 def _described(stage: str, table: str, column: str) -> str:
     return f"""
-SELECT '{stage}' AS stage, '{column}' AS column_name, count(*) AS n, avg(v) AS mean,
-       stddev_samp(v) AS std, min(v) AS minimum, quantile_cont(v, 0.25) AS q25,
-       quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS maximum
+SELECT '{stage}' AS stage, '{column}' AS column_name, count(*) AS n, {_SUMMARY}
 FROM (SELECT {column}::DOUBLE AS v FROM {table}) WHERE isfinite(v)"""
 
 
@@ -51,6 +53,11 @@ SELECT customer_id, count(*) AS n_lines,
        row_number() OVER (ORDER BY count(*) DESC, customer_id) AS rank
 FROM cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
+COLD_START_SUMMARY = f"""WITH {HISTORY}
+SELECT if(v < 5, 'cold', 'warm') AS segment, count(*) AS n_customers, {_SUMMARY}
+FROM (SELECT count(*)::DOUBLE AS v FROM cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id)
+GROUP BY segment"""
+
 PRODUCT_POPULARITY = f"""WITH {HISTORY},
 repeaters AS (
     SELECT product_id FROM cleaned WHERE customer_id IS NOT NULL

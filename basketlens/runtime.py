@@ -22,6 +22,7 @@ from pyspark.sql.types import DataType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MAX_TASKS = 200_000
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _scratch_name: ContextVar[str] = ContextVar("scratch_name", default=f"basketlens-{uuid.uuid4().hex}")
 _option_locks: dict[str, threading.RLock] = {}
@@ -88,7 +89,7 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
     """
     spark = spark or df.sparkSession
     path = scratch_folder(spark, label)
-    df.write.parquet(path)
+    df.write.option(_SUCCESS_MARKER, False).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -123,6 +124,16 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
+class shared_property(functools.cached_property):
+    """A cached property that is computed only once even if concurrent jobs ask for it together."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.RLock()):
+            return super().__get__(instance, owner)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> None:
     """Write Parquet tables side by side in a new folder, all at the same time."""
     spark = next(iter(tables.values())).sparkSession

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.times import parse_event_time
 from basketlens.operators.ordering import numbered
-from basketlens.runtime import materialize, session_option
+from basketlens.runtime import scratch_folder, session_option
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA, PURCHASE_TYPES
 from basketlens.sources.text import number_lines, read_lines
 
@@ -24,6 +24,7 @@ EXPORT_ORDER = ("export_id", "position")
 LINES_SCHEMA = f"export_id bigint, position int, {PURCHASE_SCHEMA}"
 QUARANTINE_SCHEMA = "export_id bigint, position int, reason string, content string"
 
+_PARSED_SCHEMA = f"{LINES_SCHEMA}, reason string, content string"
 _FILE_SCHEMA = "array<variant>"
 _PROPERTIES_SCHEMA = f"struct<{', '.join(f'{name} variant' for name in PURCHASE_FIELDS)}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -78,6 +79,11 @@ class ParsedExports:
 
     rows: DataFrame
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ParsedExports:
+        """Read what ``parse_exports`` wrote to ``path``."""
+        return cls(spark.read.schema(_PARSED_SCHEMA).parquet(path))
+
     @property
     def lines(self) -> DataFrame:
         """A purchase line per event with properties; a missing or unfit field is null."""
@@ -95,9 +101,13 @@ class ParsedExports:
         return self.rows.where(F.coalesce("position", F.lit(0)) == 0).select("export_id")
 
 
-def parse_exports(exports: DataFrame) -> ParsedExports:
-    """Parse and validate ``(export_id, body)`` rows, reading each body once."""
+def parse_exports(exports: DataFrame, path: str | None = None) -> ParsedExports:
+    """Parse and validate ``(export_id, body)`` rows, reading each body once.
+
+    The outcome is stored at ``path``, by default in scratch space.
+    """
     spark = exports.sparkSession
+    path = path or scratch_folder(spark, "parsed-exports")
     exports = exports.select("export_id", "body")
     n_cores = spark.sparkContext.defaultParallelism
     if exports.rdd.getNumPartitions() < n_cores:
@@ -127,4 +137,5 @@ def parse_exports(exports: DataFrame) -> ParsedExports:
         F.when(rejected, F.to_json("event")).otherwise(F.col("body")).alias("content"),
     )
     with session_option(spark, _REPEATED_KEYS, "true"):
-        return ParsedExports(materialize(rows, "parsed-exports"))
+        rows.write.parquet(path)
+    return ParsedExports.load(spark, path)

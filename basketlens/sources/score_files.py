@@ -258,9 +258,10 @@ def column_summaries(cells: DataFrame) -> DataFrame:
         F.max(tick("score")).alias("level"),
     )
     columns = materialize(columns, "columns")
-    leveled = cells.select("column_index", "customer_id", "score", tick("score").alias("level"))
     return (
-        leveled.join(columns, ["column_index", "level"])
+        cells.drop("product_id")
+        .join(columns, "column_index")
+        .where(tick("score") >= F.col("level"))
         .groupBy("product_id", "column_index", "n_customers", "score_sum")
         .agg(
             F.min("customer_id").alias("best_customer_id"),

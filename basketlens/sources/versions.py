@@ -141,20 +141,25 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        key = self.tables[name].key
-        compacted = [version for version in self.versions.published if version.label == _COMPACTED]
-        if not key:
-            return self._scan(name, compacted + self._recent())
-        versions = compacted[-1:] + self._recent()
-        base = self._scan(name, versions[:1])
-        if len(versions) < 2:
-            return base
-        changes = self._scan(name, versions[1:])
+        key, versions = self.tables[name].key, self._holding(name)
+        if not key or len(versions) < 2:
+            return self._scan(name, versions)
+        base, changes = self._scan(name, versions[:1]), self._scan(name, versions[1:])
         number = F.regexp_extract("_metadata.file_path", rf"/v(\d+)-[^/]+/{name}/[^/]+$", 1)
         dated = changes.withColumn("_version", number.cast("long"))
         newest = top_per_group(dated, key, [F.desc("_version")], 1).select(*base.columns)
         return join_null_safe(base, changes, key, "left_anti").unionByName(newest)
 
+    def superseded(self) -> list[str]:
+        """The folders that compaction has made redundant, which may be expired once nobody reads them."""
+        held = {name: set(self._holding(name)) for name in self.tables}
+        return [f"{v.path}/{name}" for v in self.versions.published for name in held if v not in held[name]]
+
+    def _holding(self, name: str) -> list[Version]:
+        """The commits that make up a table's current rows, oldest first."""
+        compacted = [version for version in self.versions.published if version.label == _COMPACTED]
+        return (compacted[-1:] if self.tables[name].key else compacted) + self._recent()
+
     def _recent(self) -> list[Version]:
         """The commits since the last compaction."""
         versions = self.versions.published

@@ -34,6 +34,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         # A commit then uploads the batch's changes instead of whole state files.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows of the state would cost a lookup before every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if on_one_machine(spark):
         # State partitions are never coalesced, and Spark's 200 would mostly stand empty.

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 from basketlens.queries.listing import QUERIES
+from basketlens.session import session_builder
 from tests import shop
 
 
@@ -22,10 +23,12 @@ class Result(NamedTuple):
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        # On tables this small the optimizing compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving exposes any wall-clock time that gets converted.
         .config("spark.sql.session.timeZone", "Europe/Amsterdam")

@@ -58,6 +58,14 @@ def test_held_out_cells_follow_their_bands(shop, model):
     assert_rows(matrix_auroc(grid, {name: scorers.content}, HELD_OUT), [(name, n_positive, n_negative, area)])
 
 
+@pytest.mark.parametrize(("limit", "fits"), [(2000, True), (1000, False)])
+def test_a_catalog_is_broadcast_by_its_total_size_however_uneven_its_products(spark, limit, fits):
+    history = History.of(purchases(spark, [line(1, product) for product in ("A", "B", "C" * 1500)]))
+    with limits(spark, broadcast_bytes=limit):
+        shared = scoring_grid(history).broadcast
+    assert len(shared.value) == 3 if fits else shared is None
+
+
 def test_partial_sums_too_large_to_collect_are_merged_in_stages(spark):
     weights = np.arange(600_000.0).reshape(-1, 3)
     with limits(spark, broadcast_bytes=1, fan_in=3):
@@ -123,3 +131,16 @@ def test_cleaning_filters_in_the_scan_and_collapses_copies_before_the_shuffle(sp
     below_shuffle = plan[plan.index("Exchange") :]
     assert plan.count("Exchange") == 1 and "HashAggregate" in below_shuffle
     assert "GreaterThan(quantity,0)" in below_shuffle
+
+
+@pytest.mark.parametrize(("band_width", "raw_ratings_meet"), [(1000, True), (32, False)])
+def test_a_customers_ratings_meet_in_one_task_only_if_the_catalog_bounds_them(
+    spark, fitted, band_width, raw_ratings_meet
+):
+    ratings = spark.range(10**9).selectExpr("id % 3 customer_id", "string(id) product_id", "1D rating")
+    with limits(spark, band_width=band_width):
+        history = History(ratings, fitted.history.line_counts, fitted.history.catalog)
+        plan = physical_plan(fitted.svd.fold_in(history.gathered_ratings))
+    below_shuffle = plan[plan.index("Exchange hashpartitioning") :]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert ("partial_sum" not in below_shuffle) == raw_ratings_meet

@@ -7,7 +7,14 @@ from unittest import mock
 
 import pytest
 
-from basketlens.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_table
+from basketlens.runtime import (
+    in_parallel,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    shared_property,
+    small_table,
+)
 from basketlens.sources.versions import Table, TableStore, Versions, publish_table, read_published
 from tests.helpers import Stopped, assert_rows, stopping
 
@@ -41,6 +48,16 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_concurrent_jobs_share_one_stored_table(spark):
+    class Inputs:
+        @shared_property
+        def table(self):
+            return materialize(spark.range(3), "shared")
+
+    inputs = Inputs()
+    assert len(set(in_parallel(spark, *[lambda: file_of(inputs.table)] * 4))) == 1
+
+
 def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     root = f"{tmp_path}/table"
     with pytest.raises(FileNotFoundError):
@@ -79,3 +96,8 @@ def test_keyed_rows_are_replaced_and_others_add_up_across_compactions(spark, tmp
         assert_rows(reopened.read("log"), so_far)
         assert_rows(reopened.read("latest"), dict(so_far).items())
         assert reopened.has("batch0") and not reopened.has(f"batch{number + 1}")
+
+    superseded = set(map(Path, store.superseded()))
+    files = [file for name in TABLES for file in store.read(name).inputFiles()]
+    read = {Path(file.removeprefix("file://")).parent for file in files}
+    assert superseded and superseded == set(tmp_path.glob("v*/*")) - read

@@ -14,6 +14,7 @@ from basketlens.operators import profiling, scorers
 from basketlens.operators.cleaning import clean_lines, drop_returns
 from basketlens.operators.grid import Grid, densify_scores
 from basketlens.operators.grid_metrics import matrix_auroc, matrix_mse
+from basketlens.operators.matrix import pivot_columns
 from basketlens.operators.ratings import cold_start_customers, products_per_customer
 from basketlens.operators.splits import stratified_split
 from basketlens.runtime import small_table
@@ -101,6 +102,12 @@ def test_ratings_average_the_logarithms(model):
     assert_rows(summary, [("ratings", "rating", 13, 2.538462, 1.330124, 0, 2, 2, 3, 5)], 1e-6)
 
 
+def test_chosen_products_become_columns_in_which_a_zero_rating_is_not_missing(model):
+    wide = pivot_columns(model.history.ratings, ["F", "A", "no.such"], fill=-1.0)
+    assert wide.columns == ["customer_id", "F", "A", "no.such"]
+    assert_rows(wide, [(1, -1, 2, -1), (2, 0, -1, -1), (3, 3, 2, -1), (4, -1, -1, -1)])
+
+
 def test_cold_start_by_lines_or_by_products(lines):
     cleaned = clean_lines(lines)
     assert_rows(cold_start_customers(cleaned), [(3, 4, 3), (4, 1, 1)])
