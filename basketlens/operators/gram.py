@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.arrays import SparseRows, best_per_row
-from basketlens.functions.draws import shard_of
+from basketlens.functions.draws import every_shard, shard_of
 from basketlens.functions.scores import tick, ticks
 from basketlens.operators.blockwise import cogrouped, for_every_shard, merge_in_stages
 from basketlens.operators.matrix import CELLS_TYPE, banded_rows
@@ -54,9 +54,22 @@ class BlockedRows:
         return cls(rows, n_bands, load or 0)
 
     def paired_with(self, other: BlockedRows) -> DataFrame:
-        """For each row, its blocks here, as ``left``, against those in ``other``, as ``right``."""
+        """For each row, its blocks here, as ``left``, against those in ``other``, as ``right``.
+
+        A row with many blocks is salted, so that a join key pairs about ``fan_in`` of them.
+        """
         left = self.frame.toDF("row", "left_band", "left")
-        return left.join(other.frame.toDF("row", "right_band", "right"), "row")
+        right = other.frame.toDF("row", "right_band", "right")
+        fan_in = Limits.of(left.sparkSession).fan_in
+        if self.n_bands <= fan_in:
+            return left.join(right, "row")
+        salts = left.groupBy("row").agg(F.ceil(F.count("*") / fan_in).alias("n_salts"))
+        long_rows = materialize(salts.where(F.col("n_salts") > 1), "long-rows")
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        left = left.join(long_rows, "row", "left").withColumn("salt", shard_of(n_salts, "left_band"))
+        right = right.join(long_rows, "row", "left").withColumn("salt", every_shard(n_salts))
+        # A broadcast join would make the pairs in the few tasks that read the blocks.
+        return left.hint("merge").join(right, ["row", "salt"]).drop("salt", "n_salts")
 
 
 class GramTile:

@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -124,14 +124,26 @@ def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
         return [job.result() for job in running]
 
 
-class shared_property(functools.cached_property):
-    """A cached property that is computed only once even if concurrent jobs ask for it together."""
+def shared_property(compute: Callable[[Any], Any]) -> property:
+    """A property that is computed once, however many concurrent jobs ask for it.
 
-    def __get__(self, instance: object, owner: type | None = None) -> Any:
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.RLock()):
-            return super().__get__(instance, owner)
+    Jobs that are waiting for it share a failure too; a later caller tries again.
+    """
+    slot = f"_shared_{compute.__name__}"
+
+    @functools.wraps(compute)
+    def get(owner: object) -> Any:
+        own: Future = Future()
+        shared = vars(owner).setdefault(slot, own)
+        if shared is own:
+            try:
+                own.set_result(compute(owner))
+            except BaseException as error:
+                del vars(owner)[slot]
+                own.set_exception(error)
+        return shared.result()
+
+    return property(get)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> None:

@@ -56,7 +56,7 @@ class Limits:
         broadcast_bytes: largest measured table that is broadcast or collected.
         group_rows: vectors in one Arrow group; larger groups are split.
         group_cells: sparse entries in one Arrow group; larger groups are split.
-        fan_in: partial results that one task merges.
+        fan_in: partial results that one task merges, and blocks of a row that it pairs with others.
     """
 
     band_width: int = 131_072

@@ -23,7 +23,7 @@ from basketlens.functions.arrays import to_lists, to_matrix
 from basketlens.functions.scores import tick, ticks
 from basketlens.operators.grid import Grid, Scorer, Tile
 from basketlens.operators.ordering import Axis
-from basketlens.runtime import checkpoint, in_parallel, materialize, parts_for, tasks_for
+from basketlens.runtime import checkpoint, in_parallel, materialize, parts_for, session_option, tasks_for
 from basketlens.sources.text import ORIGIN, ORIGIN_SCHEMA, number_lines, read_lines
 
 TRIPLES_SCHEMA = "x bigint, y bigint, value double"
@@ -40,6 +40,8 @@ _ID_LIST_FORMAT = {
 _LINE_MEASURES = "n_values long, readable boolean, score_sum double, best long, best_score double"
 _PARSE_CELLS = 1_000_000
 _FILE_CELLS = 32_000_000
+# Batches of lines that stay in the processor's cache parse a third faster than Spark's 64 MB ones.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 
 class MatrixError(ValueError):
@@ -115,8 +117,8 @@ def write_score_matrix(grid: Grid, scorer: Scorer, customers: Axis, folder: str)
         lines = lines.sortWithinPartitions("customer_id")
     in_parallel(
         spark,
-        # The commas are in place already; under another separator the writer leaves them unquoted.
-        lambda: lines.select("line").write.option("sep", "\t").csv(f"{folder}/matrix"),
+        # The lines are finished CSV, which the CSV writer would go through again character by character.
+        lambda: lines.select("line").write.text(f"{folder}/matrix"),
         lambda: write_id_lists(customers, grid.products, folder),
     )
     return n_cold.value
@@ -180,13 +182,31 @@ class StoredMatrix:
             spark, *(partial(read_id_list, spark, folder, name) for name in _ID_LISTS)
         )
 
+    def with_checked_shape(self) -> StoredMatrix:
+        """This matrix, if it has a line per customer and a value per product. No number is parsed."""
+        width = self.products.size
+        n_commas = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(",")))
+        n_lines, n_faulty = self._text.agg(F.count("*"), F.count_if(n_commas != width - 1)).first()
+        self._check_height(n_lines)
+        if n_faulty:
+            raise MatrixError(f"{n_faulty} lines of {self.folder} do not have {width} values")
+        return self
+
+    @property
+    def _text(self) -> DataFrame:
+        return read_lines(self.spark, f"{self.folder}/matrix")
+
+    def _check_height(self, n_lines: int) -> None:
+        if n_lines != self.customers.size:
+            raise MatrixError(f"{self.folder} has {n_lines} lines for {self.customers.size} customers")
+
     def _read(self, with_scores: bool) -> DataFrame:
-        height, width = self.customers.size, self.products.size
+        width = self.products.size
         schema = f"{ORIGIN_SCHEMA}, {_LINE_MEASURES}" + (", scores array<double>" * with_scores)
         parse = partial(_parse_lines, width=max(width, 1), with_scores=with_scores)
-        lines = number_lines(read_lines(self.spark, f"{self.folder}/matrix").mapInArrow(parse, schema))
-        if lines.size != height:
-            raise MatrixError(f"{self.folder} has {lines.size} lines for {height} customers")
+        with session_option(self.spark, *_SMALL_BATCHES):
+            lines = number_lines(self._text.mapInArrow(parse, schema))
+        self._check_height(lines.size)
         faults = lines.frame.where(~F.col("readable") | (F.col("n_values") != width))
         fault = faults.agg(F.min(F.struct("position", "n_values"))).first()[0]
         if fault:

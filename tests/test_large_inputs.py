@@ -73,11 +73,13 @@ def test_partial_sums_too_large_to_collect_are_merged_in_stages(spark):
     assert (total == 100 * weights).all()
 
 
-def test_one_basket_may_hold_the_whole_catalog(spark):
+@pytest.mark.parametrize("tight", [{}, {"block_width": 128, "fan_in": 4}], ids=["few blocks", "salted"])
+def test_one_basket_may_hold_the_whole_catalog(spark, tight):
     lines = [line(1, f"{number:04}", invoice_no="ALL") for number in range(2500)]
     lines += [line(2, product, invoice_no="PAIR") for product in ("0007", "2499")]
 
-    partners = bought_together(purchases(spark, lines), n=1).select("product_id", "other_product_id")
+    with limits(spark, **tight):
+        partners = bought_together(purchases(spark, lines), n=1).select("product_id", "other_product_id")
 
     special = {"0000": "0001", "0007": "2499", "2499": "0007"}
     assert_rows(partners, [(f"{n:04}", special.get(f"{n:04}", "0000")) for n in range(2500)])

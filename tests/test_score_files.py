@@ -38,7 +38,7 @@ def axes(scores):
 
 
 def text_of(folder: Path) -> list[str]:
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*.csv"))).splitlines()
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.mark.parametrize("tight", [{}, {"broadcast_bytes": 1}, {"band_width": 4, "group_rows": 9}])
@@ -90,6 +90,14 @@ def test_a_damaged_matrix_is_refused(spark, tmp_path, text, customers, complaint
         StoredMatrix(spark, hand_written(tmp_path, {0: text}, customers)).lines()
 
 
+@pytest.mark.parametrize(
+    ("text", "complaint"), [("1,2", "1 lines for 2 customers"), ("1\n2,3,4", "2 lines .* not have 2 values")]
+)
+def test_a_wrong_shape_is_found_without_parsing(spark, tmp_path, text, complaint):
+    with pytest.raises(MatrixError, match=complaint):
+        StoredMatrix(spark, hand_written(tmp_path, {0: text})).with_checked_shape()
+
+
 def test_triples_have_a_header_and_positions_on_the_whole_axes(spark, scores, axes, tmp_path):
     write_score_triples(scores.where("customer_id = 3"), *axes, str(tmp_path))
     assert text_of(tmp_path / "triples")[0] == "x,y,value"

@@ -35,7 +35,7 @@ def test_a_stopped_run_resumes_and_a_new_setting_redoes_only_what_it_affects(spa
     with stopping("collab_filter"), pytest.raises(Stopped):
         full_scoring_run(exports, str(tmp_path), stop_words)
     assert published(tmp_path) == {**finished, "hybrid_filter": 1, "errors": 1}
-    assert not list(tmp_path.glob("collab_filter/**/*.csv"))
+    assert not list(tmp_path.glob("collab_filter/**/part-*"))
 
     full_scoring_run(exports, str(tmp_path), stop_words)
     assert published(tmp_path) == {**finished, "collab_filter": 1, "hybrid_filter": 1, "errors": 1}

@@ -58,6 +58,14 @@ def test_concurrent_jobs_share_one_stored_table(spark):
     assert len(set(in_parallel(spark, *[lambda: file_of(inputs.table)] * 4))) == 1
 
 
+def test_a_shared_result_is_tried_again_after_a_failure():
+    compute = mock.Mock(side_effect=[Stopped, 7], __name__="number")
+    owner = type("Owner", (), {"number": shared_property(compute)})()
+    with pytest.raises(Stopped):
+        assert owner.number
+    assert (owner.number, owner.number, compute.call_count) == (7, 7, 2)
+
+
 def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     root = f"{tmp_path}/table"
     with pytest.raises(FileNotFoundError):
