@@ -7,11 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.models.history import History
 from basketlens.models.recommender import Recommender
 from basketlens.operators.ranking import LIST_LENGTH
-from basketlens.plans import deliveries, ingest
+from basketlens.plans import deliveries, ingest, training
 from basketlens.plans.scoring_run import MATRICES, full_scoring_run
+from basketlens.queries import inputs
 from basketlens.queries.listing import QUERIES
 from basketlens.runtime import scratch_scope
 from basketlens.session import session_builder
@@ -22,6 +22,13 @@ from basketlens.sources.tables import SCHEMAS, read_table
 from basketlens.sources.versions import Versions, publish_table
 from basketlens.streaming.feeds import JOBS, job_on_tables
 
+_HISTORY_MODELS = {"implicit": training.train_implicit_model, "segments": training.train_customer_segments}
+_OFFER_MODELS = {
+    "logistic": training.train_logistic_model,
+    "trees": training.train_tree_ranker,
+    "deep": training.train_deep_model,
+}
+
 
 def _settings(args: Namespace) -> ModelSettings:
     text = TextSettings(
@@ -33,10 +40,20 @@ def _settings(args: Namespace) -> ModelSettings:
     return ModelSettings(args.factors, args.cold_threshold, text)
 
 
-def _exports(spark: SparkSession, args: Namespace) -> DataFrame:
+def _exports(spark: SparkSession, args: Namespace, incremental: bool = False) -> DataFrame:
     if args.format == "parquet":
         return spark.read.schema(SCHEMAS["event_exports"]).parquet(args.exports)
-    return read_events(spark, args.exports, json_lines=args.format == "jsonl")
+    registry = f"{args.output}/export_files" if incremental else None
+    return read_events(spark, args.exports, args.format == "jsonl", registry)
+
+
+def _recommender(spark: SparkSession, args: Namespace) -> Recommender:
+    stop_words = read_table(spark, args.data, "stop_words")
+    return Recommender.fit(inputs.history(spark, args.data), stop_words, _settings(args))
+
+
+def _matrix(spark: SparkSession, args: Namespace) -> StoredMatrix:
+    return StoredMatrix(spark, Versions(spark, f"{args.output}/{args.matrix}").current())
 
 
 def score(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -47,26 +64,45 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the exports not seen before, and report on all loaded lines."""
-    return ingest.explore_exports(_exports(spark, args), args.output)
+    return ingest.explore_exports(_exports(spark, args, incremental=True), args.output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the exports not seen before into the stored ratings of the purchase history."""
     purchases = read_table(spark, args.data, "purchases")
-    return ingest.merge_exports_into_ratings(purchases, _exports(spark, args), args.output)
+    return ingest.merge_exports_into_ratings(purchases, _exports(spark, args, incremental=True), args.output)
 
 
 def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish every customer's next products from the purchase history."""
-    history = History.of(read_table(spark, args.data, "purchases"))
-    recommender = Recommender.fit(history, read_table(spark, args.data, "stop_words"), _settings(args))
-    return deliveries.publish_recommendations(recommender, args.output, args.top)
+    return deliveries.publish_recommendations(_recommender(spark, args), args.output, args.top)
+
+
+def triples(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the final scores of the requested pairs as CSV triples, with the id lists."""
+    requests = read_table(spark, args.data, "score_requests")
+    return deliveries.deliver_score_triples(_recommender(spark, args), requests, args.output)
+
+
+def train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit one of the learned models, and publish it and its predictions."""
+    if args.model in _OFFER_MODELS:
+        offers = read_table(spark, args.data, "offer_outcomes")
+        predictions = _OFFER_MODELS[args.model](inputs.recommender(spark, args.data), offers, args.output)
+    else:
+        predictions = _HISTORY_MODELS[args.model](inputs.history(spark, args.data), args.output)
+    return publish_table(predictions, f"{args.output}/{args.model}_predictions")
 
 
 def grade(spark: SparkSession, args: Namespace) -> DataFrame:
     """Grade a matrix that 'score' wrote to the output folder against the offer outcomes."""
-    matrix = StoredMatrix(spark, Versions(spark, f"{args.output}/{args.matrix}").current())
-    return deliveries.grade_score_matrix(matrix, read_table(spark, args.data, "offer_outcomes"), args.output)
+    offers = read_table(spark, args.data, "offer_outcomes")
+    return deliveries.grade_score_matrix(_matrix(spark, args), offers, args.output)
+
+
+def transpose(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a matrix that 'score' wrote to the output folder as labelled cells, by product."""
+    return deliveries.transpose_scores(_matrix(spark, args), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -105,7 +141,10 @@ def _parser() -> ArgumentParser:
     command(explore, exports)
     command(merge, exports, data)
     command(recommend, data, model).add_argument("--top", type=int, default=LIST_LENGTH)
+    command(triples, data, model)
+    command(train, data).add_argument("model", choices=[*_HISTORY_MODELS, *_OFFER_MODELS])
     command(grade, data).add_argument("--matrix", choices=MATRICES, default="hybrid_filter")
+    command(transpose).add_argument("--matrix", choices=MATRICES, default="collab_filter")
     streams = command(stream, data)
     streams.add_argument("job", choices=JOBS)
     streams.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.times import parse_event_time
 from basketlens.operators.ordering import numbered
-from basketlens.runtime import scratch_folder, session_option
+from basketlens.runtime import materialize, scratch_folder, session_option
+from basketlens.settings import Limits
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA, PURCHASE_TYPES
 from basketlens.sources.text import number_lines, read_lines
+from basketlens.sources.versions import Table, TableStore
 
 # The file order of exported lines.
 EXPORT_ORDER = ("export_id", "position")
@@ -31,20 +33,54 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # With this option the last of two equal keys counts; without it they make a file unreadable.
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# The ids set aside for each JSON Lines file.
+_LINES_PER_FILE = 10**11
+# What a file's row takes in a broadcast, besides its name.
+_FILE_ROW_BYTES = 64
 
-def read_events(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+
+def _numbered_files(files: DataFrame, registry: str | None) -> DataFrame:
+    """To a row per ``file`` add ``file_no``: the registered number, or the next by name."""
+    files = materialize(files, "files")
+    if registry is None:
+        return numbered(files, ["file"]).frame.withColumnRenamed("position", "file_no")
+    store = TableStore(files.sparkSession, registry, {"files": Table("file string, file_no bigint")})
+    known = store.read("files")
+    new = numbered(files.join(known, "file", "left_anti"), ["file"])
+    if new.size:
+        file_no = (F.col("position") + known.count()).alias("file_no")
+        store.commit("files", files=new.frame.select("file", file_no))
+    return files.join(store.read("files"), "file")
+
+
+def _join_files(texts: DataFrame, files: DataFrame) -> DataFrame:
+    """Join a row per file, which is broadcast if it measures small, so that no text is shuffled."""
+    n_bytes = files.agg(F.sum(F.octet_length("file") + _FILE_ROW_BYTES)).first()[0] or 0
+    small = n_bytes <= Limits.of(files.sparkSession).broadcast_bytes
+    return texts.join(F.broadcast(files) if small else files, "file")
+
+
+def read_events(
+    spark: SparkSession, path: str, json_lines: bool = False, registry: str | None = None
+) -> DataFrame:
     """Export files as ``(export_id, body)``, numbered in the order of their names.
 
     A JSON array cannot be split between tasks, so large exports should come as many files, or as
     ``json_lines`` with one event to a line. Each line then counts as an export of its own.
+
+    Jobs that skip the exports they have seen need a ``registry``: a folder that remembers the files'
+    numbers by name, so that a file keeps its ids and later files get new ones.
     """
     if json_lines:
-        lines = number_lines(read_lines(spark, path)).frame
+        texts = number_lines(read_lines(spark, path)).frame
+        files = texts.groupBy("file").agg(F.min("position").alias("first"))
+        export_id = F.col("file_no") * _LINES_PER_FILE + F.col("position") - F.col("first")
         body = F.concat(F.lit("["), "value", F.lit("]"))
-        return lines.select(F.col("position").alias("export_id"), body.alias("body"))
-    files = spark.read.format("binaryFile").load(path)
-    ids = numbered(files.select("path"), ["path"]).positions("path", "export_id")
-    return files.join(ids, "path").select("export_id", F.col("content").cast("string").alias("body"))
+    else:
+        texts = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file")
+        files, export_id, body = texts.select("file"), F.col("file_no"), F.col("content").cast("string")
+    placed = _join_files(texts, _numbered_files(files, registry))
+    return placed.select(export_id.alias("export_id"), body.alias("body"))
 
 
 def _events(exports: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from basketlens.cli import main
+from basketlens.plans.ingest import lines_store
 from basketlens.plans.scoring_run import MATRICES, ScoringRun, full_scoring_run
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import read_table
@@ -64,7 +66,9 @@ def test_score_and_grade_from_the_command_line(spark, table_sets, tmp_path, caps
 
     main(["score", "--exports", f"{tmp_path}/events.txt", "--output", str(output), "--factors", "1"])
     main(["grade", "--data", table_sets["awkward"], "--output", str(output)])
+    main(["transpose", "--output", str(output)])
 
+    assert read_published(spark, f"{output}/scores_by_product").count() == 8
     assert (matrix_in(spark, output, "hybrid_filter")[0] > 0).tolist() == [True, True, False, False]
     shown = capsys.readouterr().out
     assert "n_switched" in shown and "auroc" in shown
@@ -76,3 +80,33 @@ def test_queries_and_streams_from_the_command_line(spark, table_sets, tmp_path):
     main(["stream", "ratings_upsert", *places])
     assert read_published(spark, f"{tmp_path}/largest_lines").count() == 20
     assert published(tmp_path) == {"largest_lines": 1, "tables": 1}
+
+
+@pytest.mark.parametrize("form", ["json", "jsonl"])
+def test_export_files_are_loaded_once_in_whatever_order_they_turn_up(spark, tmp_path, form):
+    def explore(name: str, customer: int, pattern: str) -> None:
+        body = as_body([line(customer, "A"), line(customer, "B")])
+        text = body if form == "json" else "\n".join(map(json.dumps, json.loads(body)))
+        (tmp_path / f"{name} day.txt").write_text(text)
+        main(["explore", "--exports", f"{tmp_path}/{pattern}", "--format", form, "--output", output])
+
+    output = f"{tmp_path}/out"
+    explore("late", 1, "late*.txt")
+    explore("early", 2, "*.txt")
+
+    loaded = lines_store(spark, output).read("lines").orderBy("export_id", "position")
+    expected = [(1, "A"), (1, "B"), (2, "A"), (2, "B")]
+    assert loaded.select("customer_id", "product_id").collect() == expected
+
+
+@pytest.mark.parametrize(
+    ("command", "outputs"),
+    [
+        (["triples"], ["score_triples"]),
+        (["train", "segments"], ["segments", "segments_predictions"]),
+        (["train", "logistic"], ["logistic_model", "logistic_predictions"]),
+    ],
+)
+def test_models_and_deliveries_outlive_the_command(spark, table_sets, tmp_path, command, outputs):
+    main([*command, "--data", table_sets["awkward"], "--output", str(tmp_path)])
+    assert published(tmp_path) == dict.fromkeys(outputs, 1)
