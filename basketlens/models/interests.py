@@ -22,7 +22,7 @@ from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import id_axis
 from basketlens.operators.sets import stack_labelled
-from basketlens.runtime import in_parallel, materialize
+from basketlens.runtime import in_parallel, materialize, scoped_broadcast
 from basketlens.settings import DEFAULT_SEED
 
 _MIX_STEPS_PER_PASS = 5
@@ -61,7 +61,7 @@ def _fit_by_broadcast(
     for _ in range(passes):
         counts = sum_over_batches(cells, counts / counts.sum(axis=0), _expected_counts) + _FLOOR
     appeal = counts / counts.sum(axis=0)
-    shared = matrix.spark.sparkContext.broadcast(appeal)
+    shared = scoped_broadcast(matrix.spark, appeal)
 
     def final_mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

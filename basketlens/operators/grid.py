@@ -26,7 +26,7 @@ from basketlens.functions.draws import every_shard, shard_of
 from basketlens.operators.blockwise import cogrouped, for_every_shard
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis
-from basketlens.runtime import parts_for, shared_property, tasks_for
+from basketlens.runtime import parts_for, scoped_broadcast, shared_property, tasks_for
 from basketlens.settings import Limits
 
 _TILE_CELLS = 1_000_000
@@ -178,7 +178,7 @@ class Grid:
             if products.agg(F.sum(n_bytes)).first()[0] > limit:
                 return None
             table = products.toArrow()
-        return products.sparkSession.sparkContext.broadcast(table)
+        return scoped_broadcast(products.sparkSession, table)
 
     @property
     def _band_columns(self) -> DataFrame:

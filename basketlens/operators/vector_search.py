@@ -25,7 +25,7 @@ from basketlens.functions.scores import tick
 from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.sets import stack
-from basketlens.runtime import in_parallel, materialize, parts_for, small_table, tasks_for
+from basketlens.runtime import in_parallel, materialize, parts_for, scoped_broadcast, small_table, tasks_for
 from basketlens.settings import DEFAULT_SEED, Limits
 
 # The centres are broadcast, which this bounds at a few megabytes.
@@ -47,7 +47,7 @@ def cluster_centres(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, **opti
 
 def with_best_cells(vectors: DataFrame, centres: np.ndarray, n: int, nearest: bool) -> DataFrame:
     """To ``(id, vector)`` add ``cells``: the ``n`` nearest centres, or those of highest dot product."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = scoped_broadcast(vectors.sparkSession, centres)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handicap = np.square(shared.value).sum(axis=1) / 2 * nearest

@@ -14,7 +14,7 @@ from typing import Any
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -24,7 +24,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _MAX_TASKS = 200_000
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_scratch_name: ContextVar[str] = ContextVar("scratch_name", default=f"basketlens-{uuid.uuid4().hex}")
+
+class _Scope:
+    """The name of a scratch folder, and the broadcasts that share its lifetime."""
+
+    def __init__(self) -> None:
+        self.name = f"basketlens-{uuid.uuid4().hex}"
+        self.broadcasts: list[Broadcast] = []
+
+
+_WHOLE_PROCESS = _Scope()
+_scope: ContextVar[_Scope] = ContextVar("scope", default=_WHOLE_PROCESS)
 _option_locks: dict[str, threading.RLock] = {}
 
 
@@ -61,24 +71,34 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage."""
-    return f"{shared_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scope.get().name}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder of its own, and remove that folder when the block ends.
 
-    Whatever has to outlive the block must be published or collected inside it.
+    The block's broadcasts go too. Whatever has to outlive it must be published or collected inside it.
     """
-    name = f"basketlens-{uuid.uuid4().hex}"
-    files, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{name}")
+    scope = _Scope()
+    files, own_folder = hadoop_path(spark, f"{shared_folder(spark)}/{scope.name}")
     files.mkdirs(own_folder)
-    outer = _scratch_name.set(name)
+    outer = _scope.set(scope)
     try:
         yield
     finally:
-        _scratch_name.reset(outer)
+        _scope.reset(outer)
         files.delete(own_folder, True)
+        for shared in scope.broadcasts:
+            shared.destroy()
+
+
+def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of checked size until the end of the current ``scratch_scope``, if any."""
+    shared = spark.sparkContext.broadcast(value)
+    if (scope := _scope.get()) is not _WHOLE_PROCESS:
+        scope.broadcasts.append(shared)
+    return shared
 
 
 def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:

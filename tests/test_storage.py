@@ -10,6 +10,7 @@ import pytest
 from basketlens.runtime import (
     in_parallel,
     materialize,
+    scoped_broadcast,
     scratch_scope,
     shared_folder,
     shared_property,
@@ -48,6 +49,15 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_scope_frees_its_own_broadcasts_and_no_others(spark):
+    with mock.patch.object(spark.sparkContext, "broadcast", side_effect=lambda _: mock.Mock()):
+        outside = scoped_broadcast(spark, "outside")
+        with scratch_scope(spark):
+            (inside,) = in_parallel(spark, lambda: scoped_broadcast(spark, "inside"))
+            assert not inside.destroy.called
+    assert inside.destroy.called and not outside.destroy.called
+
+
 def test_concurrent_jobs_share_one_stored_table(spark):
     class Inputs:
         @shared_property
