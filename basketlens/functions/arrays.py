@@ -47,7 +47,7 @@ def best_per_row(merit: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.
     return row, picks[row, place], (place + 1).astype(np.int32)
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + length)`` for all starts and lengths."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
@@ -71,7 +71,7 @@ class SparseRows:
 
     def take(self, rows: np.ndarray) -> SparseRows:
         """The given rows, which may repeat."""
-        entries = _spans(self.starts[rows], self.lengths[rows])
+        entries = spans(self.starts[rows], self.lengths[rows])
         return SparseRows(self.lengths[rows], self.columns[entries], self.values[entries])
 
     def transpose(self, n_columns: int) -> SparseRows:
@@ -104,4 +104,4 @@ class SparseRows:
         partners = other.lengths[self.rows]
         steps = np.cumsum(partners) // _PAIRS_PER_STEP
         for own in np.split(np.arange(len(partners)), np.flatnonzero(np.diff(steps)) + 1):
-            yield np.repeat(own, partners[own]), _spans(other.starts[self.rows[own]], partners[own])
+            yield np.repeat(own, partners[own]), spans(other.starts[self.rows[own]], partners[own])

@@ -101,7 +101,9 @@ def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
     return shared
 
 
-def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, label: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it, in ``spark`` if given.
 
     The table outlives lost executors, cuts the lineage, and has a measured size, so Spark
@@ -109,7 +111,7 @@ def materialize(df: DataFrame, label: str, spark: SparkSession | None = None) ->
     """
     spark = spark or df.sparkSession
     path = scratch_folder(spark, label)
-    df.write.option(_SUCCESS_MARKER, False).parquet(path)
+    df.write.option(_SUCCESS_MARKER, False).parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
