@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import random
 import string
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,7 @@ UNKNOWN = "unknown"
 _PROSE, _OTHER, _FIRST_FAMILY = 0, 1, 2
 _PASSAGE = r"[^\n]{1,1500}"
 _HELD_OUT_EVERY = 5
+_LEAST_CLAUSE_WORDS = 12
 _TEMPERATURES = np.geomspace(0.25, 4, 25)
 _FINDINGS = (
     "findings array<struct<start: bigint, length: bigint, family: string, predicted: string,"
@@ -140,7 +142,7 @@ def scan_licences(
     ``least_similarity`` of the word pairs of one of that family's templates; otherwise it is ``unknown``.
 
     Returns:
-        licence: the family of the surest notice, the first in a tie. A grant goes before a reservation of
+        licence: the family whose notices weigh most, the first in a tie. A grant goes before a reservation of
             rights, and that before ``unknown``. Null without a notice, as for null and empty texts.
         families: the sorted, distinct families of all notices.
         findings: each notice's ``start`` and ``length`` in code points, its ``family``, the ``predicted`` class
@@ -160,8 +162,11 @@ def _scanner(model: LicenceModel, least_similarity: float, separator: str) -> Ca
         verdict = {"family": predicted if confirmed else UNKNOWN, "predicted": predicted}
         return verdict | {"probability": chances[best], "template": template, "similarity": similarity}
 
-    def standing(found: dict) -> tuple:
-        return found["family"] != UNKNOWN, found["family"] != wording.PROPRIETARY, found["probability"]
+    def main_family(findings: Sequence[dict]) -> str | None:
+        support: dict[str, float] = defaultdict(float)
+        for found in findings:
+            support[found["family"]] += found["probability"]
+        return max(support, key=lambda f: (f != UNKNOWN, f != wording.PROPRIETARY, support[f]), default=None)
 
     def scan(texts: pa.Array) -> tuple:
         split = pc.split_pattern(texts, separator)
@@ -175,8 +180,8 @@ def _scanner(model: LicenceModel, least_similarity: float, separator: str) -> Ca
         for at, features in zip(notices, _feature_sets(paragraphs.take(notices), model.ngrams)):
             span = {"start": starts[at] - starts[firsts[holders[at]]], "length": lengths[at]}
             findings[holders[at]].append(span | finding(chances[at], features))
-        licences = [max(own, key=standing)["family"] if own else None for own in findings]
-        return licences, [sorted({found["family"] for found in own}) for own in findings], findings
+        families = [sorted({found["family"] for found in own}) for own in findings]
+        return list(map(main_family, findings)), families, findings
 
     return scan
 
@@ -222,7 +227,7 @@ def _sample_passages(docs: DataFrame, n_passages: int) -> list[str]:
 
 
 def _examples(families: Mapping[str, wording.Family], prose: Sequence[str], n_each: int) -> Iterator[tuple[str, int]]:
-    """Labelled paragraphs. Notices come alone or amid prose, and long ones may have lost a word."""
+    """Labelled paragraphs. Notices come alone or amid prose, and long clauses often only in part."""
     draw, prose = random.Random(DEFAULT_SEED), prose or [""]
 
     def amid_prose(text: str) -> str:
@@ -234,16 +239,18 @@ def _examples(families: Mapping[str, wording.Family], prose: Sequence[str], n_ea
 
     def clause(family: wording.Family) -> str:
         words = draw.choice(family.clauses).split()
-        lost = draw.randrange(2 * len(words)) if len(words) > 8 else None
-        return " ".join(word for place, word in enumerate(words) if place != lost)
+        if len(words) > _LEAST_CLAUSE_WORDS and draw.random() < 0.7:
+            first = draw.randrange(len(words) - _LEAST_CLAUSE_WORDS + 1)
+            words = words[first : draw.randint(first + _LEAST_CLAUSE_WORDS, len(words))]
+        return " ".join(words)
 
     yield from ((passage, _PROSE) for passage in prose)
     for _ in range(n_each):
-        yield "", _PROSE
+        yield amid_prose(draw.choice(["", *draw.choice(wording.GRANTS).split()])), _PROSE
         yield amid_prose(draw.choice(wording.NOT_NOTICES)), _PROSE
     for _ in range(n_each):
         yield amid_prose(grant("Unheard" + draw.choice(("", " License", " Public License")))), _OTHER
     for label, family in enumerate(families.values(), _FIRST_FAMILY):
         for _ in range(n_each):
-            named = family.names and (not family.clauses or draw.random() < 0.75)
+            named = family.names and (not family.clauses or draw.random() < 0.7)
             yield amid_prose(grant(draw.choice(family.names)) if named else clause(family)), label
