@@ -85,12 +85,11 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     totals = partial.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((SYMBOLS,) * ORDER)
     counts.flat[totals["ngram"].to_numpy()] = totals["n"].to_numpy()
+    counts[..., 0, 0] = 0
 
     chances = np.full(SYMBOLS, 1 / SYMBOLS)
     for order in range(1, ORDER + 1):
         seen, shorter = counts.sum(axis=tuple(range(ORDER - order))), chances
-        if order > 1:
-            seen[..., 0, 0] = 0
         chances = (seen + _PRIOR_STRENGTH * shorter) / (seen.sum(axis=-1, keepdims=True) + _PRIOR_STRENGTH)
         for axis in range(1, order - 1):
             np.moveaxis(chances, axis, 0)[0] = shorter.take(0, axis - 1)

@@ -29,6 +29,9 @@ _SIEVE_BITS = 18
 # An n-gram counts at most this often in a text: a slip is weaker evidence than a habit.
 _MOST_COUNTED = 3
 
+# An n-gram is evidence only if it is this many times as common in toxic texts as in the others.
+_LEAST_LIFT = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -41,7 +44,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, n_grams: int = 3000, penalty: float = 0.5
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, n_grams: int = 3000, penalty: float = 0.1
 ) -> ToxicityModel:
     """Learn spelling from all of ``docs(doc_id, text)``, and toxicity from ``labels(doc_id, toxic)``.
 
@@ -134,18 +137,24 @@ def _gram_lister(costs: np.ndarray) -> Callable[[pa.Array], tuple]:
 
 
 def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
-    """The sorted hashes of the n-grams that lean most to the toxic texts, by the G statistic."""
+    """The sorted hashes of the n-grams that lean most to the toxic texts, by the G statistic.
+
+    Of so many n-grams some lean by chance, and a long text has enough of those to add up. So the
+    likelihood ratio of each must exceed the number of n-grams that were tried.
+    """
     masses = dict(sample.groupBy("label").agg(F.sum(F.size("grams"))).collect())
     toxic_share = masses[1] / max(sum(masses.values()), 1)
     counts = sample.select("label", F.explode("grams").alias("gram")).groupBy("gram")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
+    counts = materialize(counts.where("toxic > 0"), "gram-counts")
     toxic, total = F.col("toxic"), F.col("all")
 
     def surprise(seen: Column, share: float) -> Column:
         return F.coalesce(seen * F.ln(F.try_divide(seen, total * share)), F.lit(0.0))
 
     lean = surprise(toxic, toxic_share) + surprise(total - toxic, 1 - toxic_share)
-    best = counts.where(toxic > total * toxic_share).orderBy(lean.desc(), "gram").limit(n_grams)
+    lifted = toxic * (1 - toxic_share) > _LEAST_LIFT * (total - toxic) * toxic_share
+    best = counts.where(lifted & (lean > math.log1p(counts.count()))).orderBy(lean.desc(), "gram").limit(n_grams)
     return np.sort(np.array([row["gram"] for row in best.collect()], np.int64))
 
 
