@@ -1,4 +1,4 @@
-"""Token ids from a byte-level BPE tokenizer, encoding each distinct word of a task only once.
+"""Token ids from a byte-level BPE tokenizer, encoding each distinct word of a worker only once.
 
 Such a tokenizer first splits text into pre-tokens, and a pre-token always starts at a space that is
 followed by anything but white space. Text cut at those places can therefore be encoded part by part.
@@ -26,7 +26,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The bytes with which a white space character can start in UTF-8.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _SPACE = 0x20
-_CACHE_BYTES = 16 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 
 

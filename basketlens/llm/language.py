@@ -92,9 +92,9 @@ def identify_language(
         score: that language's share of the likelihood of all languages; 0 for ``und``.
         bits_per_byte: the estimated cross-entropy, which is high for unknown languages; null for ``und``.
     """
-    shipped = ship(docs.sparkSession, list(languages))
+    worker = ship(docs.sparkSession, list(languages), _identifier)
     columns = "lang_pred string, score double, bits_per_byte double"
-    return map_texts(docs, lambda: _identifier(shipped()), columns, keep, 4 * MEGABYTE)
+    return map_texts(docs, worker, columns, keep, 4 * MEGABYTE)
 
 
 def spelling(texts: pa.Array) -> pa.Array:

@@ -148,9 +148,9 @@ def scan_licences(
         findings: each notice's ``start`` and ``length`` in code points, its ``family``, the ``predicted`` class
             with its ``probability``, and the closest ``template`` with its ``similarity``.
     """
-    shipped = ship(docs.sparkSession, model)
+    worker = ship(docs.sparkSession, model, lambda own: _scanner(own, least_similarity, separator))
     columns = f"licence string, families array<string>, {_FINDINGS}"
-    return map_texts(docs, lambda: _scanner(shipped(), least_similarity, separator), columns, keep)
+    return map_texts(docs, worker, columns, keep)
 
 
 def _scanner(model: LicenceModel, least_similarity: float, separator: str) -> Callable[[pa.Array], tuple]:

@@ -49,13 +49,11 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
-    definition = ship(docs.sparkSession, read_tokenizer(tokenizer))
+    encoder = ship(docs.sparkSession, read_tokenizer(tokenizer), Encoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch, texts in text_batches(batches, 2 * MEGABYTE):
-            encoder = encoder or Encoder(definition())
-            words = encoder.encode(texts)
+            words = encoder().encode(texts)
             bounds = words.token_bounds[words.text_bounds]
             ids, n_ids = np.insert(words.ids(), bounds[1:], end_id), np.diff(bounds) + 1
             first_piece = bounds_of(-(-n_ids // capacity))

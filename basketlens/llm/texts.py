@@ -19,6 +19,7 @@ from basketlens.runtime import scoped_broadcast
 from basketlens.settings import Limits
 
 T = TypeVar("T")
+U = TypeVar("U")
 
 MEGABYTE = 1 << 20
 MOST_BATCH_ROWS = 30_000
@@ -34,13 +35,23 @@ def valid_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
-def ship(spark: SparkSession, model: T) -> Callable[[], T]:
-    """Broadcast a model whose size its parameters bound; tasks call the result to get their copy."""
+def ship(spark: SparkSession, model: T, prepare: Callable[[T], U]) -> Callable[[], U]:
+    """Broadcast a model whose size its parameters bound; in a task, the result gives ``prepare(model)``.
+
+    That is computed once per Python worker, so its tables and caches serve all of the worker's tasks.
+    """
     packed, limit = cloudpickle.dumps(model), Limits.of(spark).broadcast_bytes
     if len(packed) > limit:
         raise ValueError(f"the model takes {len(packed)} bytes; fit a smaller one or raise broadcast_bytes")
-    shared = scoped_broadcast(spark, packed)
-    return lambda: pickle.loads(shared.value)
+    shared = scoped_broadcast(spark, {"packed": packed})
+
+    def prepared() -> U:
+        held = shared.value
+        if "prepared" not in held:
+            held["prepared"] = prepare(pickle.loads(held["packed"]))
+        return held["prepared"]
+
+    return prepared
 
 
 def text_batches(
@@ -60,14 +71,14 @@ def text_batches(
 
 def map_texts(
     docs: DataFrame,
-    start_task: Callable[[], Callable[[pa.Array], Sequence]],
+    worker: Callable[[], Callable[[pa.Array], Sequence]],
     columns: str,
     keep: Sequence[str] = ("doc_id",),
     max_bytes: int = MEGABYTE,
 ) -> DataFrame:
     """For every row, the columns ``keep`` and the new ``columns``, without a shuffle.
 
-    ``start_task`` runs once per task and returns the function from a batch of texts to the new columns.
+    ``worker``, usually made by ``ship``, returns the function from a batch of texts to the new columns.
     """
     added = DataType.fromDDL(columns)
     kinds = to_arrow_schema(added).types
@@ -76,10 +87,8 @@ def map_texts(
     schema = StructType([*source.select(*keep).schema.fields, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = None
         for batch, texts in text_batches(batches, max_bytes):
-            compute = compute or start_task()
-            results = [pa.array(values, kind) for values, kind in zip(compute(texts), kinds)]
+            results = [pa.array(values, kind) for values, kind in zip(worker()(texts), kinds)]
             yield pa.record_batch([*(batch[name] for name in keep), *results], schema.names)
 
     return source.mapInArrow(run, schema)

@@ -123,16 +123,14 @@ def count_tokens(
     """
     if segment_words < 1:
         raise ValueError(f"segment_words must be positive, got {segment_words}")
-    definition = ship(docs.sparkSession, read_tokenizer(tokenizer))
+    encoder = ship(docs.sparkSession, read_tokenizer(tokenizer), Encoder)
     schema = to_arrow_schema(DataType.fromDDL(_RESULT))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch, texts in text_batches(batches, 2 * MEGABYTE):
-            encoder = encoder or Encoder(definition())
-            documents = _open(batch, texts, encoder, segment_words)
+            documents = _open(batch, texts, encoder(), segment_words)
             before = [doc.tree.tokens[1] for doc in documents]
-            _apply_edits(documents, encoder, segment_words)
+            _apply_edits(documents, encoder(), segment_words)
             edited, trees = [doc.text for doc in documents], [vars(doc.tree) for doc in documents]
             work = [doc.chars_encoded for doc in documents]
             yield pa.record_batch([batch["doc_id"], edited, trees, before, work], schema=schema)

@@ -64,9 +64,9 @@ def fit_toxicity(
     if len(n_labelled) < 2:
         return ToxicityModel(costs, np.zeros(0, np.int64), np.zeros(0), math.inf if 1 in n_labelled else -math.inf)
 
-    shipped = ship(docs.sparkSession, costs)
+    worker = ship(docs.sparkSession, costs, _gram_lister)
     sample = labelled_sample(docs, usable, sample_docs)
-    sample = map_texts(sample, lambda: _gram_lister(shipped()), "grams array<bigint>", ["label"])
+    sample = map_texts(sample, worker, "grams array<bigint>", ["label"])
     sample = materialize(sample, "sampled-grams")
     grams = _typical_grams(sample, n_grams)
     if not len(grams):
@@ -93,9 +93,9 @@ def score_toxicity(
         n_restored: the number of words that the decoder changed.
         restored_text: the text that was scored; null if no word changed.
     """
-    shipped = ship(docs.sparkSession, model)
+    worker = ship(docs.sparkSession, model, lambda own: _scorer(own, threshold))
     columns = "score double, toxic boolean, n_restored int, restored_text string"
-    return map_texts(docs, lambda: _scorer(shipped(), threshold), columns, keep)
+    return map_texts(docs, worker, columns, keep)
 
 
 def _counted_grams(stream: Stream, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

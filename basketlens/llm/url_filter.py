@@ -99,15 +99,10 @@ def fit_url_model(
         least_share: a word below this share of both classes is neutral, as smoothing would make it anyway.
             The model therefore has at most ``2 / least_share`` words beside the seeds.
     """
-    shipped = ship(pages.sparkSession, dict(word_costs))
-
-    def start_task() -> Callable[[pa.Array], tuple]:
-        words_of = _word_splitter(shipped())
-        return lambda addresses: ([_features(*words_of(each)) for each in addresses.to_pylist()],)
-
+    worker = ship(pages.sparkSession, dict(word_costs), _feature_lister)
     parts = pages.select(F.concat(*_host_and_path()).alias("text"), F.lit(blocked).cast("boolean").alias("given"))
     seeded = F.exists("features", lambda feature: feature.isin(list(SEED_WORDS)))
-    labelled = map_texts(parts, start_task, "features array<string>", ["given"]).select(
+    labelled = map_texts(parts, worker, "features array<string>", ["given"]).select(
         (seeded if blocked is None else F.col("given")).alias("blocked"), F.explode("features").alias("feature")
     )
     counts = labelled.groupBy("feature").agg(
@@ -142,22 +137,10 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}")
-    shipped = ship(pages.sparkSession, model)
-
-    def start_task() -> Callable[[pa.Array], tuple]:
-        own = shipped()
-        words_of = _word_splitter(own.word_costs)
-
-        def weigh(addresses: pa.Array) -> tuple:
-            words = [words_of(address) for address in addresses.to_pylist()]
-            odds = [own.prior + sum(own.log_odds.get(each, 0.0) for each in _features(*pair)) for pair in words]
-            return odds, *zip(*words)
-
-        return weigh
-
+    worker = ship(pages.sparkSession, model, _weigher)
     parts = pages.select("page_id", *_host_and_path()).withColumn("text", F.concat("host", "path"))
     columns = "odds double, host_words array<string>, path_words array<string>"
-    scored = map_texts(parts, start_task, columns, ["page_id", "host", "path"]).withColumns(
+    scored = map_texts(parts, worker, columns, ["page_id", "host", "path"]).withColumns(
         {"score": 1 / (1 + F.exp(-F.col("odds"))), "fit": _best_rule(rules)}
     )
     verdict = F.coalesce("fit.verdict", F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW))
@@ -193,6 +176,22 @@ def _word_splitter(word_costs: Mapping[str, float]) -> Callable[[str], tuple[lis
     return words_of
 
 
+def _feature_lister(word_costs: Mapping[str, float]) -> Callable[[pa.Array], tuple]:
+    words_of = _word_splitter(word_costs)
+    return lambda addresses: ([_features(*words_of(address)) for address in addresses.to_pylist()],)
+
+
+def _weigher(model: UrlModel) -> Callable[[pa.Array], tuple]:
+    words_of = _word_splitter(model.word_costs)
+
+    def weigh(addresses: pa.Array) -> tuple:
+        words = [words_of(address) for address in addresses.to_pylist()]
+        evidence = (sum(model.log_odds.get(each, 0.0) for each in _features(*pair)) for pair in words)
+        return [model.prior + total for total in evidence], *zip(*words)
+
+    return weigh
+
+
 def _features(host_words: Sequence[str], path_words: Sequence[str]) -> list[str]:
     """Host words as they are, path words after a slash, and the empty feature, which counts the URL."""
     return ["", *host_words, *(f"/{word}" for word in path_words)]
