@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.texts import bounds_of, text_batches, valid_text
+from basketlens.llm.texts import bounds_of, map_batches, text_batches, valid_text
 
 # Symbol 0 is anything but a letter, 1 to 26 are a to z, and all other letters share the rest.
 SYMBOLS = 40
@@ -81,7 +81,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"ngram": seen, "n": counts[seen]})
 
-    partial = docs.select(valid_text()).mapInArrow(count, "ngram bigint, n bigint")
+    partial = map_batches(docs.select(valid_text()), count, "ngram bigint, n bigint")
     totals = partial.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((SYMBOLS,) * ORDER)
     counts.flat[totals["ngram"].to_numpy()] = totals["n"].to_numpy()

@@ -18,7 +18,7 @@ from basketlens.llm.bin_patterns import Pattern, best_fit_decreasing, reduce_by_
 from basketlens.llm.encoding import Encoder, read_tokenizer
 from basketlens.llm.expressions import whole_quotient
 from basketlens.llm.scratch import settle
-from basketlens.llm.texts import MEGABYTE, bounds_of, cut, owners, ship, text_batches, valid_text
+from basketlens.llm.texts import MEGABYTE, bounds_of, cut, map_batches, owners, ship, text_batches, valid_text
 from basketlens.operators.ordering import numbered
 from basketlens.runtime import small_table
 
@@ -66,7 +66,7 @@ def tokenize_pieces(
                 {"doc_id": batch["doc_id"].take(doc), **columns, "ids": cut(ids, bounds_of(length))}
             )
 
-    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(run, _PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), valid_text()), run, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

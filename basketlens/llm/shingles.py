@@ -18,6 +18,7 @@ from basketlens.llm.texts import (
     MEGABYTE,
     bounds_of,
     cut,
+    map_batches,
     map_texts,
     owners,
     split_words,
@@ -96,9 +97,8 @@ def shingle_census(docs: DataFrame, n_words: int) -> DataFrame:
         for batch, texts in text_batches(batches, 4 * MEGABYTE):
             yield _parcels(batch["doc_id"].to_numpy(), shingle(texts, n_words), n_buckets)
 
-    parcels = docs.select("doc_id", valid_text()).mapInArrow(
-        deal, "bucket bigint, batch binary, roster binary, rows binary, keys binary"
-    )
+    schema = "bucket bigint, batch binary, roster binary, rows binary, keys binary"
+    parcels = map_batches(docs.select("doc_id", valid_text()), deal, schema)
     replies = parcels.groupBy("bucket").applyInArrow(_private_rows, "batch binary, roster binary, rows binary")
     return replies.groupBy("batch").applyInArrow(
         _tally, "doc_id bigint, size bigint, digest binary, n_private bigint"

@@ -24,6 +24,8 @@ U = TypeVar("U")
 MEGABYTE = 1 << 20
 MOST_BATCH_ROWS = 30_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -69,6 +71,18 @@ def text_batches(
             first += n_rows
 
 
+def map_batches(
+    df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows of text. A session that has not chosen a batch size gets 8 MB from here on.
+
+    Spark's 64 MB batches are held several times over outside the heap, by the executor and by its worker.
+    """
+    options = df.sparkSession.conf
+    options.set(_BATCH_BYTES, options.get(_BATCH_BYTES, "8m"))
+    return df.mapInArrow(run, schema)
+
+
 def map_texts(
     docs: DataFrame,
     worker: Callable[[], Callable[[pa.Array], Sequence]],
@@ -91,7 +105,7 @@ def map_texts(
             results = [pa.array(values, kind) for values, kind in zip(worker()(texts), kinds)]
             yield pa.record_batch([*(batch[name] for name in keep), *results], schema.names)
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

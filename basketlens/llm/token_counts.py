@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from basketlens.llm.encoding import Encoder, read_tokenizer
-from basketlens.llm.texts import MEGABYTE, cut, owners, ship, text_batches, utf8_bytes, valid_text
+from basketlens.llm.texts import MEGABYTE, cut, map_batches, owners, ship, text_batches, utf8_bytes, valid_text
 
 EDITS = "array<struct<start: bigint, length: bigint, text: string>>"
 TREE = "struct<chars: array<int>, tokens: array<int>>"
@@ -141,7 +141,7 @@ def count_tokens(
         F.lit(edits).cast(EDITS).alias("edits"),
         F.lit(tree).cast(TREE).alias("tree"),
     )
-    return source.mapInArrow(run, _RESULT).withColumn("n_tokens", F.col("tree.tokens")[1].cast("long"))
+    return map_batches(source, run, _RESULT).withColumn("n_tokens", F.col("tree.tokens")[1].cast("long"))
 
 
 def _segments(texts: pa.Array, encoder: Encoder, segment_words: int) -> list[Segments]:
