@@ -26,10 +26,11 @@ from basketlens.llm.texts import (
     utf8_bytes,
     valid_text,
 )
-from basketlens.runtime import parts_for
+from basketlens.runtime import parts_for, tasks_for
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BYTES_PER_BUCKET = 8 * MEGABYTE
+_BUCKETS_PER_TASK = 2
 _NOBODY = 0xFFFF
 _ROSTER = np.dtype([("doc_id", "<i8"), ("size", "<i8"), ("digest", "V16")])
 
@@ -97,9 +98,12 @@ def shingle_census(docs: DataFrame, n_words: int) -> DataFrame:
         for batch, texts in text_batches(batches, 4 * MEGABYTE):
             yield _parcels(batch["doc_id"].to_numpy(), shingle(texts, n_words), n_buckets)
 
-    schema = "bucket bigint, batch binary, roster binary, rows binary, keys binary"
+    schema = "bucket int, batch binary, roster binary, rows binary, keys binary"
     parcels = map_batches(docs.select("doc_id", valid_text()), deal, schema)
-    replies = parcels.groupBy("bucket").applyInArrow(_private_rows, "batch binary, roster binary, rows binary")
+    # Buckets are equally large, so dealing them out in turn is more even than hashing them.
+    n_tasks = tasks_for(docs.sparkSession, n_buckets, 1, _BUCKETS_PER_TASK)
+    buckets = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
+    replies = buckets.applyInArrow(_private_rows, "batch binary, roster binary, rows binary")
     return replies.groupBy("batch").applyInArrow(
         _tally, "doc_id bigint, size bigint, digest binary, n_private bigint"
     )
@@ -124,7 +128,7 @@ def _parcels(doc_ids: np.ndarray, sets: ShingleSets, n_buckets: int) -> pa.Recor
     bounds = np.append(starts, [len(hashes)] * 2)
     return pa.record_batch(
         {
-            "bucket": np.append(bucket[starts], xxhash.xxh3_64_intdigest(roster) % n_buckets),
+            "bucket": np.append(bucket[starts], xxhash.xxh3_64_intdigest(roster) % n_buckets).astype(np.int32),
             "batch": [xxhash.xxh3_128_digest(roster)] * (len(starts) + 1),
             "roster": [b""] * len(starts) + [roster],
             "rows": cut(rows, bounds),
