@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.operators.sets import join_null_safe
-from basketlens.runtime import materialize
+from basketlens.runtime import materialize, small_table
 
 Order = Sequence[str | Column]
 
@@ -40,11 +40,14 @@ def numbered(df: DataFrame, order: Order) -> Axis:
     )
     part = F.shiftright("position", _ROW_BITS).cast("int")
     sizes = dict(staged.groupBy(part).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = ", ".join(f"{offset}L" for offset in itertools.accumulate(in_order, initial=0))
-    within_part = F.col("position").bitwiseAND(2**_ROW_BITS - 1)
-    position = F.get(F.expr(f"array({offsets})"), part) + within_part
-    return Axis(staged.withColumn("position", position), sum(sizes.values()))
+    parts = sorted(sizes)
+    offsets = zip(parts, itertools.accumulate((sizes[index] for index in parts), initial=0))
+    position = F.col("position").bitwiseAND(2**_ROW_BITS - 1)
+    if len(parts) > 1:
+        # One row per shuffle partition, of which a session has a fixed number.
+        starts = F.broadcast(small_table(df.sparkSession, offsets, "_part int, _start long"))
+        staged, position = staged.withColumn("_part", part).join(starts, "_part"), F.col("_start") + position
+    return Axis(staged.withColumn("position", position).drop("_part", "_start"), sum(sizes.values()))
 
 
 def id_axis(df: DataFrame, key: str) -> Axis:

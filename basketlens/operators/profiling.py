@@ -11,6 +11,7 @@ from basketlens.operators.cleaning import dedup_rows, drop_returns, with_strengt
 from basketlens.operators.ordering import first_rows, numbered, sort_by_measure, top_per_group
 from basketlens.operators.ratings import is_rated, pair_totals, ratings, with_both_ids
 from basketlens.operators.sets import stack_labelled
+from basketlens.operators.skew import salted_join
 from basketlens.operators.statistics import describe_values, distinct_counts, finite_values
 from basketlens.runtime import in_parallel, materialize, small_table
 from basketlens.settings import ModelSettings
@@ -115,14 +116,16 @@ def largest_lines(lines: DataFrame, n: int = 10) -> DataFrame:
 def reversed_purchases(lines: DataFrame, min_quantity: int = 1) -> DataFrame:
     """Purchases for which the same customer returned the same quantity of the same product."""
     lines = with_both_ids(lines).select("line_no", *PAIR, "quantity")
-    returns = lines.where(F.col("quantity") <= -min_quantity)
-    returned = F.try_subtract(F.lit(0), "quantity").alias("quantity")
-    totals = returns.groupBy(*PAIR, returned).agg(
-        F.count("*").alias("n_returns"), F.min("line_no").alias("first_return_line_no")
+    quantity = F.col("quantity")
+    is_return, is_purchase = quantity <= -min_quantity, quantity >= min_quantity
+    units = F.when(is_return, F.try_subtract(F.lit(0), quantity)).otherwise(quantity).alias("quantity")
+    totals = lines.groupBy(*PAIR, units).agg(
+        F.count_if(is_purchase).alias("n_purchases"),
+        F.count_if(is_return).alias("n_returns"),
+        F.min(F.when(is_return, F.col("line_no"))).alias("first_return_line_no"),
     )
-    # With a stored table on the other side, Spark can split a hot key of the purchases.
-    totals = materialize(totals, "returns")
-    matches = lines.where(F.col("quantity") >= min_quantity).join(totals, [*PAIR, "quantity"])
+    totals = materialize(totals.where("n_purchases > 0 and n_returns > 0"), "returns")
+    matches = salted_join(lines.where(is_purchase), totals, [*PAIR, "quantity"], "n_purchases", "line_no")
     return matches.select(*lines.columns, "n_returns", "first_return_line_no")
 
 

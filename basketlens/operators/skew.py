@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,12 +23,15 @@ def salted_join(
 
     The rows of a hot key are dealt by ``spread_by`` over as many salts as it needs, and its table row
     is repeated for each. A key is hot from a 100,000th of all rows, which bounds the broadcast list
-    of hot keys. ``how`` is an inner or a left join of any kind; the counts never change the result.
+    of hot keys. Rows with a null key match nothing, and are spread over all tasks.
+
+    ``how`` is an inner or a left join of any kind. The counts never change the result.
     """
     total = table.agg(F.sum(count)).first()[0] or 0
     per_salt = max(_LEAST_ROWS_PER_SALT, parts_for(total, _MOST_HOT_KEYS))
     n_salts = F.greatest(F.ceil(F.col(count) / per_salt), F.lit(1))
     hot = table.where(F.col(count) > per_salt).select(*keys, n_salts.alias("_salts"))
-    salt = shard_of(F.coalesce("_salts", F.lit(1)), spread_by)
+    unmatchable = functools.reduce(operator.or_, map(F.isnull, keys))
+    salt = shard_of(F.coalesce("_salts", F.when(unmatchable, _MOST_HOT_KEYS), F.lit(1)), spread_by)
     dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
     return dealt.join(table.withColumn("_salt", every_shard(n_salts)), [*keys, "_salt"], how).drop("_salt")
