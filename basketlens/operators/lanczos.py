@@ -4,27 +4,19 @@ Every step is one Spark pass that multiplies a whole block of vectors by RᵀR,
 reach the precision for which a one-vector solver reads the ratings hundreds of times. Blocks are
 wider than the number of vectors wanted, which also finds repeated singular values.
 
-A block has a row per product and never one per customer. While it fits one band and the broadcast
-limit it is an array that each pass broadcasts; beyond that it is a table that each pass joins.
+The basis has a row per product and never one per customer. While all of it fits one band and the
+broadcast limit it is an array; beyond that it is a table of slices. The steps are the same for both.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from basketlens.functions.arrays import SparseRows, to_lists, to_matrix
-from basketlens.functions.vectors import elementwise, weighted_sum
-from basketlens.operators.blockwise import sum_over_batches
+from basketlens.operators.basis import ArrayBasis, SlicedBasis
 from basketlens.operators.matrix import RatingMatrix
-from basketlens.runtime import materialize
-from basketlens.settings import DEFAULT_SEED
 
-Block = np.ndarray | DataFrame
+Basis = ArrayBasis | SlicedBasis
 
 _SPARE_VECTORS = 11
 _BASIS_BLOCKS = 10
@@ -36,118 +28,35 @@ _TOLERANCE = 1e-9
 _NOISE = 1e-14
 
 
-def _gram_term(batch: pa.RecordBatch, block: np.ndarray) -> np.ndarray:
-    rows = SparseRows.from_arrow(batch["cells"])
-    return rows.transpose(len(block)).dot(rows.dot(block))
-
-
-def _inner_term(batch: pa.RecordBatch, _shape: np.ndarray) -> np.ndarray:
-    return to_matrix(batch["vector"]).T @ to_matrix(batch["other"])
-
-
-class _BroadcastBlocks:
-    """Blocks as arrays with at most one band of rows."""
-
-    def __init__(self, matrix: RatingMatrix):
-        self.rows = matrix.rows.select("cells")
-        self.height = matrix.products.size
-
-    def random(self, width: int) -> np.ndarray:
-        return np.random.default_rng(DEFAULT_SEED).standard_normal((self.height, width))
-
-    def times_gram(self, block: np.ndarray) -> np.ndarray:
-        return sum_over_batches(self.rows, block, _gram_term)
-
-    def inner(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.T @ right
-
-    def mix(self, block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return block @ weights
-
-    def minus_mix(self, block: np.ndarray, other: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return block - other @ weights
-
-    def beside(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.hstack([left, right])
-
-    def as_table(self, block: np.ndarray) -> DataFrame:
-        table = pa.table({"position": np.arange(self.height), "vector": to_lists(block)})
-        return self.rows.sparkSession.createDataFrame(table)
-
-
-class _JoinedBlocks:
-    """Blocks as stored ``(position, vector)`` tables over the rated products."""
-
-    def __init__(self, matrix: RatingMatrix):
-        entries = matrix.entries.select("customer_id", "position", "rating")
-        self.entries = materialize(entries, "entries")
-        self.positions = materialize(self.entries.select("position").distinct(), "positions")
-        self.height = self.positions.count()
-
-    def random(self, width: int) -> DataFrame:
-        noise = elementwise(f"xxhash64({DEFAULT_SEED}, position, {{i}}) / 9e18", width)
-        return self.positions.select("position", noise.alias("vector"))
-
-    def times_gram(self, block: DataFrame) -> DataFrame:
-        total = weighted_sum("vector", "rating", len(block.first()["vector"])).alias("vector")
-        for source, target in (("position", "customer_id"), ("customer_id", "position")):
-            block = materialize(self.entries.join(block, source).groupBy(target).agg(total), "block")
-        return block
-
-    def inner(self, left: DataFrame, right: DataFrame) -> np.ndarray:
-        shape = np.zeros((len(left.first()["vector"]), len(right.first()["vector"])))
-        return sum_over_batches(self._paired(left, right), shape, _inner_term)
-
-    def mix(self, block: DataFrame, weights: np.ndarray) -> DataFrame:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                mixed = to_lists(to_matrix(batch["vector"]) @ weights)
-                yield pa.record_batch({"position": batch["position"], "vector": mixed})
-
-        return materialize(block.mapInArrow(multiply, "position long, vector array<double>"), "block")
-
-    def minus_mix(self, block: DataFrame, other: DataFrame, weights: np.ndarray) -> DataFrame:
-        both = self._concatenated(block, other)
-        return self.mix(both, np.vstack([np.eye(weights.shape[1]), -weights]))
-
-    def beside(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        return materialize(self._concatenated(left, right), "basis")
-
-    def as_table(self, block: DataFrame) -> DataFrame:
-        return block
-
-    def _paired(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnRenamed("vector", "other"), "position")
-
-    def _concatenated(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = self._paired(left, right)
-        return joined.select("position", F.concat("vector", "other").alias("vector"))
-
-
-Blocks = _BroadcastBlocks | _JoinedBlocks
-
-
 def _eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(symmetric)
     return values[::-1], np.ascontiguousarray(vectors[:, ::-1])
 
 
-def _orthonormal(blocks: Blocks, block: Block, basis: Block | None, room: int) -> tuple[Block, int]:
-    """At most ``room`` orthonormal directions of ``block`` outside ``basis``, and their number."""
-    energy, directions = _eigenpairs(blocks.inner(block, block))
-    energy = np.maximum(energy[:room], _NOISE * energy[0])
-    block = blocks.mix(block, directions[:, :room] / np.sqrt(energy))
-    # Scaling up faint directions also scales up their rounding errors, so repeat until clean.
+def _orthonormalize(basis: Basis, products: np.ndarray) -> tuple[int, np.ndarray]:
+    """Turn the last block into orthonormal directions outside the columns before it.
+
+    ``products`` are the block's inner products with all columns. Returns the number of directions, and
+    the Gram matrix of the part of the block that lay outside. Each sweep projects and scales at once;
+    the first leaves rounding errors as large as the block's faintest directions, the next remove them.
+    """
+    size, width = len(products) - products.shape[1], products.shape[1]
+    unscale = outside = None
     while True:
-        if basis is not None:
-            block = blocks.minus_mix(block, basis, blocks.inner(basis, block))
-        energy, directions = _eigenpairs(blocks.inner(block, block))
-        width = int(np.count_nonzero(energy > 1e-10))
-        if width == 0:
-            return block, 0
-        block = blocks.mix(block, directions[:, :width] / np.sqrt(energy[:width]))
-        if energy[width - 1] > 0.5:
-            return block, width
+        overlap = products[:size]
+        gram = products[size:] - overlap.T @ overlap
+        energy, directions = _eigenpairs(gram)
+        if unscale is None:
+            energy = np.maximum(energy, _NOISE * (np.trace(products[size:]) or 1))
+            unscale = directions * np.sqrt(energy)
+        else:
+            outside = unscale @ gram @ unscale.T if outside is None else outside
+            width = min(int(np.count_nonzero(energy > 10 * _NOISE)), basis.height - size)
+        scaling = directions[:, :width] / np.sqrt(energy[:width])
+        basis.recombine(size, np.vstack([-overlap @ scaling, scaling]))
+        if outside is not None and (width == 0 or energy[width - 1] > 0.5):
+            return width, outside
+        products = basis.inner_products(width)
 
 
 def right_singular_vectors(
@@ -155,20 +64,19 @@ def right_singular_vectors(
 ) -> tuple[np.ndarray, DataFrame | None]:
     """The ``k`` largest singular values above ``cutoff`` times the first, and their vectors.
 
-    The vectors are a ``(position, vector)`` table in which a missing product is all zeros, or None
-    if the whole matrix is zero.
+    The vectors are a ``(position, vector)`` table, or None if the whole matrix is zero.
     """
-    small = matrix.can_broadcast(k + _SPARE_VECTORS)
-    blocks = _BroadcastBlocks(matrix) if small else _JoinedBlocks(matrix)
-    if blocks.height == 0:
+    full_width = min(k + _SPARE_VECTORS, matrix.products.size)
+    if full_width == 0:
         return np.empty(0), None
-    full_width = min(k + _SPARE_VECTORS, blocks.height)
-    newest, width = _orthonormal(blocks, blocks.random(full_width), None, full_width)
-    basis, projected = newest, np.empty((0, 0))
+    small = matrix.can_broadcast((_BASIS_BLOCKS + 1) * full_width)
+    basis = (ArrayBasis if small else SlicedBasis)(matrix, full_width)
+    width, _ = _orthonormalize(basis, basis.inner_products(full_width))
+    projected = np.empty((0, 0))
 
     for _ in range(_MAX_PASSES):
-        image = blocks.times_gram(newest)
-        overlap = blocks.inner(basis, image)
+        products = basis.append_image(width)
+        overlap = products[:-width]
         projected = np.pad(projected, (0, width))
         projected[:, -width:], projected[-width:, :] = overlap, overlap.T
         values, vectors = _eigenpairs(projected)
@@ -176,19 +84,17 @@ def right_singular_vectors(
             return np.empty(0), None
 
         # Only the newest block's image leaves the basis, so it alone determines the residuals.
-        outside = blocks.minus_mix(image, basis, overlap)
         tail = vectors[-width:, :k]
-        residuals = np.sqrt(np.abs(np.sum(tail * (blocks.inner(outside, outside) @ tail), axis=0)))
-        room = blocks.height - len(projected)
-        done = room == 0 or np.all(residuals <= _TOLERANCE * values[:k] + _NOISE * values[0])
-        if not done:
-            newest, width = _orthonormal(blocks, outside, basis, room)
-        if done or width == 0:
+        width, outside = _orthonormalize(basis, products)
+        residuals = np.sqrt(np.abs(np.sum(tail * (outside @ tail), axis=0)))
+        vectors = np.pad(vectors, ((0, width), (0, 0)))
+        if width == 0 or np.all(residuals <= _TOLERANCE * values[:k] + _NOISE * values[0]):
             n_kept = np.count_nonzero(values[:k] > cutoff**2 * values[0])
-            return np.sqrt(values[:n_kept]), blocks.as_table(blocks.mix(basis, vectors[:, :n_kept]))
+            basis.recombine(0, vectors[:, :n_kept])
+            return np.sqrt(values[:n_kept]), basis.as_table()
 
         if len(projected) + width > _BASIS_BLOCKS * full_width:
             n_kept = _BLOCKS_KEPT_AT_RESTART * full_width
-            basis, projected = blocks.mix(basis, vectors[:, :n_kept]), np.diag(values[:n_kept])
-        basis = blocks.beside(basis, newest)
+            basis.recombine(0, np.hstack([vectors[:, :n_kept], np.eye(len(vectors))[:, -width:]]))
+            projected = np.diag(values[:n_kept])
     raise RuntimeError(f"the factorization did not converge in {_MAX_PASSES} passes")
