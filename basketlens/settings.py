@@ -43,6 +43,24 @@ class ModelSettings:
             raise ValueError(f"n_factors must be positive, got {self.n_factors}")
 
 
+@dataclass(frozen=True)
+class SearchSettings:
+    """Settings of approximate search.
+
+    Attributes:
+        recall: the share of the exact answers to aim for.
+        calibration_queries: the queries, drawn by hash, that are answered exactly to find how many cells
+            must be probed for that. The error of the recall shrinks with the square root of their number.
+    """
+
+    recall: float = 0.97
+    calibration_queries: int = 300
+
+    def __post_init__(self) -> None:
+        if not 0 < self.recall <= 1 or self.calibration_queries < 1:
+            raise ValueError(f"need 0 < recall <= 1 and at least one calibration query: {self}")
+
+
 @dataclass(frozen=True)
 class Limits:
     """Bounds on what one task or one broadcast holds. No exact result depends on them.
@@ -57,6 +75,8 @@ class Limits:
         group_rows: vectors in one Arrow group; larger groups are split.
         group_cells: sparse entries in one Arrow group; larger groups are split.
         fan_in: partial results that one task merges, and blocks of a row that it pairs with others.
+        store_buckets: buckets of a store's table, the unit in which a micro-batch reads and compacts it.
+            A table keeps the number that it was first written with.
     """
 
     band_width: int = 131_072
@@ -65,9 +85,10 @@ class Limits:
     group_rows: int = 20_000
     group_cells: int = 2_000_000
     fan_in: int = 16
+    store_buckets: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.band_width, self.block_width, self.group_rows, self.group_cells) < 1:
+        if min(self.band_width, self.block_width, self.group_rows, self.group_cells, self.store_buckets) < 1:
             raise ValueError(f"widths and group sizes must be positive: {self}")
         if self.fan_in < 2:
             raise ValueError(f"fan_in must be at least 2, got {self.fan_in}")

@@ -16,9 +16,9 @@ from basketlens.functions.times import parse_event_time
 from basketlens.operators.ordering import numbered
 from basketlens.runtime import materialize, scratch_folder, session_option
 from basketlens.settings import Limits
+from basketlens.sources.stores import Table, TableStore
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA, PURCHASE_TYPES
 from basketlens.sources.text import number_lines, read_lines
-from basketlens.sources.versions import Table, TableStore
 
 # The file order of exported lines.
 EXPORT_ORDER = ("export_id", "position")
@@ -26,13 +26,21 @@ EXPORT_ORDER = ("export_id", "position")
 LINES_SCHEMA = f"export_id bigint, position int, {PURCHASE_SCHEMA}"
 QUARANTINE_SCHEMA = "export_id bigint, position int, reason string, content string"
 
-_PARSED_SCHEMA = f"{LINES_SCHEMA}, reason string, content string"
+_PARSED_SCHEMA = f"{LINES_SCHEMA}, reason string, content string, seal bigint"
 _FILE_SCHEMA = "array<variant>"
 _PROPERTIES_SCHEMA = f"struct<{', '.join(f'{name} variant' for name in PURCHASE_FIELDS)}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # With this option the last of two equal keys counts; without it they make a file unreadable.
 _REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+# Spark keeps 38 digits of a number and refuses a file with one of 1,000, so longer numbers are put
+# in quotes first. The pattern skips from one such number to the next, past whole strings.
+_MANY_DIGITS = r"\d{39}"
+_LONG_NUMBER = r"(?=[-+.\deE]{39})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*[,\]}])"
+_UP_TO_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[-\d][-+.\deE]*+)*+)({_LONG_NUMBER})'
+)
+
 # The ids set aside for each JSON Lines file.
 _LINES_PER_FILE = 10**11
 # What a file's row takes in a broadcast, besides its name.
@@ -83,30 +91,48 @@ def read_events(
     return placed.select(export_id.alias("export_id"), body.alias("body"))
 
 
+def _seal() -> Column:
+    """A number that no body can hold: its own hash."""
+    return F.xxhash64("export_id", "body").alias("seal")
+
+
+def exports_digest(exports: DataFrame) -> tuple:
+    """A value that changes with the exports, but not with their order. They may be ``ParsedExports.seals``."""
+    seal = F.col("seal") if "body" not in exports.columns else _seal()
+    return tuple(exports.agg(F.count("*"), F.sum(seal.cast("decimal(38, 0)"))).first())
+
+
 def _events(exports: DataFrame) -> DataFrame:
-    """Add ``events``, the elements of each body, or null unless all of it is one JSON array."""
-    # The parser ignores whatever follows a complete value. Appending a seal that no body can hold,
-    # its own hash, shows whether it was read to the end.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(",["), seal.cast("string"), F.lit("]]"))
-    parsed = exports.withColumn("parsed", F.from_json(sealed, f"array<{_FILE_SCHEMA}>", _STRICT_JSON))
+    """Add the ``seal``, and ``events``: the elements of each body, or null unless all of it is one JSON array.
+
+    A long number becomes the string ``"<seal>:<number>"``.
+    """
+    seal, body = F.col("seal"), F.col("body")
+    quoted = F.regexp_replace(body, F.lit(_UP_TO_LONG_NUMBER), F.format_string('$1"%d:$2"', seal))
+    # The parser ignores whatever follows a complete value. Appending the seal shows whether it got to the end.
+    sealed = F.concat(
+        F.lit("["), F.when(body.rlike(_MANY_DIGITS), quoted).otherwise(body), F.format_string(",[%d]]", seal)
+    )
+    parsed = F.from_json(sealed, f"array<{_FILE_SCHEMA}>", _STRICT_JSON)
+    files = exports.select("*", _seal()).withColumn("parsed", parsed)
     whole = F.get(F.get("parsed", 1), 0).try_cast("bigint") == seal
-    return parsed.select("export_id", "body", F.when(whole, F.get("parsed", 0)).alias("events"))
+    return files.select("export_id", "body", "seal", F.when(whole, F.get("parsed", 0)).alias("events"))
 
 
 def _typed(value: Column, declared: str) -> Column:
     """A JSON value as its declared type, or null if it is of another kind."""
-    kind = F.schema_of_variant(value)
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
     if declared == "timestamp_ntz":
-        return parse_event_time(value.try_cast("string"))
+        return parse_event_time(text)
     if declared == "bigint":
-        fits = kind == "BIGINT"
-    elif declared == "double":
-        fits = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    else:
-        beyond_64_bits = kind.rlike(r"^DECIMAL\(\d+,0\)") & value.try_cast("bigint").isNull()
-        fits = kind.isin("STRING", "BIGINT") | beyond_64_bits
-    return F.when(fits, value.try_cast(declared))
+        return F.when(kind == "BIGINT", value.try_cast(declared))
+    is_long, number = (kind == "STRING") & text.startswith(F.col("mark")), F.substring_index(text, ":", -1)
+    if declared == "double":
+        plain = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return F.when(plain, value.try_cast(declared)).when(is_long, number.try_cast(declared))
+    beyond_64_bits = kind.rlike(r"^DECIMAL\(\d+,0\)") & value.try_cast("bigint").isNull()
+    long_integer = F.when(number.rlike(r"^-?\d+$"), number)
+    return F.when(is_long, long_integer).when(kind.isin("STRING", "BIGINT") | beyond_64_bits, text)
 
 
 @dataclass(frozen=True)
@@ -131,10 +157,15 @@ class ParsedExports:
         """Unreadable files, which have no position, and rejected events, with reason and text."""
         return self.rows.where(F.col("reason").isNotNull()).select(*EXPORT_ORDER, "reason", "content")
 
+    @property
+    def seals(self) -> DataFrame:
+        """The id of every export, once, with the ``seal`` that stands for its body."""
+        return self.rows.where(F.coalesce("position", F.lit(0)) == 0).select("export_id", "seal")
+
     @property
     def export_ids(self) -> DataFrame:
         """The id of every export, once."""
-        return self.rows.where(F.coalesce("position", F.lit(0)) == 0).select("export_id")
+        return self.seals.select("export_id")
 
 
 def parse_exports(exports: DataFrame, path: str | None = None) -> ParsedExports:
@@ -155,22 +186,23 @@ def parse_exports(exports: DataFrame, path: str | None = None) -> ParsedExports:
         .when(F.col("body").rlike(r"\A\s*\["), "invalid JSON")
         .otherwise("not a JSON array")
     )
-    files = _events(exports).withColumns(
-        {"file_fault": file_fault, "body": F.when(F.col("events").isNull(), F.col("body"))}
-    )
+    unread, mark = F.when(F.col("events").isNull(), F.col("body")), F.format_string("%d:", "seal")
+    files = _events(exports).withColumns({"file_fault": file_fault, "body": unread, "mark": mark})
     events = files.select(
-        "export_id", "file_fault", "body", F.posexplode_outer("events").alias("position", "event")
+        "export_id", "file_fault", "body", "seal", "mark", F.posexplode_outer("events").alias("position", "event")
     ).withColumn("properties", F.try_variant_get("event", "$.properties", _PROPERTIES_SCHEMA))
 
     rejected = F.col("position").isNotNull() & F.col("properties").isNull()
     event_fault = F.when(
         F.schema_of_variant("event").startswith("OBJECT"), "properties is not an object"
     ).otherwise("event is not an object")
+    unquoted = F.regexp_replace(F.to_json("event"), F.format_string('"%s([^"]*)"', "mark"), F.lit("$1"))
     rows = events.select(
         *EXPORT_ORDER,
         *(_typed(F.col(f"properties.{name}"), kind).alias(name) for name, kind in PURCHASE_TYPES.items()),
         F.when(rejected, event_fault).otherwise(F.col("file_fault")).alias("reason"),
-        F.when(rejected, F.to_json("event")).otherwise(F.col("body")).alias("content"),
+        F.when(rejected, unquoted).otherwise(F.col("body")).alias("content"),
+        "seal",
     )
     with session_option(spark, _REPEATED_KEYS, "true"):
         rows.write.parquet(path)

@@ -3,28 +3,23 @@
 A job writes into a new folder and then creates one empty marker file under ``_published``. Readers
 follow the markers only. That needs no rename, so it is as safe on an object store as on HDFS. Earlier
 versions are left for their readers and for the storage's retention rules. One job writes a folder
-at a time.
+at a time. After every thousand versions the markers go on in ``_published1``, ``_published2`` and so on.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketlens.operators.ordering import top_per_group
-from basketlens.operators.sets import join_null_safe
-from basketlens.runtime import hadoop_path, small_table, write_tables
+from basketlens.runtime import hadoop_path
 
-_MARKERS = "_published"
-_COMPACTED = "compacted"
-_COMMITS_PER_COMPACTION = 32
+_MARKERS_PER_FOLDER = 1000
 
 
 class Version(NamedTuple):
@@ -46,12 +41,16 @@ class Versions:
         number, _, label = name.split("-", 2)
         return Version(int(number[1:]), label, f"{self.root}/{name}")
 
+    def _markers(self, page: int) -> str:
+        return f"{self.root}/_published{page or ''}"
+
     @cached_property
     def published(self) -> list[Version]:
-        """The complete versions, oldest first, as of the first use of this object."""
-        files, markers = hadoop_path(self.spark, f"{self.root}/{_MARKERS}")
-        found = files.listStatus(markers) if files.exists(markers) else []
-        return sorted(self._version(marker.getPath().getName()) for marker in found)
+        """The last thousand or more complete versions, oldest first, as of the first use of this object."""
+        folders = (hadoop_path(self.spark, self._markers(page)) for page in itertools.count())
+        latest = list(itertools.takewhile(lambda found: found[0].exists(found[1]), folders))[-2:]
+        markers = (marker for files, folder in latest for marker in files.listStatus(folder))
+        return sorted(self._version(marker.getPath().getName()) for marker in markers)
 
     def current(self) -> str:
         """The folder of the newest complete version."""
@@ -73,9 +72,9 @@ class Versions:
             # Only the folder made just above goes, which no reader has seen.
             files.delete(new_folder, True)
             raise
-        _, marker = hadoop_path(self.spark, f"{self.root}/{_MARKERS}/{name}")
+        _, marker = hadoop_path(self.spark, f"{self._markers(number // _MARKERS_PER_FOLDER)}/{name}")
         files.create(marker, False).close()
-        self.published.append(version)
+        self.published[:] = [*self.published[-_MARKERS_PER_FOLDER:], version]
 
     def ensure(self, label: str, write: Callable[[str], object]) -> str:
         """The current folder if it has ``label``; otherwise a new one that ``write`` fills."""
@@ -95,82 +94,3 @@ def publish_table(df: DataFrame, root: str) -> DataFrame:
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The current version of a table written by ``publish_table``."""
     return spark.read.parquet(f"{Versions(spark, root).current()}/table")
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table of a store. With a ``key`` a newer row replaces an older one; without, rows add up."""
-
-    schema: str
-    key: tuple[str, ...] = ()
-
-
-class TableStore:
-    """Parquet tables that change together, one labelled commit at a time.
-
-    A commit holds only new and changed rows, so its cost follows the size of the change rather than
-    that of the tables. Commits are merged now and then to keep reading cheap.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
-        self.spark = spark
-        self.tables = tables
-        self.versions = Versions(spark, root)
-
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label is complete."""
-        return any(version.label == label for version in self.versions.published)
-
-    def commit(self, label: str, **rows: DataFrame) -> None:
-        """Add rows to the named tables: to all of them or, if the job stops, to none."""
-        self._write(label, rows)
-        if len(self._recent()) >= _COMMITS_PER_COMPACTION:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the recent commits into one, which holds the keyed tables whole."""
-        merged = {
-            name: self.read(name) if table.key else self._scan(name, self._recent())
-            for name, table in self.tables.items()
-        }
-        self._write(_COMPACTED, merged)
-
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        key, versions = self.tables[name].key, self._holding(name)
-        if not key or len(versions) < 2:
-            return self._scan(name, versions)
-        base, changes = self._scan(name, versions[:1]), self._scan(name, versions[1:])
-        number = F.regexp_extract("_metadata.file_path", rf"/v(\d+)-[^/]+/{name}/[^/]+$", 1)
-        dated = changes.withColumn("_version", number.cast("long"))
-        newest = top_per_group(dated, key, [F.desc("_version")], 1).select(*base.columns)
-        return join_null_safe(base, changes, key, "left_anti").unionByName(newest)
-
-    def superseded(self) -> list[str]:
-        """The folders that compaction has made redundant, which may be expired once nobody reads them."""
-        held = {name: set(self._holding(name)) for name in self.tables}
-        return [f"{v.path}/{name}" for v in self.versions.published for name in held if v not in held[name]]
-
-    def _holding(self, name: str) -> list[Version]:
-        """The commits that make up a table's current rows, oldest first."""
-        compacted = [version for version in self.versions.published if version.label == _COMPACTED]
-        return (compacted[-1:] if self.tables[name].key else compacted) + self._recent()
-
-    def _recent(self) -> list[Version]:
-        """The commits since the last compaction."""
-        versions = self.versions.published
-        ends = (index for index, version in enumerate(versions, 1) if version.label == _COMPACTED)
-        return versions[max(ends, default=0) :]
-
-    def _scan(self, name: str, versions: list[Version]) -> DataFrame:
-        schema = self.tables[name].schema
-        if not versions:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{v.path}/{name}" for v in versions))
-
-    def _write(self, label: str, rows: Mapping[str, DataFrame]) -> None:
-        with self.versions.publish(label) as folder:
-            write_tables(folder, **rows)
-            for name in self.tables.keys() - rows.keys():
-                files, unchanged = hadoop_path(self.spark, f"{folder}/{name}")
-                files.mkdirs(unchanged)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.runtime import on_one_machine, scratch_scope, session_option
+from basketlens.sources.stores import Table, TableStore
 from basketlens.sources.tables import PURCHASE_FIELDS
-from basketlens.sources.versions import Table, TableStore
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -9,8 +9,8 @@ from basketlens.functions.times import start_of_hour
 from basketlens.operators.cleaning import drop_returns, flatten_properties, with_strength
 from basketlens.operators.ratings import RATINGS_SCHEMA, product_catalog, ratings, with_both_ids
 from basketlens.runtime import materialize
+from basketlens.sources.stores import Table
 from basketlens.sources.tables import PAIR, PURCHASE_SCHEMA
-from basketlens.sources.versions import Table
 from basketlens.streaming.job import StreamJob, distinct_rows, first_deliveries
 
 _DAYS_PER_PERIOD = 3
@@ -32,7 +32,7 @@ class CleanPurchases(StreamJob):
 class RatingsUpsert(StreamJob):
     """Keeps the ratings of the feed's purchases current, writing only the pairs that changed."""
 
-    tables = {"ratings": Table(RATINGS_SCHEMA, key=(*PAIR,))}
+    tables = {"ratings": Table(RATINGS_SCHEMA, key=(*PAIR,), bucket_by="customer_id")}
     output_mode = "update"
 
     def changes(self) -> DataFrame:
@@ -52,6 +52,7 @@ class HourlyPurchases(StreamJob):
             "window_start timestamp_ntz, country string, n_lines bigint, total_quantity bigint,"
             " total_amount double",
             key=("window_start", "country"),
+            bucket_by="window_start",
         )
     }
     output_mode = "update"
@@ -86,6 +87,7 @@ class CatalogUpsert(StreamJob):
         "catalog": Table(
             "product_id string, description string, origin string, first_delivery_no bigint",
             key=("product_id",),
+            bucket_by="product_id",
         )
     }
     static_inputs = ("purchases",)
@@ -107,7 +109,7 @@ class CatalogUpsert(StreamJob):
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         sold = materialize(product_catalog(batch, ["delivery_no"]), "sold", self.spark)
-        compared = sold.join(self.store.read("catalog").drop("description"), "product_id", "left")
+        compared = sold.join(self.store.read("catalog", near=sold).drop("description"), "product_id", "left")
         is_first = F.col("origin").isNull() | (F.col("delivery_no") < F.col("first_delivery_no"))
         return self._rows(compared.where(is_first), "stream", F.col("delivery_no"))
 

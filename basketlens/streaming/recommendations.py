@@ -13,10 +13,13 @@ from basketlens.operators.cleaning import dedup_rows, drop_returns, flatten_prop
 from basketlens.operators.ledger import ledger_rows, uncounted_lines
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.ratings import RATINGS_SCHEMA, add_totals, customer_history
+from basketlens.operators.sets import stack
+from basketlens.operators.skew import salted_join
 from basketlens.runtime import in_parallel, materialize
 from basketlens.settings import ModelSettings
+from basketlens.sources.stores import Table
 from basketlens.sources.tables import PURCHASE_FIELDS, PURCHASE_SCHEMA
-from basketlens.sources.versions import Table, Versions
+from basketlens.sources.versions import Versions
 from basketlens.streaming.job import StreamJob, distinct_rows
 
 _PICK = ["rank", "product_id", "score", "source"]
@@ -27,21 +30,23 @@ def _customer_lines(lines: DataFrame) -> DataFrame:
     return drop_returns(lines).where(F.col("customer_id").isNotNull())
 
 
+def _by_customer(columns: str, keyed: bool = True) -> Table:
+    return Table(f"customer_id bigint, {columns}", ("customer_id",) * keyed, bucket_by="customer_id")
+
+
 class ColdStartExits(StreamJob):
-    """Signals, once per customer, the delivery that brings their cleaned lines up to ``threshold``.
+    """Signals, for each customer, the delivery that brings their cleaned lines up to ``threshold``.
 
-    Lines count in delivery order within a micro-batch, and batches in the order they are read. Only
-    the first ``threshold`` lines of a customer are ever kept or joined, however many they send.
+    Lines count in delivery order, in whatever order they are read. So a customer who starts cold keeps
+    their first ``threshold`` distinct lines, those of the history in front, and an earlier delivery that
+    is read later supersedes their signal. No more lines than that are kept or joined for anyone.
     """
 
     tables = {
-        "signals": Table(
-            "customer_id bigint, history_lines bigint, delivery_no bigint, received_at timestamp_ntz"
-        ),
-        "progress": Table(
-            "customer_id bigint, history_lines bigint, n_lines bigint", key=("customer_id",)
+        "signals": _by_customer("history_lines bigint, delivery_no bigint, received_at timestamp_ntz"),
+        "first_lines": _by_customer(
+            f"warm boolean, lines array<struct<delivery_no bigint, received_at timestamp_ntz, {PURCHASE_SCHEMA}>>"
         ),
-        "counted_lines": Table(PURCHASE_SCHEMA),
     }
     static_inputs = ("purchases",)
 
@@ -56,44 +61,37 @@ class ColdStartExits(StreamJob):
         self.purchases = purchases
         self.threshold = threshold
 
+    def _first_lines(self, lines: DataFrame) -> DataFrame:
+        """``(customer_id, lines)``: the first distinct lines by delivery, which is null for the history's."""
+        delivery = F.min(F.struct("delivery_no", "received_at")).alias("delivery")
+        distinct = lines.groupBy(*PURCHASE_FIELDS).agg(delivery).select("delivery.*", *PURCHASE_FIELDS)
+        first = top_per_group(distinct, ["customer_id"], ["delivery_no"], self.threshold)
+        in_order = F.sort_array(F.collect_list(F.struct(*distinct.columns)))
+        return first.groupBy("customer_id").agg(in_order.alias("lines"))
+
     def starting_rows(self) -> dict[str, DataFrame]:
-        lines = dedup_rows(_customer_lines(self.purchases), "line_no")
-        first = materialize(top_per_group(lines, ["customer_id"], ["line_no"], self.threshold), "first")
-        counts = first.groupBy("customer_id").agg(F.count("*").alias("history_lines"))
-        warm = first.where(F.col("rank") == self.threshold)
-        return {
-            "progress": counts.withColumn("n_lines", F.col("history_lines")),
-            "counted_lines": ledger_rows(first.join(warm, "customer_id", "left_anti")),
-        }
+        undelivered = {"delivery_no": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp_ntz")}
+        known = self._first_lines(_customer_lines(self.purchases).withColumns(undelivered))
+        warm = F.size("lines") >= self.threshold
+        return {"first_lines": known.withColumns({"warm": warm, "lines": F.when(~warm, F.col("lines"))})}
 
     def changes(self) -> DataFrame:
         return _customer_lines(flatten_properties(self.stream, keep=("delivery_no", "received_at")))
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
-        def earliest(lines: DataFrame) -> DataFrame:
-            return top_per_group(lines, ["customer_id"], ["delivery_no"], self.threshold)
-
-        distinct = batch.groupBy(*PURCHASE_FIELDS).agg(
-            F.min("delivery_no").alias("delivery_no"),
-            F.min_by("received_at", "delivery_no").alias("received_at"),
-        )
-        # Each of these is new or was counted before, so together they are enough to get there.
-        arrivals = materialize(earliest(distinct), "arrivals", self.spark)
-        fresh = earliest(uncounted_lines(arrivals, self.store.read("counted_lines")))
-        counted = (
-            fresh.join(customer_history(self.store.read("progress"), arrivals), "customer_id", "left")
-            .fillna(0, ["history_lines", "n_lines"])
-            .withColumn("n_lines", F.col("n_lines") + F.col("rank"))
-            .where(F.col("n_lines") <= self.threshold)
+        arrivals = materialize(self._first_lines(batch), "arrivals", self.spark)
+        known = materialize(customer_history(self.store.read("first_lines", near=arrivals), arrivals), "known")
+        cold = stack(arrivals.join(known.where("warm"), "customer_id", "left_anti"), known.drop("warm"))
+        merged = self._first_lines(cold.select(F.inline("lines")))
+        changed = materialize(merged.join(known, ["customer_id", "lines"], "left_anti"), "changed")
+        last = F.col("lines")[self.threshold - 1]
+        signals = changed.where(F.size("lines") == self.threshold).select(
+            "customer_id",
+            (self.threshold - F.size(F.array_compact("lines.delivery_no"))).cast("long").alias("history_lines"),
+            last["delivery_no"].alias("delivery_no"),
+            last["received_at"].alias("received_at"),
         )
-        counted = materialize(counted, "counted")
-        signals = counted.where(F.col("n_lines") == self.threshold)
-        by_customer = counted.groupBy("customer_id", "history_lines")
-        return {
-            "signals": signals.select("customer_id", "history_lines", "delivery_no", "received_at"),
-            "progress": by_customer.agg(F.max("n_lines").alias("n_lines")),
-            "counted_lines": ledger_rows(counted),
-        }
+        return {"signals": signals, "first_lines": changed.withColumn("warm", F.lit(False))}
 
 
 class RefreshRecommendations(StreamJob):
@@ -103,8 +101,8 @@ class RefreshRecommendations(StreamJob):
     """
 
     tables = {
-        "lists": Table(f"customer_id bigint, picks array<struct<{_PICK_SCHEMA}>>", ("customer_id",)),
-        "totals": Table(f"{RATINGS_SCHEMA}, n_cleaned bigint"),
+        "lists": _by_customer(f"picks array<struct<{_PICK_SCHEMA}>>"),
+        "totals": Table(f"{RATINGS_SCHEMA}, n_cleaned bigint", bucket_by="customer_id"),
         "counted_lines": Table(PURCHASE_SCHEMA),
     }
     static_inputs = ("purchases", "stop_words")
@@ -153,7 +151,7 @@ class RefreshRecommendations(StreamJob):
         arrivals = materialize(dedup_rows(batch), "arrivals", self.spark)
         fresh = materialize(uncounted_lines(arrivals, self.store.read("counted_lines")), "new-lines")
         added = stored_totals(with_strength(fresh))
-        totals = add_totals(customer_history(self.store.read("totals"), added), added)
+        totals = add_totals(customer_history(self.store.read("totals", near=added), added), added)
         lists = self._lists(self.model.applied_to(totals))
         return {"lists": lists, "totals": added, "counted_lines": ledger_rows(fresh)}
 
@@ -172,7 +170,7 @@ class ServeRecommendations(StreamJob):
         "answers": Table(
             "request_id bigint, customer_id bigint, recommended_product_id string, source string"
         ),
-        "recommendations": Table(f"customer_id bigint, {_PICK_SCHEMA}"),
+        "recommendations": _by_customer(_PICK_SCHEMA, keyed=False),
         "best_sellers": Table("product_id string, popularity bigint"),
     }
     feed = "score_requests"
@@ -210,10 +208,10 @@ class ServeRecommendations(StreamJob):
 
     def rows_for(self, batch: DataFrame) -> dict[str, DataFrame]:
         requests = materialize(batch, "requests", self.spark)
-        leading = self.store.read("recommendations").where(F.col("rank") <= 2)
+        leading = self.store.read("recommendations", near=requests).where(F.col("rank") <= 2)
         lists = (
-            customer_history(leading, requests)
-            .groupBy("customer_id", "source")
+            leading.join(requests.groupBy("customer_id").count(), "customer_id")
+            .groupBy("customer_id", "count", "source")
             .agg(F.sort_array(F.collect_list(F.struct("rank", "product_id")))["product_id"].alias("own"))
         )
 
@@ -222,7 +220,8 @@ class ServeRecommendations(StreamJob):
 
         personal = first_other(F.col("own"))
         popular = first_other(F.lit(self._best_sellers).cast("array<string>"))
-        answers = requests.join(materialize(lists, "lists"), "customer_id", "left").select(
+        listed = salted_join(requests, materialize(lists, "lists"), ["customer_id"], "count", "request_id", "left")
+        answers = listed.select(
             "request_id",
             "customer_id",
             F.coalesce(personal, popular).alias("recommended_product_id"),

@@ -31,6 +31,8 @@ UNREADABLE = {
     f"[{GOOD}],[5]": "invalid JSON",
     f"[{GOOD}, NaN]": "invalid JSON",
     f"[{GOOD}, 007]": "invalid JSON",
+    f"[{GOOD}, 0{'7' * 50}]": "invalid JSON",
+    f"[{{{'7' * 50}: 1}}]": "invalid JSON",
     f"[{GOOD}, 'single']": "invalid JSON",
     f'[{GOOD}, "raw\ttab"]': "invalid JSON",
     f"[{GOOD} /* remark */]": "invalid JSON",
@@ -50,6 +52,13 @@ VALUES = [
     "-9223372036854775808",
     "9223372036854775808",
     "123456789012345678901234567890",
+    "9" * 38,
+    "1234567890" * 3 + "123456789",
+    "-" + "1234567890" * 120,
+    "0." + "3" * 1200,
+    "1" * 45 + "e-40",
+    f'"a \\\\\\" {"7" * 45}, b"',
+    f"[{'8' * 50}]",
     '"7"',
     '" padded "',
     '""',

@@ -16,8 +16,9 @@ from basketlens.runtime import (
     shared_property,
     small_table,
 )
-from basketlens.sources.versions import Table, TableStore, Versions, publish_table, read_published
-from tests.helpers import Stopped, assert_rows, stopping
+from basketlens.sources.stores import Table, TableStore
+from basketlens.sources.versions import Versions, publish_table, read_published
+from tests.helpers import Stopped, assert_rows, limits, stopping
 
 SCHEMA = "name string, n int"
 TABLES = {"latest": Table(SCHEMA, key=("name",)), "log": Table(SCHEMA)}
@@ -118,4 +119,34 @@ def test_keyed_rows_are_replaced_and_others_add_up_across_compactions(spark, tmp
     superseded = set(map(Path, store.superseded()))
     files = [file for name in TABLES for file in store.read(name).inputFiles()]
     read = {Path(file.removeprefix("file://")).parent for file in files}
-    assert superseded and superseded == set(tmp_path.glob("v*/*")) - read
+    assert superseded and superseded == {part for name in TABLES for part in tmp_path.glob(f"v*/{name}")} - read
+
+
+def test_a_lookup_reads_one_bucket_and_compaction_leaves_the_others_alone(spark, tmp_path):
+    tables = {"latest": Table(SCHEMA, ("name",), "name"), "log": Table(SCHEMA, bucket_by="name")}
+    rows = [(None, 0), *((str(n), 0) for n in range(200))]
+    everyone, one = small_table(spark, rows, SCHEMA), small_table(spark, [("7", 1)], SCHEMA)
+    TableStore(spark, str(tmp_path), tables).commit("start", latest=everyone, log=everyone)
+
+    def folders(df):
+        return {Path(file).parent for file in df.inputFiles()}
+
+    with limits(spark, store_buckets=3):
+        store = TableStore(spark, str(tmp_path), tables)
+        before, own = folders(store.read("latest")), folders(store.read("latest", near=one))
+        store.commit("batch0", latest=one, log=one)
+        store.compact()
+    reopened = TableStore(spark, str(tmp_path), tables)
+    assert (len(before), len(own)) == (8, 1)
+    assert before - folders(reopened.read("latest")) == own
+    assert_rows(reopened.read("latest"), dict([*rows, ("7", 1)]).items())
+    assert_rows(reopened.read("log"), [*rows, ("7", 1)])
+    assert_rows(reopened.read("log", near=one).where("name = '7'"), [("7", 0), ("7", 1)])
+
+
+def test_only_the_latest_markers_are_listed(spark, tmp_path):
+    with mock.patch("basketlens.sources.versions._MARKERS_PER_FOLDER", 3):
+        for number in range(1, 11):
+            with Versions(spark, str(tmp_path)).publish(f"run{number}"):
+                pass
+        assert [version.number for version in Versions(spark, str(tmp_path)).published] == [6, 7, 8, 9, 10]

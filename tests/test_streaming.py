@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
@@ -42,10 +43,12 @@ class Deployment:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_stops_and_replays_leave_the_result_unchanged(spark, table_sets, tmp_path, name):
+def test_order_batches_stops_and_replays_leave_the_result_unchanged(spark, table_sets, tmp_path, name):
     tables = shop.awkward_tables()
     deployed = Deployment(spark, name, tmp_path, **tables)
-    feed = tables[deployed.job.feed]
+    feed = tables[deployed.job.feed][::-1]
+    # The last deliveries are read first, and the others in no order at all.
+    feed[120:] = random.Random(1).sample(feed[120:], len(feed[120:]))
 
     deployed.receive(feed[:120])
     deployed.catch_up()
@@ -92,6 +95,13 @@ def test_the_catalog_keeps_the_earliest_delivery_even_if_it_is_read_last(spark,
     assert_rows(catalog, [("OLD", "THING OLD", "history", None), ("NEW", None, "stream", 10)])
 
 
+def test_an_earlier_delivery_supersedes_a_cold_start_signal(spark, tmp_path):
+    deployed = Deployment(spark, "cold_start_exits", tmp_path)
+    for first, products, fifth in ((10, "ABC", None), (20, "DEF", 21), (1, "GHI", 11), (5, "AE", 6)):
+        deployed.receive(as_deliveries([line(1, product) for product in products], first))
+        assert_rows(deployed.catch_up().select("customer_id", "delivery_no"), [(1, fifth)] * bool(fifth))
+
+
 def test_a_list_disappears_when_its_customer_has_bought_everything(spark, tmp_path):
     history = as_purchases([line(1, "A"), line(2, "B")])
     deployed = Deployment(spark, "refresh_recommendations", tmp_path, purchases=history)
