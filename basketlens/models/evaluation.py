@@ -12,7 +12,7 @@ from basketlens.models.recommender import Recommender, scoring_grid
 from basketlens.operators import scorers
 from basketlens.operators.cleaning import drop_returns
 from basketlens.operators.grid import Grid
-from basketlens.operators.grid_metrics import HELD_OUT, count_nonzero, matrix_auroc, matrix_mse
+from basketlens.operators.grid_metrics import HELD_OUT, count_nonzero, held_out_measures
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.metrics import auroc, offer_labels
 from basketlens.operators.ranking import LIST_LENGTH, top_products_by_model
@@ -59,8 +59,7 @@ def holdout_evaluation(
     grid = Recommender.fit(train, stop_words, settings).grid()
     grid = with_held_out(grid, RatingMatrix(test, history.catalog))
     models = {name: scorers.MODELS[name] for name in ("content", "svd", "switch")}
-    measures = matrix_auroc(grid, models, HELD_OUT).join(matrix_mse(grid, models, HELD_OUT), "model")
-    return measures.select("model", "n_positive", "n_negative", "mse", "auroc")
+    return held_out_measures(grid, models).select("model", "n_positive", "n_negative", "mse", "auroc")
 
 
 def customer_auroc(recommender: Recommender, offers: DataFrame) -> DataFrame:

@@ -23,9 +23,6 @@ from basketlens.runtime import in_parallel
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import PAIR
 
-# Up to this many products, scoring a customer's whole row costs less than shuffling their profile.
-_CHEAP_ROW_WIDTH = 30_000
-
 
 def score_source() -> Column:
     """The model that the switch uses, given the ``cold`` flag."""
@@ -109,8 +106,9 @@ class Recommender:
     def both_scores(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of known ids, with ``cold``, ``content_score`` and ``svd_score``."""
         pairs, history = pairs.select(*PAIR), self.history
-        if history.catalog.size <= min(_CHEAP_ROW_WIDTH, history.matrix.band_width):
-            return scores_at(self.grid(), pairs, {"content_score": scorers.content, "svd_score": scorers.svd})
+        if history.matrix.n_bands == 1:
+            models = {"content_score": scorers.content_at, "svd_score": scorers.svd_at}
+            return scores_at(self.grid(), pairs, models)
         known, ratings = history.known_pairs(pairs, self.cold_threshold), history.gathered_ratings
         collaborative = self.svd.score(ratings, known.select(*PAIR), "svd_score")
         return self.content.score(ratings, known, "content_score").join(collaborative, PAIR)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.models.content import fit_content
@@ -14,7 +14,7 @@ from basketlens.models.history import History
 from basketlens.models.recommender import scoring_grid
 from basketlens.models.svd import truncated_svd
 from basketlens.operators import scorers
-from basketlens.operators.grid_metrics import HELD_OUT, matrix_auroc, matrix_mse
+from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.sets import stack
 from basketlens.runtime import in_parallel, materialize
@@ -29,11 +29,11 @@ TEXT_SETTINGS = {
 }
 
 
-def _mark_chosen(candidates: DataFrame, key: str) -> DataFrame:
-    """Add ``chosen``: true for the highest AUROC at four decimals, the smallest key winning ties."""
+def _mark_chosen(candidates: DataFrame, key: str, measure: str = "auroc") -> DataFrame:
+    """Add ``chosen``: true for the highest ``measure`` at four decimals, the smallest key winning ties."""
     candidates = materialize(candidates, "candidates")
-    measured = candidates.where(F.col("auroc").isNotNull())
-    best = measured.agg(F.min_by(key, F.struct(-F.round("auroc", 4), key))).first()[0]
+    measured = candidates.where(F.col(measure).isNotNull())
+    best = measured.agg(F.min_by(key, F.struct(-F.round(measure, 4), key))).first()[0]
     return candidates.withColumn("chosen", F.col(key).eqNullSafe(best))
 
 
@@ -42,10 +42,8 @@ def _measure_ranks(train: History, test: DataFrame, ranks: Sequence[int]) -> Dat
     grid = scoring_grid(train, svd=truncated_svd(train.matrix, max(ranks)))
     grid = with_held_out(grid, RatingMatrix(test, train.catalog))
     models = {str(rank): partial(scorers.svd, n_factors=rank) for rank in ranks}
-    fit = matrix_mse(grid, models).select("model", F.col("mse").alias("train_mse"))
-    held_out = matrix_mse(grid, models, HELD_OUT).join(matrix_auroc(grid, models, HELD_OUT), "model")
     n_factors = F.col("model").cast("int").alias("n_factors")
-    return fit.join(held_out, "model").select(n_factors, "train_mse", "mse", "auroc")
+    return held_out_measures(grid, models).select(n_factors, "train_mse", "mse", "auroc")
 
 
 def tune_svd_rank(history: History, ranks: Sequence[int] = RANKS) -> DataFrame:
@@ -93,3 +91,38 @@ def tune_content_settings(
 
     measured = in_parallel(history.spark, *(partial(measure, name) for name in candidates))
     return _mark_chosen(stack(*measured), "setting")
+
+
+def cross_validate_content_settings(
+    history: History,
+    stop_words: DataFrame,
+    candidates: Mapping[str, TextSettings] = TEXT_SETTINGS,
+    n_folds: int = 3,
+) -> DataFrame:
+    """The content model's held-out measures per setting and fold, on the folds of ``cross_validate_svd_rank``.
+
+    A setting's vectors come from the whole catalog, so they are fitted once and serve every fold.
+    """
+    spark = history.spark
+    fits = (partial(fit_content, history.catalog, stop_words, settings) for settings in candidates.values())
+    models = dict(zip(candidates, in_parallel(spark, *fits)))
+
+    def measure(fold: int) -> DataFrame:
+        train, test = history.hold_out(1 / n_folds, fold=fold)
+        held_out = RatingMatrix(test, history.catalog)
+
+        def under(name: str) -> DataFrame:
+            grid = with_held_out(scoring_grid(train, models[name]), held_out)
+            return held_out_measures(grid, {name: scorers.content}).select(
+                F.col("model").alias("setting"),
+                F.lit(fold).alias("fold"),
+                F.lit(models[name].vocabulary.size).cast("long").alias("n_terms"),
+                *("n_positive", "n_negative", "mse", "auroc"),
+            )
+
+        return materialize(stack(*map(under, candidates)), "fold-measures")
+
+    folds = stack(*in_parallel(spark, *(partial(measure, fold) for fold in range(n_folds))))
+    setting = Window.partitionBy("setting")
+    summary = {"mean_auroc": F.avg("auroc").over(setting), "std_auroc": F.stddev("auroc").over(setting)}
+    return _mark_chosen(folds.withColumns(summary), "setting", "mean_auroc")

@@ -86,6 +86,7 @@ class Tile:
 
 
 Scorer = Callable[[Tile], np.ndarray]
+CellScorer = Callable[[Tile, SparseRows], np.ndarray]
 Visitor = Callable[[Iterator[Tile]], Iterator[pa.RecordBatch]]
 
 
@@ -224,7 +225,7 @@ def densify_scores(grid: Grid, scorer: Scorer) -> DataFrame:
     return grid.scan(whole_tiles, "customer_id bigint, first_position bigint, scores array<double>")
 
 
-def scores_at(grid: Grid, pairs: DataFrame, scorers: Mapping[str, Scorer]) -> DataFrame:
+def scores_at(grid: Grid, pairs: DataFrame, scorers: Mapping[str, CellScorer]) -> DataFrame:
     """For the distinct ``pairs`` that are in the grid: the ids, ``cold``, and a column per scorer."""
 
     def pick_cells(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +236,7 @@ def scores_at(grid: Grid, pairs: DataFrame, scorers: Mapping[str, Scorer]) -> Da
                     "customer_id": tile.customers["customer_id"].take(cells.rows),
                     "product_id": tile.band.ids.take(cells.columns),
                     "cold": tile.cold()[cells.rows],
-                    **{name: tile.scores(s)[cells.rows, cells.columns] for name, s in scorers.items()},
+                    **{name: scorer(tile, cells) for name, scorer in scorers.items()},
                 }
             )
 

@@ -1,10 +1,10 @@
-"""Scorers: each gives all cells of one tile of a grid as a dense array."""
+"""Scorers: each gives all cells of one tile of a grid as a dense array, or, as ``*_at``, only some."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from basketlens.functions.arrays import to_matrix
+from basketlens.functions.arrays import SparseRows, to_matrix
 from basketlens.operators.grid import Scorer, Tile
 
 
@@ -15,25 +15,29 @@ def stored(tile: Tile) -> np.ndarray:
     return dense
 
 
+def _tastes(tile: Tile) -> np.ndarray:
+    """The customers' factors. Those without any have their whole row in this tile, and are folded in here."""
+    if "factors" in tile.customers.column_names:
+        return to_matrix(tile.customers["factors"])
+    return tile.cells().dot(tile.band.factors)
+
+
 def svd(tile: Tile, n_factors: int | None = None) -> np.ndarray:
-    """The dot products of customer and product factors, or of their first ``n_factors``.
+    """The dot products of customer and product factors, or of their first ``n_factors``."""
+    return _tastes(tile)[:, :n_factors] @ tile.band.factors[:, :n_factors].T
 
-    Customers without factors have their whole row in this tile, and are folded in here.
-    """
-    if "factors" in tile.customers.column_names:
-        tastes = to_matrix(tile.customers["factors"])
-    else:
-        tastes = tile.cells().dot(tile.band.factors)
-    return tastes[:, :n_factors] @ tile.band.factors[:, :n_factors].T
 
+def svd_at(tile: Tile, cells: SparseRows) -> np.ndarray:
+    """``svd`` for the given cells alone."""
+    return np.einsum("ij,ij->i", _tastes(tile)[cells.rows], tile.band.factors[cells.columns])
 
-def _profiles(tile: Tile) -> np.ndarray:
-    """The customers' profiles over the band's terms, one column each.
+
+def _profile_entries(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that add up to the customers' profiles, and the cell of each in a term-by-customer matrix.
 
     Customers without a profile have their whole row in this tile, and get one here.
     """
     known = tile.band.term_indices
-    shape = (len(known), tile.shape[0])
     if "terms" in tile.customers.column_names:
         given = tile.cells("terms")
         used = np.isin(given.columns, known)
@@ -44,12 +48,23 @@ def _profiles(tile: Tile) -> np.ndarray:
         bought = tile.band.vectors.take(rated.columns)
         terms, customers = bought.columns, rated.rows[bought.rows]
         weights = bought.values / rated.lengths[customers]
-    return np.bincount(terms * shape[1] + customers, weights, shape[0] * shape[1]).reshape(shape)
+    return terms * tile.shape[0] + customers, weights
 
 
 def content(tile: Tile) -> np.ndarray:
     """The mean cosine between each product and the customer's rated products."""
-    return np.minimum(tile.band.vectors.dot(_profiles(tile)).T, 1.0, order="C")
+    shape = (len(tile.band.term_indices), tile.shape[0])
+    profiles = np.bincount(*_profile_entries(tile), shape[0] * shape[1]).reshape(shape)
+    return np.minimum(tile.band.vectors.dot(profiles).T, 1.0, order="C")
+
+
+def content_at(tile: Tile, cells: SparseRows) -> np.ndarray:
+    """``content`` for the given cells alone."""
+    (held, weights), asked = _profile_entries(tile), tile.band.vectors.take(cells.columns)
+    wanted = asked.columns * tile.shape[0] + cells.rows[asked.rows]
+    distinct, slots = np.unique(np.concatenate([held, wanted]), return_inverse=True)
+    profiles = np.bincount(slots[: len(held)], weights, len(distinct))
+    return np.minimum(np.bincount(asked.rows, asked.values * profiles[slots[len(held) :]], len(cells.rows)), 1.0)
 
 
 def product(tile: Tile) -> np.ndarray:
@@ -65,6 +80,14 @@ def switch(tile: Tile) -> np.ndarray:
     return scores
 
 
+def scored_by_content(tile: Tile, scores: np.ndarray) -> int:
+    """How many rows of ``scores`` were switched: cold ones with content scores, others without SVD scores."""
+    cold = tile.cold()
+    by_content = content(Tile(tile.customers.filter(cold), tile.band)) if cold.any() else scores[cold]
+    changed = (scores != tile.scores(svd)).any(axis=1)
+    return int(np.isclose(scores[cold], by_content).all(axis=1).sum() + changed[~cold].sum())
+
+
 def popular(tile: Tile) -> np.ndarray:
     """The products' popularity, the same for every customer."""
     popularity = tile.band.products["popularity"].fill_null(0).to_numpy()

@@ -58,3 +58,9 @@ def tune_content_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the content model's term length and rare-term bound on held-out ratings."""
     stop_words = read_table(spark, data_dir, "stop_words")
     return tuning.tune_content_settings(inputs.history(spark, data_dir), stop_words)
+
+
+def cross_validate_content_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same choice by three-fold cross-validation, with a row per setting and fold."""
+    stop_words = read_table(spark, data_dir, "stop_words")
+    return tuning.cross_validate_content_settings(inputs.history(spark, data_dir), stop_words)

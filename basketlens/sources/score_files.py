@@ -10,7 +10,7 @@ Neither form holds ids, so both come with the id lists that give positions their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -91,20 +91,26 @@ def read_score_triples(spark: SparkSession, folder: str) -> DataFrame:
     return reader.options(header=True, enforceSchema=False, mode="FAILFAST").csv(f"{folder}/triples")
 
 
-def write_score_matrix(grid: Grid, scorer: Scorer, customers: Axis, folder: str) -> int:
-    """Write every cell of a grid, with the id lists, and return the number of cold lines written.
+def write_score_matrix(
+    grid: Grid,
+    scorer: Scorer,
+    customers: Axis,
+    folder: str,
+    audit: Callable[[Tile, np.ndarray], int] | None = None,
+) -> int:
+    """Write every cell of a grid, with the id lists, and return the sum of ``audit(tile, its scores)``.
 
     ``customers`` numbers the grid's customers by id. Each number has the fewest digits that read
     back as the same double. With broadcast products the customers are sorted before they are scored,
     so no cell is shuffled.
     """
     spark = grid.rows.sparkSession
-    n_cold = spark.sparkContext.accumulator(0)
+    audited = spark.sparkContext.accumulator(0)
 
     def print_tiles(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
         for tile in tiles:
-            if tile.band.first_position == 0:
-                n_cold.add(int(tile.cold().sum()))
+            if audit:
+                audited.add(audit(tile, tile.scores(scorer)))
             numbers = to_lists(tile.scores(scorer) + 0.0).cast(pa.list_(pa.string()))
             owners = tile.customers.select(["customer_id", "band"])
             yield owners.append_column("line", pc.binary_join(numbers, ","))
@@ -121,7 +127,7 @@ def write_score_matrix(grid: Grid, scorer: Scorer, customers: Axis, folder: str)
         lambda: lines.select("line").write.text(f"{folder}/matrix"),
         lambda: write_id_lists(customers, grid.products, folder),
     )
-    return n_cold.value
+    return audited.value
 
 
 def _numbers(cells: pa.Array, width: int) -> np.ndarray:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from basketlens.cli import main
+from basketlens.operators import scorers
 from basketlens.plans.ingest import lines_store
 from basketlens.plans.scoring_run import MATRICES, ScoringRun, full_scoring_run
 from basketlens.settings import ModelSettings
+from basketlens.sources.exports import exports_digest
+from basketlens.sources.score_files import MatrixError
 from basketlens.sources.tables import read_table
 from basketlens.sources.versions import Versions, read_published
 from tests import brute_force
@@ -110,3 +114,14 @@ def test_export_files_are_loaded_once_in_whatever_order_they_turn_up(spark, tmp_
 def test_models_and_deliveries_outlive_the_command(spark, table_sets, tmp_path, command, outputs):
     main([*command, "--data", table_sets["awkward"], "--output", str(tmp_path)])
     assert published(tmp_path) == dict.fromkeys(outputs, 1)
+
+
+def test_a_fresh_run_reads_no_body_twice_and_notices_a_switch_that_does_nothing(spark, table_sets, tmp_path):
+    run = ScoringRun(read_table(spark, table_sets["awkward"], "event_exports"), str(tmp_path))
+    with (
+        mock.patch("basketlens.plans.scoring_run.exports_digest", wraps=exports_digest) as digest,
+        mock.patch.dict(scorers.MODELS, switch=scorers.svd),
+        pytest.raises(MatrixError, match="cold customers"),
+    ):
+        run.publish_matrix("hybrid_filter")
+    assert digest.called and all("body" not in call.args[0].columns for call in digest.call_args_list)
