@@ -2,8 +2,9 @@
 
 For a sparse matrix A with a column per product, AᵀA holds co-purchase counts when its rows are
 baskets, cosines when they are terms, and neighbourhood weights when they are customers. Rows are cut
-into blocks of products, and only blocks are paired. A task adds up one dense tile of AᵀA and reduces
-it on the spot, so a basket of n products costs (n / block width)² shuffled rows instead of n².
+into blocks of products, and only blocks are paired. A task adds up one tile of AᵀA and reduces it on
+the spot, so a basket of n products costs (n / block width)² shuffled rows instead of n². A tile with few
+pairs is summed by sorting them, so the work follows the pairs that occur, not the catalog's square.
 
 A tile with many rows, as a best seller causes, is summed in parts first.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from basketlens.settings import Limits
 _TILE = ["left_band", "right_band"]
 _PARTS_SCHEMA = f"left_band int, right_band int, part int, left {CELLS_TYPE}, right {CELLS_TYPE}"
 _TILES_PER_TASK = 256
+# A tile is summed densely from one pair per this many cells.
+_CELLS_PER_DENSE_PAIR = 8
 
 
 @dataclass(frozen=True)
@@ -73,16 +77,62 @@ class BlockedRows:
 
 
 class GramTile:
-    """One dense tile of AᵀA, and the product positions of its first row and column."""
+    """One tile of AᵀA, and the product positions of its first row and column."""
 
     def __init__(self, parts: pa.Table, width: int):
         self.first_row, self.first_column = (parts[band][0].as_py() * width for band in _TILE)
-        left, right = SparseRows.from_arrow(parts["left"]), SparseRows.from_arrow(parts["right"])
-        sums = np.zeros(width * width)
+        self.width = width
+        self._left, self._right = SparseRows.from_arrow(parts["left"]), SparseRows.from_arrow(parts["right"])
+        self.is_sparse = self._left.lengths @ self._right.lengths * _CELLS_PER_DENSE_PAIR < width * width
+
+    @cached_property
+    def sums(self) -> np.ndarray:
+        """All cells."""
+        left, right, sums = self._left, self._right, np.zeros(self.width**2)
         for i, j in left.meetings(right):
-            cells = left.columns[i] * width + right.columns[j]
-            np.add.at(sums, cells, left.values[i] * right.values[j])
-        self.sums = sums.reshape(width, width)
+            np.add.at(sums, left.columns[i] * self.width + right.columns[j], left.values[i] * right.values[j])
+        return sums.reshape(self.width, self.width)
+
+    def at(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The given cells."""
+        if not self.is_sparse:
+            return self.sums[rows, columns]
+        codes, sums = _occurring_sums(self._left, self._right, self.width)
+        wanted = rows * self.width + columns
+        places = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+        return np.where(codes[places] == wanted, sums[places], 0.0)
+
+
+def _occurring_sums(left: SparseRows, right: SparseRows, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending codes ``row * n_columns + column`` of the pairs that occur, and the sum of each."""
+    i, j = map(np.concatenate, zip(*left.meetings(right)))
+    codes, cells = np.unique(left.columns[i] * n_columns + right.columns[j], return_inverse=True)
+    return codes, np.bincount(cells, left.values[i] * right.values[j])
+
+
+def _best_of_sparse_tiles(parts: pa.Table, width: int, n: int) -> pa.Table:
+    """The ``n`` best partners of each product of one block, over any number of its tiles at once."""
+    left, right = SparseRows.from_arrow(parts["left"]), SparseRows.from_arrow(parts["right"])
+    right.columns += parts["right_band"].to_numpy().astype(np.int64)[right.rows] * width
+    n_columns = right.columns.max() + 1
+    codes, sums = _occurring_sums(left, right, n_columns)
+    positions, partners = parts["left_band"][0].as_py() * width + codes // n_columns, codes % n_columns
+    eligible = np.flatnonzero((sums > 0) & (positions != partners))
+    ranked = eligible[np.lexsort((-ticks(sums[eligible]), positions[eligible]))]
+    best = ranked[np.arange(len(ranked)) - np.searchsorted(positions[ranked], positions[ranked]) < n]
+    return pa.table({"position": positions[best], "partner": partners[best], "score": sums[best]})
+
+
+def _best_of_tile(parts: pa.Table, width: int, n: int) -> pa.Table:
+    tile = GramTile(parts, width)
+    if tile.is_sparse:
+        return _best_of_sparse_tiles(parts, width, n)
+    merit = np.where(tile.sums > 0, ticks(tile.sums), -np.inf)
+    if tile.first_row == tile.first_column:
+        np.fill_diagonal(merit, -np.inf)
+    row, column, _ = best_per_row(merit, n)
+    positions = {"position": tile.first_row + row, "partner": tile.first_column + column}
+    return pa.table({**positions, "score": tile.sums[row, column]})
 
 
 def _sparse_column(dense: np.ndarray) -> pa.StructArray:
@@ -131,20 +181,22 @@ class Gram:
 
         A product is not its own partner, and ties go to the smaller position.
         """
-        width = self.limits.block_width
-
-        def best_in_tile(parts: pa.Table) -> pa.Table:
-            tile = GramTile(parts, width)
-            merit = np.where(tile.sums > 0, ticks(tile.sums), -np.inf)
-            if tile.first_row == tile.first_column:
-                np.fill_diagonal(merit, -np.inf)
-            row, column, _ = best_per_row(merit, n)
-            positions = {"position": tile.first_row + row, "partner": tile.first_column + column}
-            return pa.table({**positions, "score": tile.sums[row, column]})
-
-        n_tasks = tasks_for(self.spark, self.n_tiles, 1, _TILES_PER_TASK)
-        tiles = self._parts(self.limits.fan_in).repartition(n_tasks, *_TILE).groupBy(*_TILE)
-        found = tiles.applyInArrow(best_in_tile, "position long, partner long, score double")
+        width, frame = self.limits.block_width, self.rows.frame
+        lengths = frame.groupBy("row").agg(F.sum(F.size("cells.columns")).alias("length"))
+        by_block = frame.join(lengths, "row").groupBy(F.col("band").alias("left_band"))
+        n_pairs = F.sum(F.size("cells.columns") * F.col("length"))
+        light = materialize(by_block.agg((n_pairs * _CELLS_PER_DENSE_PAIR < width**2).alias("light")), "blocks")
+
+        def best(parts: pa.Table) -> pa.Table:
+            return (_best_of_sparse_tiles if parts["light"][0].as_py() else _best_of_tile)(parts, width, n)
+
+        # All tiles of a block that has few pairs in all form one group.
+        parts = self._parts(self.limits.fan_in).join(light, "left_band")
+        parts = parts.withColumn("tile", F.when(~F.col("light"), F.col("right_band")))
+        n_groups = light.agg(F.sum(F.when(F.col("light"), 1).otherwise(self.rows.n_bands))).first()[0] or 0
+        n_tasks = tasks_for(self.spark, n_groups, 1, _TILES_PER_TASK)
+        tiles = parts.repartition(n_tasks, "left_band", "tile").groupBy("left_band", "tile")
+        found = tiles.applyInArrow(best, "position long, partner long, score double")
         return top_per_group(found, ["position"], [tick("score").desc(), "partner"], n)
 
     def look_up(
