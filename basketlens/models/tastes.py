@@ -16,7 +16,7 @@ from basketlens.operators.ordering import top_per_group
 from basketlens.operators.ranking import LIST_LENGTH
 from basketlens.operators.vector_search import approximate_top_n, cluster_centres, with_best_cells
 from basketlens.runtime import materialize
-from basketlens.settings import DEFAULT_SEED
+from basketlens.settings import DEFAULT_SEED, SearchSettings
 
 # A row of scores shorter than this has no meaningful direction.
 MIN_TASTE_LENGTH = 0.001
@@ -33,7 +33,9 @@ def unit_tastes(model: SvdModel, ratings: DataFrame) -> DataFrame:
     return materialize(measured.select("customer_id", taste.alias("taste")), "tastes")
 
 
-def approx_similar_customers(model: SvdModel, ratings: DataFrame, n: int = 10) -> DataFrame:
+def approx_similar_customers(
+    model: SvdModel, ratings: DataFrame, n: int = 10, search: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Nearly the ``n`` most similar other customers for each one with a taste, with true cosines."""
     tastes = unit_tastes(model, ratings).dropna()
     # Among customers of one and the same taste, any n + 1 fill every list that the rest could.
@@ -41,12 +43,14 @@ def approx_similar_customers(model: SvdModel, ratings: DataFrame, n: int = 10) -
     candidates = top_per_group(tastes, [same_taste], ["customer_id"], n + 1).drop("rank")
     themselves = tastes.select("customer_id", "customer_id").toDF("query", "item")
     items = materialize(candidates.toDF("item", "vector"), "candidates")
-    found = approximate_top_n(tastes.toDF("query", "vector"), items, themselves, n)
+    found = approximate_top_n(tastes.toDF("query", "vector"), items, themselves, n, search)
     bounded = found.withColumn("score", F.least("score", F.lit(1.0)))
     return bounded.toDF("customer_id", "rank", "similar_customer_id", "cosine")
 
 
-def approx_svd_top_products(model: SvdModel, history: History, n: int = LIST_LENGTH) -> DataFrame:
+def approx_svd_top_products(
+    model: SvdModel, history: History, n: int = LIST_LENGTH, search: SearchSettings = SearchSettings()
+) -> DataFrame:
     """Nearly each customer's ``n`` best unrated products, from a small part of the catalog."""
     positions = history.catalog.positions("product_id", "item")
     found = approximate_top_n(
@@ -54,6 +58,7 @@ def approx_svd_top_products(model: SvdModel, history: History, n: int = LIST_LEN
         positions.join(model.product_factors, "product_id").select("item", F.col("factors").alias("vector")),
         history.matrix.entries.select("customer_id", "position").toDF("query", "item"),
         n,
+        search,
     )
     named = found.join(positions, "item").withColumnRenamed("query", "customer_id")
     return named.select("customer_id", "rank", "product_id", "score")

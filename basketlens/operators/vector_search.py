@@ -1,8 +1,9 @@
 """Approximate top-N search by dot product, for sides too large to score in full.
 
-Items are clustered into about sqrt(n) cells, and a query meets only the items of its most promising
-cells. How many cells that takes depends on the data, so it is measured: a few queries are answered
-exactly, and the search probes as many cells as held nearly all of their answers.
+Items are clustered into about sqrt(n) cells, or as many as ``broadcast_bytes`` holds centres for, and a
+query meets only the items of its most promising cells. How many cells that takes depends on the data, so
+it is measured: some queries are answered exactly, and the search probes as many cells as held nearly all
+of their answers.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.arrays import best_per_row, to_lists, to_matrix
@@ -25,14 +26,11 @@ from basketlens.functions.scores import tick
 from basketlens.operators.blockwise import cogrouped
 from basketlens.operators.ordering import first_rows, top_per_group
 from basketlens.operators.sets import stack
-from basketlens.runtime import in_parallel, materialize, parts_for, scoped_broadcast, small_table, tasks_for
-from basketlens.settings import DEFAULT_SEED, Limits
+from basketlens.runtime import in_parallel, materialize, scoped_broadcast, small_table, tasks_for
+from basketlens.settings import DEFAULT_SEED, Limits, SearchSettings
 
-# The centres are broadcast, which this bounds at a few megabytes.
-_MAX_CELLS = 32_768
 _ITEMS_PER_CENTRE = 128
 _CLUSTERING_PASSES = 6
-_CALIBRATION_QUERIES = 300
 _STEP_CELLS = 1_000_000
 _PROBES_PER_TASK = (1000, 300_000)
 
@@ -64,12 +62,10 @@ def with_best_cells(vectors: DataFrame, centres: np.ndarray, n: int, nearest: bo
     return materialize(vectors.mapInArrow(choose, schema), "cells")
 
 
-def _shards_per_cell(rows: DataFrame, n_cells: int) -> Column:
-    """Into how many groups a row's ``cell`` is split, given all the rows that go to the cells."""
-    sizes = dict(rows.groupBy("cell").count().collect())
-    group_rows = Limits.of(rows.sparkSession).group_rows
-    shards = ", ".join(str(parts_for(sizes.get(cell, 0), group_rows)) for cell in range(n_cells))
-    return F.expr(f"array({shards})[cell]")
+def _shards_per_cell(rows: DataFrame, name: str) -> DataFrame:
+    """Into how many groups each ``cell`` that ``rows`` go to is split; smaller than the broadcast centres."""
+    n_shards = F.ceil(F.count("*") / Limits.of(rows.sparkSession).group_rows).alias(name)
+    return F.broadcast(materialize(rows.groupBy("cell").agg(n_shards), "cell-shards"))
 
 
 def _best_in_group(asking: pa.Table, items: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
@@ -95,29 +91,32 @@ class _CellIndex:
     """Items by cell. A crowded cell is split on both sides, so no group is large."""
 
     def __init__(self, items: DataFrame, n_items: int):
-        n_cells = max(2, min(math.isqrt(n_items), _MAX_CELLS))
+        centre_bytes = 8 * max(len(items.first()["vector"]), 2)
+        affordable = Limits.of(items.sparkSession).broadcast_bytes // centre_bytes
+        n_cells = max(2, min(math.isqrt(n_items), affordable))
         drawn = uniform_draw(DEFAULT_SEED, "item") * n_items < n_cells * _ITEMS_PER_CENTRE
         self.centres = cluster_centres(
             items.where(drawn), n_cells, initMode="random", maxIter=_CLUSTERING_PASSES
         )
         placed = with_best_cells(items, self.centres, 1, nearest=True)
-        self.items = placed.select("item", "vector", F.col("cells")[0].alias("cell"))
-        self.n_item_shards = _shards_per_cell(self.items, len(self.centres))
+        placed = placed.select("item", "vector", F.col("cells")[0].alias("cell"))
+        self.shards = _shards_per_cell(placed, "n_item_shards")
+        item_shard = shard_of(F.col("n_item_shards"), "item").alias("item_shard")
+        self.items = placed.join(self.shards, "cell").select(*placed.columns, item_shard)
 
     def search(
         self, queries: DataFrame, n_queries: int, excluded: DataFrame, n_probes: int, n: int
     ) -> DataFrame:
         """For each query and each of its ``n_probes`` best cells, the cell's ``n`` best items."""
-        items = self.items.withColumn("item_shard", shard_of(self.n_item_shards, "item"))
         routed = with_best_cells(queries, self.centres, n_probes, nearest=False)
         probes = routed.select("query", "vector", F.posexplode("cells").alias("probe", "cell"))
-        asking = probes.withColumn("item_shard", every_shard(self.n_item_shards)).unionByName(
-            excluded.join(items.drop("vector"), "item"), allowMissingColumns=True
-        )
-        n_query_shards = _shards_per_cell(asking, len(self.centres))
+        item_shard = every_shard(F.col("n_item_shards")).alias("item_shard")
+        asking = probes.join(self.shards, "cell").select(*probes.columns, item_shard)
+        asking = asking.unionByName(excluded.join(self.items.drop("vector"), "item"), allowMissingColumns=True)
+        shards, n_shards = _shards_per_cell(asking, "n_shards"), F.col("n_shards")
         return cogrouped(
-            asking.withColumn("query_shard", shard_of(n_query_shards, "query")),
-            items.withColumn("query_shard", every_shard(n_query_shards)),
+            asking.join(shards, "cell").withColumn("query_shard", shard_of(n_shards, "query")),
+            self.items.join(shards, "cell").withColumn("query_shard", every_shard(n_shards)),
             ["cell", "item_shard", "query_shard"],
             tasks_for(queries.sparkSession, n_queries * n_probes, *_PROBES_PER_TASK),
             partial(_best_in_group, n=n),
@@ -136,7 +135,11 @@ def _best_overall(found: DataFrame, n: int) -> DataFrame:
 
 
 def approximate_top_n(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, n: int, recall: float = 0.97
+    queries: DataFrame,
+    items: DataFrame,
+    excluded: DataFrame,
+    n: int,
+    settings: SearchSettings = SearchSettings(),
 ) -> DataFrame:
     """``(query, rank, item, score)``: nearly the ``n`` best items for every query.
 
@@ -145,19 +148,19 @@ def approximate_top_n(
         items: ``(item, vector)``, with a bigint id.
         excluded: distinct ``(query, item)`` pairs that must not be returned.
         n: list length. A list is shorter only if fewer items are eligible.
-        recall: share of the exact answers to aim for. Scores are always exact dot products.
+        settings: how many of the exact answers to aim for. Scores are always exact dot products.
     """
     n_queries, n_items = queries.count(), items.count()
     if n_queries == 0 or n_items == 0:
         return _best_overall(small_table(queries.sparkSession, [], _FOUND_SCHEMA), n)
 
-    drawn = first_rows(queries, [F.xxhash64("query"), "query"], _CALIBRATION_QUERIES)
+    drawn = first_rows(queries, [F.xxhash64("query"), "query"], settings.calibration_queries)
     index, trial = in_parallel(
         queries.sparkSession, lambda: _CellIndex(items, n_items), lambda: materialize(drawn, "trial")
     )
-    everywhere = index.search_exactly(trial, _CALIBRATION_QUERIES, excluded, n)
+    everywhere = index.search_exactly(trial, settings.calibration_queries, excluded, n)
     exact = top_per_group(everywhere, ["query"], [tick("score").desc(), "probe"], n)
-    n_probes = 1 + math.ceil(exact.agg(F.percentile("probe", recall)).first()[0] or 0)
+    n_probes = 1 + math.ceil(exact.agg(F.percentile("probe", settings.recall)).first()[0] or 0)
 
     lists = materialize(_best_overall(index.search(queries, n_queries, excluded, n_probes, n), n), "lists")
     short = queries.join(lists.where(F.col("rank") == n), "query", "left_anti")
