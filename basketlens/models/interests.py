@@ -3,8 +3,9 @@
 Each rated pair is one observation, with P(product | customer) the sum over interests of
 P(interest | customer), the customer's ``mix``, times P(product | interest), the product's ``appeal``.
 
-While the appeals can be broadcast, only they are kept between passes and each task refits its
-customers' mixes. Beyond that both are tables, and every step joins them to the observations.
+Only the appeals are kept between passes. A pass fits every customer's mix afresh, in a few steps from an
+even one, and then updates the appeals. While they can be broadcast, a task does all of a pass for its
+customers; beyond that every step is a join. Both ways start alike and do the same arithmetic.
 """
 
 from __future__ import annotations
@@ -16,19 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.arrays import SparseRows, to_lists
+from basketlens.functions.arrays import SparseRows, to_lists, to_matrix
 from basketlens.functions.vectors import dot, elementwise
 from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import id_axis
 from basketlens.operators.sets import stack_labelled
-from basketlens.runtime import in_parallel, materialize, scoped_broadcast
+from basketlens.operators.skew import salted_join
+from basketlens.runtime import materialize, scoped_broadcast, small_table
 from basketlens.settings import DEFAULT_SEED
 
 _MIX_STEPS_PER_PASS = 5
 _FINAL_MIX_STEPS = 30
-# A joined step refines the mixes once, so it takes about two to match a pass.
-_JOINED_STEPS_PER_PASS = 2
 # Added to expected counts, so that no probability underflows to zero.
 _FLOOR = 1e-12
 
@@ -53,10 +53,8 @@ def _expected_counts(batch: pa.RecordBatch, appeal: np.ndarray) -> np.ndarray:
     return appeal * surprise.transpose(len(appeal)).dot(mixes)
 
 
-def _fit_by_broadcast(
-    matrix: RatingMatrix, n_interests: int, passes: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    counts = np.random.default_rng(seed).exponential(size=(matrix.products.size, n_interests))
+def _fit_by_broadcast(matrix: RatingMatrix, start: DataFrame, passes: int) -> tuple[DataFrame, DataFrame]:
+    counts = to_matrix(start.toArrow().sort_by("position")["counts"])
     cells = matrix.rows.select("cells")
     for _ in range(passes):
         counts = sum_over_batches(cells, counts / counts.sum(axis=0), _expected_counts) + _FLOOR
@@ -76,7 +74,7 @@ def _fit_by_broadcast(
 
 
 def _fit_by_joins(
-    matrix: RatingMatrix, n_interests: int, passes: int, seed: int
+    matrix: RatingMatrix, start: DataFrame, passes: int, n_interests: int
 ) -> tuple[DataFrame, DataFrame]:
     def vector(template: str) -> Column:
         return elementwise(template, n_interests)
@@ -85,25 +83,30 @@ def _fit_by_joins(
         counts = materialize(counts, "interest-counts")
         totals = counts.agg(vector("sum(counts[{i}])")).scalar()
         shares = F.zip_with("counts", "totals", lambda count, total: count / total)
-        return counts.withColumn("totals", totals).select("position", shares.alias("appeal"))
-
-    def step(mixes: DataFrame, appeals: DataFrame) -> list[DataFrame]:
-        joined = observed.join(appeals, "position").join(mixes, "customer_id")
-        joined = joined.withColumn("chance", dot("mix", "appeal", n_interests))
-        share = "mix[{i}] * appeal[{i}] / chance"
-        by_customer = joined.groupBy("customer_id").agg(vector(f"avg({share})").alias("mix"))
-        by_product = joined.groupBy("position").agg(vector(f"sum({share}) + {_FLOOR}").alias("counts"))
-        return in_parallel(
-            matrix.spark, lambda: materialize(by_customer, "mixes"), lambda: to_appeals(by_product)
-        )
-
-    observed = materialize(matrix.entries.select("customer_id", "position"), "observations")
-    noise = vector(f"-ln((pmod(xxhash64({seed}, position, {{i}}), 1000000) + 0.5D) / 1000000)")
-    mixes = matrix.customers.withColumn("mix", vector(f"1D / {n_interests}"))
-    appeals = to_appeals(matrix.products.frame.select("position", noise.alias("counts")))
-    for _ in range(passes * _JOINED_STEPS_PER_PASS):
-        mixes, appeals = step(mixes, appeals)
-    return mixes, appeals
+        return counts.withColumn("totals", totals).select("position", "n_buyers", shares.alias("appeal"))
+
+    def observed(appeals: DataFrame) -> DataFrame:
+        pairs = matrix.entries.select("customer_id", "position")
+        return materialize(salted_join(pairs, appeals, ["position"], "n_buyers", "customer_id"), "observations")
+
+    def explained(observations: DataFrame, mixes: DataFrame) -> DataFrame:
+        joined = observations.join(mixes, "customer_id")
+        return joined.withColumn("chance", dot("mix", "appeal", n_interests))
+
+    def fit_mixes(observations: DataFrame, steps: int) -> DataFrame:
+        mixes = matrix.customers.withColumn("mix", vector(f"1D / {n_interests}"))
+        for _ in range(steps):
+            by_customer = explained(observations, mixes).groupBy("customer_id")
+            mixes = materialize(by_customer.agg(vector(f"avg({share})").alias("mix")), "mixes")
+        return mixes
+
+    share, n_buyers = "mix[{i}] * appeal[{i}] / chance", F.count("*").alias("n_buyers")
+    appeals = to_appeals(start.join(matrix.entries.groupBy("position").agg(n_buyers), "position"))
+    for _ in range(passes):
+        observations = observed(appeals)
+        by_product = explained(observations, fit_mixes(observations, _MIX_STEPS_PER_PASS)).groupBy("position")
+        appeals = to_appeals(by_product.agg(vector(f"sum({share}) + {_FLOOR}").alias("counts"), n_buyers))
+    return fit_mixes(observed(appeals), _FINAL_MIX_STEPS), appeals
 
 
 def latent_interests(
@@ -114,8 +117,14 @@ def latent_interests(
     For the side 'customer' it holds P(interest | customer), for 'product' P(product | interest).
     """
     matrix = RatingMatrix(ratings, id_axis(ratings, "product_id"))
-    fit = _fit_by_broadcast if matrix.can_broadcast(n_interests) else _fit_by_joins
-    mixes, appeals = fit(matrix, n_interests, passes if matrix.products.size else 0, seed)
+    if matrix.products.size == 0:
+        return small_table(matrix.spark, [], "side string, id string, interest int, probability double")
+    noise = elementwise(f"-ln((pmod(xxhash64({seed}, position, {{i}}), 1000000) + 0.5D) / 1000000)", n_interests)
+    start = matrix.products.frame.select("position", noise.alias("counts"))
+    if matrix.can_broadcast(n_interests):
+        mixes, appeals = _fit_by_broadcast(matrix, start, passes)
+    else:
+        mixes, appeals = _fit_by_joins(matrix, start, passes, n_interests)
     sides = {
         "customer": mixes.select(F.col("customer_id").cast("string"), F.posexplode("mix")),
         "product": appeals.join(matrix.products.frame, "position").select(

@@ -12,9 +12,10 @@ from basketlens.models.interests import latent_interests
 from basketlens.models.recommender import Recommender, scoring_grid
 from basketlens.operators import scorers
 from basketlens.operators.blockwise import sum_over_batches
-from basketlens.operators.grid_metrics import HELD_OUT, matrix_auroc, matrix_mse_by_segment
+from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc, matrix_mse_by_segment
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.similarity import bought_together
+from basketlens.operators.skew import salted_join
 from basketlens.operators.vector_search import approximate_top_n
 from basketlens.queries import inputs
 from basketlens.runtime import small_table
@@ -85,11 +86,12 @@ def test_one_basket_may_hold_the_whole_catalog(spark, tight):
     assert_rows(partners, [(f"{n:04}", special.get(f"{n:04}", "0000")) for n in range(2500)])
 
 
-def test_interests_are_found_by_joins_as_well(spark):
+def test_joins_find_the_same_interests_as_broadcasts(spark):
     lines = [line(c, f"{c % 2}-{p}") for c in range(12) for p in range(6) if (c + p) % 5]
     ratings = History.of(purchases(spark, lines)).ratings
     with limits(spark, band_width=4):
         rows = latent_interests(ratings, n_interests=2, passes=4).collect()
+    assert_rows(rows, latent_interests(ratings, n_interests=2, passes=4), tolerance=1e-9)
     # Two groups with separate ranges double the chance of each purchase.
     assert brute_force.interest_gain(rows, brute_force.Dense.of(lines, set()), 2) > 0.9 * np.log(2)
 
@@ -128,6 +130,28 @@ def test_lists_are_ranked_inside_the_scan_without_a_product_of_tables(fitted):
     assert not any(word in plan for word in ("CartesianProduct", "NestedLoop", "Window", "SinglePartition"))
 
 
+def test_held_out_measures_scan_the_grid_once(fitted):
+    grid = with_held_out(fitted.grid(), fitted.history.matrix)
+    assert physical_plan(held_out_measures(grid, scorers.MODELS)).count("MapInArrow") == 1
+
+
+def test_pairs_are_scored_without_their_rows(spark, shop, fitted, monkeypatch):
+    for whole_rows in ("content", "svd"):
+        monkeypatch.delattr(scorers, whole_rows)
+    assert_rows(fitted.hybrid_product(inputs.requested_pairs(spark, shop.folder)), EXPECTED["hybrid_product"](shop))
+
+
+def test_neither_a_dominant_key_nor_null_lands_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(90_000).selectExpr("id", "case id % 3 when 0 then 0 when 1 then id end as key")
+    table = small_table(session, [(0, 30_000), (1, 1)], "key long, n long").hint("merge")
+    joined = salted_join(rows, table, ["key"], "n", "id", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("n")).collect()
+    assert [sum(column) for column in zip(*tasks)][1:] == [90_000, 30_001]
+    assert len(tasks) == 8 and max(task[1] for task in tasks) < 18_000
+
+
 def test_cleaning_filters_in_the_scan_and_collapses_copies_before_the_shuffle(spark, shop):
     plan = physical_plan(inputs.cleaned(spark, shop.folder).where(F.col("value") > 0))
     below_shuffle = plan[plan.index("Exchange") :]
