@@ -2,28 +2,37 @@
 
 Unlike the SVD it does not take an unbought product for a rating of 0. Every purchase is a sign of
 interest, trusted more the higher its rating, and an unbought product is only a weak sign against.
+
+ALS numbers customers and products with 32 bits, so beyond two billion some share a number while the product
+factors are learned. Every customer's own factors are then solved from those, by their full id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.arrays import to_lists, to_matrix
+from basketlens.functions.draws import shard_of
 from basketlens.functions.scores import TICKS_PER_UNIT, tick
 from basketlens.functions.vectors import zeros
 from basketlens.operators import scorers
+from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.grid import Grid
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis, id_axis
 from basketlens.operators.ranking import top_products
-from basketlens.runtime import in_parallel, materialize, tasks_for, write_tables
-from basketlens.settings import DEFAULT_SEED
+from basketlens.runtime import in_parallel, materialize, parts_for, tasks_for, write_tables
+from basketlens.settings import DEFAULT_SEED, Limits
 
 _RATINGS_PER_BLOCK = (40_000, 5_000_000)
-_MAX_ALS_IDS = 2**31
+_ALS_NUMBERS = 2**31
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,39 @@ class ImplicitModel:
         )
 
 
+def _outer_product_sum(batch: pa.RecordBatch, _shape: np.ndarray) -> np.ndarray:
+    factors = to_matrix(batch["factors"])
+    return factors.T @ factors
+
+
+def _solve_customers(rated: DataFrame, products: DataFrame, n_customers: int, k: int, penalty: float) -> DataFrame:
+    """Each customer's least-squares factors under fixed product factors, from ``(customer_id, evidence, factors)``.
+
+    A task sums the normal equations of the ratings that it holds, so a long row never meets in one place.
+    """
+    everything = sum_over_batches(products.select("factors"), np.zeros((k, k)), _outer_product_sum)
+
+    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, firsts = np.unique(batch["customer_id"].to_numpy(), return_index=True)
+            rows = zip(*(np.split(c, firsts[1:]) for c in (to_matrix(batch["factors"]), batch["evidence"].to_numpy())))
+            sums = [np.append(y.T * e @ y + penalty * len(e) * np.eye(k), (1 + e) @ y) for y, e in rows]
+            yield pa.record_batch({"customer_id": ids, "sums": to_lists(np.array(sums))})
+
+    def solve(partials: pa.Table) -> pa.Table:
+        ids, owner = np.unique(partials["customer_id"].to_numpy(), return_inverse=True)
+        sums = np.zeros((len(ids), k + 1, k))
+        np.add.at(sums, owner, to_matrix(partials["sums"]).reshape(-1, k + 1, k))
+        factors = np.linalg.solve(everything + sums[:, :k], sums[:, k, :, None])[..., 0]
+        return pa.table({"customer_id": ids, "factors": to_lists(factors)})
+
+    rated = rated.select("customer_id", "evidence", "factors").sortWithinPartitions("customer_id")
+    partials = rated.mapInArrow(partial_equations, "customer_id long, sums array<double>")
+    n_shards = parts_for(n_customers * k * k, Limits.of(products.sparkSession).group_cells)
+    shards = partials.withColumn("shard", shard_of(n_shards, "customer_id")).groupBy("shard")
+    return shards.applyInArrow(solve, "customer_id long, factors array<double>")
+
+
 def fit_implicit(
     ratings: DataFrame,
     n_factors: int = 25,
@@ -66,21 +108,23 @@ def fit_implicit(
         return ImplicitModel(
             empty.select("customer_id", "factors"), empty.select("product_id", "factors"), products
         )
-    if max(customers.size, products.size) > _MAX_ALS_IDS:
-        raise ValueError("ALS numbers customers and products with 32 bits; use the SVD model")
 
     # A softplus keeps zero and negative ratings as evidence, the weakest there is.
     evidence = F.greatest("rating", F.lit(0.0)) + F.log1p(F.exp(-F.abs("rating")))
+    evidence = ratings.select("customer_id", "product_id", (confidence * evidence).alias("evidence"))
+
+    def numbers(axis: Axis, key: str, name: str) -> DataFrame:
+        return axis.frame.select(key, (F.col("position") % _ALS_NUMBERS).alias(name))
+
     observations = (
-        ratings.join(products.positions("product_id", "item"), "product_id")
-        .join(customers.positions("customer_id", "user"), "customer_id")
-        .select("user", "item", evidence.alias("rating"))
+        evidence.join(numbers(products, "product_id", "item"), "product_id")
+        .join(numbers(customers, "customer_id", "user"), "customer_id")
+        .select("user", "item", F.col("evidence").alias("rating"))
     )
     n_blocks = tasks_for(spark, ratings.count(), *_RATINGS_PER_BLOCK)
     fitted = ALS(
         rank=n_factors,
         implicitPrefs=True,
-        alpha=confidence,
         regParam=regularization,
         maxIter=passes,
         numUserBlocks=n_blocks,
@@ -88,13 +132,10 @@ def fit_implicit(
         seed=seed,
     ).fit(observations)
 
-    def by_id(factors: DataFrame, axis: Axis, key: str) -> DataFrame:
-        doubles = F.col("features").cast("array<double>").alias("factors")
-        return materialize(factors.join(axis.positions(key, "id"), "id").select(key, doubles), "factors")
-
-    customer_factors, product_factors = in_parallel(
-        spark,
-        lambda: by_id(fitted.userFactors, customers, "customer_id"),
-        lambda: by_id(fitted.itemFactors, products, "product_id"),
-    )
-    return ImplicitModel(customer_factors, product_factors, products)
+    learned = fitted.itemFactors.join(numbers(products, "product_id", "id"), "id")
+    doubles = F.col("features").cast("array<double>").alias("factors")
+    product_factors = materialize(learned.select("product_id", doubles), "product-factors")
+    band = shard_of(parts_for(products.size, Limits.of(spark).band_width), "product_id")
+    rated = evidence.join(product_factors, "product_id").repartition("customer_id", band)
+    solved = _solve_customers(rated, product_factors, customers.size, n_factors, regularization)
+    return ImplicitModel(materialize(solved, "customer-factors"), product_factors, products)
