@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.models.recommender import Recommender
 from basketlens.operators.ranking import LIST_LENGTH
-from basketlens.plans import deliveries, ingest, training
+from basketlens.plans import deliveries, ingest, retraining, training
 from basketlens.plans.scoring_run import MATRICES, full_scoring_run
 from basketlens.queries import inputs
 from basketlens.queries.listing import QUERIES
@@ -23,11 +23,7 @@ from basketlens.sources.versions import Versions, publish_table
 from basketlens.streaming.feeds import JOBS, job_on_tables
 
 _HISTORY_MODELS = {"implicit": training.train_implicit_model, "segments": training.train_customer_segments}
-_OFFER_MODELS = {
-    "logistic": training.train_logistic_model,
-    "trees": training.train_tree_ranker,
-    "deep": training.train_deep_model,
-}
+_OFFER_MODELS = {"logistic": training.train_logistic_model, "trees": training.train_tree_ranker}
 
 
 def _settings(args: Namespace) -> ModelSettings:
@@ -86,14 +82,28 @@ def triples(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit one of the learned models, and publish it and its predictions."""
-    if args.model in _OFFER_MODELS:
+    if args.model in _HISTORY_MODELS:
+        predictions = _HISTORY_MODELS[args.model](inputs.history(spark, args.data), args.output)
+    elif args.model in _OFFER_MODELS:
         offers = read_table(spark, args.data, "offer_outcomes")
         predictions = _OFFER_MODELS[args.model](inputs.recommender(spark, args.data), offers, args.output)
     else:
-        predictions = _HISTORY_MODELS[args.model](inputs.history(spark, args.data), args.output)
+        tables = (read_table(spark, args.data, name) for name in ("purchases", "offer_outcomes"))
+        predictions = training.train_deep_model(*tables, args.output)
     return publish_table(predictions, f"{args.output}/{args.model}_predictions")
 
 
+def rerank(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn to order candidates from the exported purchases, and publish the ranker and its lists."""
+    tables = (read_table(spark, args.data, name) for name in ("purchases", "stop_words", "event_exports"))
+    return training.rerank_recommendations(*tables, inputs.feed_lines(spark, args.data), args.output)
+
+
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit on history, exports and feed, and publish the lists of whichever model grades better."""
+    return retraining.retrain_and_promote(*inputs.retraining_tables(spark, args.data), args.output, _settings(args))
+
+
 def grade(spark: SparkSession, args: Namespace) -> DataFrame:
     """Grade a matrix that 'score' wrote to the output folder against the offer outcomes."""
     offers = read_table(spark, args.data, "offer_outcomes")
@@ -142,7 +152,9 @@ def _parser() -> ArgumentParser:
     command(merge, exports, data)
     command(recommend, data, model).add_argument("--top", type=int, default=LIST_LENGTH)
     command(triples, data, model)
-    command(train, data).add_argument("model", choices=[*_HISTORY_MODELS, *_OFFER_MODELS])
+    command(train, data).add_argument("model", choices=[*_HISTORY_MODELS, *_OFFER_MODELS, "deep"])
+    command(rerank, data)
+    command(retrain, data, model)
     command(grade, data).add_argument("--matrix", choices=MATRICES, default="hybrid_filter")
     command(transpose).add_argument("--matrix", choices=MATRICES, default="collab_filter")
     streams = command(stream, data)

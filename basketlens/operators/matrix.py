@@ -90,10 +90,17 @@ def pivot_ratings(matrix: RatingMatrix) -> DataFrame:
 
 
 def pivot_columns(ratings: DataFrame, product_ids: Sequence[str], fill: float = 0.0) -> DataFrame:
-    """For a look at a few products: one row per rated customer and a column of ratings per product."""
+    """For a look at a few products: one row per rated customer and a column of ratings per product.
+
+    Should a product be called "customer_id", the first column gets underscores in front until it differs.
+    """
 
     def rating_of(product_id: str) -> Column:
         rating = F.max(F.when(F.col("product_id") == product_id, F.col("rating")))
         return F.coalesce(rating, F.lit(fill)).alias(product_id)
 
-    return ratings.groupBy("customer_id").agg(*map(rating_of, product_ids))
+    key = "customer_id"
+    while key in product_ids:
+        key = f"_{key}"
+    wide = ratings.groupBy(F.col("customer_id").alias(key))
+    return wide.agg(*map(rating_of, product_ids)) if product_ids else wide.count().select(key)

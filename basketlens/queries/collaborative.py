@@ -9,7 +9,7 @@ from basketlens.models.recommender import scoring_grid
 from basketlens.models.svd import truncated_svd as fit_svd
 from basketlens.operators import scorers, similarity
 from basketlens.operators.ranking import top_products
-from basketlens.plans import deliveries
+from basketlens.plans import deliveries, wide_views
 from basketlens.queries import inputs
 from basketlens.runtime import in_parallel, scratch_folder
 from basketlens.sources.tables import PAIR, read_table
@@ -39,6 +39,12 @@ def svd_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products(scoring_grid(history, svd=fit_svd(history.matrix)), scorers.svd)
 
 
+def best_seller_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish everyone's ratings and collaborative scores of the twenty best sellers as wide tables."""
+    history, output = inputs.history(spark, data_dir), scratch_folder(spark, "views")
+    return wide_views.publish_wide_views(history, fit_svd(history.matrix), wide_views.best_sellers(history), output)
+
+
 def svd_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each customer who first shows up in the feed, from the saved factors."""
     history, output = inputs.history(spark, data_dir), scratch_folder(spark, "factors")

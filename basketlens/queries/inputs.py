@@ -34,3 +34,11 @@ def requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed so far, as flat purchase lines."""
     return flatten_properties(read_table(spark, data_dir, "purchase_events"))
+
+
+def retraining_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The purchases, exports, feed lines, stop words and offers, as a retraining takes them."""
+    purchases, exports, stop_words, offers = (
+        read_table(spark, data_dir, name) for name in ("purchases", "event_exports", "stop_words", "offer_outcomes")
+    )
+    return purchases, exports, feed_lines(spark, data_dir), stop_words, offers

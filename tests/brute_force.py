@@ -42,7 +42,7 @@ def _json_field(name: str, value: object) -> object:
     if name in ("customer_id", "quantity"):
         return value if kind is int and -(2**63) <= value < 2**63 else None
     if name == "unit_price":
-        return float(value) if kind in (int, float) else None
+        return float(str(value)) if kind in (int, float) else None
     if name == "invoice_date":
         return _time(value)
     return str(value) if kind in (str, int) else None
@@ -241,6 +241,12 @@ class Shop:
         events = (row["properties"] for row in self.rows("purchase_events"))
         return [{**event, "invoice_date": _time(event["invoice_date"])} for event in events if event]
 
+    @cached_property
+    def versions(self) -> dict[str, Dense]:
+        exported = [line for row in self.rows("event_exports") for line in parse_body(row["body"]).values()]
+        everything = Dense.of(self.rows("purchases") + exported + self.feed, self.stops)
+        return {"current": self.history, "retrained": everything}
+
     @cached_property
     def requested(self) -> set[tuple]:
         pairs = {(row["customer_id"], row["product_id"]) for row in self.rows("score_requests")}

@@ -171,6 +171,45 @@ def tune_content_settings(shop: Shop):
     return with_choice(rows, 2)
 
 
+@expected
+def cross_validate_content_settings(shop: Shop):
+    splits, by_setting = [shop.history.hold_out(fold / 3, (fold + 1) / 3) for fold in range(3)], []
+    for terms in ("pairs", "words"):
+        for bound, min_df in {"wide": 0.0003, "narrow": 0.003}.items():
+            vectors, folds = shop.history.vectors(pairs=terms == "pairs", min_df=min_df), []
+            for split in splits:
+                train, _, held = split
+                scores = train.rated @ vectors @ vectors.T / train.rated.sum(axis=1, keepdims=True)
+                counts = vectors.shape[1], held.sum(), (~held & ~train.rated).sum()
+                folds.append((*counts, *held_out_measures(split, scores)))
+            areas = [fold[-1] for fold in folds if fold[-1] is not None]
+            summary = (np.mean(areas), np.std(areas, ddof=1)) if areas else (None, None)
+            by_setting.append((f"{terms}_{bound}", folds, *summary))
+    chosen = with_choice(by_setting, 2)
+    return [(name, n, *fold, *summary) for name, folds, *summary in chosen for n, fold in enumerate(folds)]
+
+
+@expected
+def best_seller_wide_view(shop: Shop):
+    dense = shop.history
+    sales = sorted(zip(-dense.rated.sum(axis=0), dense.products))[:20]
+    labels = sorted(product for count, product in sales if count)
+    for name, cells in {"ratings": dense.ratings, "svd": dense.scores["svd"]}.items():
+        for customer, row in zip(dense.customers, cells):
+            yield name, customer, labels, [row[dense.column[product]] for product in labels]
+
+
+@expected
+def retrain_and_promote(shop: Shop):
+    rows = []
+    for version, dense in shop.versions.items():
+        scores = [dense.scores["switch"][dense.cell(pair)] if dense.knows(pair) else 0 for pair in shop.labels]
+        n_unknown = sum(not dense.knows(pair) for pair in shop.labels)
+        rows.append((version, *dense.rated.shape, n_unknown, auroc(scores, [*shop.labels.values()])))
+    promoted = with_choice(rows, 4)[1][-1]
+    return [(*rows[0], not promoted), (*rows[1], promoted)]
+
+
 def graded(shop: Shop, dense: Dense, pairs: list[tuple]) -> tuple:
     labels = [shop.labels[pair] for pair in pairs]
     scores = [dense.scores["switch"][dense.cell(pair)] for pair in pairs]

@@ -9,18 +9,20 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from basketlens.models.deep import Towers
 from basketlens.models.evaluation import holdout_evaluation
 from basketlens.models.history import History
-from basketlens.models.offers import split_by_time
+from basketlens.models.implicit import fit_implicit
+from basketlens.models.offers import PAIR_FEATURES, fit_context_logistic, fit_tree_ranker, split_by_time
 from basketlens.operators.tfidf import english_stop_words
-from basketlens.plans.training import train_logistic_model
+from basketlens.plans.retraining import retrain_and_promote
+from basketlens.plans.training import train_deep_model, train_logistic_model
 from basketlens.queries import inputs
+from basketlens.runtime import session_option
 from basketlens.settings import ModelSettings
 from basketlens.sources.tables import read_table
-from basketlens.sources.versions import Versions
+from basketlens.sources.versions import Versions, read_published
 from tests import brute_force
-from tests.helpers import assert_rows, frame, purchases
+from tests.helpers import Stopped, assert_rows, frame, purchases, stopping
 from tests.shop import SKIPPED_HOUR, line
 
 
@@ -49,23 +51,61 @@ def test_later_labels_never_reach_the_model_and_its_report_is_published(spark, t
     _, bought, chance = np.transpose(predictions.collect())
     measures = brute_force.auroc(chance, bought), -np.log(np.where(bought, chance, 1 - chance)).mean()
     assert_rows(spark.read.parquet(f"{folder}/report").select("auroc", "log_loss"), [measures])
-    assert set(PipelineModel.load(f"{folder}/model").stages[1].labels) == {"NL", "DE"}
-
-
-def test_the_networks_gradient_matches_finite_differences():
-    random = np.random.default_rng(0)
-    sides = {side: random.normal(size=(9, 5)) for side in ("customer", "product")}
-    repeat, bought = random.integers(2, size=(2, 9))
-    towers = Towers.untrained(5, seed=1)
-
-    def loss(weights):
-        customer, product = (Towers(weights, 5).activations(*side)[-1] for side in sides.items())
-        log_odds = np.sum(customer * product, axis=1) + weights[-1] * repeat
-        return np.mean(np.logaddexp(0, log_odds) - bought * log_odds)
-
-    for step in random.normal(scale=1e-6, size=(5, len(towers.weights))):
-        change = (loss(towers.weights + step) - loss(towers.weights - step)) / 2
-        assert towers.gradient(sides, repeat, bought) @ step == pytest.approx(change, rel=1e-5)
+    countries = {"missing" if offer["country"] is None else f"={offer['country']}" for offer in shop.offers[0]}
+    assert set(PipelineModel.load(f"{folder}/model").stages[1].labelsArray[0]) == countries >= {"=NL", "=DE"}
+
+
+@pytest.mark.parametrize(("fit", "column"), [(fit_context_logistic, "probability"), (fit_tree_ranker, "score")])
+def test_the_rarest_of_sixty_countries_still_counts(spark, tmp_path, fit, column):
+    examples = spark.range(12_000).selectExpr(
+        "id as offer_id",
+        "id as customer_id",
+        "timestamp_ntz'2024-05-01 12:00:00' as shown_at",
+        "if(id < 120, 'ZZ', string(id % 59)) as country",
+        "int(id < 120 or id % 7 = 0) as bought",
+        "id % 5 > 0 as training",
+        *(f"0D as {name}" for name in [*PAIR_FEATURES, "day_period", "weekday", "month"]),
+    )
+    predictions = fit(examples, f"{tmp_path}/model").predictions
+    means = dict(predictions.groupBy(F.col("offer_id") < 120).agg(F.avg(column)).collect())
+    assert means[True] > 0.7 and means[False] < 0.3
+
+
+def test_the_network_does_not_depend_on_partitions_or_batch_sizes(spark, table_sets, tmp_path):
+    lines, offers = (read_table(spark, table_sets["sf0.001"], name) for name in ("purchases", "offer_outcomes"))
+    usual = train_deep_model(lines, offers, str(tmp_path)).collect()
+    with (
+        session_option(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"),
+        session_option(spark, "spark.sql.shuffle.partitions", "3"),
+    ):
+        assert_rows(train_deep_model(lines.repartition(5), offers, str(tmp_path)), usual)
+    assert len({row.probability for row in usual}) > 10
+
+
+def test_customers_who_share_a_number_in_the_fit_get_factors_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr("basketlens.models.implicit._ALS_NUMBERS", 20)
+    lines = [line(customer, f"{p:02}") for customer in range(30) for p in range(12) if (customer * p + p) % 7 < 3]
+    model = fit_implicit(History.of(purchases(spark, lines)).ratings, n_factors=3, regularization=0.1)
+    products = np.array([row.factors for row in sorted(model.product_factors.collect())])
+    customers = sorted(model.customer_factors.collect())
+    assert len(customers) == 30
+    for customer, factors in customers:
+        bought = (customer * np.arange(12) + np.arange(12)) % 7 < 3
+        slope = (1 + bought * np.log1p(np.e)) * (products @ factors - bought) @ products
+        assert slope + 0.1 * bought.sum() * np.array(factors) == pytest.approx(np.zeros(3), abs=1e-9)
+
+
+def test_a_stopped_retraining_leaves_the_current_lists_and_a_rerun_decides(spark, table_sets, tmp_path):
+    shop = brute_force.load(table_sets["sf0.001"])
+    arguments = (*inputs.retraining_tables(spark, shop.folder), str(tmp_path))
+    with stopping("grades"), pytest.raises(Stopped):
+        retrain_and_promote(*arguments)
+    assert_rows(read_published(spark, f"{tmp_path}/recommendations"), shop.history.recommendations(), 1e-7)
+
+    live = retrain_and_promote(*arguments).where("live").first().version
+    expected = shop.versions[live].recommendations()
+    assert_rows(read_published(spark, f"{tmp_path}/recommendations"), expected, 1e-7)
+    assert all(Versions(spark, f"{tmp_path}/models/{version}").published for version in shop.versions)
 
 
 def test_planted_tastes_are_recovered_on_held_out_ratings(spark):
