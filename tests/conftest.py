@@ -39,16 +39,18 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+class _TableSets(dict):
+    def __missing__(self, name: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def table_sets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of input tables: the supplied ones, a small awkward shop, and one without any rows."""
-    supplied = os.environ["TEST_DATA_DIR"]
-    return {
-        "sf0.001": f"{supplied}/sf0.001",
-        "sf0.01": f"{supplied}/sf0.01",
-        "awkward": shop.write_tables(tmp_path_factory.mktemp("awkward"), **shop.awkward_tables()),
-        "empty": shop.write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Folders of input tables: a small awkward shop, one without any rows, and those in ``TEST_DATA_DIR``."""
+    return _TableSets(
+        awkward=shop.write_tables(tmp_path_factory.mktemp("awkward"), **shop.awkward_tables()),
+        empty=shop.write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="module")
