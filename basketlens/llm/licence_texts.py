@@ -111,7 +111,9 @@ GRANTS = (
 )
 
 # How versions follow a licence's name.
-VERSIONS = ("", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", Version 2.0", ", version 3", " v2.1 or later")
+VERSIONS = (
+    "", "", " 1.0", " 2.0", " 3.0", " 4.0", " 4.0 International", ", Version 2.0", ", version 3", " v2.1 or later",
+)
 
 # What often stands before a grant and does not change it.
 OWNERSHIP = ("Copyright (c) the authors.", "Copyright the contributors. All rights reserved.")

@@ -14,7 +14,7 @@ from basketlens.llm import encoding
 from basketlens.llm.texts import text_batches
 from tests.llm.corpora import ODD_TEXTS
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "a", "é", "'", "s", "ll", "7", ".", "<", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", *"aé's7.<", "ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

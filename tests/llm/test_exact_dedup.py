@@ -27,7 +27,8 @@ def expected(texts):
 @pytest.fixture
 def texts(draw):
     originals = [prose(draw, 20) for _ in range(200)]
-    spaced = [text.replace(" ", draw.choice([" ", "\t", " \x0b\x0c", "\r\n"])) for text in draw.choices(originals, k=200)]
+    gaps = [" ", "\t", " \x0b\x0c", "\r\n"]
+    spaced = [text.replace(" ", draw.choice(gaps)) for text in draw.choices(originals, k=200)]
     long = prose(draw, 100_000)
     texts = [*ODD_TEXTS, *originals, *spaced, *["hot"] * 1200, "Hot", "hot ", "hot\u00a0", long, long, long + "."]
     return draw.sample(texts, len(texts))

@@ -28,7 +28,8 @@ def test_against_sql(spark, folder, query, statement):
 
 
 def test_held_out_languages(spark, folder):
-    judged = queries.document_languages(spark, folder).where("held_out").join(read_corpus_table(spark, folder), "doc_id")
+    docs = read_corpus_table(spark, folder)
+    judged = queries.document_languages(spark, folder).where("held_out").join(docs, "doc_id")
     assert judged.selectExpr("avg(cast(lang = lang_pred as int))").first()[0] >= 0.99
 
 

@@ -72,7 +72,8 @@ def test_viterbi_finds_the_cheapest_path(model, decoder, word):
 
 
 def test_disguises_are_undone_and_the_rest_is_left(decoder):
-    texts = ["the 1d10t, a $tup1d l0ser.", "heed m o r o n then t.r.a.s.h", "stuuuupid worthlessss", "in 2024, 3 + 4 = 7!"]
+    texts = ["the 1d10t, a $tup1d l0ser.", "heed m o r o n then t.r.a.s.h", "stuuuupid worthlessss"]
+    texts.append("in 2024, 3 + 4 = 7!")
     restored, n_changed = decoder.restore(texts)
     assert restored == ["the idiot, a stupid loser.", "heed moron then trash", "stupid worthless", texts[3]]
     assert n_changed.tolist() == [3, 2, 2, 0]

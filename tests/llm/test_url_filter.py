@@ -31,7 +31,8 @@ def untrained(spark, lexicon):
 @given(st.text("ab", min_size=1, max_size=9), st.dictionaries(st.text("ab", min_size=1, max_size=4), st.floats(1, 20)))
 def test_viterbi_finds_the_cheapest_split(name, costs):
     def price(words):
-        return sum(min(costs.get(w, 1e9), url_filter._UNKNOWN_WORD + url_filter._UNKNOWN_LETTER * len(w)) for w in words)
+        per_word, per_letter = url_filter._UNKNOWN_WORD, url_filter._UNKNOWN_LETTER
+        return sum(min(costs.get(word, 1e9), per_word + per_letter * len(word)) for word in words)
 
     inner = range(1, len(name))
     cuts = (chosen for n in range(len(name)) for chosen in itertools.combinations(inner, n))
@@ -64,7 +65,8 @@ def test_hosts_paths_and_rules(spark, untrained):
 
 
 def test_ties_between_rules_and_odd_ids(spark, untrained):
-    rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/"), Rule("allow", "b.test"), Rule("block", "b.test")]
+    rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/")]
+    rules += [Rule("allow", "b.test"), Rule("block", "b.test")]
     pages = table(spark, [(None, "x://a.test/ab"), (1, "x://b.test"), (1, "x://b.test")], PAGES)
     rows = filter_urls(pages, untrained, rules).collect()
     assert [(r.page_id, r.rule, r.verdict) for r in rows] == [(None, "a.test/", "allow"), *[(1, "b.test", "block")] * 2]
