@@ -11,7 +11,7 @@ an empty table passes through every stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.exact_dedup import exact_dedup
@@ -21,6 +21,7 @@ from basketlens.llm.packing import pack_documents
 from basketlens.llm.queries import read_corpus_table
 from basketlens.llm.scratch import settle
 from basketlens.llm.toxicity import fit_toxicity, score_toxicity
+from basketlens.operators.ordering import top_per_group
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -88,4 +89,4 @@ def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One wrapped row of ``docs`` for each ``doc_id`` of ``decisions``, with the latter's other columns."""
     order = [*decisions.columns, "text", F.to_json("others")]
     joined = _wrapped(docs).join(settle(decisions, "decisions").hint("shuffle_hash"), "doc_id")
-    return joined.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))).where("copy = 1")
+    return top_per_group(joined, ["doc_id"], order, 1)
