@@ -51,7 +51,7 @@ def history_similarity(
     def best_in_tile(tile: GramTile, blocks: pa.Table) -> Iterator[pa.RecordBatch]:
         asked, bought = SparseRows.from_arrow(blocks["left"]), SparseRows.from_arrow(blocks["right"])
         for i, j in asked.meetings(bought):
-            cosine = tile.sums[asked.columns[i], bought.columns[j]]
+            cosine = tile.at(asked.columns[i], bought.columns[j])
             alike = np.flatnonzero(cosine > 0)
             # The sort is stable and bought products ascend, which settles ties.
             ranked = alike[np.lexsort((-ticks(cosine[alike]), i[alike]))]
@@ -108,7 +108,7 @@ def _weighted_sums(tile: GramTile, blocks: pa.Table) -> Iterator[pa.RecordBatch]
     asked, own = SparseRows.from_arrow(blocks["left"]), SparseRows.from_arrow(blocks["right"])
     sums = np.zeros(len(asked.columns))
     for i, j in asked.meetings(own):
-        np.add.at(sums, i, tile.sums[asked.columns[i], own.columns[j]] * own.values[j])
+        np.add.at(sums, i, tile.at(asked.columns[i], own.columns[j]) * own.values[j])
     yield pa.record_batch(
         {
             "customer_id": blocks["row"].to_numpy()[asked.rows],
