@@ -27,11 +27,13 @@ def salted_join(
 
     ``how`` is an inner or a left join of any kind. The counts never change the result.
     """
-    total = table.agg(F.sum(count)).first()[0] or 0
-    per_salt = max(_LEAST_ROWS_PER_SALT, parts_for(total, _MOST_HOT_KEYS))
+    total, largest = table.agg(F.sum(count), F.max(count)).first()
+    per_salt = max(_LEAST_ROWS_PER_SALT, parts_for(total or 0, _MOST_HOT_KEYS))
     n_salts = F.greatest(F.ceil(F.col(count) / per_salt), F.lit(1))
-    hot = table.where(F.col(count) > per_salt).select(*keys, n_salts.alias("_salts"))
     unmatchable = functools.reduce(operator.or_, map(F.isnull, keys))
-    salt = shard_of(F.coalesce("_salts", F.when(unmatchable, _MOST_HOT_KEYS), F.lit(1)), spread_by)
-    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+    spread = F.when(unmatchable, _MOST_HOT_KEYS).otherwise(1)
+    if (largest or 0) > per_salt:
+        hot = table.where(F.col(count) > per_salt).select(*keys, n_salts.alias("_salts"))
+        rows, spread = rows.join(F.broadcast(hot), list(keys), "left"), F.coalesce("_salts", spread)
+    dealt = rows.withColumn("_salt", shard_of(spread, spread_by)).drop("_salts")
     return dealt.join(table.withColumn("_salt", every_shard(n_salts)), [*keys, "_salt"], how).drop("_salt")
