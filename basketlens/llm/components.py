@@ -7,9 +7,9 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.scratch import settle_narrow
 from basketlens.operators.sets import stack
 from basketlens.operators.skew import salted_join
-from basketlens.runtime import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     for pivot in itertools.cycle(("root", "node")):
         downward = edges.select(F.greatest(node, root).alias("node"), F.least(node, root).alias("root"))
-        edges = materialize(downward.where(node != root).distinct(), "edges")
+        edges = settle_narrow(downward.where(node != root).distinct(), "edges")
         both_ways = stack(edges, edges.select(root.alias("node"), node.alias("root")))
         around = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("degree"))
-        around = materialize(around, "neighbourhoods")
+        around = settle_narrow(around, "neighbourhoods")
         if around.where((least < node) & (F.col("degree") > 1)).isEmpty():
             return edges
 

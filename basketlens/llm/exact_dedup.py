@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.expressions import merge_equal, whole_quotient
-from basketlens.llm.scratch import settle
+from basketlens.llm.scratch import settle, settle_narrow
 from basketlens.llm.texts import text_or_empty
 from basketlens.operators.skew import salted_join
 from basketlens.runtime import parts_for
@@ -54,7 +54,7 @@ def exact_dedup(
         runs, last_node = _merge_level(runs, fan_in), last_node // fan_in
 
     roots = runs.select(F.inline("run")).where(F.col("group_size") > 1)
-    copied = settle(roots.select("text.*", "keeper", "group_size"), "copied-texts")
+    copied = settle_narrow(roots.select("text.*", "keeper", "group_size"), "copied-texts")
     keeper = F.coalesce("keeper", _claim())
     return salted_join(rows, copied, _IDENTITY, "group_size", "row", "left").select(
         "doc_id",

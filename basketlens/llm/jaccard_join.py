@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from basketlens.functions.draws import shard_of
 from basketlens.llm.components import connected_components
 from basketlens.llm.expressions import whole_quotient
-from basketlens.llm.scratch import settle
+from basketlens.llm.scratch import in_few_parts, settle, settle_narrow
 from basketlens.llm.set_tiles import compare_in_tiles, load
 from basketlens.llm.shingles import shingle_census, shingle_sets
 from basketlens.operators.sets import stack
 from basketlens.operators.skew import salted_join
-from basketlens.runtime import materialize
 
 # A token's key in an order is its class of rarity, in this many bits, above a hash.
 _CLASS_BITS = 7
@@ -59,17 +58,17 @@ def jaccard_join(
         raise ValueError(f"need n_words, n_orders >= 1 and 0 < threshold <= 1: {n_words, n_orders, threshold}")
     bar = Fraction(threshold).limit_denominator(1_000_000)
     named = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    census = settle(shingle_census(named, n_words), "census")
+    census = settle_narrow(shingle_census(named, n_words), "census")
 
     may_link = (F.col("size") > 0) & (F.col("size") - F.col("n_private") >= _least_overlap(bar))
     groups = census.where(may_link).groupBy("digest", "size")
     groups = groups.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
-    groups = settle(groups.withColumn("set_id", F.monotonically_increasing_id()), "equal-sets")
+    groups = settle(in_few_parts(groups).withColumn("set_id", F.monotonically_increasing_id()), "equal-sets")
 
     sets = _with_prefixes(_tokens_of(groups, named, n_words), bar, n_orders)
     seats = _seats(sets, bar, n_orders)
     if count_links:
-        found = settle(compare_in_tiles(seats, sets, bar, tile_load), "links")
+        found = settle_narrow(compare_in_tiles(seats, sets, bar, tile_load), "links")
     else:
         found = _connect(seats, sets, bar, tile_load)
 
@@ -123,14 +122,15 @@ def _with_prefixes(sets: DataFrame, bar: Fraction, n_orders: int) -> DataFrame:
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """``set_id, size, family, n_members`` of the sets that share a prefix token under the first order."""
+    """``set_id, size, family, family_load`` of the sets that share a prefix token under the first order."""
     postings = sets.select("set_id", "size", F.explode(F.col("prefixes")[0]).alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("leader"))
-    lists = materialize(lists.where(F.col("n_sets") > 1), "posting-lists")
+    lists = settle_narrow(lists.where(F.col("n_sets") > 1), "posting-lists")
     members = salted_join(postings, lists, ["key"], "n_sets", "set_id").groupBy("set_id", "size")
-    members = settle(members.agg(F.max(F.struct("n_sets", "leader"))["leader"].alias("family")), "members")
-    families = materialize(members.groupBy("family").agg(F.count("*").alias("n_members")), "families")
-    return settle(salted_join(members, families, ["family"], "n_members", "set_id"), "sized-members")
+    members = settle_narrow(members.agg(F.max(F.struct("n_sets", "leader"))["leader"].alias("family")), "members")
+    families = members.groupBy("family").agg(F.count("*").alias("n_members"), F.sum(load()).alias("family_load"))
+    weighed = salted_join(members, settle_narrow(families, "families"), ["family"], "n_members", "set_id")
+    return settle_narrow(weighed.drop("n_members"), "weighed-members")
 
 
 def _visits(sets: DataFrame, members: DataFrame, bar: Fraction, n_orders: int) -> DataFrame:
@@ -144,16 +144,17 @@ def _visits(sets: DataFrame, members: DataFrame, bar: Fraction, n_orders: int) -
     keyed = keyed.select("*", F.posexplode("prefix").alias("place", "key"))
     following = (F.col("n_shared") - F.col("place")).cast("long")
     reach = whole_quotient(following * (bar.numerator + bar.denominator), bar.numerator) - F.col("size")
-    postings = keyed.groupBy("order", "key", "n_members", "family")
-    postings = settle(postings.agg(F.min("size").alias("size"), F.max(reach).alias("reach")), "postings")
+    postings = keyed.groupBy("order", "key", "family_load", "family")
+    postings = settle_narrow(postings.agg(F.min("size").alias("size"), F.max(reach).alias("reach")), "postings")
 
     own, host = (postings.select("order", "key", F.struct("*").alias(side)) for side in ("own", "host"))
     passing = own.join(host, ["order", "key"]).where(
-        "(own.n_members, own.family) < (host.n_members, host.family)"
+        "(own.family_load, own.family) < (host.family_load, host.family)"
         " and own.size <= host.reach and host.size <= own.reach"
     )
-    pairs = passing.groupBy(F.col("own.family").alias("family"), F.col("host.family").alias("host"))
-    return pairs.agg(F.count_distinct("order").alias("n")).where(F.col("n") == n_orders).drop("n")
+    pairs = passing.selectExpr("own.family", "host.family as host", "host.family_load as host_load", "order")
+    orders = pairs.groupBy("family", "host", "host_load").agg(F.collect_set("order").alias("orders"))
+    return orders.where(F.size("orders") == n_orders).drop("orders")
 
 
 def _seats(sets: DataFrame, bar: Fraction, n_orders: int) -> DataFrame:
@@ -161,9 +162,10 @@ def _seats(sets: DataFrame, bar: Fraction, n_orders: int) -> DataFrame:
     members = _families(sets)
     guests = members.join(_visits(sets, members, bar, n_orders), "family")
     both_sides = F.explode(F.array(F.lit(True), F.lit(False)))
-    at_home = members.select("family", "set_id", "size", both_sides, F.lit(False))
-    visiting = guests.select("host", "set_id", "size", F.lit(True), F.lit(True))
-    return at_home.union(visiting).toDF("meeting", "set_id", "size", "asking", "guest")
+    at_home = members.select("family", "family_load", "set_id", "size", both_sides, F.lit(False))
+    visiting = guests.select("host", "host_load", "set_id", "size", F.lit(True), F.lit(True))
+    seats = at_home.union(visiting).toDF("meeting", "host_load", "set_id", "size", "asking", "guest")
+    return settle_narrow(seats, "seats")
 
 
 def _connect(seats: DataFrame, sets: DataFrame, bar: Fraction, tile_load: int) -> DataFrame:
@@ -172,30 +174,25 @@ def _connect(seats: DataFrame, sets: DataFrame, bar: Fraction, tile_load: int) -
     First everyone is compared with a panel, one tile's worth of the family. Those who are then connected
     with the most common root are the family's core, and pairs within the core need no look.
     """
-    asking, meeting = F.col("asking"), F.col("meeting")
-    seats = materialize(seats, "all-seats")
-    n_panels = F.ceil(F.sum(F.when(~asking, load())) / tile_load).alias("n_panels")
-    shapes = materialize(seats.groupBy("meeting").agg(F.count("*").alias("n_seats"), n_panels), "panels")
-    crowded = shapes.where(F.col("n_panels") > 1)
-    if crowded.isEmpty():
-        return settle(compare_in_tiles(seats, sets, bar, tile_load), "links")
-
-    on_panel = shard_of(F.col("n_panels"), "set_id") == 0
-    opening = salted_join(seats, shapes, ["meeting"], "n_seats", "set_id").where(asking | on_panel)
-    first = settle(compare_in_tiles(opening.select(seats.columns), sets, bar, tile_load), "panel-links")
+    asking, n_panels = F.col("asking"), F.ceil(F.col("host_load") / tile_load)
+    on_panel = shard_of(n_panels, "set_id") == 0
+    first = settle_narrow(compare_in_tiles(seats.where(asking | on_panel), sets, bar, tile_load), "panel-links")
+    rest = seats.where((n_panels > 1) & (asking | ~on_panel))
+    if rest.isEmpty():
+        return first
+
     support = first.groupBy("meeting", "root").agg(F.count("*").alias("n_sets"))
     centres = support.groupBy("meeting").agg(F.max(F.struct("n_sets", "root")).alias("top"))
-    centres = materialize(centres.select("meeting", "top.*"), "centres")
+    centres = settle_narrow(centres.select("meeting", "top.*"), "centres")
     core = salted_join(first, centres, ["meeting", "root"], "n_sets", "set_id", "left_semi")
     core = core.select("meeting", "set_id", F.lit(True).alias("in_core")).distinct()
 
-    rest = salted_join(seats, crowded, ["meeting"], "n_seats", "set_id").where(asking | ~on_panel)
-    rest = materialize(rest.join(core, ["meeting", "set_id"], "left"), "open-seats")
+    rest = settle_narrow(rest.join(core, ["meeting", "set_id"], "left"), "open-seats")
     outside = F.col("in_core").isNull()
     # Outsiders ask everyone; in a second meeting, the core asks the outsiders.
-    second = rest.where(asking != outside).withColumn("meeting", F.bitwise_not(meeting))
+    second = rest.where(asking != outside).withColumn("meeting", F.bitwise_not("meeting"))
     remaining = stack(rest.where(outside | ~asking), second).select(seats.columns)
-    return stack(first, settle(compare_in_tiles(remaining, sets, bar, tile_load), "links"))
+    return stack(first, settle_narrow(compare_in_tiles(remaining, sets, bar, tile_load), "links"))
 
 
 def _classes(groups: DataFrame, found: DataFrame) -> DataFrame:
@@ -208,7 +205,7 @@ def _classes(groups: DataFrame, found: DataFrame) -> DataFrame:
         F.coalesce("root", "set_id").alias("root"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"),
     )
-    placed = settle(placed, "rooted-sets")
+    placed = settle_narrow(placed, "rooted-sets")
     classes = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_sets"))
-    named = salted_join(placed, materialize(classes, "classes"), ["root"], "n_sets", "digest")
-    return settle(named.select("digest", "n_docs", "component_id", "n_links"), "classed-sets")
+    named = salted_join(placed, settle_narrow(classes, "classes"), ["root"], "n_sets", "digest")
+    return settle_narrow(named.select("digest", "n_docs", "component_id", "n_links"), "classed-sets")

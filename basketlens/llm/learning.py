@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.draws import shard_of
+from basketlens.llm.scratch import in_few_parts
 from basketlens.llm.texts import text_or_empty
 from basketlens.operators.ordering import top_per_group
 from basketlens.runtime import materialize
@@ -33,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     drawn = top_per_group(candidates, ["label", "shard"], [draw, "doc_id"], per_label // n_shards)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return one_per_id.select("label", "text").distinct()
+    return in_few_parts(one_per_id.select("label", "text").distinct())
 
 
 def fit_logistic(

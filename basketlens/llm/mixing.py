@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.expressions import bind, whole_quotient
+from basketlens.llm.scratch import settle_narrow
 from basketlens.llm.texts import text_or_empty
 from basketlens.operators.ordering import running_total
 from basketlens.runtime import materialize, parts_for
@@ -88,7 +89,7 @@ def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -
     never more than the source has. Sources below a 500th of the corpus are pooled under None, so that
     any number of them can be mixed.
     """
-    by_source = materialize(sizes.groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
+    by_source = settle_narrow(sizes.groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
     large = F.col("size") * _OWN_LANE_FROM >= by_source.agg(F.sum("size")).scalar()
     lanes = by_source.groupBy(F.when(large, F.col("source"))).agg(F.sum("size")).collect()
     blocks = {source: parts_for(size, block_size) for source, size in lanes}

@@ -1,4 +1,4 @@
-"""Scratch tables for steps whose shuffles are as large as the corpus."""
+"""Scratch tables for the steps of a job whose shuffles are sized for a whole corpus."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from basketlens.runtime import materialize, session_option
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_FILES_PER_CORE = 4
 
 
 def settle(df: DataFrame, label: str) -> DataFrame:
@@ -16,3 +17,19 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     """
     with session_option(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(df, label, compression="zstd")
+
+
+def in_few_parts(df: DataFrame) -> DataFrame:
+    """A shuffled table of narrow or few rows in one part per core, if the session shuffles into many more.
+
+    Shuffle partitions are sized for the texts. Written as they are, such rows would fill as many tiny
+    files, which cost more to create, list and open than the rows cost to shuffle once more.
+    """
+    spark = df.sparkSession
+    n_cores, n_parts = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n_cores) if n_parts > _MOST_FILES_PER_CORE * n_cores else df
+
+
+def settle_narrow(df: DataFrame, label: str) -> DataFrame:
+    """``settle`` for a shuffled table of ids and counts."""
+    return settle(in_few_parts(df), label)

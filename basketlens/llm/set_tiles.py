@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.arrays import flat
 from basketlens.functions.draws import every_shard, shard_of
+from basketlens.llm.scratch import settle_narrow
 from basketlens.operators.skew import salted_join
-from basketlens.runtime import materialize
 
 # A set weighs its tokens and this much more, which also bounds the number of small sets in a tile.
 _LOAD_PER_SET = 256
@@ -33,20 +33,20 @@ def compare_in_tiles(seats: DataFrame, sets: DataFrame, threshold: Fraction, til
     """Compare every asking set of a meeting with every other set of it that is not asking.
 
     Args:
-        seats: ``meeting, set_id, size, asking, guest``. A guest is seated on the asking side only.
+        seats: stored ``meeting, set_id, size, asking, guest``. A guest is seated on the asking side only.
         sets: ``set_id, n_docs, tokens`` and ``prefixes``, which holds a list of keys per token order.
         tile_load: the ``load`` on each side of a tile.
 
     Returns, per tile and set with a link, ``meeting, set_id``, a ``root`` that it is connected with, and
     ``n_links``, the documents that it was found to be linked with and that no other row counts for it.
     """
-    seats, asking = materialize(seats, "seats"), F.col("asking")
+    asking = F.col("asking")
     shapes = seats.groupBy("meeting").agg(
         F.count("*").alias("n_seats"),
         F.ceil(F.sum(F.when(asking, load())) / tile_load).alias("n_rows"),
         F.ceil(F.sum(F.when(~asking, load())) / tile_load).alias("n_columns"),
     )
-    seated = salted_join(seats, materialize(shapes.dropna(), "meetings"), ["meeting"], "n_seats", "set_id")
+    seated = salted_join(seats, settle_narrow(shapes.dropna(), "meetings"), ["meeting"], "n_seats", "set_id")
 
     def by_side(if_asking: str, otherwise: str) -> Column:
         return F.when(asking, F.col(if_asking)).otherwise(F.col(otherwise))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.character_model import Stream, fit_character_model
 from basketlens.llm.deobfuscation import Deobfuscator
 from basketlens.llm.learning import fit_logistic, labelled_sample
+from basketlens.llm.scratch import settle_narrow
 from basketlens.llm.texts import map_texts, ship
 from basketlens.runtime import materialize
 
@@ -59,7 +60,7 @@ def fit_toxicity(
     """
     costs = fit_character_model(docs)
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label in (0, 1)")
-    usable = materialize(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    usable = settle_narrow(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     n_labelled = dict(usable.groupBy("label").count().collect())
     if len(n_labelled) < 2:
         return ToxicityModel(costs, np.zeros(0, np.int64), np.zeros(0), math.inf if 1 in n_labelled else -math.inf)
@@ -146,7 +147,7 @@ def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
     toxic_share = masses[1] / max(sum(masses.values()), 1)
     counts = sample.select("label", F.explode("grams").alias("gram")).groupBy("gram")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    counts = materialize(counts.where("toxic > 0"), "gram-counts")
+    counts = settle_narrow(counts.where("toxic > 0"), "gram-counts")
     toxic, total = F.col("toxic"), F.col("all")
 
     def surprise(seen: Column, share: float) -> Column:

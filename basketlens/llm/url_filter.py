@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.scratch import settle_narrow
 from basketlens.llm.texts import map_texts, ship, text_or_empty
 from basketlens.llm.url_words import BLOCKED_WORDS, COMMON_WORDS, LOOK_ALIKES
-from basketlens.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 SEED_WORDS = tuple(" ".join(BLOCKED_WORDS.values()).split())
@@ -80,7 +80,7 @@ def fit_unigrams(prose: DataFrame, least_share: float = 2e-6) -> dict[str, float
     has at most ``1 / least_share`` entries at any corpus size. Words need three letters to be learned.
     """
     found = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}{3,}"), 0)
-    counts = materialize(prose.select(F.explode(found).alias("word")).groupBy("word").count(), "unigrams")
+    counts = settle_narrow(prose.select(F.explode(found).alias("word")).groupBy("word").count(), "unigrams")
     shares = counts.select("word", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
     learned = dict(shares.where((F.col("share") >= least_share) & (F.length("word") <= _LONGEST_WORD)).collect())
     for word in (*SEED_WORDS, *COMMON_WORDS.split(), *LOOK_ALIKES.split()):
@@ -108,7 +108,7 @@ def fit_url_model(
     counts = labelled.groupBy("feature").agg(
         F.count_if("blocked").alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW)
     )
-    counts = materialize(counts, "url-words")
+    counts = settle_narrow(counts, "url-words")
     n_blocked, n_allowed = counts.where(F.col("feature") == "").select(BLOCK, ALLOW).first() or (0, 0)
 
     words = counts.where(F.col("feature") != "")
