@@ -19,7 +19,7 @@ from basketlens.llm.jaccard_join import jaccard_join
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.packing import pack_documents
 from basketlens.llm.queries import read_corpus_table
-from basketlens.llm.scratch import settle
+from basketlens.llm.scratch import settle, settle_narrow
 from basketlens.llm.toxicity import fit_toxicity, score_toxicity
 from basketlens.operators.ordering import top_per_group
 
@@ -88,5 +88,5 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One wrapped row of ``docs`` for each ``doc_id`` of ``decisions``, with the latter's other columns."""
     order = [*decisions.columns, "text", F.to_json("others")]
-    joined = _wrapped(docs).join(settle(decisions, "decisions").hint("shuffle_hash"), "doc_id")
+    joined = _wrapped(docs).join(settle_narrow(decisions, "decisions").hint("shuffle_hash"), "doc_id")
     return top_per_group(joined, ["doc_id"], order, 1)
