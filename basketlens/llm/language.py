@@ -71,7 +71,8 @@ def fit_languages(docs: DataFrame, sample_docs: int = 512, sample_bytes: int = 9
         return pa.table({"name": passages["label"][:1], "n_bytes": [len(sample)], "edges": [edges.tobytes()]})
 
     cuts = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS}}}"), 0)
-    passages = labelled_sample(docs, labels, sample_docs).select("label", F.explode(cuts).alias("text"))
+    sampled = labelled_sample(docs, labels, min(sample_docs, affordable))
+    passages = sampled.select("label", F.explode(cuts).alias("text"))
     n_passages = 4 * parts_for(budget, _PASSAGE_CHARS)
     drawn = top_per_group(passages, ["label"], [F.xxhash64("text"), "text"], max(n_passages, sample_docs))
     built = drawn.groupBy("label").applyInArrow(build, "name string, n_bytes bigint, edges binary")

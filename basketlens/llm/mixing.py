@@ -87,7 +87,7 @@ def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -
 
     A source's share of the corpus is taken in proportion to its size to the power ``exponent``, but is
     never more than the source has. Sources below a 500th of the corpus are pooled under None, so that
-    any number of them can be mixed.
+    any number of them can be mixed. Shares are rounded down to about a 4000th.
     """
     by_source = settle_narrow(sizes.groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
     large = F.col("size") * _OWN_LANE_FROM >= by_source.agg(F.sum("size")).scalar()

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,30 +91,31 @@ def shingle_census(docs: DataFrame, n_words: int) -> DataFrame:
     This is the one step in which every shingle of the corpus is shuffled, so a shingle travels as six
     bytes: 32 bits of its hash and its row's number in a batch. The other bits choose its bucket, which
     has a bounded size. A collision can only make a shingle look shared, so ``n_private`` is a lower bound.
+
+    A task that is repeated after a loss may batch its rows differently. All rosters of a task therefore
+    travel together, so that each row is reported once, and a count goes only to the roster it was made for.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = parts_for(n_bytes, _TEXT_BYTES_PER_BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = TaskContext.get().partitionId()
         for batch, texts in text_batches(batches, 4 * MEGABYTE):
-            yield _parcels(batch["doc_id"].to_numpy(), shingle(texts, n_words), n_buckets)
+            yield _parcels(batch["doc_id"].to_numpy(), shingle(texts, n_words), n_buckets, origin)
 
-    schema = "bucket int, batch binary, roster binary, rows binary, keys binary"
-    parcels = map_batches(docs.select("doc_id", valid_text()), deal, schema)
+    reply = "origin bigint, batch binary, roster binary, rows binary"
+    parcels = map_batches(docs.select("doc_id", valid_text()), deal, f"bucket int, {reply}, keys binary")
     # Buckets are equally large, so dealing them out in turn is more even than hashing them.
     n_tasks = tasks_for(docs.sparkSession, n_buckets, 1, _BUCKETS_PER_TASK)
     buckets = parcels.repartitionById(n_tasks, "bucket").groupBy("bucket")
-    replies = buckets.applyInArrow(_private_rows, "batch binary, roster binary, rows binary")
-    return replies.groupBy("batch").applyInArrow(
-        _tally, "doc_id bigint, size bigint, digest binary, n_private bigint"
-    )
+    replies = buckets.applyInArrow(_private_rows, reply).repartition("origin").groupBy("origin", "batch")
+    return replies.applyInArrow(_tally, "doc_id bigint, size bigint, digest binary, n_private bigint")
 
 
-def _parcels(doc_ids: np.ndarray, sets: ShingleSets, n_buckets: int) -> pa.RecordBatch:
+def _parcels(doc_ids: np.ndarray, sets: ShingleSets, n_buckets: int, origin: int) -> pa.RecordBatch:
     """A batch's shingles as one parcel per bucket, and one more with the roster of its rows.
 
     A shingle that several of the rows have is sent once, from nobody, so frequent shingles stay light.
-    The batch is named after its roster, so a repeated task cannot credit a count to the wrong row.
     """
     roster = np.array(list(zip(doc_ids, np.diff(sets.bounds), sets.digests())), _ROSTER).tobytes()
     order = np.argsort(sets.hashes)
@@ -128,7 +130,8 @@ def _parcels(doc_ids: np.ndarray, sets: ShingleSets, n_buckets: int) -> pa.Recor
     bounds = np.append(starts, [len(hashes)] * 2)
     return pa.record_batch(
         {
-            "bucket": np.append(bucket[starts], xxhash.xxh3_64_intdigest(roster) % n_buckets).astype(np.int32),
+            "bucket": np.append(bucket[starts], origin % n_buckets).astype(np.int32),
+            "origin": [origin] * (len(starts) + 1),
             "batch": [xxhash.xxh3_128_digest(roster)] * (len(starts) + 1),
             "roster": [b""] * len(starts) + [roster],
             "rows": cut(rows, bounds),
@@ -150,7 +153,7 @@ def _private_rows(parcels: pa.Table) -> pa.Table:
     private = rows != _NOBODY
     private[ordered[again].astype(np.uint32)] = private[ordered[again + 1].astype(np.uint32)] = False
     answers = cut(rows[private], bounds - np.searchsorted(np.flatnonzero(~private), bounds))
-    return parcels.select(["batch", "roster"]).append_column("rows", answers)
+    return parcels.select(["origin", "batch", "roster"]).append_column("rows", answers)
 
 
 def _tally(replies: pa.Table) -> pa.Table:
