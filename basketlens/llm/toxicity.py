@@ -20,7 +20,7 @@ from basketlens.llm.character_model import Stream, fit_character_model
 from basketlens.llm.deobfuscation import Deobfuscator
 from basketlens.llm.learning import fit_logistic, labelled_sample
 from basketlens.llm.scratch import settle_narrow
-from basketlens.llm.texts import map_texts, ship
+from basketlens.llm.texts import MEGABYTE, map_texts, ship
 from basketlens.runtime import materialize
 
 _GRAM_LENGTHS = range(3, 7)
@@ -65,19 +65,16 @@ def fit_toxicity(
     if len(n_labelled) < 2:
         return ToxicityModel(costs, np.zeros(0, np.int64), np.zeros(0), math.inf if 1 in n_labelled else -math.inf)
 
-    worker = ship(docs.sparkSession, costs, _gram_lister)
-    sample = labelled_sample(docs, usable, sample_docs)
-    sample = map_texts(sample, worker, "grams array<bigint>", ["label"])
-    sample = materialize(sample, "sampled-grams")
-    grams = _typical_grams(sample, n_grams)
+    sample = materialize(labelled_sample(docs, usable, sample_docs), "sample")
+    grams = _typical_grams(_with_grams(sample, costs), n_grams)
     if not len(grams):
         return ToxicityModel(costs, grams, np.zeros(0), math.log(n_labelled[1] / n_labelled[0]))
 
     n_sampled = dict(sample.groupBy("label").count().collect())
     weight = F.lit([n_labelled[label] / n_sampled[label] for label in (0, 1)])[F.col("label")]
     vocabulary = list(map(str, grams))
-    terms = F.expr(f"filter(grams, gram -> gram in ({'L, '.join(vocabulary)}L))").cast("array<string>")
-    examples = sample.select(terms.alias("terms"), "label", weight.alias("weight"))
+    terms = F.col("grams").cast("array<string>")
+    examples = _with_grams(sample, costs, grams).select(terms.alias("terms"), "label", weight.alias("weight"))
     weights, intercepts = fit_logistic(examples, vocabulary, penalty / sum(n_sampled.values()), l1_share=0.5)
     used = weights[:, 0] != 0
     return ToxicityModel(costs, grams[used], weights[used, 0], float(intercepts[0]))
@@ -127,14 +124,32 @@ def _leading(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> 64 - _SIEVE_BITS).view(np.int64)
 
 
-def _gram_lister(costs: np.ndarray) -> Callable[[pa.Array], tuple]:
-    decoder = Deobfuscator(costs)
+def _gram_finder(wanted: np.ndarray) -> Callable[[Stream], tuple[np.ndarray, np.ndarray]]:
+    """``_counted_grams`` for just the sorted hashes ``wanted``."""
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[_leading(wanted)] = True
 
-    def list_grams(texts: pa.Array) -> tuple:
-        holders, grams = _counted_grams(decoder.alphabet.read(decoder.restore(texts.to_pylist())[0]))
-        return (pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(texts) + 1)), grams),)
+    def find(stream: Stream) -> tuple[np.ndarray, np.ndarray]:
+        texts, grams = _counted_grams(stream, sieve)
+        known = wanted.take(np.searchsorted(wanted, grams), mode="clip") == grams
+        return texts[known], grams[known]
 
-    return list_grams
+    return find
+
+
+def _with_grams(sample: DataFrame, costs: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """The ``label`` and the ``grams`` of each restored text: all of them, or those ``wanted``."""
+
+    def lister(character_costs: np.ndarray) -> Callable[[pa.Array], tuple]:
+        decoder, find = Deobfuscator(character_costs), _counted_grams if wanted is None else _gram_finder(wanted)
+
+        def list_grams(texts: pa.Array) -> tuple:
+            holders, grams = find(decoder.alphabet.read(decoder.restore(texts.to_pylist())[0]))
+            return (pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(texts) + 1)), grams),)
+
+        return list_grams
+
+    return map_texts(sample, ship(sample.sparkSession, costs, lister), "grams array<bigint>", ["label"], MEGABYTE // 4)
 
 
 def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
@@ -143,11 +158,10 @@ def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
     Of so many n-grams some lean by chance, and a long text has enough of those to add up. So the
     likelihood ratio of each must exceed the number of n-grams that were tried.
     """
-    masses = dict(sample.groupBy("label").agg(F.sum(F.size("grams"))).collect())
-    toxic_share = masses[1] / max(sum(masses.values()), 1)
     counts = sample.select("label", F.explode("grams").alias("gram")).groupBy("gram")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    counts = settle_narrow(counts.where("toxic > 0"), "gram-counts")
+    counts = settle_narrow(counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")), "gram-counts")
+    n_tried, n_toxic, n_all = counts.agg(F.count_if(F.col("toxic") > 0), F.sum("toxic"), F.sum("all")).first()
+    toxic_share = n_toxic / n_all if n_all else 0.0
     toxic, total = F.col("toxic"), F.col("all")
 
     def surprise(seen: Column, share: float) -> Column:
@@ -155,19 +169,17 @@ def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
 
     lean = surprise(toxic, toxic_share) + surprise(total - toxic, 1 - toxic_share)
     lifted = toxic * (1 - toxic_share) > _LEAST_LIFT * (total - toxic) * toxic_share
-    best = counts.where(lifted & (lean > math.log1p(counts.count()))).orderBy(lean.desc(), "gram").limit(n_grams)
+    best = counts.where(lifted & (lean > math.log1p(n_tried))).orderBy(lean.desc(), "gram").limit(n_grams)
     return np.sort(np.array([row["gram"] for row in best.collect()], np.int64))
 
 
 def _scorer(model: ToxicityModel, threshold: float) -> Callable[[pa.Array], tuple]:
-    decoder, sieve = Deobfuscator(model.character_costs), np.zeros(1 << _SIEVE_BITS, bool)
-    sieve[_leading(model.grams)] = True
+    decoder, find = Deobfuscator(model.character_costs), _gram_finder(model.grams)
 
     def score(texts: pa.Array) -> tuple:
         restored, n_restored = decoder.restore(texts.to_pylist())
-        holders, grams = _counted_grams(decoder.alphabet.read(restored), sieve)
-        places = np.minimum(np.searchsorted(model.grams, grams), len(model.grams) - 1)
-        evidence = np.bincount(holders, model.weights[places] * (model.grams[places] == grams), len(texts))
+        holders, grams = find(decoder.alphabet.read(restored))
+        evidence = np.bincount(holders, model.weights[np.searchsorted(model.grams, grams)], len(texts))
         scores = np.exp(-np.logaddexp(0, -(evidence + model.intercept)))
         changed = [text if n else None for text, n in zip(restored, n_restored)]
         return scores, scores >= threshold, n_restored, changed
