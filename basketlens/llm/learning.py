@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +40,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
 def fit_logistic(
     examples: DataFrame, vocabulary: Sequence[str], penalty: float, l1_share: float, max_steps: int = 60
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (a row per term) and intercepts for a bounded table ``examples(terms, label, weight)``.
+    """Weights (a row per term) and intercepts for a bounded table ``examples(terms, scale, label, weight)``.
 
-    A term counts as often as it is listed. Two labels give one column of weights, more give one each.
+    A term counts ``scale`` each time it is listed. Two labels give one column of weights, more give one each.
     The examples are fitted in one sorted partition, which makes the fit repeatable to the last digit.
     """
-    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "features")
-    ordered = materialize(examples, "examples").coalesce(1).sortWithinPartitions("label", "terms")
+    counter = CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts")
+    scaler = Interaction(inputCols=["counts", "scale"], outputCol="features")
+    ordered = materialize(examples, "examples").coalesce(1).sortWithinPartitions("label", "terms", "scale")
     model = LogisticRegression(
         weightCol="weight",
         regParam=penalty,
         elasticNetParam=l1_share,
         standardization=False,
         maxIter=max_steps,
-    ).fit(counter.transform(ordered))
+    ).fit(scaler.transform(counter.transform(ordered)))
     return model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray()

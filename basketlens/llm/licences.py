@@ -8,7 +8,6 @@ out to calibrate the probabilities, and to fix how sure the model must be before
 
 from __future__ import annotations
 
-import itertools
 import random
 import string
 from collections import defaultdict
@@ -33,7 +32,7 @@ UNKNOWN = "unknown"
 _PROSE, _OTHER, _FIRST_FAMILY = 0, 1, 2
 _PASSAGE = r"[^\n]{1,1500}"
 _HELD_OUT_EVERY = 5
-_LEAST_CLAUSE_WORDS = 12
+_LEAST_CLAUSE_WORDS = 8
 _TEMPERATURES = np.geomspace(0.25, 4, 25)
 _FINDINGS = (
     "findings array<struct<start: bigint, length: bigint, family: string, predicted: string,"
@@ -119,9 +118,9 @@ def fit_licence_model(
     held_out = np.arange(len(texts)) % _HELD_OUT_EVERY == 0
 
     terms = ([str(feature) for feature in sorted(has)] for has in _feature_sets(texts[~held_out], ngrams))
-    rows = zip(terms, labels[~held_out].tolist(), itertools.repeat(1.0))
-    examples = small_table(docs.sparkSession, rows, "terms array<string>, label int, weight double")
-    weights, intercepts = fit_logistic(examples, list(map(str, range(ngrams.size))), penalty=2e-4, l1_share=0.1)
+    examples = small_table(docs.sparkSession, zip(terms, labels[~held_out].tolist()), "terms array<string>, label int")
+    examples = examples.withColumns({"scale": F.lit(1.0), "weight": F.lit(1.0)})
+    weights, intercepts = fit_logistic(examples, list(map(str, range(ngrams.size))), penalty=5e-5, l1_share=0.1)
 
     logits, truth = ngrams.of(pa.array(texts[held_out], pa.string())).dot(weights) + intercepts, labels[held_out]
     temperature, least = _calibrate(logits, truth, miss_rate)
@@ -252,5 +251,5 @@ def _examples(families: Mapping[str, wording.Family], prose: Sequence[str], n_ea
         yield amid_prose(grant("Unheard" + draw.choice(("", " License", " Public License")))), _OTHER
     for label, family in enumerate(families.values(), _FIRST_FAMILY):
         for _ in range(n_each):
-            named = family.names and (not family.clauses or draw.random() < 0.7)
+            named = family.names and (not family.clauses or draw.random() < 0.6)
             yield amid_prose(grant(draw.choice(family.names)) if named else clause(family)), label

@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from basketlens.llm.character_model import Stream, fit_character_model
 from basketlens.llm.deobfuscation import Deobfuscator
 from basketlens.llm.learning import fit_logistic, labelled_sample
 from basketlens.llm.scratch import settle_narrow
-from basketlens.llm.texts import MEGABYTE, map_texts, ship
+from basketlens.llm.texts import MEGABYTE, bounds_of, map_texts, ship
 from basketlens.runtime import materialize
 
 _GRAM_LENGTHS = range(3, 7)
@@ -31,7 +33,22 @@ _SIEVE_BITS = 18
 _MOST_COUNTED = 3
 
 # An n-gram is evidence only if it is this many times as common in toxic texts as in the others.
-_LEAST_LIFT = 8
+_LEAST_LIFT = 6
+
+# Evidence weighs more in a text shorter than this and less in a longer one, within these bounds.
+_USUAL_CHARS = 2500
+_EMPHASIS = (0.5, 2.5)
+
+# Overlapping passages of this length are scored by themselves too, so that a long text cannot hide one.
+_PASSAGE_CHARS = 1500
+
+
+class Grams(NamedTuple):
+    """Occurrences of n-grams in a batch: the text of each, its place in that text, and its hash."""
+
+    texts: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,7 +62,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, n_grams: int = 3000, penalty: float = 0.1
+    docs: DataFrame, labels: DataFrame, sample_docs: int = 3000, n_grams: int = 3000, penalty: float = 0.02
 ) -> ToxicityModel:
     """Learn spelling from all of ``docs(doc_id, text)``, and toxicity from ``labels(doc_id, toxic)``.
 
@@ -74,7 +91,7 @@ def fit_toxicity(
     weight = F.lit([n_labelled[label] / n_sampled[label] for label in (0, 1)])[F.col("label")]
     vocabulary = list(map(str, grams))
     terms = F.col("grams").cast("array<string>")
-    examples = _with_grams(sample, costs, grams).select(terms.alias("terms"), "label", weight.alias("weight"))
+    examples = _with_grams(sample, costs, grams).select(terms.alias("terms"), "scale", "label", weight.alias("weight"))
     weights, intercepts = fit_logistic(examples, vocabulary, penalty / sum(n_sampled.values()), l1_share=0.5)
     used = weights[:, 0] != 0
     return ToxicityModel(costs, grams[used], weights[used, 0], float(intercepts[0]))
@@ -96,11 +113,8 @@ def score_toxicity(
     return map_texts(docs, worker, columns, keep)
 
 
-def _counted_grams(stream: Stream, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of the n-grams that lie within a word and its two ends, in order of text.
-
-    Each is listed up to ``_MOST_COUNTED`` times per text. ``sieve`` marks the leading bits of wanted hashes.
-    """
+def _grams_in(stream: Stream, sieve: np.ndarray | None = None) -> Grams:
+    """The n-grams that lie within a word and its two ends. ``sieve`` marks the leading bits of wanted hashes."""
     values, letter = stream.letters + np.uint64(1), stream.letters > 0
     hashes, inside = values * _MULTIPLIER, np.ones(len(values), bool)
     places, found = [], []
@@ -110,53 +124,65 @@ def _counted_grams(stream: Stream, sieve: np.ndarray | None = None) -> tuple[np.
         if length in _GRAM_LENGTHS:
             places.append(np.flatnonzero(inside if sieve is None else inside & sieve.take(_leading(hashes))))
             found.append(hashes[places[-1]])
-    texts = np.searchsorted(stream.starts, np.concatenate(places) + 1, side="right") - 1
-    grams = np.concatenate(found).view(np.int64)
-    order = np.argsort(grams)
-    order = order[np.argsort(texts[order].astype(np.uint16), kind="stable")]
-    texts, grams, lag = texts[order], grams[order], _MOST_COUNTED
-    counted = np.ones(len(grams), bool)
-    counted[lag:] = (texts[lag:] != texts[:-lag]) | (grams[lag:] != grams[:-lag])
-    return texts[counted], grams[counted]
+    first_letters = np.concatenate(places) + 1
+    texts = np.searchsorted(stream.starts, first_letters, side="right") - 1
+    return Grams(texts, first_letters - stream.starts[texts], np.concatenate(found).view(np.int64))
+
+
+def _counted(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The indices of the n-grams that count, by group: ``_MOST_COUNTED`` of each hash in each group."""
+    order = np.argsort(hashes)
+    order = order[np.argsort(groups[order].astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")]
+    groups, hashes, lag = groups[order], hashes[order], _MOST_COUNTED
+    counted = np.ones(len(order), bool)
+    counted[lag:] = (groups[lag:] != groups[:-lag]) | (hashes[lag:] != hashes[:-lag])
+    return order[counted]
+
+
+def _emphasis(n_chars: np.ndarray | int) -> np.ndarray:
+    return np.clip(np.sqrt(_USUAL_CHARS / (n_chars + 1)), *_EMPHASIS)
 
 
 def _leading(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> 64 - _SIEVE_BITS).view(np.int64)
 
 
-def _gram_finder(wanted: np.ndarray) -> Callable[[Stream], tuple[np.ndarray, np.ndarray]]:
-    """``_counted_grams`` for just the sorted hashes ``wanted``."""
+def _gram_finder(wanted: np.ndarray) -> Callable[[Stream], Grams]:
+    """``_grams_in`` for just the sorted hashes ``wanted``."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[_leading(wanted)] = True
 
-    def find(stream: Stream) -> tuple[np.ndarray, np.ndarray]:
-        texts, grams = _counted_grams(stream, sieve)
-        known = wanted.take(np.searchsorted(wanted, grams), mode="clip") == grams
-        return texts[known], grams[known]
+    def find(stream: Stream) -> Grams:
+        found = _grams_in(stream, sieve)
+        known = wanted.take(np.searchsorted(wanted, found.hashes), mode="clip") == found.hashes
+        return Grams(*(column[known] for column in found))
 
     return find
 
 
 def _with_grams(sample: DataFrame, costs: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
-    """The ``label`` and the ``grams`` of each restored text: all of them, or those ``wanted``."""
+    """The ``label``, the ``grams`` (all, or those ``wanted``) and their ``scale`` for each restored text."""
 
     def lister(character_costs: np.ndarray) -> Callable[[pa.Array], tuple]:
-        decoder, find = Deobfuscator(character_costs), _counted_grams if wanted is None else _gram_finder(wanted)
+        decoder, find = Deobfuscator(character_costs), _grams_in if wanted is None else _gram_finder(wanted)
 
         def list_grams(texts: pa.Array) -> tuple:
-            holders, grams = find(decoder.alphabet.read(decoder.restore(texts.to_pylist())[0]))
-            return (pa.ListArray.from_arrays(np.searchsorted(holders, np.arange(len(texts) + 1)), grams),)
+            found = find(decoder.alphabet.read(decoder.restore(texts.to_pylist())[0]))
+            counted = _counted(found.texts, found.hashes)
+            bounds = np.searchsorted(found.texts[counted], range(len(texts) + 1))
+            return pa.ListArray.from_arrays(bounds, found.hashes[counted]), _emphasis(pc.utf8_length(texts).to_numpy())
 
         return list_grams
 
-    return map_texts(sample, ship(sample.sparkSession, costs, lister), "grams array<bigint>", ["label"], MEGABYTE // 4)
+    worker = ship(sample.sparkSession, costs, lister)
+    return map_texts(sample, worker, "grams array<bigint>, scale double", ["label"], MEGABYTE // 4)
 
 
 def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
     """The sorted hashes of the n-grams that lean most to the toxic texts, by the G statistic.
 
     Of so many n-grams some lean by chance, and a long text has enough of those to add up. So the
-    likelihood ratio of each must exceed the number of n-grams that were tried.
+    likelihood ratio of each must exceed the square root of the number that were tried.
     """
     counts = sample.select("label", F.explode("grams").alias("gram")).groupBy("gram")
     counts = settle_narrow(counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")), "gram-counts")
@@ -169,18 +195,32 @@ def _typical_grams(sample: DataFrame, n_grams: int) -> np.ndarray:
 
     lean = surprise(toxic, toxic_share) + surprise(total - toxic, 1 - toxic_share)
     lifted = toxic * (1 - toxic_share) > _LEAST_LIFT * (total - toxic) * toxic_share
-    best = counts.where(lifted & (lean > math.log1p(n_tried))).orderBy(lean.desc(), "gram").limit(n_grams)
+    best = counts.where(lifted & (lean > math.log1p(n_tried) / 2)).orderBy(lean.desc(), "gram").limit(n_grams)
     return np.sort(np.array([row["gram"] for row in best.collect()], np.int64))
 
 
+def _evidence(found: Grams, weights: np.ndarray, n_chars: np.ndarray) -> np.ndarray:
+    """What speaks against each text as a whole or, if that is more, against its worst passage."""
+    counted = _counted(found.texts, found.hashes)
+    evidence = np.bincount(found.texts[counted], weights[counted], len(n_chars)) * _emphasis(n_chars)
+    firsts = bounds_of(n_chars // _PASSAGE_CHARS + 2)
+    for shift in (0, _PASSAGE_CHARS // 2):
+        passages = firsts[found.texts] + (found.places + shift) // _PASSAGE_CHARS
+        counted = _counted(passages, found.hashes)
+        worst = np.maximum.reduceat(np.bincount(passages[counted], weights[counted], firsts[-1]), firsts[:-1])
+        evidence = np.maximum(evidence, worst * _emphasis(_PASSAGE_CHARS))
+    return evidence
+
+
 def _scorer(model: ToxicityModel, threshold: float) -> Callable[[pa.Array], tuple]:
     decoder, find = Deobfuscator(model.character_costs), _gram_finder(model.grams)
 
     def score(texts: pa.Array) -> tuple:
         restored, n_restored = decoder.restore(texts.to_pylist())
-        holders, grams = find(decoder.alphabet.read(restored))
-        evidence = np.bincount(holders, model.weights[np.searchsorted(model.grams, grams)], len(texts))
-        scores = np.exp(-np.logaddexp(0, -(evidence + model.intercept)))
+        found = find(decoder.alphabet.read(restored))
+        weights = model.weights[np.searchsorted(model.grams, found.hashes)]
+        log_odds = model.intercept + _evidence(found, weights, pc.utf8_length(texts).to_numpy())
+        scores = np.exp(-np.logaddexp(0, -log_odds))
         changed = [text if n else None for text, n in zip(restored, n_restored)]
         return scores, scores >= threshold, n_restored, changed
 
