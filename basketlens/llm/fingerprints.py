@@ -144,9 +144,12 @@ def _peel(cells: Column, width: Column) -> Column:
             left = _summed(F.concat(now["left"], _scatter(found, width, -1)))
             return state(left, F.concat(now["peeled"], found), F.size(found) > 0)
 
-        pure = F.filter(now["left"], lambda c: (F.abs(c["count"]) == 1) & (c["check"] == F.hash(c["key"])))
-        found = F.transform(pure, lambda c: F.struct(c["key"].alias("key"), c["count"].alias("count")))
-        return F.when(now["moving"], bind(F.array_distinct(found), take_out)).otherwise(now)
+        def pure(sign: int) -> Column:
+            alone = F.filter(now["left"], lambda c: (c["count"] == sign) & (c["check"] == F.hash(c["key"])))
+            # Spark finds distinct numbers by hashing, but distinct structs by comparing all pairs.
+            return _signed(F.array_distinct(alone["key"]), sign)
+
+        return F.when(now["moving"], bind(F.concat(pure(1), pure(-1)), take_out)).otherwise(now)
 
     def outcome(last: Column) -> Column:
         complete = F.size(last["left"]) == 0

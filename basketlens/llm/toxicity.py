@@ -2,7 +2,7 @@
 
 Texts are first restored by the noisy-channel decoder, whose character model is counted over the whole
 corpus. A sparse logistic model then scores the restored text by the character n-grams of its words, so
-that it also knows inflected forms of the words that it has learned.
+that it also knows inflected forms of the words that it has learned. A text scores no less than its worst passage.
 """
 
 from __future__ import annotations
