@@ -27,7 +27,7 @@ from basketlens.settings import Limits
 
 UNDETERMINED = "und"
 
-# Texts are parsed in windows of this many bytes, side by side; each window starts a new phrase.
+# Texts are parsed in windows of this many bytes, side by side. Phrases run on from one into the next.
 WINDOW = 512
 
 _PASSAGE_CHARS = 512
@@ -129,8 +129,9 @@ def _identifier(languages: Sequence[Language]) -> Callable[[pa.Array], tuple]:
         padded = np.full(first_window[-1] * WINDOW, PADDING, np.uint8)
         padded[spans(first_window[:-1] * WINDOW, lengths)] = data
         windows, owner = np.ascontiguousarray(padded.reshape(-1, WINDOW).T), owners(first_window)
+        continued = np.diff(owner, prepend=-1) == 0
 
-        phrases = [np.bincount(owner, counter(each).count(windows), len(texts)) for each in languages]
+        phrases = [np.bincount(owner, counter(each).count(windows, continued), len(texts)) for each in languages]
         bits = np.stack(phrases, axis=1) * [math.log2(each.n_bytes + 256) for each in languages]
         least = bits.min(axis=1)
         share = 1 / np.exp((least[:, None] - bits) / _BITS_PER_NAT).sum(axis=1)

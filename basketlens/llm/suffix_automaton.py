@@ -11,6 +11,9 @@ PADDING = 0xFF
 
 _UNSEEN, _PADDED = 0, 1
 
+# The state at the end of a window is guessed from this many of its last bytes.
+_RUN_UP = 64
+
 
 class Edges(NamedTuple):
     """The transitions of an automaton whose start is state 0: at most three per byte of its sample."""
@@ -72,14 +75,34 @@ class PhraseCounter:
         """The size of the table."""
         return self._table.nbytes
 
-    def count(self, windows: np.ndarray) -> np.ndarray:
-        """The phrases in each column of bytes; all columns advance together, a row at a time.
+    def count(self, windows: np.ndarray, continued: np.ndarray) -> np.ndarray:
+        """The phrases that start in each column of bytes; a ``continued`` column follows the one before it.
 
         A phrase is the longest stretch that occurs in the sample, or one byte that does not occur there.
+        All columns advance together, each from a guess of the state in which the one before it ends. Greedy
+        parses soon fall into step, so few guesses are wrong; those columns are parsed again, in order.
         """
-        states = np.full(windows.shape[1], self._resting * self._width, np.int32)
-        phrases = np.zeros(windows.shape[1], np.int32)
-        for symbols in self._codes[windows]:
-            states = self._table.take(states + symbols)
-            phrases += states < self._width * self._width
+        codes, resting = self._codes[windows], np.full(len(continued), self._resting * self._width, np.int32)
+        guesses, _ = self._advance_all(resting, codes[-_RUN_UP:])
+        entries = np.where(continued, np.roll(guesses, 1), resting)
+        exits, phrases = self._advance_all(entries, codes)
+        for column in np.flatnonzero(continued & (entries != np.roll(exits, 1))).tolist():
+            while column < len(continued) and continued[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                exits[column], phrases[column] = self._advance_one(int(entries[column]), codes[:, column])
+                column += 1
         return phrases
+
+    def _advance_all(self, states: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int32)
+        for row in codes:
+            states = self._table.take(states + row)
+            phrases += states < self._width * self._width
+        return states, phrases
+
+    def _advance_one(self, state: int, codes: np.ndarray) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for code in codes.tolist():
+            state = table[state + code]
+            phrases += state < self._width * self._width
+        return state, phrases

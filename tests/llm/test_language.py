@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketlens.llm.language import fit_languages, identify_language
+from basketlens.llm.language import WINDOW, fit_languages, identify_language
 from basketlens.llm.learning import labelled_sample
 from basketlens.llm.suffix_automaton import PADDING, PhraseCounter, suffix_automaton
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, table
@@ -15,17 +15,36 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, table
 LABELLED = "doc_id bigint, text string, lang string"
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=40))
-def test_phrases_are_the_greedy_longest_matches(sample, text):
+def greedy_phrases(sample, text):
     n_phrases, done = 0, 0
     while done < len(text):
-        longest = max(n for n in range(len(text) - done + 1) if text[done : done + n] in sample)
-        n_phrases, done = n_phrases + 1, done + max(longest, 1)
-    window = np.frombuffer(text.encode().ljust(45, bytes([PADDING])), np.uint8)
-    edges = suffix_automaton(sample.encode())
-    assert PhraseCounter(edges).count(window[:, None]).tolist() == [n_phrases]
-    assert len(edges.sources) <= 3 * len(sample)
+        end = done + 1
+        while end < len(text) and text[done : end + 1] in sample:
+            end += 1
+        n_phrases, done = n_phrases + 1, end
+    return n_phrases
+
+
+def counted_phrases(sample, texts, width):
+    cuts = [(n, at) for n, text in enumerate(texts) for at in range(0, len(text), width)]
+    data = b"".join(texts[n][at : at + width].encode().ljust(width, bytes([PADDING])) for n, at in cuts)
+    owner, starts = np.array(cuts, int).reshape(-1, 2).T
+    counter = PhraseCounter(suffix_automaton(sample.encode()))
+    phrases = counter.count(np.frombuffer(data, np.uint8).reshape(-1, width).T, starts > 0)
+    return np.bincount(owner, phrases, len(texts)).tolist()
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40)), st.integers(1, 45))
+def test_phrases_are_the_greedy_longest_matches_in_any_windows(sample, texts, width):
+    assert counted_phrases(sample, texts, width) == [greedy_phrases(sample, text) for text in texts]
+    assert len(suffix_automaton(sample.encode()).sources) <= 3 * len(sample)
+
+
+def test_phrases_longer_than_a_window_and_parses_that_never_fall_into_step(draw):
+    sample = prose(draw, 1000) + "z" * 7
+    texts = [sample, "z" * 5000, prose(draw, 3000)]
+    assert counted_phrases(sample, texts, WINDOW) == [1, 715, greedy_phrases(sample, texts[2])]
 
 
 def test_unseen_texts_with_unequal_samples(spark, draw):
