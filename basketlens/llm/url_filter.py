@@ -133,19 +133,20 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     the model judges by its prior. Of the rules that fit, the longest decides; then the one with the
     longer host; then one that blocks. Without a rule, a score of ``threshold`` or more blocks.
 
+    Rules are looked up by host, so a long list costs a URL no more than a short one. Together with the
+    model they must fit into ``broadcast_bytes``.
+
     Returns ``page_id, host, path, rule, verdict, score, host_words, path_words``.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}")
-    worker = ship(pages.sparkSession, model, _weigher)
+    worker = ship(pages.sparkSession, (model, list(map(tuple, rules))), lambda shipped: _judge(*shipped))
     parts = pages.select("page_id", *_host_and_path()).withColumn("text", F.concat("host", "path"))
-    columns = "odds double, host_words array<string>, path_words array<string>"
-    scored = map_texts(parts, worker, columns, ["page_id", "host", "path"]).withColumns(
-        {"score": 1 / (1 + F.exp(-F.col("odds"))), "fit": _best_rule(rules)}
-    )
-    verdict = F.coalesce("fit.verdict", F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW))
-    return scored.select(
-        "page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "score", "host_words", "path_words"
+    columns = "rule string, ruling string, odds double, host_words array<string>, path_words array<string>"
+    judged = map_texts(parts, worker, columns, ["page_id", "host", "path"])
+    verdict = F.coalesce("ruling", F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW))
+    return judged.withColumn("score", 1 / (1 + F.exp(-F.col("odds")))).select(
+        "page_id", "host", "path", "rule", verdict.alias("verdict"), "score", "host_words", "path_words"
     )
 
 
@@ -154,14 +155,25 @@ def _host_and_path() -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
 
 
-def _best_rule(rules: Sequence[Rule]) -> Column:
-    def if_fitting(rule: Rule) -> Column:
-        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
-        outcome = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(on_host & F.col("path").startswith(rule.path), outcome)
+def _rule_finder(rules: Sequence[tuple[str, str, str]]) -> Callable[[str], tuple[str | None, str | None]]:
+    """The function from a host and path to the name and the verdict of the rule that decides, if any."""
+    by_host: dict[str, dict[str, str]] = {}
+    for verdict, host, path in sorted(rules, key=lambda rule: rule[0] == BLOCK):
+        by_host.setdefault(host.lower(), {})[path] = verdict
+    most_labels = max((host.count(".") + 1 for host in by_host), default=0)
+    path_lengths = {len(path) for _, _, path in rules}
+
+    def rule_for(address: str) -> tuple[str | None, str | None]:
+        host = address.partition("/")[0]
+        labels, path = host.rsplit(".", most_labels), address[len(host) :]
+        domains = filter(by_host.__contains__, (".".join(labels[n:]) for n in range(len(labels))))
+        fitting = [(domain, path[:n]) for domain in domains for n in path_lengths if path[:n] in by_host[domain]]
+        if not fitting:
+            return None, None
+        domain, prefix = max(fitting, key=lambda fit: (len(fit[0]) + len(fit[1]), len(fit[0])))
+        return domain + prefix, by_host[domain][prefix]
 
-    ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    return F.coalesce(*map(if_fitting, ranked), F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return rule_for
 
 
 def _word_splitter(word_costs: Mapping[str, float]) -> Callable[[str], tuple[list[str], list[str]]]:
@@ -181,15 +193,16 @@ def _feature_lister(word_costs: Mapping[str, float]) -> Callable[[pa.Array], tup
     return lambda addresses: ([_features(*words_of(address)) for address in addresses.to_pylist()],)
 
 
-def _weigher(model: UrlModel) -> Callable[[pa.Array], tuple]:
-    words_of = _word_splitter(model.word_costs)
+def _judge(model: UrlModel, rules: Sequence[tuple[str, str, str]]) -> Callable[[pa.Array], tuple]:
+    words_of, rule_for = _word_splitter(model.word_costs), _rule_finder(rules)
 
-    def weigh(addresses: pa.Array) -> tuple:
-        words = [words_of(address) for address in addresses.to_pylist()]
+    def judge(batch: pa.Array) -> tuple:
+        addresses = batch.to_pylist()
+        words = [words_of(address) for address in addresses]
         evidence = (sum(model.log_odds.get(each, 0.0) for each in _features(*pair)) for pair in words)
-        return [model.prior + total for total in evidence], *zip(*words)
+        return *zip(*map(rule_for, addresses)), [model.prior + total for total in evidence], *zip(*words)
 
-    return weigh
+    return judge
 
 
 def _features(host_words: Sequence[str], path_words: Sequence[str]) -> list[str]:

@@ -73,6 +73,24 @@ def test_ties_between_rules_and_odd_ids(spark, untrained):
     assert filter_urls(pages.limit(0), untrained).collect() == []
 
 
+def test_a_long_list_of_rules_against_trying_each(spark, draw, untrained):
+    def address(most):
+        host = ".".join(draw.choices(["a", "b", "ab", ""], k=draw.randint(2, most)))
+        return host, ("/" + "".join(draw.choices("xy/", k=most)))[: draw.randint(0, most)]
+
+    def deciding(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(draw.choice(["allow", "block"]), *address(3)) for _ in range(120)]
+    rules += [Rule("block", f"site{n}.test") for n in range(50_000)]
+    addresses = [*(address(5) for _ in range(150)), ("www.site49999.test", "/"), ("site50000.test", "/")]
+    pages = table(spark, enumerate(f"http://{host}{path}" for host, path in addresses), PAGES)
+    rows = filter_urls(pages, untrained, rules).collect()
+    assert [(row.rule, row.verdict) for row in rows] == list(itertools.starmap(deciding, addresses))
+
+
 def test_run_together_names_are_split_and_look_alikes_are_not(spark, untrained):
     names = ["bestcasinobonus", "cheappills24", "quietharbour", "essexnews", "alphabetgames"]
     rows = filter_urls(table(spark, enumerate(f"http://{name}.example/" for name in names), PAGES), untrained).collect()
