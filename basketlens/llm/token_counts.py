@@ -114,7 +114,7 @@ def count_tokens(
             ``start`` (from 0) by ``text``. Places outside the text move to its nearest end, null fields
             are 0 or empty, and a null edit or array changes nothing.
         tree: the tree that an earlier call returned with this text and tokenizer. A text is encoded whole
-            only if its tree is null or has another length.
+            only if its tree is null, holds nulls, is cut short or has another length.
         tokenizer: the path that ``read_tokenizer`` takes.
         segment_words: a segment has from this many words to twice as many.
 
@@ -158,10 +158,17 @@ def _segments(texts: pa.Array, encoder: Encoder, segment_words: int) -> list[Seg
     return [(chars[a:b], tokens[a:b]) for a, b in itertools.pairwise(per_text)]
 
 
+def _covers(text: str, chars: list[int | None] | None, tokens: list[int | None] | None) -> bool:
+    """Whether stored sums are a whole tree over as many characters as ``text`` has."""
+    if not chars or not tokens or None in chars or None in tokens:
+        return False
+    return len(chars) == len(tokens) > 1 and len(chars).bit_count() == 1 and chars[1] == len(text)
+
+
 def _open(batch: pa.RecordBatch, texts: pa.Array, encoder: Encoder, segment_words: int) -> list[_Document]:
     """A batch's documents with their stored trees, or with new ones where none fits."""
     strings, stored = texts.to_pylist(), batch["tree"].to_pylist()
-    unfit = [tree is None or tree["chars"][1] != len(text) for text, tree in zip(strings, stored)]
+    unfit = [not (tree and _covers(text, **tree)) for text, tree in zip(strings, stored)]
     built = map(SegmentTree.over, _segments(texts.filter(unfit), encoder, segment_words))
     return [
         _Document(text, next(built) if new else SegmentTree(**tree), [edit for edit in edits or () if edit])
