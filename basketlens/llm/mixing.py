@@ -5,30 +5,30 @@ block ``j`` (from 0) is released at slot ``floor(j / w)`` and is due before slot
 slot goes to the released block with the earliest deadline. After any ``t`` slots, every source has then
 had more than ``w t - 1`` and fewer than ``w t + 1`` blocks.
 
-Weights are whole parts, so the order repeats after as many slots as there are parts. Only that one cycle
-is worked out slot by slot; the slot of any block follows by arithmetic, in parallel.
+Weights are whole parts, so the order repeats after as many slots as there are parts. That one cycle is worked
+out in parallel, by halving stretches of slots; the slot of any later block follows by arithmetic.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.expressions import bind, whole_quotient
+from basketlens.llm.expressions import whole_quotient
 from basketlens.llm.scratch import settle_narrow
 from basketlens.llm.texts import text_or_empty
 from basketlens.operators.ordering import running_total
-from basketlens.runtime import materialize, parts_for
+from basketlens.operators.sets import join_null_safe
+from basketlens.runtime import materialize, parts_for, small_table
 from basketlens.settings import DEFAULT_SEED
 
 Weights = Mapping[str | None, int]
 
-MOST_PARTS = 20_000
-
-_TEMPERED_PARTS = 4000
+_TURNS_PER_RUN = 4096
+_HALVINGS_PER_SHUFFLE = 6
 _OWN_LANE_FROM = 500
 
 
@@ -48,8 +48,8 @@ def mix_sources(
     any others.
 
     Args:
-        weights: whole parts per source, such as ``{"web": 7, "books": 3}``; at most ``MOST_PARTS`` in
-            lowest terms. The key None pools the null source and all that are not named. A source without
+        weights: whole parts per source, such as ``{"web": 7, "books": 3}``; each part in lowest terms
+            costs a row. The key None pools the null source and all that are not named. A source without
             parts is never selected, and one without documents is ignored. By default ``tempered_weights``.
         block_size: the size of a block.
         size: the size of a document, by default its characters. Null and less than 1 count as 1.
@@ -64,22 +64,10 @@ def mix_sources(
         raise ValueError(f"block_size and epochs must be positive, got {block_size} and {epochs}")
     measure = F.greatest((F.length(text_or_empty()) if size is None else size).cast("long"), F.lit(1))
     sizes = materialize(docs.select("doc_id", F.col("source").cast("string"), measure.alias("size")), "sizes")
-    if weights is None:
-        weights = tempered_weights(sizes, block_size, exponent)
-    if any(not isinstance(parts, int) or parts < 0 for parts in weights.values()):
-        raise ValueError(f"weights must be whole numbers from 0, got {dict(weights)}")
-
-    names = sorted(name for name in weights if name is not None)
-    lane = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0))
-    sizes = sizes.withColumn("lane", lane.cast("int"))
-    totals = dict(sizes.groupBy("lane").agg(F.sum("size")).collect())
-    parts = [weights.get(name, 0) if n in totals else 0 for n, name in enumerate([None, *names])]
-    parts = [share // (math.gcd(*parts) or 1) for share in parts]
-    if sum(parts) > MOST_PARTS:
-        raise ValueError(f"weights have {sum(parts)} parts in lowest terms; at most {MOST_PARTS} are allowed")
-
-    n_blocks = [parts_for(totals.get(n, 0) * epochs, block_size) for n in range(len(parts))]
-    return _schedule(_cut_into_blocks(sizes, block_size, epochs, seed), parts, n_blocks, block_size)
+    weights = tempered_weights(sizes, block_size, exponent) if weights is None else weights
+    sizes, lanes = _named_lanes(sizes, weights)
+    lanes = lanes.select("lane", "parts", _blocks_for(F.col("size") * epochs, block_size).alias("n_blocks"))
+    return _schedule(_cut_into_blocks(sizes, block_size, epochs, seed), materialize(lanes, "lanes"), block_size)
 
 
 def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -> dict[str | None, int]:
@@ -87,24 +75,38 @@ def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -
 
     A source's share of the corpus is taken in proportion to its size to the power ``exponent``, but is
     never more than the source has. Sources below a 500th of the corpus are pooled under None, so that
-    any number of them can be mixed. Shares are rounded down to about a 4000th.
+    any number of them can be mixed. A weight is that share in whole blocks, so one cycle holds them all.
     """
     by_source = settle_narrow(sizes.groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
     large = F.col("size") * _OWN_LANE_FROM >= by_source.agg(F.sum("size")).scalar()
     lanes = by_source.groupBy(F.when(large, F.col("source"))).agg(F.sum("size")).collect()
     blocks = {source: parts_for(size, block_size) for source, size in lanes}
     scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
-    quotas = {source: min(n, math.ceil(scale * n**exponent)) for source, n in blocks.items()}
-    n_cycles = parts_for(sum(quotas.values()), _TEMPERED_PARTS)
-    return {source: quota // n_cycles for source, quota in quotas.items()}
+    return {source: min(n, math.ceil(scale * n**exponent)) for source, n in blocks.items()}
+
+
+def _named_lanes(sizes: DataFrame, weights: Weights) -> tuple[DataFrame, DataFrame]:
+    """``sizes`` with each document's ``lane``, and ``(lane, parts, size)`` of the lanes that take part."""
+    if any(not isinstance(parts, int) or parts < 0 for parts in weights.values()):
+        raise ValueError(f"weights must be whole numbers from 0, got {dict(weights)}")
+    named = F.col("source").isin([name for name in weights if name is not None])
+    sizes = sizes.withColumn("lane", F.when(named, F.col("source")))
+    totals = {lane: size for lane, size in sizes.groupBy("lane").agg(F.sum("size")).collect() if weights.get(lane)}
+    common = math.gcd(*(weights[lane] for lane in totals))
+    lanes = [(lane, weights[lane] // common, size) for lane, size in totals.items()]
+    return sizes, small_table(sizes.sparkSession, lanes, "lane string, parts bigint, size bigint")
+
+
+def _blocks_for(size: Column, block_size: int) -> Column:
+    return whole_quotient(size + block_size - 1, block_size)
 
 
 def _release(block: Column, parts: Column, period: int) -> Column:
-    return whole_quotient(block * period, parts)
+    return F.call_function("div", block.cast("decimal(19, 0)") * period, parts)
 
 
 def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return whole_quotient((block + 1) * period + parts - 1, parts)
+    return F.call_function("div", (block + 1).cast("decimal(19, 0)") * period + parts - 1, parts)
 
 
 def _cut_into_blocks(sizes: DataFrame, block_size: int, epochs: int, seed: int) -> DataFrame:
@@ -121,42 +123,70 @@ def _cut_into_blocks(sizes: DataFrame, block_size: int, epochs: int, seed: int)
     )
 
 
-def _cycle(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
+def _cycle(lanes: DataFrame, period: int) -> DataFrame:
     """One cycle of earliest deadline first: the ``phase`` at which each ``lane`` has each ``turn``."""
-    period = sum(parts)
-
-    def pending(lane: Column, turn: Column, share: Column) -> Column:
-        deadline, release = _deadline(turn, share, period), _release(turn, share, period)
-        fields = {"deadline": deadline, "lane": lane, "turn": turn, "release": release, "parts": share}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def serve(state: Column, slot: Column) -> Column:
-        def advance(due: Column) -> Column:
-            following = pending(due["lane"], due["turn"] + 1, due["parts"])
-            heads = F.transform(state["heads"], lambda h: F.when(h["lane"] != due["lane"], h).otherwise(following))
-            return F.struct(heads.alias("heads"), F.concat(state["order"], F.array(due)).alias("order"))
-
-        return bind(F.array_min(F.filter(state["heads"], lambda head: head["release"] <= slot)), advance)
-
-    lanes = F.lit([lane for lane, share in enumerate(parts) if share]).cast("array<int>")
-    heads = F.transform(lanes, lambda lane: pending(lane, F.lit(0).cast("long"), F.lit(list(parts))[lane]))
-    start = F.struct(heads.alias("heads"), F.slice(heads, 1, 0).alias("order"))
-    slots = F.transform(F.array_repeat(F.lit(0), period), lambda _, slot: slot)
-    order = F.aggregate(slots, start, serve, lambda state: state["order"])
-    served = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("phase", "head"))
-    return served.select("head.lane", "head.turn", "phase")
-
-
-def _schedule(stretches: DataFrame, parts: list[int], n_blocks: list[int], block_size: int) -> DataFrame:
-    """Give every block its slot. The cycle has at most ``MOST_PARTS`` rows, so it is broadcast."""
-    period, block = sum(parts), F.col("block")
-    cycle = materialize(_cycle(stretches.sparkSession, parts), "cycle")
-    share = F.nullif(F.lit(parts)[F.col("lane")], F.lit(0))
+    parts, first, turn = F.col("parts"), F.col("first"), F.col("turn")
+    runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), parts - 1, F.lit(_TURNS_PER_RUN))))
+    runs = runs.repartition(lanes.sparkSession.sparkContext.defaultParallelism)
+    turns = runs.withColumn("turn", F.explode(F.sequence(first, F.least(first + _TURNS_PER_RUN, parts) - 1)))
+    times = _release(turn, parts, period).alias("ready_0"), _deadline(turn, parts, period).alias("deadline")
+    served = _serve(turns.select("lane", "turn", *times, F.lit(1).alias("load")), 0, (period - 1).bit_length())
+    return served.select("lane", "turn", F.col("span").alias("phase"))
+
+
+def _serve(turns: DataFrame, low: int, top: int) -> DataFrame:
+    """Add the ``span`` of ``2**low`` slots, out of ``2**top``, in which earliest deadline first serves each turn.
+
+    This is Dekel and Sahni's parallel matching. A span of ``2**n`` slots serves the most urgent of the
+    waiting turns whose ``ready_n`` is at most its number. Going up, the turns that become ready in a second
+    half and overfill it wait for the next span. Going down, the most urgent of a span's turns that are ready
+    for its first half go there, and the others go to the second.
+
+    A turn that is due in the span in which it becomes ready stays there, so longer spans see all such turns
+    as one row with their joint ``load``. A window thus holds a bounded number of rows per lane.
+    """
+    high = min(low + _HALVINGS_PER_SHUFFLE, top)
+
+    def fits(load: Column, span: str, level: int) -> Column:
+        urgency = Window.partitionBy("home", span).orderBy("deadline", "lane")
+        return F.sum(load).over(urgency.rowsBetween(Window.unboundedPreceding, 0)) <= 2**level
+
+    turns = turns.withColumn("home", F.shiftright(f"ready_{low}", high - low)).repartition("home")
+    for level in range(low, high):
+        waits = ~fits(F.col("load"), f"ready_{level}", level)
+        turns = turns.withColumn(f"ready_{level + 1}", F.shiftright(F.col(f"ready_{level}") + waits.cast("int"), 1))
+
+    if high == top:
+        turns = turns.withColumn("span", F.col("home"))
+    else:
+        turns, ready = settle_narrow(turns, "turns"), F.col(f"ready_{high}")
+        stays = F.col("deadline") <= (ready + 1) * 2**high
+        joint = turns.where(stays).groupBy(ready).agg(F.sum("load").alias("load"), F.max("deadline").alias("deadline"))
+        joint = joint.withColumn(f"joint_{high}", F.lit(True))
+        moved = _serve(turns.where(~stays).unionByName(joint, allowMissingColumns=True), high, top)
+        moved = moved.where(F.col(f"joint_{high}").isNull()).select(*turns.columns, "span")
+        turns = turns.where(stays).withColumn("span", ready).unionByName(moved)
+        turns = turns.withColumn("home", F.col("span")).repartition("home")
+
+    for level in reversed(range(low, high)):
+        early = F.col(f"ready_{level}") <= 2 * F.col("span")
+        in_first_half = early & fits(F.when(early, F.col("load")), "span", level)
+        turns = turns.withColumn("span", 2 * F.col("span") + (~in_first_half).cast("int"))
+    return turns
+
+
+def _schedule(stretches: DataFrame, lanes: DataFrame, block_size: int) -> DataFrame:
+    """Give every block its slot, by the ``parts`` and ``n_blocks`` of its lane."""
+    period, block, share = lanes.agg(F.sum("parts")).first()[0] or 0, F.col("block"), F.col("parts")
+    cycle = settle_narrow(_cycle(lanes, period), "cycle")
     slot = whole_quotient(block, share) * period + F.col("phase")
 
-    first_missing = cycle.withColumn("block", F.lit(n_blocks)[F.col("lane")])
-    n_slots = first_missing.where(F.col("turn") == block % share).agg(F.min(slot)).first()[0] or 0
-    placed = stretches.withColumn("turn", block % share).join(F.broadcast(cycle), ["lane", "turn"], "left")
+    def with_phase(blocks: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(blocks.withColumn("turn", block % share), cycle, ["lane", "turn"], how)
+
+    first_missing = with_phase(lanes.withColumnRenamed("n_blocks", "block"), "inner")
+    n_slots = first_missing.agg(F.min(slot)).first()[0] or 0
+    placed = with_phase(join_null_safe(stretches, lanes, ["lane"], "left"), "left")
     return placed.select(
         *("doc_id", "source", "epoch", "start", "length"),
         F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)).alias("weight"),

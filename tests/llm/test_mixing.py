@@ -64,6 +64,25 @@ def test_tempered_weights_hold_the_largest_back_and_pool_the_smallest(spark):
     assert weights == {"hot": 48, "b": 16, None: 16}
 
 
+@pytest.mark.parametrize("rare", ["rare", None])
+def test_a_rare_source_stays_in_a_long_mix(spark, rare):
+    sizes = {"hot": 4000, **{f"s{n}": 400 + n for n in range(19)}, rare: 1}
+    docs = table(spark, [(i, source, "x" * n) for i, (source, n) in enumerate(sizes.items())], SCHEMA)
+    mixed = mix_sources(docs, block_size=1).collect()
+    kept = Counter(row.source for row in mixed if row.selected)
+    assert kept.total() > 8000 and kept["hot"] < 2000
+    assert all(kept[source] == n for source, n in sizes.items() if source != "hot")
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
+    assert sorted(row.slot for row in mixed if row.selected) == list(range(kept.total()))
+
+
+def test_a_long_cycle_is_earliest_deadline_first(spark, draw):
+    weights = {"hot": 15_001, **{f"s{n}": draw.randint(1, 2 ** (n % 13)) for n in range(39)}, "warm": 5000}
+    docs = table(spark, [(i, source, "x" * n) for i, (source, n) in enumerate(weights.items())], SCHEMA)
+    chosen = mix_sources(docs, weights, block_size=1).where("selected").select("slot", "source").collect()
+    assert sorted(chosen) == list(enumerate(slot_by_slot(weights, weights)))
+
+
 def test_odd_ids_and_sources_without_weight(spark):
     docs = table(spark, [(None, "a", "x"), (1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (3, None, None)], SCHEMA)
     mixed = mix_sources(docs, {"a": 1, "b": 0}).collect()
