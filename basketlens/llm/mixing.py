@@ -22,14 +22,13 @@ from basketlens.llm.scratch import settle_narrow
 from basketlens.llm.texts import text_or_empty
 from basketlens.operators.ordering import running_total
 from basketlens.operators.sets import join_null_safe
-from basketlens.runtime import materialize, parts_for, small_table
+from basketlens.runtime import materialize, small_table
 from basketlens.settings import DEFAULT_SEED
 
 Weights = Mapping[str | None, int]
 
 _TURNS_PER_RUN = 4096
 _HALVINGS_PER_SHUFFLE = 6
-_OWN_LANE_FROM = 500
 
 
 def mix_sources(
@@ -64,25 +63,28 @@ def mix_sources(
         raise ValueError(f"block_size and epochs must be positive, got {block_size} and {epochs}")
     measure = F.greatest((F.length(text_or_empty()) if size is None else size).cast("long"), F.lit(1))
     sizes = materialize(docs.select("doc_id", F.col("source").cast("string"), measure.alias("size")), "sizes")
-    weights = tempered_weights(sizes, block_size, exponent) if weights is None else weights
-    sizes, lanes = _named_lanes(sizes, weights)
+    if weights is None:
+        lanes = tempered_weights(sizes, block_size, exponent).withColumnRenamed("source", "lane")
+        sizes = sizes.withColumn("lane", F.col("source"))
+    else:
+        sizes, lanes = _named_lanes(sizes, weights)
     lanes = lanes.select("lane", "parts", _blocks_for(F.col("size") * epochs, block_size).alias("n_blocks"))
     return _schedule(_cut_into_blocks(sizes, block_size, epochs, seed), materialize(lanes, "lanes"), block_size)
 
 
-def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -> dict[str | None, int]:
+def tempered_weights(sizes: DataFrame, block_size: int, exponent: float = 0.5) -> DataFrame:
     """Weights for ``sizes(source, size)`` that hold large sources back without repeating small ones.
 
-    A source's share of the corpus is taken in proportion to its size to the power ``exponent``, but is
-    never more than the source has. Sources below a 500th of the corpus are pooled under None, so that
-    any number of them can be mixed. A weight is that share in whole blocks, so one cycle holds them all.
+    A source's share of the corpus is taken in proportion to its blocks to the power ``exponent``, but is
+    never more than the source has. Returns ``source, size, parts`` for every source, the null one included.
+    The parts are that share in whole blocks, so one cycle holds them all.
     """
     by_source = settle_narrow(sizes.groupBy("source").agg(F.sum("size").alias("size")), "source-sizes")
-    large = F.col("size") * _OWN_LANE_FROM >= by_source.agg(F.sum("size")).scalar()
-    lanes = by_source.groupBy(F.when(large, F.col("source"))).agg(F.sum("size")).collect()
-    blocks = {source: parts_for(size, block_size) for source, size in lanes}
-    scale = sum(blocks.values()) / (math.fsum(n**exponent for n in blocks.values()) or 1)
-    return {source: min(n, math.ceil(scale * n**exponent)) for source, n in blocks.items()}
+    blocks = _blocks_for(F.col("size"), block_size)
+    # Sources with n blocks in all have fewer than sqrt(2 n) different numbers of blocks.
+    counts = by_source.groupBy(blocks).count().collect()
+    scale = sum(n * times for n, times in counts) / (math.fsum(n**exponent * times for n, times in counts) or 1)
+    return by_source.withColumn("parts", F.least(blocks, F.ceil(scale * F.pow(blocks, float(exponent)))))
 
 
 def _named_lanes(sizes: DataFrame, weights: Weights) -> tuple[DataFrame, DataFrame]:

@@ -58,10 +58,24 @@ def test_the_stream_is_gapless_and_never_a_block_off(spark, draw):
     assert set(again.collect()) == set(mixed)
 
 
-def test_tempered_weights_hold_the_largest_back_and_pool_the_smallest(spark):
+def test_tempered_weights_hold_the_largest_back_and_weigh_every_source(spark):
     sizes = [("hot", 6400), ("b", 1600), (None, 100), *((f"s{n}", 1) for n in range(1500))]
     weights = tempered_weights(table(spark, sizes, "source string, size bigint"), block_size=100)
-    assert weights == {"hot": 48, "b": 16, None: 16}
+    expected = {"hot": 9, "b": 5, None: 1} | {f"s{n}": 1 for n in range(1500)}
+    assert {row.source: row.parts for row in weights.collect()} == expected
+
+
+def test_every_source_of_a_long_tail_has_its_own_weight_and_deadlines(spark):
+    sizes = {"hot": 600, **{f"s{n}": 1 + n % 3 for n in range(600)}}
+    docs = table(spark, [(i, source, "x" * n) for i, (source, n) in enumerate(sizes.items())], SCHEMA)
+    scale = sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    quotas = {source: min(n, math.ceil(scale * math.sqrt(n))) for source, n in sizes.items()}
+    mixed = mix_sources(docs, block_size=1).collect()
+    chosen = sorted((row.slot, row.source) for row in mixed if row.selected)
+    assert chosen == list(enumerate(slot_by_slot(quotas, sizes)))
+    assert {row.source for row in mixed if not row.selected} == {"hot"}
+    assert all(row.weight == quotas[row.source] / sum(quotas.values()) for row in mixed)
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
 @pytest.mark.parametrize("rare", ["rare", None])
