@@ -39,6 +39,8 @@ _PRODUCT_BYTES = {
     "popularity": "8",
     "factors": "4 + 8 * coalesce(array_size(factors), 0)",
     "terms": "8 + 12 * coalesce(array_size(terms.columns), 0)",
+    "traits": "4 + 8 * coalesce(array_size(traits), 0)",
+    "markets": "8 + 16 * coalesce(array_size(markets.columns), 0)",
 }
 
 
@@ -104,7 +106,7 @@ class Grid:
     Attributes:
         rows: one row per ``customer_id`` and ``band``.
         n_customers: the number of customers, which sizes the tasks.
-        products: the products, with any of ``factors``, ``terms`` and ``popularity``.
+        products: the products, with any of ``factors``, ``terms``, ``popularity``, ``traits`` and ``markets``.
     """
 
     rows: DataFrame

@@ -9,10 +9,21 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from basketlens.models.candidates import with_features
+from basketlens.models.deep import fit_deep_model
 from basketlens.models.evaluation import holdout_evaluation
 from basketlens.models.history import History
 from basketlens.models.implicit import fit_implicit
-from basketlens.models.offers import PAIR_FEATURES, fit_context_logistic, fit_tree_ranker, split_by_time
+from basketlens.models.offers import (
+    PAIR_FEATURES,
+    fit_context_logistic,
+    fit_pipeline,
+    fit_tree_ranker,
+    split_by_time,
+    with_chance,
+)
+from basketlens.models.recommender import Recommender
+from basketlens.operators.cleaning import clean_lines
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.plans.retraining import retrain_and_promote
 from basketlens.plans.training import train_deep_model, train_logistic_model
@@ -22,7 +33,7 @@ from basketlens.settings import ModelSettings
 from basketlens.sources.tables import read_table
 from basketlens.sources.versions import Versions, read_published
 from tests import brute_force
-from tests.helpers import Stopped, assert_rows, frame, purchases, stopping
+from tests.helpers import Stopped, assert_rows, frame, limits, purchases, stopping
 from tests.shop import SKIPPED_HOUR, line
 
 
@@ -82,6 +93,30 @@ def test_the_network_does_not_depend_on_partitions_or_batch_sizes(spark, table_s
     assert len({row.probability for row in usual}) > 10
 
 
+@pytest.mark.parametrize("band_width", [1000, 64])
+def test_the_network_picks_the_best_of_the_whole_catalog(spark, table_sets, tmp_path, monkeypatch, band_width):
+    def untrained(stages, examples, path):
+        # Random weights favour products that are neither similar to a customer's own nor popular.
+        weights = np.random.default_rng(3).normal(0, 0.5, 13 * 16 + 17 * 8 + 9 * 2)
+        stages[-1].setInitialWeights(weights).setSolver("gd").setMaxIter(1)
+        return fit_pipeline(stages, examples, path)
+
+    monkeypatch.setattr("basketlens.models.deep.fit_pipeline", untrained)
+    lines, offers = (read_table(spark, table_sets["sf0.001"], name) for name in ("purchases", "offer_outcomes"))
+    with limits(spark, band_width=band_width):
+        predicted = fit_deep_model(lines, offers, f"{tmp_path}/network").predictions.collect()
+
+    history = History.of(lines)
+    pairs = history.customers().crossJoin(history.catalog.frame)
+    scores = Recommender.fit(history, english_stop_words(spark)).both_scores(pairs)
+    cells = with_chance(PipelineModel.load(f"{tmp_path}/network"), with_features(scores, clean_lines(lines)), "chance")
+    chances = cells.toPandas().pivot(index="customer_id", columns="product_id", values="chance")
+    assert sorted(row.customer_id for row in predicted) == list(chances.index) and chances.shape[1] > 64
+    for customer, product, probability, _ in predicted:
+        assert probability == pytest.approx(chances.at[customer, product], abs=1e-9)
+        assert probability == pytest.approx(chances.loc[customer].max(), abs=1e-6)
+
+
 def test_customers_who_share_a_number_in_the_fit_get_factors_of_their_own(spark, monkeypatch):
     monkeypatch.setattr("basketlens.models.implicit._ALS_NUMBERS", 20)
     lines = [line(customer, f"{p:02}") for customer in range(30) for p in range(12) if (customer * p + p) % 7 < 3]
