@@ -12,7 +12,7 @@ from basketlens.llm.licences import fit_licence_model, scan_licences
 from basketlens.llm.mixing import mix_sources
 from basketlens.llm.packing import pack_documents
 from basketlens.llm.toxicity import fit_toxicity, score_toxicity
-from basketlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_unigrams, fit_url_model
+from basketlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, fit_unigrams, fit_url_model, page_texts
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -52,10 +52,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed, by ``URL_RULES`` or else by its URL's words; titles supply the lexicon."""
+    """Whether each page is allowed, by ``URL_RULES`` or else by its URL's words; page texts supply the lexicon."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    titles = pages.select(F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
-    return filter_urls(pages, fit_url_model(pages, fit_unigrams(titles)), URL_RULES)
+    return filter_urls(pages, fit_url_model(pages, fit_unigrams(page_texts(pages))), URL_RULES)
 
 
 def mixed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

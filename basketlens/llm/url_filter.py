@@ -7,11 +7,12 @@ unigram model. Multinomial naive Bayes then weighs the words of the host and of
 from __future__ import annotations
 
 import functools
+import json
 import math
 import re
 import string
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.scratch import settle_narrow
-from basketlens.llm.texts import map_texts, ship, text_or_empty
+from basketlens.llm.texts import map_texts, ship, text_or_empty, valid_text
 from basketlens.llm.url_words import BLOCKED_WORDS, COMMON_WORDS, LOOK_ALIKES
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,6 +29,9 @@ SEED_WORDS = tuple(" ".join(BLOCKED_WORDS.values()).split())
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _NAME = r"[^\W\d_]+"
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+# Letters that a dot joins to more are part of an address. Learned as a word, such a name would never be split.
+_WORD = r"(?<!\p{L})\p{L}{3,}+(?![\p{L}\d-]{0,63}+\.[\p{L}\d])"
 _LONGEST_WORD = 24
 _LISTED_SHARE = 1e-4
 
@@ -48,6 +52,13 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+class Lexicon(NamedTuple):
+    """The unigram costs of the words that every task holds, and ``(word, cost)`` of all others, if there are any."""
+
+    word_costs: Mapping[str, float]
+    rare_words: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The unigram costs of words, and the log odds for blocking: before any word, and added by each."""
@@ -55,17 +66,22 @@ class UrlModel:
     word_costs: Mapping[str, float]
     prior: float
     log_odds: Mapping[str, float]
+    rare_words: DataFrame | None = None
 
 
-def segment(name: str, word_costs: Mapping[str, float]) -> list[str]:
+def segment(name: str, word_costs: Mapping[str, float], rare_costs: Mapping[str, float] | None = None) -> list[str]:
     """The cheapest way to write ``name`` as a row of words; unknown stretches are words at a higher cost."""
+
+    def price(word: str) -> float:
+        return rare_costs[word] if rare_costs and word in rare_costs else word_costs.get(word, math.inf)
+
     best = [(0.0, 0)]
     unknown = (math.inf, 0)
     for end in range(1, len(name) + 1):
         cost, start = min(unknown, (best[-1][0] + _UNKNOWN_WORD, end - 1))
         unknown = cost + _UNKNOWN_LETTER, start
         starts = range(max(0, end - _LONGEST_WORD), end)
-        best.append(min(unknown, *((best[i][0] + word_costs.get(name[i:end], math.inf), i) for i in starts)))
+        best.append(min(unknown, *((best[i][0] + price(name[i:end]), i) for i in starts)))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -73,23 +89,32 @@ def segment(name: str, word_costs: Mapping[str, float]) -> list[str]:
     return words[::-1]
 
 
-def fit_unigrams(prose: DataFrame, least_share: float = 2e-6) -> dict[str, float]:
+def page_texts(pages: DataFrame) -> DataFrame:
+    """The whole ``text`` of each of ``pages(html)``, without tags, scripts, styles, comments and entities."""
+    return pages.select(F.regexp_replace(text_or_empty("html"), _MARKUP, " ").alias("text"))
+
+
+def fit_unigrams(prose: DataFrame, least_share: float = 2e-6) -> Lexicon:
     """The cost in nats of the words of all of ``prose(text)``, and of the built-in words.
 
-    A word below ``least_share`` of the prose is priced by its letters, like an unknown one; so the lexicon
-    has at most ``1 / least_share`` entries at any corpus size. Words need three letters to be learned.
+    Words below ``least_share`` of the prose stay in a table, so a task holds at most ``1 / least_share``
+    learned words at any corpus size; no result depends on it. Words need three letters to be learned.
     """
-    found = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"\p{L}{3,}"), 0)
+    found = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
     counts = settle_narrow(prose.select(F.explode(found).alias("word")).groupBy("word").count(), "unigrams")
-    shares = counts.select("word", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    learned = dict(shares.where((F.col("share") >= least_share) & (F.length("word") <= _LONGEST_WORD)).collect())
-    for word in (*SEED_WORDS, *COMMON_WORDS.split(), *LOOK_ALIKES.split()):
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    shares = counts.where(F.length("word") <= _LONGEST_WORD).select("word", (F.col("count") / total).alias("share"))
+    listed = [*SEED_WORDS, *COMMON_WORDS.split(), *LOOK_ALIKES.split()]
+    held = (F.col("share") >= least_share) | F.col("word").isin(listed)
+    learned = dict(shares.where(held).collect())
+    for word in listed:
         learned[word] = max(learned.get(word, 0), _LISTED_SHARE)
-    return {word: -math.log(share) for word, share in learned.items()}
+    rare = shares.where(~held).select("word", (-F.log("share")).alias("cost"))
+    return Lexicon({word: -math.log(share) for word, share in learned.items()}, None if rare.isEmpty() else rare)
 
 
 def fit_url_model(
-    pages: DataFrame, word_costs: Mapping[str, float], blocked: Column | None = None, least_share: float = 1e-5
+    pages: DataFrame, lexicon: Lexicon, blocked: Column | None = None, least_share: float = 1e-5
 ) -> UrlModel:
     """Naive Bayes over the words of all of ``pages(url)``.
 
@@ -99,8 +124,9 @@ def fit_url_model(
         least_share: a word below this share of both classes is neutral, as smoothing would make it anyway.
             The model therefore has at most ``2 / least_share`` words beside the seeds.
     """
-    worker = ship(pages.sparkSession, dict(word_costs), _feature_lister)
+    worker = ship(pages.sparkSession, dict(lexicon.word_costs), _feature_lister)
     parts = pages.select(F.concat(*_host_and_path()).alias("text"), F.lit(blocked).cast("boolean").alias("given"))
+    parts = _with_rare_words(parts, lexicon.rare_words)
     seeded = F.exists("features", lambda feature: feature.isin(list(SEED_WORDS)))
     labelled = map_texts(parts, worker, "features array<string>", ["given"]).select(
         (seeded if blocked is None else F.col("given")).alias("blocked"), F.explode("features").alias("feature")
@@ -122,7 +148,7 @@ def fit_url_model(
     }
     # With no blocked page to go by, one seed word is still to outweigh the prior.
     prior = (n_blocked + 1) / (n_allowed + 2) if n_blocked else 0.1
-    return UrlModel(dict(word_costs), math.log(prior), log_odds)
+    return UrlModel(dict(lexicon.word_costs), math.log(prior), log_odds, lexicon.rare_words)
 
 
 def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -140,10 +166,11 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}")
-    worker = ship(pages.sparkSession, (model, list(map(tuple, rules))), lambda shipped: _judge(*shipped))
+    held = replace(model, rare_words=None), list(map(tuple, rules))
+    worker = ship(pages.sparkSession, held, lambda shipped: _judge(*shipped))
     parts = pages.select("page_id", *_host_and_path()).withColumn("text", F.concat("host", "path"))
     columns = "rule string, ruling string, odds double, host_words array<string>, path_words array<string>"
-    judged = map_texts(parts, worker, columns, ["page_id", "host", "path"])
+    judged = map_texts(_with_rare_words(parts, model.rare_words), worker, columns, ["page_id", "host", "path"])
     verdict = F.coalesce("ruling", F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW))
     return judged.withColumn("score", 1 / (1 + F.exp(-F.col("odds")))).select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), "score", "host_words", "path_words"
@@ -155,6 +182,28 @@ def _host_and_path() -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
 
 
+def _with_rare_words(parts: DataFrame, rare_words: DataFrame | None) -> DataFrame:
+    """Put a line before each address in ``text``: the costs, as JSON, of the rare words that lie within its names."""
+    if rare_words is None:
+        return parts.withColumn("text", F.concat(F.lit("{}\n"), "text"))
+
+    def list_names(addresses: pa.Array) -> tuple:
+        return ([[*host, *path] for host, path in map(_names, addresses.to_pylist())],)
+
+    parts = parts.withColumn("text", valid_text())
+    named = map_texts(parts.select("text").distinct(), lambda: list_names, "names array<string>", ["text"])
+    named = settle_narrow(named.select("text", F.explode(F.array_distinct("names")).alias("name")), "url-names")
+    tails = F.explode(F.regexp_extract_all("name", F.lit(f"(?=(.{{3,{_LONGEST_WORD}}}))."), 1))
+    words = named.select("name").distinct().withColumn("tail", tails)
+    words = words.withColumn("length", F.explode(F.sequence(F.lit(3), F.length("tail"))))
+    words = words.select("name", F.left("tail", "length").alias("word")).join(rare_words, "word")
+    by_name = words.groupBy("name").agg(F.collect_set(F.struct("word", "cost")).alias("costs"))
+    costs = F.to_json(F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("costs")))))
+    by_address = named.join(settle_narrow(by_name, "name-words"), "name").groupBy("text").agg(costs.alias("costs"))
+    priced = parts.join(settle_narrow(by_address, "address-words"), "text", "left")
+    return priced.withColumn("text", F.concat_ws("\n", F.ifnull("costs", F.lit("{}")), "text"))
+
+
 def _rule_finder(rules: Sequence[tuple[str, str, str]]) -> Callable[[str], tuple[str | None, str | None]]:
     """The function from a host and path to the name and the verdict of the rule that decides, if any."""
     by_host: dict[str, dict[str, str]] = {}
@@ -176,29 +225,38 @@ def _rule_finder(rules: Sequence[tuple[str, str, str]]) -> Callable[[str], tuple
     return rule_for
 
 
+def _names(address: str) -> tuple[list[str], list[str]]:
+    """The runs of letters in a host and in its path. The last label of a host is not part of its name."""
+    host, _, path = address.partition("/")
+    return re.findall(_NAME, host.rsplit(".", 1)[0]), re.findall(_NAME, unquote(path).lower())
+
+
 def _word_splitter(word_costs: Mapping[str, float]) -> Callable[[str], tuple[list[str], list[str]]]:
-    """The function from a host and path to their words. The last label of a host is not part of its name."""
-    split = functools.lru_cache(100_000)(lambda name: segment(name, word_costs))
+    """The function from a text of ``_with_rare_words`` to the words of its host and path."""
+    # Every address brings all the rare words of its names, so a name's split holds for any address.
+    rare_costs: dict[str, float] = {}
+    split = functools.lru_cache(100_000)(lambda name: segment(name, word_costs, rare_costs))
 
-    def words_of(address: str) -> tuple[list[str], list[str]]:
-        host, _, path = address.partition("/")
-        parts = (host.rsplit(".", 1)[0], unquote(path).lower())
-        return tuple([word for name in re.findall(_NAME, part) for word in split(name)] for part in parts)
+    def words_of(text: str) -> tuple[list[str], list[str]]:
+        costs, _, address = text.partition("\n")
+        rare_costs.clear()
+        rare_costs.update(json.loads(costs))
+        return tuple([word for name in names for word in split(name)] for names in _names(address))
 
     return words_of
 
 
 def _feature_lister(word_costs: Mapping[str, float]) -> Callable[[pa.Array], tuple]:
     words_of = _word_splitter(word_costs)
-    return lambda addresses: ([_features(*words_of(address)) for address in addresses.to_pylist()],)
+    return lambda texts: ([_features(*words_of(text)) for text in texts.to_pylist()],)
 
 
 def _judge(model: UrlModel, rules: Sequence[tuple[str, str, str]]) -> Callable[[pa.Array], tuple]:
     words_of, rule_for = _word_splitter(model.word_costs), _rule_finder(rules)
 
     def judge(batch: pa.Array) -> tuple:
-        addresses = batch.to_pylist()
-        words = [words_of(address) for address in addresses]
+        texts = batch.to_pylist()
+        words, addresses = [words_of(text) for text in texts], [text.partition("\n")[2] for text in texts]
         evidence = (sum(model.log_odds.get(each, 0.0) for each in _features(*pair)) for pair in words)
         return *zip(*map(rule_for, addresses)), [model.prior + total for total in evidence], *zip(*words)
 

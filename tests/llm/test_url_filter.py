@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketlens.llm import url_filter
-from basketlens.llm.queries import URL_RULES
+from basketlens.llm.queries import URL_RULES, url_verdicts
 from basketlens.llm.url_filter import Rule, filter_urls, fit_unigrams, fit_url_model, segment
-from tests.llm.corpora import documents, table
+from tests.llm.corpora import documents, prose, table
 
 PAGES = "page_id bigint, url string"
 
@@ -114,3 +114,27 @@ def test_labelled_pages_teach_words_for_unseen_hosts(spark, draw, lexicon):
     unseen = [page(n, ["super", "quiet", "zzkq"]) for n in range(100)]
     rows = filter_urls(table(spark, unseen, schema), fit_url_model(seen, lexicon, F.col("bad"))).collect()
     assert [row.verdict == "block" for row in rows] == [bad for _, _, bad in unseen]
+
+
+def test_a_rare_word_of_a_page_body_is_kept_whole_and_a_quoted_host_is_not(spark, tmp_path):
+    # The pages and their addresses are made up for the test.
+    rows = [
+        (0, "http://torrential.example/t%6Frrential", f"<title>News</title><p>Torrential {'rain ' * 600_000}</p>"),
+        (1, "http://bestcasinobonus.example/", "<script>bestcasinobonus</script>&copy; bestcasinobonus.example"),
+        (2, None, None),
+    ]
+    table(spark, rows, f"{PAGES}, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [(row.host_words, row.path_words, row.verdict) for row in judged] == [
+        (["torrential"], ["torrential"], "allow"),
+        (["best", "casino", "bonus"], [], "block"),
+        ([], [], "allow"),
+    ]
+
+
+def test_verdicts_do_not_depend_on_which_words_stay_in_the_table(spark, draw):
+    texts = documents(spark, [prose(draw, 500, language) for language in ("north", "south", "east")])
+    names = [prose(draw, 3, draw.choice(["north", "south", "east"])).replace(" ", "") for _ in range(60)]
+    pages = table(spark, enumerate(f"http://{a}.example/{b}" for a, b in itertools.pairwise(names * 2)), PAGES)
+    held, joined = (filter_urls(pages, fit_url_model(pages, fit_unigrams(texts, share))) for share in (0.0, 1.0))
+    assert sorted(held.collect()) == sorted(joined.collect())
