@@ -9,11 +9,14 @@ always one of the paths. Words that offer no other reading are not decoded at al
 from __future__ import annotations
 
 import itertools
+import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 
+from basketlens.functions.arrays import spans
 from basketlens.llm.character_model import CONTEXTS, ORDER, PLANE, SYMBOLS, Alphabet, Stream, ngram_numbers
 
 # Characters that are written for letters, and the letters that each may stand for.
@@ -31,6 +34,13 @@ _SPACED = 0.5
 _REPEATED = 5.0
 _LITERAL = 4.0
 
+# Most gaps between longer chunks are real, so closing one must save this many nats to be a sign of disguise.
+_SPLIT = 5.0
+_SHORT_CHUNK = 2
+
+# Numbers, amounts and sums consist of stand-ins too, but mean what they say.
+_NUMBER = re.compile(r"""["'(\[]*[-+$€£]?\d+(?:[-+*/=.,:][$€£]?\d+)*[$€£+%*]?["'!?.,;:)\]]*""")
+
 _MOST_REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 64
 
@@ -61,7 +71,9 @@ class Deobfuscator:
         self.alphabet = Alphabet()
         self._costs = costs
         self._stand_in, self._spacer = _members("".join(STAND_INS)), _members(SPACERS)
-        self._blank = _members(string.whitespace)
+        self._blank, self._digit = _members(string.whitespace), _members(string.digits)
+        self._meant = self.alphabet.symbol.copy()
+        self._meant[list(map(ord, STAND_INS))] = self._meant[[ord(letters[0]) for letters in STAND_INS.values()]]
         self._decoded: dict[str, str] = {}
         self._arcs: dict[tuple[str, int], list[tuple[str, list[int], float]]] = {}
 
@@ -78,7 +90,8 @@ class Deobfuscator:
                 if (word := self._remembered(text[start:end])) != text[start:end]:
                     parts += [text[done:start], word]
                     done = end
-            restored[holder], n_changed[holder] = "".join([*parts, text[done:]]), len(parts) // 2
+                    n_changed[holder] += (Counter(word.split()) - Counter(text[start:end].split())).total() or 1
+            restored[holder] = "".join([*parts, text[done:]])
         return restored, n_changed
 
     def decode(self, word: str) -> str:
@@ -120,7 +133,7 @@ class Deobfuscator:
         return self._arcs[character, times]
 
     def _suspect_words(self, stream: Stream) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words with a sign of disguise start and end; spaced-out letters are one word."""
+        """Where the words with a sign of disguise start and end; spaced-out letters and chunks are one word."""
 
         def after(marks: np.ndarray, steps: int = 1) -> np.ndarray:
             return np.roll(marks, steps)
@@ -145,10 +158,63 @@ class Deobfuscator:
         suspect[self._unlikely(np.flatnonzero(doubled), points)] = True
 
         bridged = gap & (spaced | before(spaced, 2) | after(spaced, 2))
+        spelling = letter | stand_in & ~decoration & (suspect | before(suspect) | after(suspect))
+        inner = self._inner_gaps(points, spacer, written & ~spacer, spelling)
+        bridged[inner] = suspect[inner] = True
         breaks = np.flatnonzero(blank & ~bridged)
-        following = np.unique(np.searchsorted(breaks, np.flatnonzero(suspect)))
+
+        def words_with(marks: np.ndarray) -> np.ndarray:
+            return np.unique(np.searchsorted(breaks, np.flatnonzero(marks)))
+
+        digit = self._digit.take(points)
+        mixed = stand_in & before(stand_in & ~decoration) & (points != before(points))
+        signs = words_with(mixed & ~(digit & before(digit)))
+        coded = [not _NUMBER.fullmatch(stream.text, breaks[n - 1] + 1, breaks[n]) for n in signs]
+        following = np.union1d(words_with(suspect), signs[coded])
         return breaks[following - 1] + 1, breaks[following]
 
+    def _inner_gaps(
+        self, points: np.ndarray, spacer: np.ndarray, written: np.ndarray, spelling: np.ndarray
+    ) -> np.ndarray:
+        """The spacers that may lie inside a word: between single characters, or chunks that read better as one."""
+        edges = np.flatnonzero(spacer[1:] != spacer[:-1])
+        left, right = edges[::2], edges[1::2] + 1
+        single = written[left] & ~written[left - 1] & written[right] & ~written[right + 1]
+        linked = single & np.roll(single, 1) & (left == np.roll(right, 1))
+        chain = np.cumsum(~linked)
+        lettered = single & (spelling[left] | spelling[right])
+        inner = (linked | np.roll(linked, -1)) & np.isin(chain, chain[lettered])
+
+        between = spelling[left] & spelling[right]
+        split = self._splits_a_word(self._meant.take(points) * spelling, spacer, left[between], right[between])
+        # A word that is split once may go on through the short chunks on either side.
+        chain = np.cumsum(~(between & np.roll(between, 1) & (left - np.roll(right, 1) < _SHORT_CHUNK)))
+        inner |= np.isin(chain, chain[between][split])
+        return spans(left[inner] + 1, (right - left - 1)[inner])
+
+    def _splits_a_word(
+        self, symbols: np.ndarray, spacer: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """Which gaps read far better closed, alone or together with the gaps just before or after them."""
+        back, ahead = np.arange(2 - ORDER, 1), np.arange(ORDER - 1)
+        symbols, solid = symbols * ~spacer, np.flatnonzero(~spacer)
+
+        def costs_at(*places: np.ndarray) -> np.ndarray:
+            return self._costs.take(ngram_numbers(symbols.take(np.hstack(places))))
+
+        def contexts(edge: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return edge[:, None] + steps, solid[np.searchsorted(solid, edge)[:, None] + steps]
+
+        kept = costs_at(left[:, None] + back, left[:, None] + 1, right[:, None] + ahead)
+        odd = np.flatnonzero(kept.max(axis=1) > _SPLIT)
+        kept, split = kept[odd], np.zeros(len(left), bool)
+        for sides in itertools.product(contexts(left[odd], back), contexts(right[odd], ahead)):
+            # Closing any gap saves the start of a word, so the readings' least likely symbols are compared too.
+            closed = costs_at(*sides)
+            saving = np.minimum(kept.sum(axis=1) - closed.sum(axis=1), kept.max(axis=1) - closed.max(axis=1))
+            split[odd[saving > _SPLIT]] = True
+        return split
+
     def _unlikely(self, doubles: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The doubled letters whose removal would save more than the channel charges for it."""
         around = self.alphabet.symbol.take(points[doubles[:, None] + np.arange(1 - ORDER, ORDER)])

@@ -27,6 +27,11 @@ DISGUISES = {
     "leetspeak": lambda word: word.translate(str.maketrans("ioesa", "103$4")),
     "spaced": " ".join,
     "dotted": ".".join,
+    "widely spaced": "  ".join,
+    "dotted and spaced": ". ".join,
+    "dashed and spaced": " - ".join,
+    "split": lambda word: f"{word[:2]} {word[2:]}",
+    "in pairs": lambda word: " ".join(word[n : n + 2] for n in range(0, len(word), 2)),
     "stretched": lambda word: word[:2] + word[2] * 5 + word[3:],
     "doubled": lambda word: word[:2] + word[2] * 2 + word[3:],
     "all at once": lambda word: "-".join(word.replace("o", "0")),
@@ -79,6 +84,22 @@ def test_disguises_are_undone_and_the_rest_is_left(decoder):
     assert n_changed.tolist() == [3, 2, 2, 0]
 
 
+def test_runs_of_spacers_and_chunks_are_joined(decoder):
+    texts = ["m  o  r  o  n", "m. o. r. o. n", "m - 0 - r - 0 - n", "id iot", "1d 10t", "id - iot"]
+    assert decoder.restore(texts)[0] == ["moron"] * 3 + ["idiot"] * 3
+
+
+def test_ordinary_words_are_not_joined(decoder, draw):
+    text = prose(draw, 5000)
+    assert len(decoder.restore([text])[0][0].split()) == len(text.split())
+
+
+def test_words_of_stand_ins_alone_are_restored_and_numbers_are_left(spark):
+    decoder = Deobfuscator(fit_character_model(documents(spark, ["what an ass it is"] * 50)))
+    numbers = "455 $55 (4+5) 15! $$$"
+    assert decoder.restore(["what an @$$", "4$$", numbers])[0] == ["what an ass", "ass", numbers]
+
+
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_unseen_disguised_insults_are_caught(spark, draw, model, disguise):
     rows = score_toxicity(documents(spark, [insulting(draw, DISGUISES[disguise]) for _ in range(60)]), model).collect()
