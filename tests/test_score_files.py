@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketlens.operators import scorers
@@ -56,6 +58,25 @@ def test_a_matrix_reads_back_bit_for_bit(spark, scores, axes, tmp_path, tight):
         assert stored.cells_by_product().collect() == by_product
 
 
+@pytest.fixture(scope="module")
+def compressed(spark, scores, axes, tmp_path_factory):
+    folder, (customers, products) = tmp_path_factory.mktemp("compressed"), axes
+    with limits(spark, plain_cells=100), mock.patch("basketlens.sources.score_files._COMPRESSED_FILE_CELLS", 63):
+        sparse = RatingMatrix(scores.where("score != 0").withColumnRenamed("score", "rating"), products)
+        write_score_matrix(Grid.of_ratings(sparse), scorers.stored, customers, str(folder))
+    return folder
+
+
+def test_a_large_matrix_is_compressed_without_losing_a_digit(spark, compressed):
+    parts = sorted(compressed.glob("matrix/part-*"))
+    text = b"".join(pa.input_stream(part, compression="zstd").read() for part in parts).decode()
+    assert (np.loadtxt(text.splitlines(), delimiter=",") == VALUES).all()
+    assert len(parts) >= 6 and sum(part.stat().st_size for part in parts) < 0.6 * len(text)
+    with session_option(spark, "spark.sql.files.maxPartitionBytes", "200"):
+        found = StoredMatrix(spark, str(compressed)).with_checked_shape().line_summaries()
+        assert_rows(found.select("customer_id", "score_sum"), zip(CUSTOMERS, VALUES.sum(axis=1)), tolerance=0)
+
+
 def hand_written(folder: Path, parts: dict[int, str], customers: str = "0,7\n1,8") -> str:
     files = {f"matrix/part-{number:05}.csv": text for number, text in parts.items()}
     files["customers/ids.csv"] = f"position,customer_id\n{customers}"
