@@ -13,7 +13,7 @@ from basketlens.operators import scorers
 from basketlens.operators.grid import Grid
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import id_axis
-from basketlens.runtime import session_option, small_table
+from basketlens.runtime import checkpoint, session_option, small_table
 from basketlens.sources.score_files import (
     MatrixError,
     StoredMatrix,
@@ -77,6 +77,14 @@ def test_a_large_matrix_is_compressed_without_losing_a_digit(spark, compressed):
         assert_rows(found.select("customer_id", "score_sum"), zip(CUSTOMERS, VALUES.sum(axis=1)), tolerance=0)
 
 
+@pytest.mark.parametrize("tight", [{}, {"broadcast_bytes": 1}])
+def test_cells_are_picked_from_a_large_matrix_without_a_copy_of_it(spark, scores, compressed, tight):
+    asked = scores.where("customer_id % 3 = 1").unionByName(scores.where("customer_id = 4"))
+    with limits(spark, **tight), mock.patch("basketlens.sources.text.checkpoint", wraps=checkpoint) as stored:
+        assert_rows(StoredMatrix(spark, str(compressed)).scores_of(asked.drop("score")), asked, tolerance=0)
+    assert not any("scores" in call.args[0].columns for call in stored.call_args_list)
+
+
 def hand_written(folder: Path, parts: dict[int, str], customers: str = "0,7\n1,8") -> str:
     files = {f"matrix/part-{number:05}.csv": text for number, text in parts.items()}
     files["customers/ids.csv"] = f"position,customer_id\n{customers}"
