@@ -85,6 +85,16 @@ def test_cells_are_picked_from_a_large_matrix_without_a_copy_of_it(spark, scores
     assert not any("scores" in call.args[0].columns for call in stored.call_args_list)
 
 
+@pytest.mark.parametrize(("tight", "n_shuffles"), [({}, 1), ({"broadcast_bytes": 1}, 2)])
+def test_a_large_matrix_is_turned_in_few_shuffles(spark, compressed, capsys, tight, n_shuffles):
+    with limits(spark, **tight):
+        cells = StoredMatrix(spark, str(compressed)).cells_by_product()
+    cells.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Exchange ") == n_shuffles and "ExistingRDD" not in plan
+    assert cells.collect() == [(PRODUCTS[j], j, CUSTOMERS[i], VALUES[i, j]) for j, i in np.ndindex(VALUES.T.shape)]
+
+
 def hand_written(folder: Path, parts: dict[int, str], customers: str = "0,7\n1,8") -> str:
     files = {f"matrix/part-{number:05}.csv": text for number, text in parts.items()}
     files["customers/ids.csv"] = f"position,customer_id\n{customers}"
