@@ -12,7 +12,7 @@ from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis, numbered
 from basketlens.operators.ratings import RATINGS_SCHEMA, is_rated, pair_totals, product_catalog
 from basketlens.operators.splits import TEST_SIZE, random_split
-from basketlens.runtime import in_parallel, materialize, shared_property, write_tables
+from basketlens.runtime import in_parallel, materialize, shared_property, tasks_for, write_tables
 from basketlens.settings import DEFAULT_SEED, ModelSettings
 from basketlens.sources.tables import PAIR
 
@@ -21,6 +21,7 @@ _TABLES = {
     "line_counts": "customer_id bigint, n_lines bigint",
     "catalog": "product_id string, description string, position bigint",
 }
+_GATHERED_RATINGS_PER_TASK = (40_000, 250_000)
 
 
 def catalog_axis(lines: DataFrame, order_by: Sequence[str] = ("line_no",)) -> Axis:
@@ -98,14 +99,19 @@ class History:
         """The ratings as a matrix over the catalog."""
         return RatingMatrix(self.ratings, self.catalog)
 
-    @property
+    @shared_property
     def gathered_ratings(self) -> DataFrame:
         """The ratings, placed for adding up a wide row of product data for each of them by customer.
 
         A catalog of one band bounds a customer's ratings, so they are brought together while they are
         still narrow. Under a wider one they stay spread, and only partial sums meet in a task.
+
+        Narrow ratings say little about the size of their sums, so tasks are sized by count, not by bytes.
         """
-        return self.ratings.repartition("customer_id") if self.matrix.n_bands == 1 else self.ratings
+        if self.matrix.n_bands > 1:
+            return self.ratings
+        n_tasks = tasks_for(self.spark, self.ratings.count(), *_GATHERED_RATINGS_PER_TASK)
+        return self.ratings.repartition(n_tasks, "customer_id")
 
     def customers(self, cold_threshold: int = ModelSettings.cold_threshold) -> DataFrame:
         """``(customer_id, cold)`` for each customer with a rating."""

@@ -170,3 +170,9 @@ def test_a_customers_ratings_meet_in_one_task_only_if_the_catalog_bounds_them(
     below_shuffle = plan[plan.index("Exchange hashpartitioning") :]
     assert plan.count("Exchange hashpartitioning") == 1
     assert ("partial_sum" not in below_shuffle) == raw_ratings_meet
+
+
+def test_gathered_ratings_take_more_tasks_as_they_grow(spark, fitted):
+    ratings = spark.range(3_000_000).selectExpr("id div 10 as customer_id", "string(id % 10) as product_id")
+    gathered = History(ratings, fitted.history.line_counts, fitted.history.catalog).gathered_ratings
+    assert gathered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 275_000
