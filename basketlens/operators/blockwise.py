@@ -17,6 +17,7 @@ from basketlens.runtime import parts_for
 from basketlens.settings import Limits
 
 _SLICE_CELLS = 262_144
+_PASSES_PER_LIMIT = 20
 
 
 def cogrouped(
@@ -86,7 +87,8 @@ def sum_over_batches(
 ) -> np.ndarray:
     """One pass of an iterative fit: the sum of ``term(batch, parameters)`` over all of ``df``.
 
-    Terms have the shape of ``parameters``, which are broadcast; callers bound their size.
+    Terms have the shape of ``parameters``, which are broadcast; callers bound their size. A fit makes
+    many passes, so the tasks' sums are added up on the executors until they are a small part of the limit.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(parameters)
@@ -101,7 +103,7 @@ def sum_over_batches(
             yield pa.record_batch({"start": [start], "part": [part], "cells": [cells]})
 
     partials = df.mapInArrow(partial_sum, "start long, part long, cells binary")
-    affordable = max(1, Limits.of(spark).broadcast_bytes // parameters.nbytes)
+    affordable = max(1, Limits.of(spark).broadcast_bytes // (_PASSES_PER_LIMIT * parameters.nbytes))
     merged = merge_in_stages(partials, ["start"], _add_slices, df.rdd.getNumPartitions(), affordable)
     try:
         slices = merged.toArrow()

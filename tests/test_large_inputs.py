@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +178,16 @@ def test_gathered_ratings_take_more_tasks_as_they_grow(spark, fitted):
     ratings = spark.range(3_000_000).selectExpr("id div 10 as customer_id", "string(id % 10) as product_id")
     gathered = History(ratings, fitted.history.line_counts, fitted.history.catalog).gathered_ratings
     assert gathered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 275_000
+
+
+def test_a_pass_does_not_collect_a_sum_from_every_task(spark):
+    weights, rows = np.ones((5000, 50)), spark.range(0, 100, 1, 8)
+    to_arrow, collected = type(rows).toArrow, []
+
+    def collect(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    with mock.patch.object(type(rows), "toArrow", collect):
+        assert (sum_over_batches(rows, weights, lambda batch, w: len(batch) * w) == 100).all()
+    assert sum(table.nbytes for table in collected) < 2 * weights.nbytes
