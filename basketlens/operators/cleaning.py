@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.purchases import line_amount, purchase_strength
 from basketlens.functions.times import parse_event_time
+from basketlens.runtime import reads_more_than
+from basketlens.settings import Limits
 from basketlens.sources.tables import PURCHASE_FIELDS
 
+# The 64-bit words of the bitmap that marks repeated lines. A fuller bitmap only lets more single lines through.
+_BITMAP_WORDS = 2**20
+
 
 def flatten_properties(events: DataFrame, keep: Sequence[str] = ("delivery_no",)) -> DataFrame:
     """One typed purchase line per event, whatever its name, after the ``keep`` columns."""
@@ -23,15 +28,36 @@ def drop_returns(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > 0)
 
 
+def _flag_suspects(lines: DataFrame) -> DataFrame:
+    """Add ``suspect``: true for every line that has a copy, and for the few that share a bit with one."""
+    hashed = lines.withColumn("hash", F.xxhash64(*PURCHASE_FIELDS))
+    word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = hashed.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    return marked.select(*lines.columns, (F.ifnull("bits", F.lit(0)).bitwiseAND(bit) != 0).alias("suspect"))
+
+
 def dedup_rows(lines: DataFrame, sequence: str | None = None) -> DataFrame:
     """One row per distinct purchase, with the smallest ``sequence`` number of its copies if named.
 
-    Copies collapse before the shuffle, so a line repeated many times makes no hot key.
+    Copies collapse before each shuffle, so a line repeated many times makes no hot key. Large files are
+    first scanned for repeated hashes, so that only lines which may have a copy are held, shuffled and
+    compared in full.
     """
-    if sequence is None:
-        return lines.select(*PURCHASE_FIELDS).distinct()
-    first = lines.groupBy(*PURCHASE_FIELDS).agg(F.min(sequence).alias(sequence))
-    return first.select(sequence, *PURCHASE_FIELDS)
+    columns = [*PURCHASE_FIELDS] if sequence is None else [sequence, *PURCHASE_FIELDS]
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        if sequence is None:
+            return rows.select(columns).distinct()
+        return rows.groupBy(*PURCHASE_FIELDS).agg(F.min(sequence).alias(sequence)).select(columns)
+
+    if lines.isStreaming or not reads_more_than(lines, Limits.of(lines.sparkSession).unsifted_bytes):
+        return collapse(lines)
+    flagged = _flag_suspects(lines.select(columns))
+    # Grouping turns a price of -0.0 into 0.0; adding zero does the same for the other lines.
+    single = flagged.where("not suspect").withColumn("unit_price", F.col("unit_price") + 0)
+    return single.select(columns).unionByName(collapse(flagged.where("suspect")))
 
 
 def with_strength(lines: DataFrame) -> DataFrame:

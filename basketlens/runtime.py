@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -69,6 +71,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def reads_more_than(df: DataFrame, n_bytes: int) -> bool:
+    """Whether the files behind a batch DataFrame hold more than ``n_bytes``."""
+    paths = (hadoop_path(df.sparkSession, unquote(name)) for name in df.inputFiles())
+    sizes = (files.getFileStatus(path).getLen() for files, path in paths)
+    return any(total > n_bytes for total in itertools.accumulate(sizes))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage."""
     return f"{shared_folder(spark)}/{_scope.get().name}/{label}-{uuid.uuid4().hex[:12]}"

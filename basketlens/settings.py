@@ -78,6 +78,7 @@ class Limits:
         store_buckets: buckets of a store's table, the unit in which a micro-batch reads and compacts it.
             A table keeps the number that it was first written with.
         plain_cells: cells of the largest CSV matrix that is written as plain text; larger ones are compressed.
+        unsifted_bytes: files whose lines are all shuffled to drop repeats; larger input is sifted by hash first.
     """
 
     band_width: int = 131_072
@@ -88,6 +89,7 @@ class Limits:
     fan_in: int = 16
     store_buckets: int = 8
     plain_cells: int = 25_000_000
+    unsifted_bytes: int = 16 * 1024 * 1024
 
     def __post_init__(self) -> None:
         if min(self.band_width, self.block_width, self.group_rows, self.group_cells, self.store_buckets) < 1:

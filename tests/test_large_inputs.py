@@ -14,6 +14,7 @@ from basketlens.models.interests import latent_interests
 from basketlens.models.recommender import Recommender, scoring_grid
 from basketlens.operators import scorers
 from basketlens.operators.blockwise import sum_over_batches
+from basketlens.operators.cleaning import _flag_suspects, dedup_rows
 from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc, matrix_mse_by_segment
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.similarity import bought_together
@@ -21,6 +22,7 @@ from basketlens.operators.skew import salted_join
 from basketlens.operators.vector_search import approximate_top_n
 from basketlens.queries import inputs
 from basketlens.runtime import small_table
+from basketlens.sources.tables import PURCHASE_FIELDS
 from tests import brute_force
 from tests.helpers import TIGHT_LIMITS, assert_ranked_lists, assert_rows, limits, purchases
 from tests.shop import line
@@ -191,3 +193,18 @@ def test_a_pass_does_not_collect_a_sum_from_every_task(spark):
     with mock.patch.object(type(rows), "toArrow", collect):
         assert (sum_over_batches(rows, weights, lambda batch, w: len(batch) * w) == 100).all()
     assert sum(table.nbytes for table in collected) < 2 * weights.nbytes
+
+
+@pytest.mark.parametrize(("n_words", "most_suspects"), [(2**20, 8), (1, 60)])
+def test_only_lines_that_may_have_a_copy_are_compared_in_full(spark, tmp_path, n_words, most_suspects):
+    prices = [0.0, -0.0, float("nan"), -float("nan"), None, None, 2.5, 2.5]
+    copies = [{**line(None, "A"), "unit_price": price} for price in prices]
+    singles = [{**line(customer, "B"), "unit_price": -0.0} for customer in range(300)]
+    purchases(spark, copies + singles).write.parquet(f"{tmp_path}/100% of lines")
+    lines = spark.read.parquet(f"{tmp_path}/100% of lines")
+    expected = lines.groupBy(*PURCHASE_FIELDS).agg(F.min("line_no").alias("line_no")).select(*lines.columns)
+    with limits(spark, unsifted_bytes=1), mock.patch("basketlens.operators.cleaning._BITMAP_WORDS", n_words):
+        assert len(copies) <= _flag_suspects(lines).where("suspect").count() <= most_suspects
+        found = dedup_rows(lines, "line_no")
+    assert "partial_count" in physical_plan(found) and "partial_min" in physical_plan(found)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
