@@ -24,15 +24,16 @@ from basketlens.functions.scores import TICKS_PER_UNIT, tick
 from basketlens.functions.vectors import zeros
 from basketlens.operators import scorers
 from basketlens.operators.blockwise import sum_over_batches
-from basketlens.operators.grid import Grid
+from basketlens.operators.grid import Grid, Tile
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis, id_axis
 from basketlens.operators.ranking import top_products
 from basketlens.runtime import in_parallel, materialize, parts_for, tasks_for, write_tables
-from basketlens.settings import DEFAULT_SEED, Limits
+from basketlens.settings import DEFAULT_SEED
 
 _RATINGS_PER_BLOCK = (40_000, 5_000_000)
 _ALS_NUMBERS = 2**31
+_FACTORS_SCHEMA = "customer_id long, factors array<double>"
 
 
 @dataclass(frozen=True)
@@ -62,32 +63,37 @@ def _outer_product_sum(batch: pa.RecordBatch, _shape: np.ndarray) -> np.ndarray:
     return factors.T @ factors
 
 
-def _solve_customers(rated: DataFrame, products: DataFrame, n_customers: int, k: int, penalty: float) -> DataFrame:
-    """Each customer's least-squares factors under fixed product factors, from ``(customer_id, evidence, factors)``.
+def _solve_customers(evidence: RatingMatrix, products: DataFrame, k: int, penalty: float) -> DataFrame:
+    """Each customer's least-squares factors under the fixed ``(product_id, factors)`` of the products.
 
-    A task sums the normal equations of the ratings that it holds, so a long row never meets in one place.
+    Normal equations are summed band by band, so a long row never meets in one place. They are far larger
+    than the ratings behind them, so with one band they are solved where they are made.
     """
     everything = sum_over_batches(products.select("factors"), np.zeros((k, k)), _outer_product_sum)
 
-    def partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, firsts = np.unique(batch["customer_id"].to_numpy(), return_index=True)
-            rows = zip(*(np.split(c, firsts[1:]) for c in (to_matrix(batch["factors"]), batch["evidence"].to_numpy())))
+    def partial_equations(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles:
+            rated = tile.cells()
+            columns, weights = (np.split(entries, rated.starts[1:]) for entries in (rated.columns, rated.values))
+            rows = zip((tile.band.factors[own] for own in columns), weights)
             sums = [np.append(y.T * e @ y + penalty * len(e) * np.eye(k), (1 + e) @ y) for y, e in rows]
-            yield pa.record_batch({"customer_id": ids, "sums": to_lists(np.array(sums))})
+            yield pa.record_batch({"customer_id": tile.customers["customer_id"], "sums": to_lists(np.array(sums))})
 
-    def solve(partials: pa.Table) -> pa.Table:
+    def solve(partials: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         ids, owner = np.unique(partials["customer_id"].to_numpy(), return_inverse=True)
         sums = np.zeros((len(ids), k + 1, k))
         np.add.at(sums, owner, to_matrix(partials["sums"]).reshape(-1, k + 1, k))
         factors = np.linalg.solve(everything + sums[:, :k], sums[:, k, :, None])[..., 0]
-        return pa.table({"customer_id": ids, "factors": to_lists(factors)})
-
-    rated = rated.select("customer_id", "evidence", "factors").sortWithinPartitions("customer_id")
-    partials = rated.mapInArrow(partial_equations, "customer_id long, sums array<double>")
-    n_shards = parts_for(n_customers * k * k, Limits.of(products.sparkSession).group_cells)
+        return pa.record_batch({"customer_id": ids, "factors": to_lists(factors)})
+
+    rows = evidence.rows.withColumnRenamed("cells", "rated")
+    grid = Grid(rows, evidence.n_customers, evidence.products).with_products(products)
+    if grid.n_bands == 1:
+        return grid.scan(lambda tiles: map(solve, partial_equations(tiles)), _FACTORS_SCHEMA)
+    partials = grid.scan(partial_equations, "customer_id long, sums array<double>")
+    n_shards = parts_for(grid.n_customers * k * k, grid.limits.group_cells)
     shards = partials.withColumn("shard", shard_of(n_shards, "customer_id")).groupBy("shard")
-    return shards.applyInArrow(solve, "customer_id long, factors array<double>")
+    return shards.applyInArrow(lambda group: pa.table(solve(group)), _FACTORS_SCHEMA)
 
 
 def fit_implicit(
@@ -135,7 +141,6 @@ def fit_implicit(
     learned = fitted.itemFactors.join(numbers(products, "product_id", "id"), "id")
     doubles = F.col("features").cast("array<double>").alias("factors")
     product_factors = materialize(learned.select("product_id", doubles), "product-factors")
-    band = shard_of(parts_for(products.size, Limits.of(spark).band_width), "product_id")
-    rated = evidence.join(product_factors, "product_id").repartition("customer_id", band)
-    solved = _solve_customers(rated, product_factors, customers.size, n_factors, regularization)
+    matrix = RatingMatrix(evidence.withColumnRenamed("evidence", "rating"), products)
+    solved = _solve_customers(matrix, product_factors, n_factors, regularization)
     return ImplicitModel(materialize(solved, "customer-factors"), product_factors, products)

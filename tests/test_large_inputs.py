@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.models.evaluation import with_held_out
 from basketlens.models.history import History
+from basketlens.models.implicit import _solve_customers
 from basketlens.models.interests import latent_interests
 from basketlens.models.recommender import Recommender, scoring_grid
 from basketlens.operators import scorers
@@ -17,6 +18,7 @@ from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.cleaning import _flag_suspects, dedup_rows
 from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc, matrix_mse_by_segment
 from basketlens.operators.matrix import RatingMatrix
+from basketlens.operators.ordering import Axis
 from basketlens.operators.similarity import bought_together
 from basketlens.operators.skew import salted_join
 from basketlens.operators.vector_search import approximate_top_n
@@ -208,3 +210,19 @@ def test_only_lines_that_may_have_a_copy_are_compared_in_full(spark, tmp_path, n
         found = dedup_rows(lines, "line_no")
     assert "partial_count" in physical_plan(found) and "partial_min" in physical_plan(found)
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+@pytest.mark.parametrize(("tight", "regrouped"), [({}, False), ({"band_width": 2}, True)])
+def test_normal_equations_are_shuffled_only_for_several_bands(spark, capsys, tight, regrouped):
+    y, weights = np.array([[1.0, 2], [0.5, -1], [3, 0]]), np.array([[1.0, 0, 2], [0, 4, 0]])
+    rows = [(f"P{j}", j, list(factors)) for j, factors in enumerate(y)]
+    products = small_table(spark, rows, "product_id string, position long, factors array<double>")
+    cells = [(i, f"P{j}", weights[i, j]) for i, j in np.argwhere(weights)]
+    evidence = small_table(spark, cells, "customer_id long, product_id string, rating double")
+    with limits(spark, **tight):
+        matrix = RatingMatrix(evidence, Axis(products.drop("factors"), 3))
+        solved = _solve_customers(matrix, products.drop("position"), 2, 0.1)
+    solved.explain()
+    assert ("FlatMapGroupsInArrow" in capsys.readouterr().out) == regrouped
+    sides = [(y.T * (1 + e) @ y + 0.1 * np.count_nonzero(e) * np.eye(2), (1 + e) * (e > 0) @ y) for e in weights]
+    assert_rows(solved, [(i, np.linalg.solve(*side).tolist()) for i, side in enumerate(sides)])
