@@ -153,6 +153,14 @@ def _merge_parts(group: pa.Table, width: int) -> pa.Table:
     return with_left.append_column("right", _sparse_column(sums[used]))
 
 
+def _with_mirror_images(parts: DataFrame) -> DataFrame:
+    """The blocks of all tiles, from those of the tiles on and above the diagonal."""
+    names, swapped = [*_TILE, "left", "right"], [*reversed(_TILE), "right", "left"]
+    own, mirrored = F.struct(*names), F.struct(*(F.col(old).alias(new) for old, new in zip(swapped, names)))
+    on_diagonal = F.col("left_band") == F.col("right_band")
+    return parts.select(F.inline(F.when(on_diagonal, F.array(own)).otherwise(F.array(own, mirrored))))
+
+
 class Gram:
     """AᵀA for the matrix A in ``rows``. Its tiles exist only inside the tasks that use them."""
 
@@ -172,9 +180,11 @@ class Gram:
         def merge(group: pa.Table) -> pa.Table:
             return _merge_parts(group, width)
 
-        parted = pairs.select(*_TILE, shard_of(n_parts, "row").alias("part"), "left", "right")
+        # The sums are symmetric, so the rows are shuffled for only one of two mirrored tiles.
+        upper = pairs.where(F.col("left_band") <= F.col("right_band"))
+        parted = upper.select(*_TILE, shard_of(n_parts, "row").alias("part"), "left", "right")
         partials = parted.groupBy(*_TILE, "part").applyInArrow(merge, _PARTS_SCHEMA)
-        return merge_in_stages(partials, _TILE, merge, n_parts, most_parts).drop("part")
+        return _with_mirror_images(merge_in_stages(partials, _TILE, merge, n_parts, most_parts))
 
     def top_partners(self, n: int) -> DataFrame:
         """``(position, partner, score, rank)``: each product's ``n`` highest positive sums.
@@ -212,11 +222,13 @@ class Gram:
         """
         width = self.limits.block_width
         n_shards = parts_for(left.load + right.load, self.limits.group_cells)
+        # Sharded groups may be full, so more rows make more tasks instead of larger sorts.
+        groups_per_task = _TILES_PER_TASK if n_shards == 1 else min(max(self.rows.n_bands, 1), _TILES_PER_TASK)
         return cogrouped(
             left.paired_with(right).withColumn("shard", shard_of(n_shards, "row")),
             for_every_shard(self._parts(1), n_shards),
             [*_TILE, "shard"],
-            tasks_for(self.spark, self.n_tiles * n_shards, 1, _TILES_PER_TASK),
+            tasks_for(self.spark, self.n_tiles * n_shards, 1, groups_per_task),
             lambda asked, parts: visit(GramTile(parts, width), asked),
             schema,
         )

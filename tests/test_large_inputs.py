@@ -13,7 +13,7 @@ from basketlens.models.history import History
 from basketlens.models.implicit import _solve_customers
 from basketlens.models.interests import latent_interests
 from basketlens.models.recommender import Recommender, scoring_grid
-from basketlens.operators import scorers
+from basketlens.operators import gram, scorers
 from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.cleaning import _flag_suspects, dedup_rows
 from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc, matrix_mse_by_segment
@@ -226,3 +226,13 @@ def test_normal_equations_are_shuffled_only_for_several_bands(spark, capsys, tig
     assert ("FlatMapGroupsInArrow" in capsys.readouterr().out) == regrouped
     sides = [(y.T * (1 + e) @ y + 0.1 * np.count_nonzero(e) * np.eye(2), (1 + e) * (e > 0) @ y) for e in weights]
     assert_rows(solved, [(i, np.linalg.solve(*side).tolist()) for i, side in enumerate(sides)])
+
+
+def test_only_one_of_two_mirrored_tiles_is_summed(spark):
+    dense = np.random.default_rng(0).random((12, 6))
+    cells = small_table(spark, [(*at, dense[at]) for at in np.ndindex(12, 6)], "id long, position long, value double")
+    merge = mock.patch.object(gram, "merge_in_stages", wraps=gram.merge_in_stages)
+    with limits(spark, block_width=2, group_cells=20), merge as merged:
+        found = gram.Gram(gram.BlockedRows.of(cells, "id", "value")).top_partners(5)
+    assert_rows(found.drop("rank"), [(i, j, dense[:, i] @ dense[:, j]) for i, j in np.ndindex(6, 6) if i != j])
+    assert merged.call_args.args[0].select("left_band", "right_band").distinct().count() == 6
