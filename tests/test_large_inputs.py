@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.models.candidates import FEATURES, purchase_habits, with_habits
 from basketlens.models.evaluation import with_held_out
 from basketlens.models.history import History
 from basketlens.models.implicit import _solve_customers
@@ -236,3 +237,13 @@ def test_only_one_of_two_mirrored_tiles_is_summed(spark):
         found = gram.Gram(gram.BlockedRows.of(cells, "id", "value")).top_partners(5)
     assert_rows(found.drop("rank"), [(i, j, dense[:, i] @ dense[:, j]) for i, j in np.ndindex(6, 6) if i != j])
     assert merged.call_args.args[0].select("left_band", "right_band").distinct().count() == 6
+
+
+def test_new_products_get_their_features_without_a_join_to_all_bought_pairs(spark):
+    cleaned = purchases(spark, [line(1, "A"), line(1, "B"), line(2, "C")])
+    schema = "customer_id long, product_id string, content_score double, svd_score double"
+    listed = small_table(spark, [(1, "C", 0.5, 0.1), (2, "A", 0.0, 0.2)], schema)
+    habits = purchase_habits(cleaned)
+    found = with_habits(listed, habits._replace(bought=None), repeats=False)
+    assert_rows(found, with_habits(listed, habits).select("customer_id", "product_id", *FEATURES))
+    assert_rows(habits.customers.select("customer_id", "n_products", "n_visits"), [(1, 2, 1), (2, 1, 1)])
