@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -17,7 +18,7 @@ from basketlens.models.recommender import Recommender, scoring_grid
 from basketlens.operators import gram, scorers
 from basketlens.operators.blockwise import sum_over_batches
 from basketlens.operators.cleaning import _flag_suspects, dedup_rows
-from basketlens.operators.grid_metrics import HELD_OUT, held_out_measures, matrix_auroc, matrix_mse_by_segment
+from basketlens.operators.grid_metrics import HELD_OUT, _Tally, held_out_measures, matrix_auroc, matrix_mse_by_segment
 from basketlens.operators.matrix import RatingMatrix
 from basketlens.operators.ordering import Axis
 from basketlens.operators.similarity import bought_together
@@ -247,3 +248,14 @@ def test_new_products_get_their_features_without_a_join_to_all_bought_pairs(spar
     found = with_habits(listed, habits._replace(bought=None), repeats=False)
     assert_rows(found, with_habits(listed, habits).select("customer_id", "product_id", *FEATURES))
     assert_rows(habits.customers.select("customer_id", "n_products", "n_visits"), [(1, 2, 1), (2, 1, 1)])
+
+
+def test_a_tile_is_tallied_without_a_copy_of_its_cells():
+    codes, skipped, tally = np.arange(1_000_000) % 7 - 3, np.array([0, 3, 9]), _Tally()
+    codes[:3] = 2**40, 2**21, -(2**21)
+    expected = np.unique(np.delete(codes, skipped), return_counts=True)
+    tracemalloc.start()
+    tally.add(codes, skipped)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(tally.histogram(), expected) and peak < codes.nbytes / 2
