@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from basketlens.functions.scores import ticks
+from basketlens.models.deep import _contenders
 from basketlens.operators.ratings import first_descriptions
 from tests.helpers import assert_rows
 
@@ -39,3 +42,17 @@ def test_a_catalog_of_many_files_shuffles_products_rather_than_lines(spark):
     first = first_descriptions(lines, ["file", "at"])
     assert max(shuffles(first)) < 20
     assert_rows(first, [("0", "3", 0, -3), ("1", "4", 0, -4), ("2", "5999", None, -5999)])
+
+
+@pytest.mark.parametrize("spread", [0.3, 2.0])
+def test_few_products_need_double_precision_and_the_best_are_among_them(spread):
+    random = np.random.default_rng(5)
+    shapes = [(16, 12), (8, 16), (1, 8)]
+    layers = [(random.normal(0, spread, shape), random.normal(0, spread, (shape[0], 1))) for shape in shapes]
+    for _ in range(20):
+        inputs = np.repeat(random.normal(0, 3, (12, 1000)), 3, axis=1) + random.normal(0, 1e-7, (12, 3000))
+        chances = inputs
+        for weights, bias in layers:
+            chances = 1 / (1 + np.exp(-weights @ chances - bias))
+        merit, kept = ticks(chances[0]), _contenders(layers)(inputs)
+        assert set(np.flatnonzero(merit == merit.max())) <= set(kept) and len(kept) < 1000
