@@ -19,7 +19,7 @@ from basketlens.plans.deliveries import publish_recommendations
 from basketlens.plans.ingest import load_exports
 from basketlens.runtime import in_parallel, materialize
 from basketlens.settings import ModelSettings
-from basketlens.sources.tables import PAIR, PURCHASE_FIELDS
+from basketlens.sources.tables import PURCHASE_FIELDS
 from basketlens.sources.versions import Versions, publish_table
 
 _ORDER = ("source", "key", "position")
@@ -38,14 +38,20 @@ def _in_order(purchases: DataFrame, exported: DataFrame, feed: DataFrame) -> Dat
 
 def _grade(model: Recommender, labels: DataFrame) -> DataFrame:
     """A model's size and its AUROC on all labelled pairs; those that it does not know score 0."""
-    scored = materialize(labels.join(model.hybrid_switch(labels.select(*PAIR)), PAIR, "left"), "scored-labels")
+    scored = materialize(model.hybrid_switch(labels).select("label", "score"), "scored-labels")
+    n_all, n_known = (dict(pairs.groupBy("label").count().collect()) for pairs in (labels, scored))
+    n_unknown = {label: n - n_known.get(label, 0) for label, n in n_all.items()}
+    unknown = (
+        labels.sparkSession.range(n).select(F.lit(label).alias("label"), F.lit(0.0).alias("score"))
+        for label, n in n_unknown.items()
+    )
     counts = {
         "n_customers": model.history.matrix.n_customers,
         "n_products": model.history.catalog.size,
-        "n_unknown": scored.where(F.col("score").isNull()).count(),
+        "n_unknown": sum(n_unknown.values()),
     }
     sizes = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
-    return auroc(scored.fillna({"score": 0.0})).select(*sizes, "auroc")
+    return auroc(stack(scored, *unknown)).select(*sizes, "auroc")
 
 
 def retrain_and_promote(

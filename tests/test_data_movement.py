@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.functions.scores import ticks
 from basketlens.models.deep import _contenders
+from basketlens.models.history import History
+from basketlens.models.recommender import Recommender
 from basketlens.operators.ratings import first_descriptions
-from tests.helpers import assert_rows
+from basketlens.operators.tfidf import english_stop_words
+from basketlens.runtime import small_table
+from basketlens.settings import ModelSettings
+from tests.helpers import assert_rows, purchases
+from tests.shop import line
 
 
 @pytest.fixture
@@ -56,3 +63,33 @@ def test_few_products_need_double_precision_and_the_best_are_among_them(spread):
             chances = 1 / (1 + np.exp(-weights @ chances - bias))
         merit, kept = ticks(chances[0]), _contenders(layers)(inputs)
         assert set(np.flatnonzero(merit == merit.max())) <= set(kept) and len(kept) < 1000
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """Ten customers with eighteen products each, and two cold ones."""
+    bought = [(c, p) for c in range(10) for p in range(24) if (c + p) % 4] + [(10, 0), (10, 0), (11, 5)]
+    lines = [line(c, f"P{p}", description=f"KIND{p % 5} SIZE{p % 7}", quantity=n) for n, (c, p) in enumerate(bought, 1)]
+    return Recommender.fit(History.of(purchases(spark, lines)), english_stop_words(spark), ModelSettings(n_factors=3))
+
+
+def test_the_switch_scores_pairs_without_shuffling_single_ratings(spark, model):
+    rows = [(c, f"P{p}") for c in (0, 1, 10, 11, 99) for p in (0, 7, 99)]
+    pairs, ratings = small_table(spark, rows, "customer_id long, product_id string"), model.history.ratings
+    scored, known = model.hybrid_switch(pairs), model.history.known_pairs(pairs)
+    assert max(shuffles(scored)) <= len(rows)
+    by_content = model.content.score(ratings, known.where("cold")).withColumn("source", F.lit("content"))
+    by_svd = model.svd.score(ratings, known.where("not cold")).withColumn("source", F.lit("svd"))
+    assert_rows(scored, by_content.unionByName(by_svd).drop("cold"))
+
+
+@pytest.mark.parametrize(("kind", "labels"), [("int", [1, None, -(2**31)]), ("string", ["yes", None, ""])])
+def test_scored_pairs_keep_their_own_columns(spark, model, kind, labels):
+    rows = list(zip([0, 0, 10], ["P7", "P0", "P7"], labels))
+    pairs = small_table(spark, [*rows, (99, "P0", labels[0])], f"customer_id long, product_id string, label {kind}")
+    assert_rows(model.hybrid_switch(pairs).drop("score", "source"), rows)
+
+
+def test_customer_factors_are_the_same_from_packed_rows(model):
+    entries = model.history.matrix.row_entries()
+    assert_rows(model.svd.customer_factors(entries), model.svd.customer_factors(model.history.ratings))
