@@ -24,13 +24,13 @@ _VOCABULARY_SCHEMA = "term string, df bigint, idf double, position bigint"
 _VECTORS_SCHEMA = "product_id string, term string, term_index bigint, weight double"
 
 
-def packed_terms(vectors: DataFrame, key: str) -> DataFrame:
+def packed_terms(vectors: DataFrame, key: str, gathered: bool = False) -> DataFrame:
     """``(key, terms)``: one sparse row per vector, no longer than the vocabulary.
 
     ``min_df`` bounds the vocabulary by a description's mean number of terms over ``min_df``, however
     many products there are.
     """
-    return pack_cells(vectors, [key], F.col("term_index"), "weight").toDF(key, "terms")
+    return pack_cells(vectors, [key], F.col("term_index"), "weight", gathered).toDF(key, "terms")
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,7 @@ _TABLES = {
     "catalog": "product_id string, description string, position bigint",
 }
 _GATHERED_RATINGS_PER_TASK = (40_000, 250_000)
+_JOINED_ROWS_PER_TASK = (200_000, 500_000)
 
 
 def catalog_axis(lines: DataFrame, order_by: Sequence[str] = ("line_no",)) -> Axis:
@@ -113,6 +114,13 @@ class History:
         n_tasks = tasks_for(self.spark, self.ratings.count(), *_GATHERED_RATINGS_PER_TASK)
         return self.ratings.repartition(n_tasks, "customer_id")
 
+    def gathered_for(self, entries: DataFrame) -> DataFrame:
+        """``gathered_ratings`` for a join to any number of ``entries`` per product, whose rows size the tasks."""
+        if self.matrix.n_bands > 1:
+            return self.ratings
+        n_joined = entries.join(self.popularity(), "product_id").agg(F.sum("popularity")).first()[0] or 0
+        return self.ratings.repartition(tasks_for(self.spark, n_joined, *_JOINED_ROWS_PER_TASK), "customer_id")
+
     def customers(self, cold_threshold: int = ModelSettings.cold_threshold) -> DataFrame:
         """``(customer_id, cold)`` for each customer with a rating."""
         cold = F.col("n_lines") < cold_threshold

@@ -52,6 +52,7 @@ def new_product_audience(
     products = numbered(vectors, ["product_id"])
 
     used = products.frame.select(F.explode("terms.columns").alias("term_index"))
-    relevant = replace(content, vectors=content.vectors.join(used, "term_index", "left_semi"))
-    profiles = packed_terms(relevant.customer_profiles(history.gathered_ratings, "term_index"), "customer_id")
+    shared = materialize(content.vectors.join(used, "term_index", "left_semi"), "shared-terms")
+    weights = replace(content, vectors=shared).customer_profiles(history.gathered_for(shared), "term_index")
+    profiles = packed_terms(weights, "customer_id", gathered=history.matrix.n_bands == 1)
     return top_customers(Grid.of(profiles, history.line_counts.count(), products), scorers.content, n)

@@ -32,6 +32,7 @@ from basketlens.sources.tables import PAIR
 
 _TILE_CELLS = 1_000_000
 _TASK_CELLS = 500_000_000
+_TASK_CUSTOMERS = 100_000
 
 # The product columns that scorers may read, and the bytes that each takes in a broadcast.
 _PRODUCT_BYTES = {
@@ -157,9 +158,13 @@ class Grid:
 
     @cached_property
     def n_tasks(self) -> int:
-        """The tasks of a scan. Bytes say little about its work, so they are sized by cells."""
+        """The tasks of a scan. Bytes say little about its work, so they are sized by cells.
+
+        A task also sorts its customers, so their number is bounded however few the products are.
+        """
         n_cells = self.n_customers * self.products.size
-        return tasks_for(self.rows.sparkSession, n_cells, _TILE_CELLS // 2, _TASK_CELLS)
+        most = min(_TASK_CELLS, _TASK_CUSTOMERS * max(self.products.size, 1))
+        return tasks_for(self.rows.sparkSession, n_cells, min(_TILE_CELLS // 2, most), most)
 
     @property
     def n_visits(self) -> int:

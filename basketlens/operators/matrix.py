@@ -15,14 +15,15 @@ from basketlens.settings import Limits
 CELLS_TYPE = "struct<columns: array<int>, values: array<double>>"
 
 
-def pack_cells(df: DataFrame, keys: Sequence[str], column: Column, value: str) -> DataFrame:
+def pack_cells(df: DataFrame, keys: Sequence[str], column: Column, value: str, gathered: bool = False) -> DataFrame:
     """One row per key with its entries as ``cells``, a sparse row in the order of its columns.
 
     Callers bound the number of columns per key. Packing does not shrink entries, so they are
-    shuffled as they are instead of as one partial list per task.
+    shuffled as they are instead of as one partial list per task, unless they are ``gathered`` by key already.
     """
     entry = F.struct(column.cast("int").alias("column"), F.col(value).cast("double").alias("value"))
-    packed = df.repartition(*keys).groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("e"))
+    placed = df if gathered else df.repartition(*keys)
+    packed = placed.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("e"))
     return packed.select(*keys, F.struct("e.column", "e.value").cast(CELLS_TYPE).alias("cells"))
 
 

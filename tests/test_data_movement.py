@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.scores import ticks
+from basketlens.models.content import fit_content
 from basketlens.models.deep import _contenders
 from basketlens.models.history import History
+from basketlens.models.merchants import new_product_audience
 from basketlens.models.recommender import Recommender
+from basketlens.operators.grid import Grid
+from basketlens.operators.ordering import Axis
 from basketlens.operators.ratings import first_descriptions
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.runtime import small_table
@@ -93,3 +97,18 @@ def test_scored_pairs_keep_their_own_columns(spark, model, kind, labels):
 def test_customer_factors_are_the_same_from_packed_rows(model):
     entries = model.history.matrix.row_entries()
     assert_rows(model.svd.customer_factors(entries), model.svd.customer_factors(model.history.ratings))
+
+
+def test_a_grid_of_few_products_still_bounds_the_customers_of_a_task(spark):
+    customers = spark.range(5_000_000).toDF("customer_id")
+    assert Grid.of(customers, 5_000_000, Axis(spark.range(30), 30)).n_tasks >= 50
+
+
+def test_an_audience_is_found_without_shuffling_single_profile_weights(spark):
+    texts = [" ".join(f"WORD{kind}X{n}" for n in range(30)) for kind in range(4)]
+    history = History.of(purchases(spark, [line(c, f"P{c % 4}", description=texts[c % 4]) for c in range(4000)]))
+    listings = small_table(spark, [(1, "NEW", texts[1])], "listing_id long, product_id string, description string")
+    stop_words = english_stop_words(spark)
+    audience = new_product_audience(history, fit_content(history.catalog, stop_words), listings, stop_words)
+    assert max(shuffles(audience)) <= 4000
+    assert_rows(audience, [("NEW", n + 1, 4 * n + 1, 1.0) for n in range(10)])
