@@ -32,7 +32,7 @@ def matrix_shape(history: History, content: ContentModel) -> DataFrame:
         history.spark,
         history.ratings.where(F.col("rating") != 0).count,
         content.vectors.count,
-        content.customer_profiles(history.gathered_ratings, "term_index").count,
+        lambda: content.customer_profiles(history.gathered_for(content.vectors), "term_index").count(),
         lambda: count_nonzero(scoring_grid(history, content), scorers.content),
     )
     m, n, t = history.matrix.n_customers, history.catalog.size, content.vocabulary.size

@@ -71,7 +71,7 @@ def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's taste in words: the mean vector of the products they rated."""
     history, model = _history_and_model(spark, data_dir)
-    return model.customer_profiles(history.gathered_ratings)
+    return model.customer_profiles(history.gathered_for(model.vectors))
 
 
 def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.scores import ticks
-from basketlens.models.content import fit_content
+from basketlens.models.content import ContentModel, fit_content
 from basketlens.models.deep import _contenders
+from basketlens.models.evaluation import matrix_shape
 from basketlens.models.history import History
 from basketlens.models.merchants import new_product_audience
 from basketlens.models.recommender import Recommender
@@ -112,3 +115,14 @@ def test_an_audience_is_found_without_shuffling_single_profile_weights(spark):
     audience = new_product_audience(history, fit_content(history.catalog, stop_words), listings, stop_words)
     assert max(shuffles(audience)) <= 4000
     assert_rows(audience, [("NEW", n + 1, 4 * n + 1, 1.0) for n in range(10)])
+
+
+def test_long_descriptions_spread_the_profiles_over_more_tasks(spark):
+    history = History.of(purchases(spark, [line(customer, "A") for customer in range(600)]))
+    terms = spark.range(2000).selectExpr("'A' product_id", "id term_index", "sqrt(1 / 2000) weight")
+    profiles = ContentModel.customer_profiles
+    with mock.patch.object(ContentModel, "customer_profiles", autospec=True, side_effect=profiles) as summed:
+        shapes = matrix_shape(history, ContentModel(Axis(terms, 2000), terms))
+    assert_rows(shapes.where("matrix = 'profiles'"), [("profiles", 600, 2000, 1_200_000, 1.0)])
+    tasks = summed.call_args.args[1].groupBy(F.spark_partition_id()).count()
+    assert 2000 * tasks.agg(F.max("count")).first()[0] <= 500_000
