@@ -66,7 +66,10 @@ class ContentModel:
             *PAIR, "term_index", F.col("weight").alias("asked_weight")
         )
         profiles = self.customer_profiles(customer_history(ratings, pairs), "term_index")
-        by_pair = asked.join(profiles, ["customer_id", "term_index"]).groupBy(*PAIR)
+        # Few of a profile's terms are asked about, and only those are shuffled to meet the pairs.
+        wanted = asked.groupBy("customer_id").agg(F.collect_set("term_index").alias("wanted"))
+        shared = profiles.join(wanted, "customer_id").where(F.array_contains("wanted", F.col("term_index")))
+        by_pair = asked.join(shared.drop("wanted"), ["customer_id", "term_index"]).groupBy(*PAIR)
         scores = by_pair.agg(F.sum(F.col("asked_weight") * F.col("weight")).alias(name))
         bounded = F.least(F.coalesce(name, F.lit(0.0)), F.lit(1.0))
         return pairs.join(scores, PAIR, "left").withColumn(name, bounded)

@@ -78,7 +78,7 @@ def content_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair of known ids, how much the product resembles the customer's purchases."""
     history, model = _history_and_model(spark, data_dir)
     pairs = history.known_pairs(inputs.requested_pairs(spark, data_dir))
-    return model.score(history.gathered_ratings, pairs.select(*PAIR))
+    return model.score(history.gathered_for(model.vectors), pairs.select(*PAIR))
 
 
 def history_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from basketlens.operators.grid import Grid
 from basketlens.operators.ordering import Axis
 from basketlens.operators.ratings import first_descriptions
 from basketlens.operators.tfidf import english_stop_words
-from basketlens.runtime import small_table
+from basketlens.runtime import materialize, small_table
 from basketlens.settings import ModelSettings
 from tests.helpers import assert_rows, purchases
 from tests.shop import line
@@ -126,3 +126,13 @@ def test_long_descriptions_spread_the_profiles_over_more_tasks(spark):
     assert_rows(shapes.where("matrix = 'profiles'"), [("profiles", 600, 2000, 1_200_000, 1.0)])
     tasks = summed.call_args.args[1].groupBy(F.spark_partition_id()).count()
     assert 2000 * tasks.agg(F.max("count")).first()[0] <= 500_000
+
+
+def test_only_the_asked_terms_of_a_profile_are_shuffled(session):
+    weights = [("LONG", n, 0.1) for n in range(100)] + [("SHORT", 7, 1.0)]
+    vectors = small_table(session, weights, "product_id string, term_index long, weight double")
+    ratings, pairs = (session.range(50).selectExpr("id customer_id", f"'{p}' product_id") for p in ("LONG", "SHORT"))
+    content = ContentModel(Axis(vectors, 100), F.broadcast(vectors))
+    scored = content.score(materialize(ratings, "ratings").repartition(8, "customer_id"), materialize(pairs, "pairs"))
+    assert max(shuffles(scored)) <= 50
+    assert_rows(scored, [(customer, "SHORT", 0.1) for customer in range(50)])
