@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.purchases import line_amount, purchase_strength
 from basketlens.functions.times import parse_event_time
-from basketlens.runtime import reads_more_than
-from basketlens.settings import Limits
+from basketlens.operators.sieve import Sieve, worth_sifting
 from basketlens.sources.tables import PURCHASE_FIELDS
 
 # The 64-bit words of the bitmap that marks repeated lines. A fuller bitmap only lets more single lines through.
@@ -28,14 +27,13 @@ def drop_returns(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > 0)
 
 
+def sieve_of(lines: DataFrame) -> Sieve:
+    """The sieve for the repeats among ``lines``, small enough to be broadcast however many they are."""
+    return Sieve(lines, _BITMAP_WORDS)
+
+
 def _flag_suspects(lines: DataFrame) -> DataFrame:
-    """Add ``suspect``: true for every line that has a copy, and for the few that share a bit with one."""
-    hashed = lines.withColumn("hash", F.xxhash64(*PURCHASE_FIELDS))
-    word, bit = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    marked = hashed.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    return marked.select(*lines.columns, (F.ifnull("bits", F.lit(0)).bitwiseAND(bit) != 0).alias("suspect"))
+    return sieve_of(lines).flag(lines)
 
 
 def dedup_rows(lines: DataFrame, sequence: str | None = None) -> DataFrame:
@@ -52,7 +50,7 @@ def dedup_rows(lines: DataFrame, sequence: str | None = None) -> DataFrame:
             return rows.select(columns).distinct()
         return rows.groupBy(*PURCHASE_FIELDS).agg(F.min(sequence).alias(sequence)).select(columns)
 
-    if lines.isStreaming or not reads_more_than(lines, Limits.of(lines.sparkSession).unsifted_bytes):
+    if not worth_sifting(lines):
         return collapse(lines)
     flagged = _flag_suspects(lines.select(columns))
     # Grouping turns a price of -0.0 into 0.0; adding zero does the same for the other lines.

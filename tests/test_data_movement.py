@@ -15,13 +15,14 @@ from basketlens.models.evaluation import matrix_shape
 from basketlens.models.history import History
 from basketlens.models.merchants import new_product_audience
 from basketlens.models.recommender import Recommender
+from basketlens.operators.cleaning import dedup_rows
 from basketlens.operators.grid import Grid
 from basketlens.operators.ordering import Axis
 from basketlens.operators.ratings import first_descriptions
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.runtime import materialize, small_table
 from basketlens.settings import ModelSettings
-from tests.helpers import assert_rows, purchases
+from tests.helpers import assert_rows, limits, purchases
 from tests.shop import line
 
 
@@ -136,3 +137,18 @@ def test_only_the_asked_terms_of_a_profile_are_shuffled(session):
     scored = content.score(materialize(ratings, "ratings").repartition(8, "customer_id"), materialize(pairs, "pairs"))
     assert max(shuffles(scored)) <= 50
     assert_rows(scored, [(customer, "SHORT", 0.1) for customer in range(50)])
+
+
+def stored_lines(spark, first: int, last: int, number: str = "id"):
+    """Purchase lines in files; those with the same ``number`` are copies."""
+    template = purchases(spark, [{**line(1, "A"), "country": None}]).drop("line_no", "invoice_no")
+    numbers = spark.range(first, last, 1, 2).selectExpr("id line_no", f"string({number}) invoice_no")
+    return materialize(numbers.crossJoin(F.broadcast(template)), "lines")
+
+
+def test_looking_for_repeats_moves_a_few_bytes_of_a_line(spark):
+    lines = stored_lines(spark, 0, 60_100, "id % 60000")
+    with limits(spark, unsifted_bytes=1):
+        kept = dedup_rows(lines, "line_no").agg(F.count("*"), F.max("line_no"))
+    assert sum(shuffles(kept, "shuffleBytesWritten")) < 6 * 60_100
+    assert_rows(kept, [(60_000, 59_999)])
