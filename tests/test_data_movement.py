@@ -5,6 +5,7 @@ from __future__ import annotations
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,12 @@ from basketlens.models.evaluation import matrix_shape
 from basketlens.models.history import History
 from basketlens.models.merchants import new_product_audience
 from basketlens.models.recommender import Recommender
-from basketlens.operators.cleaning import dedup_rows
+from basketlens.operators.cleaning import dedup_rows, sieve_of
 from basketlens.operators.grid import Grid
 from basketlens.operators.ordering import Axis
+from basketlens.operators.profiling import describe_numeric
 from basketlens.operators.ratings import first_descriptions
+from basketlens.operators.sieve import _pack_marks
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.runtime import materialize, small_table
 from basketlens.settings import ModelSettings
@@ -152,3 +155,18 @@ def test_looking_for_repeats_moves_a_few_bytes_of_a_line(spark):
         kept = dedup_rows(lines, "line_no").agg(F.count("*"), F.max("line_no"))
     assert sum(shuffles(kept, "shuffleBytesWritten")) < 6 * 60_100
     assert_rows(kept, [(60_000, 59_999)])
+
+
+def test_a_summary_counts_copies_once_across_files_and_shards(spark):
+    lines = stored_lines(spark, 0, 3000, "if(id % 3 = 0, -1, id % 1500)")
+    with limits(spark, unsifted_bytes=1), mock.patch("basketlens.operators.sieve._MARKS_PER_TASK", (100, 100)):
+        assert sieve_of(lines).n_shards == 30
+        summary = describe_numeric({"cleaned": (dedup_rows(lines, "line_no"), ["line_no"])})
+    assert_rows(summary.select("n", "minimum", "q50", "maximum"), [(1001, 0.0, 749.0, 1499.0)])
+
+
+def test_marks_are_packed_in_bounded_steps_and_a_flood_is_thinned_out():
+    batch = pa.record_batch({"shard": np.int32([2] * 99 + [0]), "mark": np.int32([-7] * 99 + [-7])})
+    with mock.patch("basketlens.operators.sieve._MARKS_PER_STEP", 200):
+        steps = [step.to_pydict() for step in _pack_marks(iter([batch] * 3))]
+    assert steps == [{"shard": [0, 2], "marks": [[-7] * n, [-7, -7]]} for n in (2, 1)]
