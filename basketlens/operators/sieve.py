@@ -15,6 +15,8 @@ from basketlens.sources.tables import PURCHASE_FIELDS
 
 _MARKS_PER_TASK = (100_000, 500_000)
 _MARKS_PER_STEP = 2_000_000
+# A single line passes for a repeat only if all its bits are set, which stays rare while the bitmap fills.
+_BITS_PER_MARK = 4
 
 
 def worth_sifting(lines: DataFrame) -> bool:
@@ -67,7 +69,7 @@ class Sieve:
     def _place(self) -> tuple[Column, Column]:
         """The word of the bitmap for a shard and a mark, and their bits in it."""
         word = F.pmod(F.shiftright(F.xxhash64("shard", "mark"), 32), F.lit(self.n_words))
-        return word, F.expr("shiftleft(1L, mark & 63)")
+        return word, F.expr(" | ".join(f"shiftleft(1L, shiftright(mark, {6 * n}) & 63)" for n in range(_BITS_PER_MARK)))
 
     def flag(self, lines: DataFrame) -> DataFrame:
         """Add ``suspect``: true for every line that has a copy, and for the few that share their bits with one."""

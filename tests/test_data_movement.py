@@ -21,7 +21,7 @@ from basketlens.operators.grid import Grid
 from basketlens.operators.ordering import Axis
 from basketlens.operators.profiling import describe_numeric
 from basketlens.operators.ratings import first_descriptions
-from basketlens.operators.sieve import _pack_marks
+from basketlens.operators.sieve import Sieve, _pack_marks
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.runtime import materialize, small_table
 from basketlens.settings import ModelSettings
@@ -170,3 +170,10 @@ def test_marks_are_packed_in_bounded_steps_and_a_flood_is_thinned_out():
     with mock.patch("basketlens.operators.sieve._MARKS_PER_STEP", 200):
         steps = [step.to_pydict() for step in _pack_marks(iter([batch] * 3))]
     assert steps == [{"shard": [0, 2], "marks": [[-7] * n, [-7, -7]]} for n in (2, 1)]
+
+
+def test_a_filling_bitmap_still_clears_nearly_all_single_lines(spark):
+    lines = stored_lines(spark, 0, 20_400, "id % 20000")
+    suspects = Sieve(lines, 100).flag(lines).where("suspect")
+    assert suspects.where("line_no % 20000 < 400").count() == 800
+    assert suspects.count() < 800 + 0.02 * 19_600
