@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.sets import join_null_safe
+from basketlens.operators.cleaning import sieve_of
+from basketlens.operators.sets import join_null_safe, stack
+from basketlens.operators.sieve import worth_sifting
 from basketlens.sources.tables import PURCHASE_FIELDS
 
 
@@ -14,12 +16,17 @@ def ledger_rows(lines: DataFrame) -> DataFrame:
     return lines.select(*PURCHASE_FIELDS).sortWithinPartitions("invoice_date")
 
 
+def _absent_from(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
+    repeated = join_null_safe(ledger, arrivals, PURCHASE_FIELDS, "left_semi")
+    return join_null_safe(arrivals, repeated, PURCHASE_FIELDS, "left_anti")
+
+
 def uncounted_lines(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """The arrivals that equal no line of a much larger ledger, null matching null.
 
     A repeat has the time of its original, so only the arrivals' span of time is read. That part is
     narrowed to the arrivals first, which needs no shuffle of it while they are small enough for Spark
-    to broadcast.
+    to broadcast. Large arrivals are sifted by hash, and only the lines that both sides may have are joined.
     """
     time = F.col("invoice_date")
     *span, n_undated = arrivals.agg(
@@ -27,5 +34,9 @@ def uncounted_lines(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     ).first()
     in_span = time.between(*(F.lit(end).cast("timestamp_ntz") for end in span))
     nearby = ledger.where(in_span | time.isNull() if n_undated else in_span)
-    repeated = join_null_safe(nearby, arrivals, PURCHASE_FIELDS, "left_semi")
-    return join_null_safe(arrivals, repeated, PURCHASE_FIELDS, "left_anti")
+    if not worth_sifting(arrivals):
+        return _absent_from(arrivals, nearby)
+    sieve = sieve_of(stack(arrivals.select(*PURCHASE_FIELDS), nearby.select(*PURCHASE_FIELDS)))
+    flagged = sieve.flag(arrivals)
+    cleared = _absent_from(flagged.where("suspect"), sieve.flag(nearby).where("suspect"))
+    return stack(flagged.where("not suspect"), cleared).drop("suspect")

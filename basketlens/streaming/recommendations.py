@@ -151,7 +151,9 @@ class RefreshRecommendations(StreamJob):
         arrivals = materialize(dedup_rows(batch), "arrivals", self.spark)
         fresh = materialize(uncounted_lines(arrivals, self.store.read("counted_lines")), "new-lines")
         added = stored_totals(with_strength(fresh))
-        totals = add_totals(customer_history(self.store.read("totals", near=added), added), added)
+        # Old and new totals are joined together, so that adding them up needs no second shuffle.
+        buyers = added.select("customer_id").distinct()
+        totals = add_totals(stack(self.store.read("totals", near=added), added).join(buyers, "customer_id"))
         lists = self._lists(self.model.applied_to(totals))
         return {"lists": lists, "totals": added, "counted_lines": ledger_rows(fresh)}
 

@@ -18,6 +18,7 @@ from basketlens.models.merchants import new_product_audience
 from basketlens.models.recommender import Recommender
 from basketlens.operators.cleaning import dedup_rows, sieve_of
 from basketlens.operators.grid import Grid
+from basketlens.operators.ledger import uncounted_lines
 from basketlens.operators.ordering import Axis
 from basketlens.operators.profiling import describe_numeric
 from basketlens.operators.ratings import first_descriptions
@@ -177,3 +178,12 @@ def test_a_filling_bitmap_still_clears_nearly_all_single_lines(spark):
     suspects = Sieve(lines, 100).flag(lines).where("suspect")
     assert suspects.where("line_no % 20000 < 400").count() == 800
     assert suspects.count() < 800 + 0.02 * 19_600
+
+
+def test_only_arrivals_that_may_be_in_the_ledger_are_shuffled(session):
+    ledger, arrivals = stored_lines(session, 0, 5000), stored_lines(session, 4900, 9000)
+    with limits(session, unsifted_bytes=1):
+        new = uncounted_lines(arrivals, ledger)
+    summary = new.agg(F.count("*"), F.min("line_no"))
+    assert new.columns == arrivals.columns and max(shuffles(summary)) < 200
+    assert_rows(summary, [(4000, 5000)])
