@@ -24,9 +24,12 @@ from basketlens.operators.profiling import describe_numeric
 from basketlens.operators.ratings import first_descriptions
 from basketlens.operators.sieve import Sieve, _pack_marks
 from basketlens.operators.tfidf import english_stop_words
+from basketlens.plans.ingest import merge_exports_into_ratings
 from basketlens.runtime import materialize, small_table
 from basketlens.settings import ModelSettings
-from tests.helpers import assert_rows, limits, purchases
+from basketlens.sources.stores import Table, TableStore
+from basketlens.sources.tables import PURCHASE_FIELDS
+from tests.helpers import assert_rows, frame, limits, purchases
 from tests.shop import line
 
 
@@ -187,3 +190,21 @@ def test_only_arrivals_that_may_be_in_the_ledger_are_shuffled(session):
     summary = new.agg(F.count("*"), F.min("line_no"))
     assert new.columns == arrivals.columns and max(shuffles(summary)) < 200
     assert_rows(summary, [(4000, 5000)])
+
+
+def test_a_merge_stores_lines_without_what_follows_from_their_fields(spark, tmp_path):
+    history = purchases(spark, [line(1, "A", quantity=quantity, unit_price=1.0) for quantity in (1, 7)])
+    with mock.patch("basketlens.plans.ingest.materialize", wraps=materialize) as stored:
+        merged = merge_exports_into_ratings(history, frame(spark, "event_exports", []), str(tmp_path))
+    assert_rows(merged, [(1, "A", 2.0, 2, "unchanged")])
+    assert [call.args[0].columns for call in stored.call_args_list] == [list(PURCHASE_FIELDS)]
+
+
+def test_a_bulk_load_is_written_where_it_is_read_and_later_commits_by_bucket(spark, tmp_path):
+    rows = materialize(spark.range(0, 1000, 1, 2), "rows")
+    store = TableStore(spark, str(tmp_path), {"ids": Table("id bigint", ("id",), "id")})
+    for n_files in (16, 24):
+        with mock.patch("basketlens.sources.stores._BULK_LOAD_BYTES", 1):
+            store.commit("ids", ids=rows)
+        assert len(list(tmp_path.glob("**/of8=*/*.parquet"))) == n_files
+        assert_rows(store.read("ids"), rows)
