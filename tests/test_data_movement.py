@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.scores import ticks
+from basketlens.models import offers
 from basketlens.models.content import ContentModel, fit_content
 from basketlens.models.deep import _contenders
 from basketlens.models.evaluation import matrix_shape
@@ -208,3 +209,19 @@ def test_a_bulk_load_is_written_where_it_is_read_and_later_commits_by_bucket(spa
             store.commit("ids", ids=rows)
         assert len(list(tmp_path.glob("**/of8=*/*.parquet"))) == n_files
         assert_rows(store.read("ids"), rows)
+
+
+@pytest.fixture(scope="module")
+def shown(spark):
+    rows = [(1, 10, "P0", 1), (2, 99, "P0", 0), (3, 10, "P99", 0)]
+    table = small_table(spark, rows, "offer_id long, customer_id long, product_id string, bought int")
+    return table.withColumn("shown_at", F.lit("2024-05-01").cast("timestamp_ntz"))
+
+
+def test_offers_get_their_derived_features_after_the_last_shuffle(model, shown):
+    with mock.patch.object(offers, "shuffled_examples", wraps=offers.shuffled_examples) as shuffled:
+        examples = offers.offer_examples(model, shown)
+    derived = ["log_popularity", "log_times_bought", "bought_before", "customer_known", "product_known"]
+    expected = [(1, np.log(9), np.log(3), 1, 1, 1), (2, np.log(9), 0, 0, 0, 1), (3, 0, 0, 0, 1, 0)]
+    assert_rows(examples.select("offer_id", *derived), expected)
+    assert not set(derived) & set(shuffled.call_args.args[0].columns)
