@@ -225,3 +225,9 @@ def test_offers_get_their_derived_features_after_the_last_shuffle(model, shown):
     expected = [(1, np.log(9), np.log(3), 1, 1, 1), (2, np.log(9), 0, 0, 0, 1), (3, 0, 0, 0, 1, 0)]
     assert_rows(examples.select("offer_id", *derived), expected)
     assert not set(derived) & set(shuffled.call_args.args[0].columns)
+
+
+def test_the_scores_of_offers_are_stored_only_once(model, shown):
+    with mock.patch.object(offers, "materialize", wraps=materialize) as stored:
+        assert offers.offer_examples(model, shown).count() == 3
+    assert sum("svd_score" in call.args[0].columns for call in stored.call_args_list) == 1
