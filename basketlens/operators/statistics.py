@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.purchases import finite
 from basketlens.operators.ordering import running_total
-from basketlens.runtime import materialize
+from basketlens.runtime import bounded_tasks, materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -73,9 +73,15 @@ def _exact_quantile(share: float) -> Column:
 def describe_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of ``number`` per group.
 
-    Works on the counts of distinct numbers, so no task holds a group's values in memory.
+    Works on the counts of distinct numbers, so no task holds a group's values in memory. All steps, those
+    that derive ``values`` included, run in tasks of bounded size.
     """
-    counts = materialize(values.groupBy(*keys, "number").count(), "value-counts")
+    with bounded_tasks(values):
+        counts = materialize(values.groupBy(*keys, "number").count(), "value-counts")
+        return materialize(_describe_counts(counts, keys), "summary")
+
+
+def _describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     count, number = F.col("count"), F.col("number")
     means = counts.groupBy(*keys).agg((F.sum(number * count) / F.sum(count)).alias("mean"))
     placed = running_total(counts, keys, ["number"], count).join(means, [*keys])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import context, profiling, statistics
 from basketlens.operators.ratings import ratings
 from basketlens.queries import inputs
-from basketlens.runtime import materialize
+from basketlens.runtime import bounded_tasks, materialize
 from basketlens.sources.tables import PAIR, read_table
 
 _MEASURES = ["quantity", "unit_price", "value"]
@@ -28,10 +28,12 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summaries of the numeric columns: raw, after cleaning, and as ratings."""
-    cleaned = materialize(inputs.cleaned(spark, data_dir).select(*PAIR, *_MEASURES), "cleaned")
+    purchases = read_table(spark, data_dir, "purchases")
+    with bounded_tasks(purchases):
+        cleaned = materialize(inputs.cleaned(spark, data_dir).select(*PAIR, *_MEASURES), "cleaned")
     return profiling.describe_numeric(
         {
-            "raw": (read_table(spark, data_dir, "purchases"), ["quantity", "unit_price"]),
+            "raw": (purchases, ["quantity", "unit_price"]),
             "cleaned": (cleaned, _MEASURES),
             "ratings": (ratings(cleaned), ["rating"]),
         }

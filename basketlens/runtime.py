@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 from urllib.parse import unquote
@@ -24,6 +24,9 @@ from pyspark.sql.types import DataType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _MAX_TASKS = 200_000
+# A grouping's hash table takes some twenty times the bytes that its rows have in Parquet.
+_GROUPED_BYTES_PER_TASK = 8 * 1024 * 1024
+_GROUPED_ROWS_PER_FILE = 1_000_000
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -71,11 +74,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _file_sizes(df: DataFrame) -> Iterator[int]:
+    paths = (hadoop_path(df.sparkSession, unquote(name)) for name in df.inputFiles())
+    return (files.getFileStatus(path).getLen() for files, path in paths)
+
+
 def reads_more_than(df: DataFrame, n_bytes: int) -> bool:
     """Whether the files behind a batch DataFrame hold more than ``n_bytes``."""
-    paths = (hadoop_path(df.sparkSession, unquote(name)) for name in df.inputFiles())
-    sizes = (files.getFileStatus(path).getLen() for files, path in paths)
-    return any(total > n_bytes for total in itertools.accumulate(sizes))
+    return any(total > n_bytes for total in itertools.accumulate(_file_sizes(df)))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -201,3 +207,26 @@ def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, before)
+
+
+@contextmanager
+def bounded_tasks(df: DataFrame) -> Iterator[None]:
+    """Give the jobs that run in a block more tasks, rather than larger ones, as the files behind ``df`` grow.
+
+    A grouping holds the keys of a whole file split before its shuffle, and those of a whole partition after it.
+    Both are kept small here. Unlike a repartition, this still lets a hot key collapse before it is shuffled.
+    """
+    spark = df.sparkSession
+    n_tasks = min(parts_for(sum(_file_sizes(df)), _GROUPED_BYTES_PER_TASK), _MAX_TASKS)
+    options = {
+        "spark.sql.shuffle.partitions": max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * _GROUPED_BYTES_PER_TASK,
+        "spark.sql.files.minPartitionNum": max(n_tasks, spark.sparkContext.defaultParallelism),
+        # A row group is never split between tasks, so the tables written in the block get short ones.
+        "spark.sql.files.maxRecordsPerFile": _GROUPED_ROWS_PER_FILE,
+    }
+    with ExitStack() as scope:
+        if n_tasks > 1:
+            for key, value in options.items():
+                scope.enter_context(session_option(spark, key, str(value)))
+        yield

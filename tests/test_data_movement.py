@@ -22,7 +22,7 @@ from basketlens.operators.grid import Grid
 from basketlens.operators.ledger import uncounted_lines
 from basketlens.operators.ordering import Axis
 from basketlens.operators.profiling import describe_numeric
-from basketlens.operators.ratings import first_descriptions
+from basketlens.operators.ratings import first_descriptions, pair_totals
 from basketlens.operators.sieve import Sieve, _pack_marks
 from basketlens.operators.tfidf import english_stop_words
 from basketlens.plans.ingest import merge_exports_into_ratings
@@ -170,6 +170,21 @@ def test_a_summary_counts_copies_once_across_files_and_shards(spark):
     assert_rows(summary.select("n", "minimum", "q50", "maximum"), [(1001, 0.0, 749.0, 1499.0)])
 
 
+@pytest.mark.parametrize("n_lines", [20_000, 80_000])
+def test_a_summary_of_more_ratings_takes_more_tasks_rather_than_larger_ones(session, n_lines):
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    # Spark would otherwise merge all partitions of less than a megabyte.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    lines = session.range(n_lines).selectExpr("xxhash64(id) customer_id", "string(id % 7) product_id", "1d value")
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    rated = pair_totals(materialize(lines, "cleaned")).withColumn("place", place_in_task)
+    options = session.conf.getAll
+    with mock.patch("basketlens.runtime._GROUPED_BYTES_PER_TASK", 32_000):
+        summary = describe_numeric({"ratings": (rated, ["place"])}).first()
+    assert summary["n"] == n_lines and summary["maximum"] < 6000
+    assert session.conf.getAll == options
+
+
 def test_marks_are_packed_in_bounded_steps_and_a_flood_is_thinned_out():
     batch = pa.record_batch({"shard": np.int32([2] * 99 + [0]), "mark": np.int32([-7] * 99 + [-7])})
     with mock.patch("basketlens.operators.sieve._MARKS_PER_STEP", 200):
